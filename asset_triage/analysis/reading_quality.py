@@ -21,6 +21,7 @@ from asset_triage.operators.cleaning import (
 )
 from asset_triage.operators.registry import ASSET_KEY, with_asset_key
 from asset_triage.operators.scoring import tier_of
+from asset_triage.operators.spatial.nearest import AssetIndex
 from asset_triage.operators.summaries import READING_PROFILE
 from asset_triage.plans.survey_run import SurveyRun
 from asset_triage.scaling.columns import summarize
@@ -117,36 +118,38 @@ def device_match_funnel(run: SurveyRun) -> DataFrame:
     )
 
 
-def coordinate_fault_diagnosis(run: SurveyRun) -> DataFrame:
-    """Per delivery, the readings that would reach a light with swapped coordinates or a restored sign."""
-    code = _DIAGNOSES.index
-    index = run.matcher.index
+def try_repairs(points: DataFrame, index: AssetIndex) -> DataFrame:
+    """Each point once per `repair` of its coordinates, with whether it then `reaches_light`."""
+    trials = ", ".join(f"struct('{name}' AS repair, {_position_or_null(*fixed)})" for name, fixed in _REPAIRS.items())
+    repaired = points.selectExpr("struct(*) AS point", f"inline(array({trials}))")
+    return index.nearest(repaired, keep_unmatched=True).selectExpr(
+        "point.*", "repair", "asset_index IS NOT NULL AS reaches_light"
+    )
 
-    def probe(latitude: str, longitude: str) -> str:
-        valid = on_globe(latitude, longitude)
-        return f"if({valid}, {latitude}, NULL) AS latitude, if({valid}, {longitude}, NULL) AS longitude"
 
+def coordinate_fault_diagnosis(run: SurveyRun) -> DataFrame:
+    """Per delivery, the readings that would reach a light with swapped coordinates or a restored sign."""
     stated = coerce_numeric(run.raw, MEASURED_FIELDS).selectExpr(
-        "delivered_on", "latitude AS lat", "longitude AS lon", f"inline(array(struct({probe('latitude', 'longitude')})))"
+        "delivered_on",
+        "latitude AS stated_latitude",
+        "longitude AS stated_longitude",
+        f"inline(array(struct({_position_or_null('latitude', 'longitude')})))",
+    )
+    verdict = """CASE WHEN latitude = 0 AND longitude = 0 THEN 'zero_fix'
+                      WHEN asset_index IS NOT NULL THEN 'matched'
+                      WHEN latitude IS NULL THEN 'out_of_range'
+                      ELSE 'no_asset_nearby' END"""
+    judged = run.matcher.index.nearest(stated, keep_unmatched=True, sample=run.matcher.position_sample(run.raw))
+
+    # Settled readings shrink to a count at once. Only the lost ones keep their position, to be repaired.
+    position = [f"if(verdict IN ('zero_fix', 'matched'), NULL, stated_{c}) AS {c}" for c in ("latitude", "longitude")]
+    cases = summarize(judged.selectExpr("*", f"{verdict} AS verdict"), ["delivered_on", "verdict", *position], readings="count(1)")
+    finding = "if(reaches_light, repair, verdict)"
+    diagnosed = summarize(
+        try_repairs(cases, run.matcher.index), cases.columns, code=f"min(array_position(array{_DIAGNOSES}, {finding}))"
     )
-    verdict = f"""CASE WHEN lat = 0 AND lon = 0 THEN {code("zero_fix")}
-                       WHEN asset_index IS NOT NULL THEN {code("matched")}
-                       WHEN latitude IS NULL THEN {code("out_of_range")}
-                       ELSE {code("no_asset_nearby")} END"""
-    judged = index.nearest(stated, keep_unmatched=True, sample=run.matcher.position_sample(run.raw))
-
-    # Settled readings shrink to a count at once. Only the lost positions go on to be repaired.
-    is_lost = f"verdict > {code('matched')}"
-    case = ["delivered_on", "verdict", "lat", "lon"]
-    cases = summarize(
-        judged.selectExpr("*", f"{verdict} AS verdict"),
-        ["delivered_on", "verdict", f"if({is_lost}, lat, NULL) AS lat", f"if({is_lost}, lon, NULL) AS lon"],
-        readings="count(1)",
-    ).selectExpr("*", "lat AS latitude", "lon AS longitude")
-    repairs = ", ".join(f"struct({code(name)} AS repair, {probe(*position)})" for name, position in _REPAIRS.items())
-    tried = index.nearest(cases.selectExpr(*case, "readings", f"inline(array({repairs}))"), keep_unmatched=True)
-    diagnosed = summarize(tried, case, code="min(if(asset_index IS NULL, verdict, repair))", readings="min(readings)")
-    return summarize(diagnosed, ["delivered_on", f"array{_DIAGNOSES}[code] AS diagnosis"], reading_count="sum(readings)")
+    diagnosis = f"element_at(array{_DIAGNOSES}, int(code)) AS diagnosis"
+    return summarize(diagnosed, ["delivered_on", diagnosis], reading_count="sum(readings)")
 
 
 def repeated_readings_impact(run: SurveyRun) -> DataFrame:
@@ -188,3 +191,8 @@ def frequent_gps_fixes(raw: DataFrame, share: float = 0.001) -> DataFrame:
         .selectExpr("inline(fixes)", "eligible_rows")
         .where(f"latitude IS NOT NULL AND estimated_count / eligible_rows >= {double(share)}")
     )
+
+
+def _position_or_null(latitude: str, longitude: str) -> str:
+    valid = on_globe(latitude, longitude)
+    return f"if({valid}, {latitude}, NULL) AS latitude, if({valid}, {longitude}, NULL) AS longitude"

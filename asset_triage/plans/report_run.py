@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,6 +15,7 @@ from asset_triage.operators import reports, summaries
 from asset_triage.operators.registry import asset_registry
 from asset_triage.operators.scoring import rank_assets
 from asset_triage.plans.survey_run import SurveyRun, require_matches
+from asset_triage.scaling.threads import side_by_side
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.csv_tables import read_csv, write_csv
 from asset_triage.sinks.editions import Draft, Edition, current_edition, next_edition
@@ -31,9 +30,6 @@ RISK_SUMMARY = "asset_risk_summary"
 TIER_SUMMARY = "severity_tier_summary"
 MAP_LAYER = "flagged_map_layer"
 
-# Most reports are a few rows, so their jobs wait more than they work and can overlap.
-_CONCURRENT_WRITES = 5
-
 
 @dataclass(frozen=True)
 class Report:
@@ -125,9 +121,8 @@ def write_reports(tables: Sequence[Report], folder: str) -> dict[str, dict[str,
             "schema": table.schema.jsonValue(),
         }
 
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        writes = {report.name: pool.submit(inheritable_thread_target(spark)(write), report) for report in tables}
-    return {name: done.result() for name, done in writes.items()}
+    # Most reports are a few rows, so their jobs wait more than they work.
+    return dict(zip((report.name for report in tables), side_by_side(spark, write, tables), strict=True))
 
 
 def _publish(run: SurveyRun, draft: Draft) -> PublishedReports:

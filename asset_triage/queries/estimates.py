@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asset_triage.analysis import calibration, distributions
+from asset_triage.analysis import calibration, distributions, flag_risk, unlisted_lights
 from asset_triage.queries.inputs import load_run
 
 
@@ -46,3 +46,13 @@ def shrunk_low_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def lux_falloff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the light of a healthy lamp fades with distance, per fixture."""
     return calibration.lux_falloff_fit(load_run(spark, data_dir))
+
+
+def flag_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each light is to be flagged, surveyed or not. The held-out quality is logged."""
+    return flag_risk.flag_risk_model(load_run(spark, data_dir)).predictions
+
+
+def unregistered_light_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed positions of lights that no inventory lists."""
+    return unlisted_lights.unregistered_light_locations(load_run(spark, data_dir))

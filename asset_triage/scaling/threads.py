@@ -1,0 +1,22 @@
+"""Let independent Spark jobs overlap."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_MOST_AT_ONCE = 5
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run `job` on each item from its own thread, under the caller's job group and tags."""
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [each.result() for each in running]

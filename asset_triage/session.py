@@ -11,6 +11,10 @@ _CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Readings compress well and are costly to parse, so even a file of a few MB is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    # One report run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,16 +11,14 @@ from pyspark.sql import DataFrame
 
 from asset_triage.queries.sql import steps
 
-SQL_TABLES = ("lux_readings", "streetlights", "roadway_lights", "private_lights")
-
 
 class ExpectedResults:
     """Runs the DuckDB statements over one folder of tables, each shared step only once."""
 
     def __init__(self, data_dir: str):
         self._database = duckdb.connect()
-        for table in SQL_TABLES:
-            self._database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            self._database.read_parquet(str(table)).create_view(table.stem)
 
     def table(self, name: str) -> pa.Table:
         for step, text in steps(name).items():
