@@ -38,14 +38,12 @@ class FlagRisk:
     """A `flag_probability` for every light, and how good it is on lights held out from training.
 
     Attributes:
-        area_under_roc: None unless both flagged and unflagged lights are known.
+        quality: `labelled_assets`, their `flagged_share` and `mean_probability`, and `area_under_roc`,
+            which is None unless both flagged and unflagged lights are known.
     """
 
     predictions: DataFrame
-    labelled_assets: int
-    flagged_share: float | None
-    mean_probability: float | None
-    area_under_roc: float | None
+    quality: dict[str, float | None]
 
 
 def flag_risk_model(run: SurveyRun, folds: int = 3) -> FlagRisk:
@@ -59,8 +57,9 @@ def flag_risk_model(run: SurveyRun, folds: int = 3) -> FlagRisk:
     for fold in range(folds):
         counts[f"labels_outside_{fold}"] = f"count_if(fold != {fold} AND label IS NOT NULL)"
         counts[f"flags_outside_{fold}"] = f"count_if(fold != {fold} AND known_flag)"
-    lights = measure(_describe(run, folds), mean_share="coalesce(round(avg(share), -4), 0)", **counts)
-    examples = checkpoint(_with_features(lights).select(*_OUTPUT[:-1], "fold", "label", "features"))
+    lights = measure(_describe(run, folds), **counts)
+    features = _with_features(lights.table, neutral_share=run.settings.flag_threshold)
+    examples = checkpoint(features.select(*_OUTPUT[:-1], "fold", "label", "features"))
 
     def score(fold: int) -> DataFrame:
         labels, flags = lights.metrics[f"labels_outside_{fold}"], lights.metrics[f"flags_outside_{fold}"]
@@ -78,7 +77,7 @@ def flag_risk_model(run: SurveyRun, folds: int = 3) -> FlagRisk:
     )
     quality = predictions.metrics | {"area_under_roc": _area_under_roc(predictions)}
     log.info("Flag risk on held-out lights: %s", quality)
-    return FlagRisk(predictions.table, **quality)
+    return FlagRisk(predictions.table, quality)
 
 
 def _describe(run: SurveyRun, folds: int) -> DataFrame:
@@ -105,16 +104,16 @@ def _describe(run: SurveyRun, folds: int) -> DataFrame:
     )
 
 
-def _with_features(lights: Measured) -> DataFrame:
-    described = lights.table
+def _with_features(lights: DataFrame, neutral_share: float) -> DataFrame:
+    described = lights
     around = [f"share_within_{radius:.0f}_ft" for radius in _NEIGHBOURHOODS_FT]
     for name, grid in zip(around, map(Grid, _NEIGHBOURHOODS_FT), strict=True):
         # Neighbours are summed per cell rather than paired, so density costs nothing.
-        known = grid.cover(lights.table.where("share IS NOT NULL"), *POSITION)
+        known = grid.cover(lights.where("share IS NOT NULL"), *POSITION)
         cells = measure(summarize(known, ["_cell"], _shares="sum(share)", _lights="count(1)"))
-        # One imaginary average neighbour steadies the mean of a few.
+        # One imaginary neutral neighbour steadies the mean of a few.
         others = "coalesce(_shares, 0) - coalesce(share, 0)"
-        mean = f"({others} + {lights.metrics['mean_share']}D) / (coalesce(_lights, 0) + int(share IS NULL))"
+        mean = f"({others} + {double(neutral_share * _SHARE_UNITS)}) / (coalesce(_lights, 0) + int(share IS NULL))"
         described = (
             lookup_join(described.selectExpr("*", f"{grid.cell_of(*POSITION)} AS _cell"), cells, ["_cell"], "left")
             .selectExpr("*", f"{mean} / {_SHARE_UNITS} AS {name}")

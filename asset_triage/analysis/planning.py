@@ -10,11 +10,24 @@ from pyspark.sql import functions as F
 from asset_triage.functions.text import group_label
 from asset_triage.layers import ROADWAY_LIGHTS
 from asset_triage.operators.registry import ASSET_KEY, FIXTURE, POSITION
-from asset_triage.operators.scoring import CRITICAL, HIGH, INSUFFICIENT, LOW, MODERATE, RANK_ORDER, critical_high_assets
+from asset_triage.operators.scoring import (
+    CRITICAL,
+    HIGH,
+    INSUFFICIENT,
+    LOW,
+    MODERATE,
+    RANK_ORDER,
+    asset_stats,
+    critical_high_assets,
+    merge_stats,
+    rank_flagged,
+    score_assets,
+)
 from asset_triage.operators.spatial.clusters import cluster_assets
 from asset_triage.operators.spatial.nearest import AssetIndex
 from asset_triage.operators.spatial.neighbours import as_points, count_in_range
 from asset_triage.plans.survey_run import SurveyRun
+from asset_triage.scaling.checkpoints import checkpoint
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.ordering import first_per_group, number_rows
 
@@ -132,14 +145,22 @@ def flagged_work_zones(ranked: DataFrame, link_ft: float = 250.0) -> DataFrame:
 
 
 def flagged_asset_evidence(run: SurveyRun, readings_per_asset: int = 5) -> DataFrame:
-    """The latest distinct low readings behind each flagged light."""
-    reading = ["reading_id", "recorded_at", "latitude", "longitude", "lux_mean_capped", "matched_distance_ft"]
-    low = run.matches.where("low_performance > 0 AND recorded_at IS NOT NULL").select("asset_index", *reading)
-    newest_first = ["recorded_at DESC", "reading_id", "latitude", "longitude", "lux_mean_capped"]
-    latest = first_per_group(low.distinct(), ["asset_index"], newest_first, readings_per_asset, "evidence_no")
-    return (
-        run.ranked.where("asset_flag").join(latest, "asset_index").select(*ASSET_KEY, "evidence_no", "rank_overall", *reading)
-    )
+    """The latest distinct low readings behind each flagged light.
+
+    One aggregation both drops the copies and keeps the counters. Its shuffle feeds the ranking
+    and the evidence alike, so the readings are matched once.
+    """
+    fields = "reading_id, recorded_at, latitude, longitude, lux_mean_capped, matched_distance_ft"
+    low_reading = f"if(low_performance > 0 AND recorded_at IS NOT NULL, struct({fields}), NULL) AS reading"
+    sums = asset_stats(run.matches, ["asset_index", low_reading])
+    newest_first = ["reading.recorded_at DESC NULLS LAST", "reading"]
+    latest = first_per_group(sums, ["asset_index"], newest_first, readings_per_asset, "evidence_no")
+    both = checkpoint(merge_stats(sums).unionByName(latest, allowMissingColumns=True))
+
+    stats = both.where("evidence_no IS NULL").drop("evidence_no", "reading")
+    flagged = rank_flagged(score_assets(run.registry.select("asset_index", *ASSET_KEY), stats, run.settings))
+    evidence = both.where("reading IS NOT NULL").select("asset_index", "evidence_no", "reading")
+    return flagged.join(evidence, "asset_index").select(*ASSET_KEY, "evidence_no", "rank_overall", "reading.*")
 
 
 def field_check_sample(ranked: DataFrame, per_stratum: int = 25) -> DataFrame:

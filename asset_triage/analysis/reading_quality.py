@@ -29,10 +29,11 @@ from asset_triage.settings import DEFAULTS, UpstreamProfile
 
 # Diagnoses in the order in which they are tried.
 _DIAGNOSES = ("zero_fix", "matched", "swapped", "longitude_sign", "latitude_sign", "out_of_range", "no_asset_nearby")
+_AS_STATED = {"latitude": "stated_latitude", "longitude": "stated_longitude"}
 _REPAIRS = {
-    "swapped": ("longitude", "latitude"),
-    "longitude_sign": ("latitude", "-longitude"),
-    "latitude_sign": ("-latitude", "longitude"),
+    "swapped": ("stated_longitude", "stated_latitude"),
+    "longitude_sign": ("stated_latitude", "-stated_longitude"),
+    "latitude_sign": ("-stated_latitude", "stated_longitude"),
 }
 
 
@@ -121,20 +122,18 @@ def device_match_funnel(run: SurveyRun) -> DataFrame:
 def try_repairs(points: DataFrame, index: AssetIndex) -> DataFrame:
     """Each point once per `repair` of its coordinates, with whether it then `reaches_light`."""
     trials = ", ".join(f"struct('{name}' AS repair, {_position_or_null(*fixed)})" for name, fixed in _REPAIRS.items())
-    repaired = points.selectExpr("struct(*) AS point", f"inline(array({trials}))")
+    repaired = points.withColumnsRenamed(_AS_STATED).selectExpr("*", f"inline(array({trials}))")
     return index.nearest(repaired, keep_unmatched=True).selectExpr(
-        "point.*", "repair", "asset_index IS NOT NULL AS reaches_light"
+        *[f"{_AS_STATED.get(name, name)} AS {name}" for name in points.columns],
+        "repair",
+        "asset_index IS NOT NULL AS reaches_light",
     )
 
 
 def coordinate_fault_diagnosis(run: SurveyRun) -> DataFrame:
     """Per delivery, the readings that would reach a light with swapped coordinates or a restored sign."""
-    stated = coerce_numeric(run.raw, MEASURED_FIELDS).selectExpr(
-        "delivered_on",
-        "latitude AS stated_latitude",
-        "longitude AS stated_longitude",
-        f"inline(array(struct({_position_or_null('latitude', 'longitude')})))",
-    )
+    numeric = coerce_numeric(run.raw, MEASURED_FIELDS).withColumnsRenamed(_AS_STATED)
+    stated = numeric.selectExpr("*", f"inline(array(struct({_position_or_null(*_AS_STATED.values())})))")
     verdict = """CASE WHEN latitude = 0 AND longitude = 0 THEN 'zero_fix'
                       WHEN asset_index IS NOT NULL THEN 'matched'
                       WHEN latitude IS NULL THEN 'out_of_range'

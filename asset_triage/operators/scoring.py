@@ -113,6 +113,11 @@ def rank_assets(scored: DataFrame) -> DataFrame:
     return number_rows(scored, RANK_ORDER, "rank_overall", start=1).table
 
 
+def rank_flagged(scored: DataFrame) -> DataFrame:
+    """The flagged rows of `rank_assets`. They rank ahead of all others, so only they are sorted."""
+    return rank_assets(scored.where("asset_flag"))
+
+
 def leading_assets(scored: DataFrame, k: int) -> DataFrame:
     """The first `k` rows of `rank_assets`, found without sorting the rest."""
     leaders = scored.drop("rank_overall").orderBy(*map(F.expr, RANK_ORDER)).limit(k)

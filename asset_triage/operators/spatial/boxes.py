@@ -27,7 +27,7 @@ def _length(side: str) -> str:
     return "sqrt(" + " + ".join(f"pow({side.format(a=axis)}, 2)" for axis in "xyz") + ")"
 
 
-_TO_NEAREST_CORNER = _length("greatest(min_{a} - {a}, {a} - max_{a}, 0)")
+_TO_NEAREST_SIDE = _length("greatest(min_{a} - {a}, {a} - max_{a}, 0)")
 _TO_FARTHEST_CORNER = _length("greatest({a} - min_{a}, max_{a} - {a})")
 _TO_MEMBER = _length("member_{a} - {a}")
 _DIAGONAL = _length("max_{a} - min_{a}")
@@ -75,16 +75,18 @@ class BoxLevels:
 
         # Every box names one member, so the nearest members bound the distance of the answer.
         group = f"PARTITION BY {', '.join(keys)}"
-        bound = f"""nth_value(to_member, {places}) OVER (
-            {group} ORDER BY to_member ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-        query = groups.columns
-        found = _at_top(groups)
+        whole_group = f"{group} ORDER BY to_member ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        bound = f"nth_value(to_member, {places}) OVER ({whole_group})" if places > 1 else f"min(to_member) OVER ({group})"
+        may_hold_answer = f"gap <= bound + width + {double(_MARGIN)}"
+        query = [*groups.columns, "box"]
+        found = _at_top(groups).selectExpr("*", "double('inf') AS bound")
         for level in self._levels:
             found = (
-                _open_boxes(found.select(*query, "box"), level)
-                .selectExpr(*query, "box", "site", f"{_TO_MEMBER} AS to_member", f"{_TO_NEAREST_CORNER} AS gap")
-                .selectExpr("*", f"{bound} AS bound")
-                .where(f"bound IS NULL OR gap <= bound + width + {double(_MARGIN)}")
+                _open_boxes(found.select(*query, "bound"), level)
+                .selectExpr(*query, "bound", "site", f"{_TO_MEMBER} AS to_member", f"{_TO_NEAREST_SIDE} AS gap")
+                .where(may_hold_answer)
+                .selectExpr(*query, "site", "gap", f"least(bound, {bound}) AS bound")
+                .where(may_hold_answer)
             )
             if give_up_beyond is not None:
                 found = found.selectExpr("*", f"count(1) OVER ({group}) AS boxes")
@@ -106,7 +108,7 @@ class BoxLevels:
         found = _at_top(located)
         for level in self._levels:
             found = _open_boxes(found.select(*located.columns, "box"), level)
-            found = found.where(f"{_TO_NEAREST_CORNER} <= {double(chord + _MARGIN)}")
+            found = found.where(f"{_TO_NEAREST_SIDE} <= {double(chord + _MARGIN)}")
             if bundle and level is not self._levels[-1]:
                 found = checkpoint(found)
                 answers.append(found.where(is_whole))

@@ -48,8 +48,10 @@ class CellLists:
             lists,
             crowded="count_if(array_size(_candidates) = 0)",
             longest="coalesce(max(array_size(_candidates)), 0)",
+            mean_length="coalesce(avg(array_size(_candidates)), 0)",
         )
         self.longest: int = self._lists.metrics["longest"]
+        self.mean_length: float = self._lists.metrics["mean_length"]
         self.has_crowded_cells: bool = self._lists.metrics["crowded"] > 0
 
     @classmethod

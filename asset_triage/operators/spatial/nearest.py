@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,24 @@ from asset_triage.scaling.columns import evaluate_once, summarize
 from asset_triage.scaling.joins import lookup_join
 from asset_triage.scaling.ordering import first_per_group
 
-# Spark interprets `transform`, at about three times the cost of generated code. Nearly all lists
-# are this short, and are spelled out instead. Many more would exceed what the JVM compiles.
-_SPELLED_OUT = 6
+# The least and the most candidates per list whose distances are spelled out in the plan. The least
+# is also about the most that fit a whole-stage method which the JVM still compiles.
+_SPELLED_OUT = (6, 16)
 
-# Without a radius, points share one search per cell of a grid of this size.
-_SHARED_SEARCH_FT = 150.0
+# Without a radius, points share one search per cell of this grid.
+_SHARED_SEARCH = Grid(radius_ft=150.0)
 
-_PLACES = ("_first", "_second")
+
+@dataclass(frozen=True)
+class _Place:
+    """The output columns for the nearest asset, or for the second nearest."""
+
+    site_fields: Mapping[str, str]
+    distance: str
+
+    def columns(self, site: str, distance_ft: str) -> dict[str, str]:
+        """SQL for each column, given SQL for the site and for its distance."""
+        return {name: f"{site}.{field}" for name, field in self.site_fields.items()} | {self.distance: distance_ft}
 
 
 class AssetIndex:
@@ -37,10 +48,11 @@ class AssetIndex:
     """
 
     def __init__(self, assets: DataFrame, radius_ft: float, carry: Sequence[str] = (), rivals: bool = False):
-        self.radius_ft = radius_ft
-        self._carry = tuple(carry)
-        self._places = 2 if rivals else 1
-        self._sites = _contenders(assets, carry, self._places)
+        self._radius = double(radius_ft)
+        self._places = [_Place({name: name for name in ("asset_index", *carry)}, "matched_distance_ft")]
+        if rivals:
+            self._places.append(_Place({"rival_index": "asset_index"}, "rival_distance_ft"))
+        self._sites = _contenders(assets, carry, len(self._places))
         self.cells = CellLists.covering(self._sites, radius_ft)
 
     @cached_property
@@ -54,22 +66,16 @@ class AssetIndex:
             keep_unmatched: Keep the other points too, with nulls in the new columns.
             sample: A sample of the points, as for `lookup_join`.
         """
-        listed, crowded = self.cells.probe(points, "left" if keep_unmatched else "inner", sample)
-        closest = _pick_from_list(listed, self.cells.longest, self._places)
-        if crowded is not None:
-            closest = closest.unionByName(_pick_from_boxes(crowded, self._boxes, self._places))
-
-        def in_range(place: str) -> str:
-            return f"{place}.distance_ft <= {double(self.radius_ft)}"
-
-        added = {name: ("_first", f"site.{name}") for name in ("asset_index", *self._carry)}
-        added["matched_distance_ft"] = ("_first", "distance_ft")
-        if self._places == 2:
-            added.update(rival_index=("_second", "site.asset_index"), rival_distance_ft=("_second", "distance_ft"))
-        return (closest if keep_unmatched else closest.where(in_range("_first"))).selectExpr(
-            *map(identifier, points.columns),
-            *[f"if({in_range(place)}, {place}.{field}, NULL) AS {name}" for name, (place, field) in added.items()],
-        )
+        how = "left" if keep_unmatched else "inner"
+        closest = _closest(points, self.cells, lambda: self._boxes, self._places, how, sample)
+        if not keep_unmatched:
+            closest = closest.where(f"matched_distance_ft <= {self._radius}")
+        in_range = [
+            f"if({place.distance} <= {self._radius}, {name}, NULL) AS {name}"
+            for place in self._places
+            for name in (*place.site_fields, place.distance)
+        ]
+        return closest.selectExpr(*map(identifier, points.columns), *in_range)
 
 
 def nearest_within(points: DataFrame, assets: DataFrame, radius_ft: float, carry: Sequence[str] = ()) -> DataFrame:
@@ -85,25 +91,16 @@ def nearest_anywhere(points: DataFrame, assets: DataFrame, carry: Sequence[str]
     """
     points = checkpoint(points)
     boxes = BoxLevels(_contenders(assets, carry, places=1))
-    grid = Grid(_SHARED_SEARCH_FT)
-    placed = points.selectExpr("latitude", "longitude", f"{grid.cell_of('latitude', 'longitude')} AS _cell")
+    placed = points.selectExpr("latitude", "longitude", f"{_SHARED_SEARCH.cell_of('latitude', 'longitude')} AS _cell")
     shortlists = summarize(
         boxes.shortlist(placed, ["_cell"], give_up_beyond=cells.CELL_CAPACITY),
         ["_cell"],
         sites="sort_array(collect_list(site))",
     )
     occupied = placed.select("_cell").distinct().join(shortlists, "_cell", "left")
-    lists = CellLists(grid, occupied.selectExpr("_cell", "coalesce(sites, array()) AS _candidates"))
-
-    listed, crowded = lists.probe(points)
-    closest = _pick_from_list(listed, lists.longest, places=1)
-    if crowded is not None:
-        closest = closest.unionByName(_pick_from_boxes(crowded, boxes, places=1))
-    return closest.selectExpr(
-        *map(identifier, points.columns),
-        *[f"_first.site.{name}" for name in ("asset_index", *carry)],
-        "_first.distance_ft",
-    )
+    lists = CellLists(_SHARED_SEARCH, occupied.selectExpr("_cell", "coalesce(sites, array()) AS _candidates"))
+    place = _Place({name: name for name in ("asset_index", *carry)}, "distance_ft")
+    return _closest(points, lists, lambda: boxes, [place])
 
 
 def _contenders(assets: DataFrame, carry: Sequence[str], places: int) -> DataFrame:
@@ -111,36 +108,56 @@ def _contenders(assets: DataFrame, carry: Sequence[str], places: int) -> DataFra
     return as_sites(first_per_group(assets, ["asset_latitude", "asset_longitude"], ["asset_index"], places), carry)
 
 
-def _pick_from_list(listed: DataFrame, longest: int, places: int) -> DataFrame:
-    """Turn each point's `_candidates` into a struct of `site` and `distance_ft` per place."""
-    slots = range(max(min(longest, _SPELLED_OUT), 1))
-    apart = f"array({', '.join(separation(f'get(_candidates, {slot})') for slot in slots)})"
-    if longest > _SPELLED_OUT:
-        looped = f"transform(_candidates, site -> {separation('site')})"
-        apart = f"if(array_size(_candidates) > {_SPELLED_OUT}, {looped}, {apart})"
+def _closest(
+    points: DataFrame,
+    lists: CellLists,
+    boxes: Callable[[], BoxLevels],
+    places: Sequence[_Place],
+    how: str = "inner",
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Add the columns of each place. The boxes are built only if a cell is crowded."""
+    listed, crowded = lists.probe(points, how, sample)
+    closest = _pick_from_list(listed.selectExpr("*", f"{_separations(lists)} AS _apart"), places)
+    return closest if crowded is None else closest.unionByName(_pick_from_boxes(crowded, boxes(), places))
 
-    # Lists are in index order, so the first of equal minima is the asset that wins the tie.
-    def best_slot(separations: str) -> str:
-        return f"int(array_position({separations}, array_min({separations})))"
 
-    winner = best_slot("_apart")
-    others = f"concat(slice(_apart, 1, {winner} - 1), array(NULL), slice(_apart, {winner} + 1, {longest}))"
-    picks = {
-        place: f"""struct(get(_candidates, {best_slot(field)} - 1) AS site,
-                          {haversine_to_ft(f"array_min({field})")} AS distance_ft)"""
-        for place, field in zip(_PLACES[:places], ("_apart", others), strict=False)
-    }
-    picked = evaluate_once(listed.selectExpr("*", f"{apart} AS _apart"), **picks)
-    return picked.drop("_cell", "_candidates", "_cosine", "_apart")
+def _separations(lists: CellLists) -> str:
+    """SQL for the separation from each of a point's `_candidates`, perhaps padded with nulls.
+
+    Spark interprets `transform`, at three times the cost of generated code. So all but the rare
+    long lists are spelled out slot by slot.
+    """
+    least, most = _SPELLED_OUT
+
+    def spelled_out(length: int) -> str:
+        return f"array({', '.join(separation(f'get(_candidates, {slot})') for slot in range(length))})"
+
+    if lists.longest <= least:
+        return spelled_out(max(lists.longest, 1))
+    usual = max(least, min(round(2.5 * lists.mean_length), most))
+    looped = f"transform(_candidates, site -> {separation('site')})"
+    return f"if(array_size(_candidates) > {usual}, {looped}, {spelled_out(usual)})"
+
+
+def _pick_from_list(listed: DataFrame, places: Sequence[_Place]) -> DataFrame:
+    # Lists are in index order, so the first of equal minima is the asset that wins the tie.
+    slot = "int(array_position(_apart, array_min(_apart)))"
+    winner = f"get(_candidates, {slot} - 1)", haversine_to_ft("array_min(_apart)")
+    others = f"concat(slice(_apart, 1, {slot} - 1), array(NULL), slice(_apart, {slot} + 1, array_size(_apart)))"
+    for place in places[:-1]:
+        listed = evaluate_once(listed, **place.columns(*winner), _apart=others)
+    return evaluate_once(listed, **places[-1].columns(*winner)).drop("_cell", "_candidates", "_cosine", "_apart")
 
 
-def _pick_from_boxes(points: DataFrame, boxes: BoxLevels, places: int) -> DataFrame:
-    """The columns of `_pick_from_list` for points without a list, searched once per position."""
+def _pick_from_boxes(points: DataFrame, boxes: BoxLevels, places: Sequence[_Place]) -> DataFrame:
+    """Points without a list are searched once per distinct position."""
     position = ["latitude", "longitude"]
-    shortlist = boxes.shortlist(points, position, places).selectExpr("*", f"{SITE_DISTANCE} AS distance_ft")
-    ordered = first_per_group(shortlist, position, ["distance_ft", "site.asset_index"], places, "place")
+    shortlist = boxes.shortlist(points, position, len(places)).selectExpr("*", f"{SITE_DISTANCE} AS feet")
+    ordered = first_per_group(shortlist, position, ["feet", "site.asset_index"], len(places), "place")
     picks = {
-        place: f"first(if(place = {number}, struct(site, distance_ft), NULL), true)"
-        for number, place in enumerate(_PLACES[:places], start=1)
+        name: f"max(if(place = {number}, {value}, NULL))"
+        for number, place in enumerate(places, start=1)
+        for name, value in place.columns("site", "feet").items()
     }
     return lookup_join(points, measure(summarize(ordered, position, **picks)), position)

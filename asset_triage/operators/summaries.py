@@ -9,18 +9,19 @@ from asset_triage.operators.scoring import IS_MAPPED, TIERS, critical_high_asset
 from asset_triage.scaling.columns import summarize
 from asset_triage.settings import DEFAULTS, Settings
 
-# What a survey looks like, over rows marked `eligible`. The greatest capped value gives away the
+# What a survey looks like, over the outcomes of matching. The greatest capped value gives away the
 # upstream cap, and the greatest one that is still flagged low gives away the upstream cutoff.
-READING_PROFILE = {
+MATCH_PROFILE = {
     "total_rows": "count(1)",
     "eligible_rows": "count_if(eligible)",
+    "matched_rows": "count(asset_index)",
     "zero_count": "count_if(lux_mean_capped = 0)",
     "low_performance_count": "coalesce(sum(low_performance), 0)",
     "observed_cap": "max(lux_mean_capped)",
     "observed_cutoff": "max(if(low_performance = 1 AND lux_mean_capped > 0, lux_mean_capped, NULL))",
 }
-# The same over the outcomes of matching.
-MATCH_PROFILE = {**READING_PROFILE, "matched_rows": "count(asset_index)"}
+# The part of it that needs no registry.
+READING_PROFILE = {name: sql for name, sql in MATCH_PROFILE.items() if name != "matched_rows"}
 
 TIER_COLUMNS = {tier: tier.lower().replace(" ", "_") + "_assets" for tier in TIERS}
 _TIER_COUNTS = {column: f"count_if(severity_tier = '{tier}')" for tier, column in TIER_COLUMNS.items()}

@@ -52,7 +52,7 @@ class CounterTable:
         """Add the whole deliveries in `load` that are not merged yet, and return their dates."""
         draft = self._draft()
         fresh = _deliveries_in(load) - _merged(draft)
-        if fresh:
+        if fresh or _TOTALS not in draft.tables:
             added = draft.append(_PER_DELIVERY, self._count(load, fresh))
             self._publish(draft, draft.with_stored(_TOTALS, added.drop("delivered_on")), _merged(draft) | fresh)
         return fresh

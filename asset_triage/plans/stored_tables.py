@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from asset_triage.operators.cleaning import rejected_readings
 from asset_triage.operators.registry import REGISTRY_COLUMNS, refresh_registry, valid_assets
 from asset_triage.plans.report_run import report_refused
-from asset_triage.sinks.editions import current_edition, next_edition
+from asset_triage.sinks.editions import current_edition, next_edition, publish_table
 from asset_triage.sources.file_scan import FileScan
 from asset_triage.sources.workbooks import workbook_layers
 
@@ -17,7 +17,7 @@ QUARANTINE = "quarantine"
 
 def store_registry(registry: DataFrame, folder: str) -> DataFrame:
     """Publish a registry in `folder`, and return it as stored."""
-    return _publish_table(registry, folder, REGISTRY)
+    return publish_table(registry, folder, REGISTRY)
 
 
 def stored_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +39,4 @@ def refresh_stored_registry(workbooks: FileScan, folder: str) -> DataFrame:
 
 def quarantine_readings(raw: DataFrame, folder: str) -> DataFrame:
     """Publish the rejected rows, whole and with their reasons, in place of any earlier quarantine."""
-    return _publish_table(rejected_readings(raw), folder, QUARANTINE)
-
-
-def _publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    draft = next_edition(rows.sparkSession, folder)
-    draft.replace(name, rows)
-    return draft.publish().read(name)
+    return publish_table(rejected_readings(raw), folder, QUARANTINE)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from asset_triage.analysis import calibration, distributions, flag_risk, unlisted_lights
 from asset_triage.queries.inputs import load_run
+from asset_triage.scaling.checkpoints import scratch_folder
+from asset_triage.sinks.editions import publish_table
 
 
 def asset_lux_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +50,10 @@ def lux_falloff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.lux_falloff_fit(load_run(spark, data_dir))
 
 
-def flag_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each light is to be flagged, surveyed or not. The held-out quality is logged."""
-    return flag_risk.flag_risk_model(load_run(spark, data_dir)).predictions
+def flag_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How likely each light is to be flagged, surveyed or not, published with its held-out quality."""
+    risk = flag_risk.flag_risk_model(load_run(spark, data_dir))
+    return publish_table(risk.predictions, output_dir or scratch_folder(spark, "flag-risk"), "flag_risk", **risk.quality)
 
 
 def unregistered_light_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from asset_triage.analysis import history, planning
+from asset_triage.operators.scoring import rank_flagged
 from asset_triage.queries.inputs import load_run
 
 SECOND_SURVEY_PERIOD = datetime(2025, 4, 1, tzinfo=UTC)
@@ -25,12 +26,12 @@ def fixture_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_assets_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty worst flagged lights of every map area."""
-    return planning.top_assets_per_area(load_run(spark, data_dir).ranked)
+    return planning.top_assets_per_area(rank_flagged(load_run(spark, data_dir).scored))
 
 
 def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged lights summed into web map tiles."""
-    return planning.map_tile_counts(load_run(spark, data_dir).ranked)
+    return planning.map_tile_counts(rank_flagged(load_run(spark, data_dir).scored))
 
 
 def nearest_working_light(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def nearest_working_light(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_work_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring flagged lights joined into zones for one crew visit."""
-    return planning.flagged_work_zones(load_run(spark, data_dir).ranked)
+    return planning.flagged_work_zones(rank_flagged(load_run(spark, data_dir).scored))
 
 
 def flagged_asset_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

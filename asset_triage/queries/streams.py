@@ -1,8 +1,8 @@
-"""The streaming jobs, each backfilled from the loaded tables. The result is its last published table."""
+"""The streaming jobs, each run over the loaded tables. The result is its last published table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,56 +13,63 @@ from asset_triage.operators.reports import RANKING_COLUMNS
 from asset_triage.queries.inputs import load_readings, load_registry
 from asset_triage.scaling.checkpoints import scratch_folder
 from asset_triage.sinks.editions import Edition, current_edition
-from asset_triage.sources.tables import read_table
+from asset_triage.sources.tables import table_path
 from asset_triage.streaming import files, readings
-from asset_triage.streaming.backfill import backfill
-
-_Job = Callable[[DataFrame, Matcher, str], DataStreamWriter]
+from asset_triage.streaming.backfill import replay_deliveries, run_to_end, table_as_stream
 
 
 def stream_asset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each light's five counters, kept current as readings arrive."""
-    return _on_readings(spark, data_dir, readings.keep_counters).read(readings.COUNTERS).drop("asset_index")
+    return _run(spark, data_dir, readings.keep_counters).read(readings.COUNTERS).drop("asset_index")
+
+
+def incremental_asset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counters, kept by a streaming aggregation in Spark's state store."""
+    return _run(spark, data_dir, readings.keep_counters_in_state).read(readings.COUNTERS).drop("asset_index")
 
 
 def stream_ranked_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking, published anew whenever readings arrive."""
-    return _on_readings(spark, data_dir, readings.keep_ranking).read(readings.RANKING).select(*RANKING_COLUMNS)
+    return _run(spark, data_dir, readings.keep_ranking).read(readings.RANKING).select(*RANKING_COLUMNS)
 
 
 def stream_validation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match funnel and the observed upstream profile, kept current as readings arrive."""
-    profile = _on_readings(spark, data_dir, readings.keep_profile).read(readings.PROFILE)
-    return profile.select(
-        "total_rows", "eligible_rows", "matched_rows", "zero_count", "low_performance_count",
-        "observed_cap", "observed_cutoff", "zero_pct", "low_performance_pct",
-    )
+    return _run(spark, data_dir, readings.keep_profile).read(readings.PROFILE)
 
 
 def stream_survey_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each sensor surveyed per hour, with late uploads included and re-sent readings counted once."""
-    return _on_readings(spark, data_dir, readings.keep_progress).read(readings.HOURS)
-
-
-def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every delivery that raised or cleared a light's flag."""
-    return _on_readings(spark, data_dir, readings.log_flag_changes).read(readings.ALERTS).drop("asset_index")
+    return _run(spark, data_dir, readings.keep_progress, schema=readings.READING_SCHEMA).read(readings.HOURS)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of survey files that were checked, cleaned and matched as they were uploaded."""
-    matcher = Matcher(load_registry(spark, data_dir), carry=ASSET_KEY)
-    uploads = read_table(spark, data_dir, "reading_files")
-    edition = _backfilled(uploads, "arrived_at", files.FILE_SCHEMA, matcher, files.ingest_files)
+    edition = _run(spark, data_dir, files.ingest_files, "reading_files", files.FILE_SCHEMA, carry=ASSET_KEY)
     return edition.read(files.LEDGER).drop("missing_columns")
 
 
-def _on_readings(spark: SparkSession, data_dir: str, job: _Job) -> Edition:
-    matcher = Matcher(load_registry(spark, data_dir))
-    return _backfilled(load_readings(spark, data_dir), "delivered_on", readings.READING_SCHEMA, matcher, job)
-
-
-def _backfilled(table: DataFrame, arrival: str, schema: str, matcher: Matcher, job: _Job) -> Edition:
-    folder = scratch_folder(table.sparkSession, "stream")
-    backfill(table, arrival, schema, f"{folder}/inbox", lambda stream: job(stream, matcher, f"{folder}/tables"))
-    return current_edition(table.sparkSession, f"{folder}/tables")
+def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every delivery that raised or cleared a light's flag."""
+    matcher, folder = Matcher(load_registry(spark, data_dir)), scratch_folder(spark, "stream")
+    replay_deliveries(
+        load_readings(spark, data_dir),
+        f"delivered_on date, {readings.MEASURED_SCHEMA}",
+        scratch_folder(spark, "inbox"),
+        lambda stream: readings.log_flag_changes(stream, matcher, folder),
+    )
+    return current_edition(spark, folder).read(readings.ALERTS).drop("asset_index")
+
+
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[DataFrame, Matcher, str], DataStreamWriter],
+    table: str = "lux_readings",
+    schema: str = readings.MEASURED_SCHEMA,
+    carry: Sequence[str] = (),
+) -> Edition:
+    folder = scratch_folder(spark, "stream")
+    matcher = Matcher(load_registry(spark, data_dir), carry=carry)
+    run_to_end(job(table_as_stream(spark, table_path(data_dir, table), schema), matcher, folder))
+    return current_edition(spark, folder)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asset_triage.functions.sql import identifier
 from asset_triage.scaling.checkpoints import Measured, measure
 
 BROADCAST_LIMIT_SETTING = "spark.assetTriage.broadcastBytes"
@@ -60,11 +61,10 @@ def lookup_join(
     hot = _hot_keys(key_sample(facts) if sample is None else sample, keys, partitions)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return (
-            side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
-            .selectExpr("*", f"{salt} AS _salt")
-            .drop("_hot_key", "_pieces")
-        )
+        # `_pieces` goes first: Spark 4.1 loses track of a generator's input behind a pruned struct.
+        columns = [identifier(name) for name in side.columns]
+        cut = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left").select("_pieces", *columns)
+        return cut.selectExpr(*columns, f"{salt} AS _salt")
 
     # Unlike a random salt, the input partition is the same when a lost task runs again.
     # Unlike a hash of the row, it also separates identical copies.

@@ -49,6 +49,11 @@ class Edition:
             raise LookupError(f"No table {name} is published in {self.root.path()}")
         return self._read_parts(name, self.tables[name]["parts"])
 
+    def draft(self) -> Draft:
+        """Begin the edition that follows this one."""
+        subfolder = _subfolder_prefix(self.number + 1) + uuid.uuid4().hex[:8]
+        return Draft(self.root, self.number + 1, subfolder, dict(self.tables), dict(self.facts))
+
     def superseded_folders(self) -> list[str]:
         """What earlier and stopped runs wrote and this edition does not use, for a retention job."""
         in_use = {part for table in self.tables.values() for part in table["parts"]}
@@ -102,9 +107,14 @@ def current_edition(spark: SparkSession, folder: str) -> Edition:
 
 def next_edition(spark: SparkSession, folder: str) -> Draft:
     """A draft that follows the current edition of `folder`."""
-    current = current_edition(spark, folder)
-    subfolder = _subfolder_prefix(current.number + 1) + uuid.uuid4().hex[:8]
-    return Draft(current.root, current.number + 1, subfolder, current.tables, current.facts)
+    return current_edition(spark, folder).draft()
+
+
+def publish_table(rows: DataFrame, folder: str, name: str, **facts: Any) -> DataFrame:
+    """Publish an edition in which `rows` are the table `name`, and return them as stored."""
+    draft = next_edition(rows.sparkSession, folder)
+    draft.replace(name, rows)
+    return draft.publish(**facts).read(name)
 
 
 def _subfolder_prefix(number: int) -> str:

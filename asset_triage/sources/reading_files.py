@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from asset_triage.functions.sql import string
-from asset_triage.scaling.checkpoints import checkpoint, measure
+from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
 from asset_triage.scaling.columns import evaluate_once, summarize
 from asset_triage.scaling.joins import lookup_join, shuffle_partitions
 from asset_triage.sources.file_scan import OK, VERDICT_COLUMNS, FileScan, header_list, judge_files, list_files, path_key
@@ -35,6 +35,7 @@ _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 _THROUGH_HEADER = r"\A\uFEFF?+(?:\r?\n)*+[^\n]*+"
 _AROUND_HEADER = r"\A\uFEFF?+(?:\r?\n)*+|\r\z"
 _ANY_RECORD = r"[^\r\n]|\r(?!\n|\z)"
+_IS_FILLED = r"line NOT IN ('', '\r')"
 
 
 def scan_reading_files(files: DataFrame) -> FileScan:
@@ -67,71 +68,81 @@ def scan_readings(spark: SparkSession, path: str) -> FileScan:
     """Read a file, or all files under a folder, as `scan_reading_files` reads a table of them.
 
     Files are read line by line in parallel splits, so one file may be of any size. A first pass
-    finds the headers and the splits that hold quoted line breaks; only those splits are shuffled.
+    finds the headers and the quoted line breaks. Only the lines that these break are shuffled.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    # Every pass reads the same splits in the same order, and so gives a line the same id.
     lines = text.selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line_id", "value"
-    ).selectExpr(
-        f"{path_key('file_path')} AS path",
-        "split",
-        "line_id",
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_id",
         "value AS line",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record",
-        """if(contains(value, '"'), (octet_length(value) - octet_length(replace(value, '"'))) % 2, 0) AS toggle""",
     )
+    splits = checkpoint(_describe_splits(lines))
 
-    is_filled = r"record NOT IN ('', '\uFEFF')"
-    splits = checkpoint(
-        summarize(
-            lines.where(is_filled),
-            ["path", "split"],
-            lines="count(1)",
-            toggles="sum(toggle)",
-            first_line="min(line_id)",
-        )
+    files = summarize(
+        splits,
+        [f"{path_key('file_path')} AS path", "file_path"],
+        header="min_by(first_filled, split) FILTER (WHERE filled_lines > 0)",
+        filled_lines="sum(filled_lines)",
     )
-    openings = summarize(splits, ["path"], line_id="min_by(first_line, split)", lines="sum(lines)")
-    heads = lookup_join(lines.selectExpr("line_id", "line AS head"), measure(openings), ["line_id"])
-    files = list_files(text).join(heads.withColumnRenamed("line_id", "header_line"), "path", "left")
-    has_bytes = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    files = files.join(has_bytes.selectExpr(f"{path_key('_metadata.file_path')} AS path", "length"), "path", "left")
-    judged = checkpoint(_judge(files.selectExpr("*", "length IS NOT NULL AS readable"), "coalesce(lines > 1, false)"))
-
-    usable = judged.where(f"status = '{OK}'").select("path", "file_id", "places", "header_line")
-    plan = measure(
-        splits.join(usable, "path").selectExpr(
-            "*",
-            "sum(toggles) OVER (PARTITION BY path ORDER BY split) - toggles AS toggles_before",
-            "sum(toggles) OVER (PARTITION BY path) AS toggles_in_file",
-        ),
-        toggles="sum(toggles)",
+    listed = list_files(text).join(files, "path", "left")
+    listed = listed.selectExpr("*", "header.line AS head", "file_path IS NOT NULL AS readable")
+    judged = checkpoint(_judge(listed, has_rows="filled_lines > 1"))
+
+    usable = judged.where(f"status = '{OK}'").selectExpr("file_path", "file_id", "places", "header.line_id AS header_id")
+    body = lookup_join(lines, measure(usable), ["file_path"]).where("line_id != header_id")
+    return FileScan(_bind_fields(_records_of(body, measure(_broken_lines(splits)))), judged.select(*VERDICT_COLUMNS))
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """One row per split. Its `toggles` are the lines that open or close a quoted field without doing both."""
+    toggles = """contains(line, '"') AND (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
+    return summarize(
+        lines,
+        ["file_path", "split"],
+        first_id="min(line_id)",
+        last_id="max(line_id)",
+        filled_lines=f"count_if({_IS_FILLED})",
+        first_filled=f"min_by(struct(line_id, line), line_id) FILTER (WHERE {_IS_FILLED})",
+        toggles=f"sort_array(collect_list(line_id) FILTER (WHERE {toggles}))",
     )
-    body = lookup_join(lines, plan, ["path", "split"]).where("line_id != header_line")
-    records = _join_broken_lines(body) if plan.metrics["toggles"] else body
-    return FileScan(_bind_fields(records.where("record != ''")), judged.select(*VERDICT_COLUMNS))
-
-
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines into records, where each line with an odd number of quotes toggles a quoted field."""
-    columns = ["file_id", "places", "record"]
-    is_untouched = "toggles = 0 AND toggles_before % 2 = 0"
-    running = "sum(toggle) OVER (PARTITION BY file_id, split ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
-    touched = lines.where(f"NOT ({is_untouched})").selectExpr("*", f"toggles_before + {running} - toggle AS earlier")
-
-    # The last toggle of a file may have no partner. It is a stray quote, and joins nothing.
-    is_joined = "(toggle = 1 OR earlier % 2 = 1) AND earlier DIV 2 < toggles_in_file DIV 2"
-    joined = summarize(
-        touched.where(is_joined),
-        ["file_id", "places", "earlier DIV 2 AS pair"],
-        block=r"array_join(sort_array(collect_list(struct(split, line_id, line))).line, '\n')",
+
+
+def _broken_lines(splits: DataFrame) -> DataFrame:
+    """The `line_id` of each line from an opening toggle to its closing one, and that `pair`'s number in the file."""
+    placed = splits.selectExpr(
+        "*",
+        "sum(array_size(toggles)) OVER (PARTITION BY file_path ORDER BY split) - array_size(toggles) AS earlier",
+        "sum(array_size(toggles)) OVER (PARTITION BY file_path) DIV 2 AS pairs",
     )
+    # A field may have opened before the split begins, and may close after it ends.
+    ends = "concat(if(earlier % 2 = 1, array(first_id), array()), toggles, array(last_id))"
+    spans = "transform(ends, (id, n) -> if(n % 2 = 0, sequence(id, get(ends, n + 1)), NULL))"
     return (
-        lines.where(is_untouched)
-        .select(*columns)
-        .union(touched.where(f"NOT ({is_joined})").select(*columns))
-        .union(_records_in(joined))
+        evaluate_once(placed, ends=ends)
+        .selectExpr("earlier", "pairs", f"posexplode({spans}) AS (n, span)")
+        .selectExpr("earlier DIV 2 + n DIV 2 AS pair", "pairs", "explode(span) AS line_id")
+        # A last toggle without a partner is a stray quote, and joins nothing.
+        .where("pair < pairs")
+        .select("line_id", "pair")
+    )
+
+
+def _records_of(lines: DataFrame, broken: Measured) -> DataFrame:
+    def one_each(whole_lines: DataFrame) -> DataFrame:
+        record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+        return whole_lines.where(_IS_FILLED).selectExpr("file_id", "places", record)
+
+    if not broken.rows:
+        return one_each(lines)
+    marked = lookup_join(lines, broken, ["line_id"], "left")
+    mended = summarize(
+        marked.where("pair IS NOT NULL"),
+        ["file_id", "places", "pair"],
+        block=r"array_join(sort_array(collect_list(struct(split, line_id, line))).line, '\n')",
     )
+    return one_each(marked.where("pair IS NULL")).union(_records_in(mended))
 
 
 def _judge(files: DataFrame, has_rows: str) -> DataFrame:

@@ -12,9 +12,14 @@ from asset_triage.layers import PRIVATE_LIGHTS, PUBLIC_LAYERS, ROADWAY_LIGHTS, S
 LAYER_TABLES = {STREETLIGHTS: "streetlights", ROADWAY_LIGHTS: "roadway_lights", PRIVATE_LIGHTS: "private_lights"}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, whether it is a single file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, whether it is a single file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table with the columns that it was loaded with."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_layers(spark: SparkSession, data_dir: str, layers: Sequence[Layer] = PUBLIC_LAYERS) -> dict[Layer, DataFrame]:

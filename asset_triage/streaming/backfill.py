@@ -1,30 +1,50 @@
-"""Bring a streaming job up to date with rows that are already in a table."""
+"""Run a streaming job over rows that are already in a table."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from asset_triage.operators.validation import require_columns
+from asset_triage.scaling.checkpoints import scratch_folder
 from asset_triage.sources.tables import split_into_loads
 
+_MOST_ROWS_PER_FILE = 100_000
+
+
+def run_to_end(writer: DataStreamWriter) -> None:
+    """Process all that has arrived, and stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-def backfill(
-    table: DataFrame, arrival: str, schema: str, inbox: str, job: Callable[[DataFrame], DataStreamWriter], loads: int = 3
-) -> None:
-    """Deliver a table to the job's `inbox` in successive loads, and run the job after each.
 
-    The job then stands where it would had it been running all along, and can go on with whatever
-    else arrives in the inbox.
+def table_as_stream(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """Read the columns that the DDL `schema` declares from a Parquet table, in about so many batches.
 
-    Args:
-        arrival: The date or time column by which the rows arrived.
-        schema: The columns that the stream declares, as DDL.
+    The table's files are streamed where they lie. Only a table of too few files is copied first.
     """
-    spark = table.sparkSession
-    for load in split_into_loads(table, arrival, loads):
-        load.to(StructType.fromDDL(schema)).write.parquet(inbox, mode="append")
-        stream = spark.readStream.schema(schema).parquet(inbox)
-        job(stream).trigger(availableNow=True).start().awaitTermination()
+    table = _declared(spark.read.parquet(path), schema)
+    if len(table.inputFiles()) < batches:
+        path = scratch_folder(spark, "inbox")
+        rows_per_file = min(math.ceil(table.count() / batches), _MOST_ROWS_PER_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def replay_deliveries(
+    readings: DataFrame, schema: str, inbox: str, job: Callable[[DataFrame], DataStreamWriter], loads: int = 3
+) -> None:
+    """For a job that needs whole deliveries in order: add them to `inbox` load by load, and run it after each."""
+    for load in split_into_loads(_declared(readings, schema), "delivered_on", loads):
+        load.write.parquet(inbox, mode="append")
+        run_to_end(job(readings.sparkSession.readStream.schema(schema).parquet(inbox)))
+
+
+def _declared(table: DataFrame, schema: str) -> DataFrame:
+    declared = StructType.fromDDL(schema)
+    return require_columns(table, declared.names, "Streamed table").to(declared)

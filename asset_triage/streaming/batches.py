@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from asset_triage.operators.matching import Matcher
 from asset_triage.operators.validation import InputError
 from asset_triage.plans.counter_table import require_basis
-from asset_triage.sinks.editions import Draft, current_edition, next_edition
+from asset_triage.sinks.editions import Draft, current_edition
 
 _PROGRESS = "_stream"
 
@@ -27,16 +27,19 @@ def fold_batches(
     Raises:
         InputError: The tables were made on another basis, or their stream's progress is lost.
     """
-    spark = stream.sparkSession
-    current = current_edition(spark, folder)
+    current = current_edition(stream.sparkSession, folder)
     require_basis(current, matcher)
     if current.number and not current.root.exists(_PROGRESS):
         raise InputError(f"{folder} holds tables but no record of what a stream has read into them")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        draft = next_edition(spark, folder)
-        if batch_id > draft.facts.get("batch_id", -1):
+        nonlocal current
+        if batch_id > current.facts.get("batch_id", -1):
+            draft = current.draft()
             step(batch, draft)
-            draft.publish(batch_id=batch_id, basis=matcher.basis)
+            current = draft.publish(batch_id=batch_id, basis=matcher.basis)
+        else:
+            # A repeated batch still has to run, so that any state ahead of it catches up.
+            batch.write.format("noop").mode("append").save()
 
     return stream.writeStream.foreachBatch(fold).option("checkpointLocation", current.root.path(_PROGRESS))

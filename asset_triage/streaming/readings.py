@@ -20,16 +20,15 @@ from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import ASSET_KEY, with_asset_key
 from asset_triage.operators.scoring import asset_stats, flag_of, merge_stats, rank_assets, score_assets
 from asset_triage.operators.validation import InputError, require_columns
-from asset_triage.scaling.checkpoints import measure
+from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import summarize
+from asset_triage.scaling.joins import lookup_join
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.editions import Draft
 from asset_triage.streaming.batches import fold_batches
 
-READING_SCHEMA = """
-    reading_id bigint, device_id bigint, recorded_at timestamp, delivered_on date,
-    latitude string, longitude string, lux_mean string, lux_mean_capped string, low_performance string
-"""
+MEASURED_SCHEMA = ", ".join(f"{field} string" for field in MEASURED_FIELDS)
+READING_SCHEMA = f"reading_id bigint, device_id bigint, recorded_at timestamp, delivered_on date, {MEASURED_SCHEMA}"
 
 # The names of the published tables.
 COUNTERS = "counters"
@@ -58,6 +57,18 @@ def keep_counters(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     return fold_batches(_only(stream), matcher, folder, lambda batch, draft: _count(batch, draft, matcher))
 
 
+def keep_counters_in_state(stream: DataFrame, matcher: Matcher, folder: str) -> DataStreamWriter:
+    """Publish `incremental_asset_stats` as `COUNTERS`, or fall back to `keep_counters` where it cannot run."""
+    if matcher.index.cells.has_crowded_cells:
+        return keep_counters(stream, matcher, folder)
+
+    def step(totals: DataFrame, draft: Draft) -> None:
+        # Read first and whole: Spark commits the state as the batch is consumed.
+        draft.replace(COUNTERS, with_asset_key(checkpoint(totals), matcher.registry))
+
+    return fold_batches(incremental_asset_stats(stream, matcher), matcher, folder, step).outputMode("complete")
+
+
 def keep_ranking(stream: DataFrame, matcher: Matcher, folder: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Keep `RANKING` and `TOP_FLAGGED`. Neither is published until a reading has matched."""
 
@@ -86,7 +97,8 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     """Keep `HOURS`: what each sensor surveyed per UTC hour, with re-sent readings counted once.
 
     Since a copy may come at any time, every reading has to be remembered. They are kept in the
-    table `SEEN` rather than in executor state, and a batch reads only the days that it touches.
+    table `SEEN` rather than in executor state, and a batch reads only the days, and shuffles only
+    the sensor hours, that it touches.
     """
     hour = ["device_id", "hour_start"]
     figures = {
@@ -96,16 +108,15 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     }
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        dated = batch.selectExpr("*", f"{utc_date('recorded_at')} AS recorded_on")
+        dated = batch.selectExpr("*", f"{utc_date('recorded_at')} AS day", f"{utc_hour('recorded_at')} AS hour_start")
         unseen = clean_readings(dated).distinct()
         if SEEN in draft.tables:
-            days = [row.recorded_on for row in dated.select("recorded_on").distinct().collect()]
-            seen = draft.read(SEEN).where(one_of_dates("recorded_on", days))
+            touched = measure(dated.select(*hour).distinct(), days=f"collect_set({utc_date('hour_start')})")
+            seen = lookup_join(draft.read(SEEN).where(one_of_dates("day", touched.metrics["days"])), touched, hour)
             unseen = unseen.join(seen.hint("merge"), unseen.columns, "anti")
-        fresh = draft.append(SEEN, unseen.sortWithinPartitions("recorded_on"))
+        fresh = draft.append(SEEN, unseen.sortWithinPartitions("day"))
 
-        outcomes = matcher.index.nearest(fresh, keep_unmatched=True)
-        added = summarize(outcomes, ["device_id", f"{utc_hour('recorded_at')} AS hour_start"], **figures)
+        added = summarize(matcher.index.nearest(fresh, keep_unmatched=True), hour, **figures)
         draft.replace(HOURS, summarize(draft.with_stored(HOURS, added), hour, **{f: f"sum({f})" for f in figures}))
 
     attributed = _only(stream, *READING_IDENTITY).where("device_id IS NOT NULL AND recorded_at IS NOT NULL")

@@ -75,7 +75,7 @@ def test_flag_risk_is_accurate_and_blind_to_a_lights_own_readings(spark, data_di
     flagged, sound = (known.flag_probability[known.known_flag == flag].to_numpy() for flag in (True, False))
     area = np.mean(np.sign(flagged[:, None] - sound[None, :]) + 1) / 2
     assert area >= 0.72
-    assert risk.area_under_roc == pytest.approx(area, abs=0.005)
+    assert risk.quality["area_under_roc"] == pytest.approx(area, abs=0.005)
     assert known.flag_probability.mean() == pytest.approx(len(flagged) / len(known), abs=0.03)
 
     light = expected.rows("mapped_assets")[0]
@@ -89,7 +89,7 @@ def test_flag_risk_is_accurate_and_blind_to_a_lights_own_readings(spark, data_di
 
 def test_flag_risk_without_both_kinds_of_label_is_still_a_probability(spark):
     risk = flag_risk_model(run_of(spark, [(0, 20), (0, 0), (1, 3)]))
-    assert risk.area_under_roc is None
+    assert risk.quality["area_under_roc"] is None
     assert [0 <= row.flag_probability <= 1 for row in risk.predictions.collect()] == [True] * 3
 
 
