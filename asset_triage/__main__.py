@@ -1,4 +1,4 @@
-"""Rank street lights for maintenance, from survey CSV files and inventory workbooks."""
+"""Rank street lights for maintenance, from mobile light surveys and inventories."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import json
 import logging
 from collections.abc import Sequence
 
+from asset_triage.operators.validation import InputError
 from asset_triage.plans.report_run import run_from_folders
+from asset_triage.queries.catalog import QUERIES
 from asset_triage.session import build_session
 from asset_triage.settings import DEFAULTS, Settings
 
@@ -26,22 +28,57 @@ _SETTINGS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the whole job, and print where its reports are and its headline counts as JSON."""
+    """Run one command. Unusable input ends it with a one-line message and status 1."""
+    parser = _parser()
+    given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("asset_triage").setLevel(logging.INFO)
+    try:
+        given.command(given)
+    except InputError as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
+
+
+def _report(given: argparse.Namespace) -> None:
+    paths = {name: getattr(given, name) for name in _PATHS}
+    settings = Settings(**{name: getattr(given, name) for name in _SETTINGS})
+    published = run_from_folders(build_session(), **paths, settings=settings)
+    print(json.dumps({"reports": published.edition.folder, **published.counts}, indent=1))
+
+
+def _query(given: argparse.Namespace) -> None:
+    result = QUERIES[given.name](build_session(), given.data_dir)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show()
+
+
+def _list(given: argparse.Namespace) -> None:
+    for name, query in QUERIES.items():
+        print(f"{name:30}{query.__doc__}")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="asset_triage", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    report = commands.add_parser("report", help="publish all reports from CSV files and workbooks")
+    report.set_defaults(command=_report)
     for name, meaning in _PATHS.items():
-        parser.add_argument(_option(name), required=True, metavar="PATH", help=meaning)
+        report.add_argument(_option(name), required=True, metavar="PATH", help=meaning)
     for name, meaning in _SETTINGS.items():
         default = getattr(DEFAULTS, name)
-        parser.add_argument(_option(name), type=type(default), default=default, help=f"{meaning} (default: {default!r})")
-    given = vars(parser.parse_args(arguments))
+        report.add_argument(_option(name), type=type(default), default=default, help=f"{meaning} ({default!r})")
 
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    try:
-        settings = Settings(**{name: given.pop(name) for name in _SETTINGS})
-        published = run_from_folders(build_session(), **given, settings=settings)
-    except ValueError as problem:
-        parser.exit(1, f"{parser.prog}: {problem}\n")
-    print(json.dumps({"reports": published.edition.folder, **published.counts}, indent=1))
+    query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
+    query.set_defaults(command=_query)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
+    query.add_argument("--data-dir", required=True, metavar="PATH", help="the folder that holds the tables")
+    query.add_argument("--output", metavar="PATH", help="a new Parquet folder; without it, the first rows are shown")
+
+    commands.add_parser("list", help="name every query and what it answers").set_defaults(command=_list)
+    return parser
 
 
 def _option(name: str) -> str:

@@ -29,7 +29,9 @@ def device_gain_check(run: SurveyRun, iterations: int = 10) -> DataFrame:
     turn. The readings are read once: the fit runs on one row per sensor and light.
     """
     usable = run.matches.where(f"device_id IS NOT NULL AND {shines('lux_mean_capped')}")
-    visits = checkpoint(summarize(usable, ["device_id", "asset_index"], readings="count(1)", lux="sum(lux_mean_capped)"))
+    visits = checkpoint(
+        summarize(usable, ["device_id", "asset_index"], readings="count(1)", lux="sum(lux_mean_capped)")
+    )
 
     def fit(key: str, other_key: str, others: Measured) -> DataFrame:
         return summarize(lookup_join(visits, others, [other_key]), [key], factor="sum(lux) / sum(readings * factor)")
@@ -84,9 +86,8 @@ def asset_position_refinement(run: SurveyRun, iterations: int = 3) -> DataFrame:
 
 def shrunk_low_share(run: SurveyRun) -> DataFrame:
     """Each light's low share, drawn toward a beta prior that its inventory's well-surveyed lights give."""
-    shares = checkpoint(
-        run.scored.selectExpr(*ASSET_KEY, "observation_count", "least(greatest(pct_low_performance, 0), 1) AS raw_share")
-    )
+    raw_share = "least(greatest(pct_low_performance, 0), 1) AS raw_share"
+    shares = checkpoint(run.scored.selectExpr(*ASSET_KEY, "observation_count", raw_share))
     strength = "avg(raw_share) * (1 - avg(raw_share)) / var_pop(raw_share) - 1"
     priors = summarize(
         shares.where(f"observation_count >= {run.settings.min_observations}"),
@@ -105,13 +106,21 @@ def shrunk_low_share(run: SurveyRun) -> DataFrame:
 def lux_falloff_fit(run: SurveyRun, min_readings: int = 20, min_span_ft: float = 1.0) -> DataFrame:
     """Per fixture, the least-squares line of log lux on distance, over the lights in tier Low.
 
-    The sums that the line needs are taken per light, in the same pass that decides its tier.
+    The line needs only sums of x, the distance, and y, the log lux. They are taken per light, in
+    the same pass that decides its tier.
     """
     usable = shines("lux_mean")
     matches = run.matches.selectExpr(
         "*", f"if({usable}, matched_distance_ft, NULL) AS x", f"if({usable}, lux_mean, NULL) AS lux"
     ).selectExpr("*", "ln(lux) AS y")
-    sums = {"n": "count(x)", "sx": "sum(x)", "sy": "sum(y)", "sxx": "sum(x * x)", "sxy": "sum(x * y)", "syy": "sum(y * y)"}
+    sums = {
+        "n": "count(x)",
+        "sx": "sum(x)",
+        "sy": "sum(y)",
+        "sxx": "sum(x * x)",
+        "sxy": "sum(x * y)",
+        "syy": "sum(y * y)",
+    }
     ends = {f"{end}_{value}": (end, value) for value in ("x", "lux") for end in ("min", "max")}
 
     per_light = asset_stats(matches, **sums, **{name: f"{end}({value})" for name, (end, value) in ends.items()})
@@ -124,7 +133,9 @@ def lux_falloff_fit(run: SurveyRun, min_readings: int = 20, min_span_ft: float =
     )
     can_fit = f"n >= {min_readings} AND max_x - min_x >= {min_span_ft} AND min_lux < max_lux"
     return moments.selectExpr(
-        "*", "sxy - sx * sy / n AS covariation", f"if({can_fit}, covariation / (sxx - sx * sx / n), NULL) AS slope_per_ft"
+        "*",
+        "sxy - sx * sy / n AS covariation",
+        f"if({can_fit}, covariation / (sxx - sx * sx / n), NULL) AS slope_per_ft",
     ).selectExpr(
         "asset_source",
         "fixture",

@@ -43,7 +43,10 @@ def unmatched_reading_cells(run: SurveyRun, cells_per_degree: int = 1000) -> Dat
     """Map cells with unmatched readings. Lit ones point to lights that no inventory lists."""
     return summarize(
         run.outcomes.where("eligible"),
-        [f"int(floor(latitude * {cells_per_degree})) AS cell_lat", f"int(floor(longitude * {cells_per_degree})) AS cell_lon"],
+        [
+            f"int(floor(latitude * {cells_per_degree})) AS cell_lat",
+            f"int(floor(longitude * {cells_per_degree})) AS cell_lon",
+        ],
         eligible_count="count(1)",
         unmatched_count=f"count_if({IS_UNMATCHED})",
         lit_count=f"count_if({IS_UNMATCHED} AND low_performance = 0)",

@@ -30,7 +30,8 @@ log = logging.getLogger(__name__)
 _NEIGHBOURHOODS_FT = (120.0, 400.0)
 # Shares are summed as whole millionths, so that taking a light's own share out leaves no trace of it.
 _SHARE_UNITS = 1_000_000
-_OUTPUT = (*ASSET_KEY, "observation_count", "known_flag", "flag_probability")
+_KNOWN = (*ASSET_KEY, "observation_count", "known_flag")
+_OUTPUT = (*_KNOWN, "flag_probability")
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def flag_risk_model(run: SurveyRun, folds: int = 3) -> FlagRisk:
         counts[f"flags_outside_{fold}"] = f"count_if(fold != {fold} AND known_flag)"
     lights = measure(_describe(run, folds), **counts)
     features = _with_features(lights.table, neutral_share=run.settings.flag_threshold)
-    examples = checkpoint(features.select(*_OUTPUT[:-1], "fold", "label", "features"))
+    examples = checkpoint(features.select(*_KNOWN, "fold", "label", "features"))
 
     def score(fold: int) -> DataFrame:
         labels, flags = lights.metrics[f"labels_outside_{fold}"], lights.metrics[f"flags_outside_{fold}"]
@@ -67,7 +68,8 @@ def flag_risk_model(run: SurveyRun, folds: int = 3) -> FlagRisk:
         if flags in (0, labels):
             return held_out.withColumn("flag_probability", F.lit((flags + 1) / (labels + 2))).select(*_OUTPUT)
         training = examples.where(f"fold != {fold} AND label IS NOT NULL")
-        return _predict(LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training), held_out).select(*_OUTPUT)
+        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+        return _predict(model, held_out).select(*_OUTPUT)
 
     predictions = measure(
         reduce(DataFrame.union, side_by_side(run.raw.sparkSession, score, range(folds))),
@@ -132,11 +134,12 @@ def _predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """
     terms = [f"{double(weight)} * inputs[{slot}]" for slot, weight in enumerate(model.coefficients.toArray()) if weight]
     logit = f"aggregate(array({', '.join([double(model.intercept), *terms])}), 0D, (total, term) -> total + term)"
-    return examples.withColumn("inputs", vector_to_array("features")).selectExpr("*", f"1 / (1 + exp(-{logit})) AS flag_probability")
+    unpacked = examples.withColumn("inputs", vector_to_array("features"))
+    return unpacked.selectExpr("*", f"1 / (1 + exp(-{logit})) AS flag_probability")
 
 
 def _area_under_roc(predictions: Measured) -> float | None:
     if predictions.metrics["flagged_share"] in (None, 0, 1):
         return None
-    labelled = predictions.table.where("known_flag IS NOT NULL").selectExpr("flag_probability", "double(known_flag) AS label")
+    labelled = predictions.table.selectExpr("flag_probability", "double(known_flag) AS label").dropna()
     return BinaryClassificationEvaluator(rawPredictionCol="flag_probability").evaluate(labelled)

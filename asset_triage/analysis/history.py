@@ -56,8 +56,8 @@ def tier_transitions(run: SurveyRun, split_at: datetime) -> DataFrame:
         f"tier_{period}": F.coalesce(tier_of(f"count_{period}", f"low_{period}", run.settings), F.lit(NOT_SURVEYED))
         for period in periods
     }
-    lights = run.registry.join(summarize(run.matches, ["asset_index"], **sums), "asset_index", "left").withColumns(tiers)
-    return summarize(lights, ["asset_source", *tiers], asset_count="count(1)")
+    lights = run.registry.join(summarize(run.matches, ["asset_index"], **sums), "asset_index", "left")
+    return summarize(lights.withColumns(tiers), ["asset_source", *tiers], asset_count="count(1)")
 
 
 def ongoing_outages(run: SurveyRun, min_dark_days: int = 3) -> DataFrame:

@@ -68,7 +68,7 @@ def fixture_rollup(scored: DataFrame) -> DataFrame:
         .rollup("asset_source", "fixture")
         .agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()])
         .selectExpr(
-            "CASE WHEN asset_source IS NULL THEN 'total' WHEN fixture IS NULL THEN 'source' ELSE 'fixture' END AS level",
+            "if(asset_source IS NULL, 'total', if(fixture IS NULL, 'source', 'fixture')) AS level",
             "coalesce(asset_source, '(all)') AS asset_source",
             "coalesce(fixture, '(all)') AS fixture",
             *figures,
@@ -126,7 +126,12 @@ def nearest_working_light(ranked: DataFrame, within_ft: float = 500.0) -> DataFr
     )
     index = AssetIndex(working, within_ft, carry=["working_source", "working_id"])
     return index.nearest(counted, keep_unmatched=True).selectExpr(
-        *ASSET_KEY, "rank_overall", "working_source", "working_id", "matched_distance_ft AS working_distance_ft", "flagged_neighbours"
+        *ASSET_KEY,
+        "rank_overall",
+        "working_source",
+        "working_id",
+        "matched_distance_ft AS working_distance_ft",
+        "flagged_neighbours",
     )
 
 
@@ -166,7 +171,7 @@ def flagged_asset_evidence(run: SurveyRun, readings_per_asset: int = 5) -> DataF
 def field_check_sample(ranked: DataFrame, per_stratum: int = 25) -> DataFrame:
     """A sample of each source and tier to verify on site. A hash of the id draws it, so it repeats."""
     stratum = ["asset_source", "severity_tier"]
-    lots = ranked.selectExpr(*stratum, "asset_id", "rank_overall", "sha2(concat(asset_source, '|', asset_id), 256) AS lot")
+    lots = ranked.selectExpr("*", "sha2(concat(asset_source, '|', asset_id), 256) AS lot")
     drawn = first_per_group(lots, stratum, ["lot"], per_stratum, "draw_no")
     return drawn.join(summarize(ranked, stratum, stratum_size="count(1)"), stratum).selectExpr(
         *ASSET_KEY,

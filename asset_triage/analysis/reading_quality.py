@@ -53,16 +53,19 @@ def numeric_field_profile(raw: DataFrame, table_name: str, fields: Sequence[str]
     return judged.selectExpr(f"array({', '.join(map(profile, fields))}) AS fields").selectExpr("inline(fields)")
 
 
-def upstream_rule_audit(raw: DataFrame, upstream: UpstreamProfile = DEFAULTS.upstream, slack_lux: float = 0.01) -> DataFrame:
+def upstream_rule_audit(
+    raw: DataFrame, upstream: UpstreamProfile = DEFAULTS.upstream, slack_lux: float = 0.01
+) -> DataFrame:
     """Per delivery, the readings that contradict the upstream cap and cutoff."""
     cap, cutoff = double(upstream.cap_lux), double(upstream.cutoff_lux)
     expected = f"least(lux_mean, {cap})"
+    # Equal infinities agree, though their difference is not a number.
+    misses_cap = f"lux_mean_capped != {expected} AND abs(lux_mean_capped - {expected}) > {double(slack_lux)}"
     return summarize(
         clean_readings(raw),
         ["delivered_on"],
         eligible_rows="count(1)",
-        # Equal infinities agree, though their difference is not a number.
-        cap_mismatch_rows=f"count_if(lux_mean_capped != {expected} AND abs(lux_mean_capped - {expected}) > {double(slack_lux)})",
+        cap_mismatch_rows=f"count_if({misses_cap})",
         negative_lux_rows="count_if(lux_mean < 0)",
         odd_flag_rows="count_if(low_performance NOT IN (0, 1))",
         dark_not_low_rows=f"count_if(low_performance = 0 AND lux_mean_capped <= {cutoff})",
@@ -82,7 +85,9 @@ def delivery_validation(raw: DataFrame, late_after_days: int = 14) -> DataFrame:
     # A row is re-sent unless it came in its id's first delivery. Counting the latter takes only
     # aggregations, which shrink a much-repeated id before each shuffle.
     copies = summarize(raw, ["reading_id", "delivered_on"], copies="count(1)")
-    firsts = summarize(copies, ["reading_id"], first_on="min(delivered_on)", first_copies="min_by(copies, delivered_on)")
+    firsts = summarize(
+        copies, ["reading_id"], first_on="min(delivered_on)", first_copies="min_by(copies, delivered_on)"
+    )
     originals = summarize(firsts, ["first_on AS delivered_on"], original_rows="sum(first_copies)")
     return profiles.join(originals, "delivered_on", "left").selectExpr(
         "delivered_on",
@@ -142,7 +147,9 @@ def coordinate_fault_diagnosis(run: SurveyRun) -> DataFrame:
 
     # Settled readings shrink to a count at once. Only the lost ones keep their position, to be repaired.
     position = [f"if(verdict IN ('zero_fix', 'matched'), NULL, stated_{c}) AS {c}" for c in ("latitude", "longitude")]
-    cases = summarize(judged.selectExpr("*", f"{verdict} AS verdict"), ["delivered_on", "verdict", *position], readings="count(1)")
+    cases = summarize(
+        judged.selectExpr("*", f"{verdict} AS verdict"), ["delivered_on", "verdict", *position], readings="count(1)"
+    )
     finding = "if(reaches_light, repair, verdict)"
     diagnosed = summarize(
         try_repairs(cases, run.matcher.index), cases.columns, code=f"min(array_position(array{_DIAGNOSES}, {finding}))"
@@ -184,7 +191,9 @@ def frequent_gps_fixes(raw: DataFrame, share: float = 0.001) -> DataFrame:
     hashed = positions.selectExpr("*", "xxhash64(latitude, longitude) AS fix")
     suspects = hashed.freqItems(["fix"], share / 2).first()[0]
     is_suspect = f"fix IN ({', '.join(f'{fix}L' for fix in suspects)})" if suspects else "false"
-    counts = summarize(hashed, [f"if({is_suspect}, {c}, NULL) AS {c}" for c in positions.columns], estimated_count="count(1)")
+    counts = summarize(
+        hashed, [f"if({is_suspect}, {c}, NULL) AS {c}" for c in positions.columns], estimated_count="count(1)"
+    )
     return (
         counts.agg(F.collect_list(F.struct("*")).alias("fixes"), F.sum("estimated_count").alias("eligible_rows"))
         .selectExpr("inline(fixes)", "eligible_rows")

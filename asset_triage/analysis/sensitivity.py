@@ -62,7 +62,9 @@ def threshold_sweep(
     standings = summarize(run.stats, ["observation_count", "low_performance_count"], lights="count(1)")
     # A standing without lights gives every setting its row even if nothing matched.
     standings = standings.union(run.raw.sparkSession.sql("SELECT 0L, 0L, 0L"))
-    choices = ", ".join(f"struct({m} AS min_observations, {t} AS threshold_pct)" for m in minimums for t in threshold_pcts)
+    choices = ", ".join(
+        f"struct({m} AS min_observations, {t} AS threshold_pct)" for m in minimums for t in threshold_pcts
+    )
     rule = (
         F.col("observation_count"),
         F.try_divide("low_performance_count", "observation_count"),
@@ -92,7 +94,13 @@ def contested_matches(run: SurveyRun, close_call_ft: float = 10.0) -> DataFrame:
         close_call_count=f"count_if(rival_distance_ft - matched_distance_ft <= {double(close_call_ft)})",
     ).selectExpr("*", "contested_count / sum(contested_count) OVER (PARTITION BY asset_index) AS contested_share")
     return name_assets(with_asset_key(pairs, run.registry), run.registry, "rival").select(
-        *ASSET_KEY, "rival_source", "rival_id", "contested_count", "low_performance_count", "close_call_count", "contested_share"
+        *ASSET_KEY,
+        "rival_source",
+        "rival_id",
+        "contested_count",
+        "low_performance_count",
+        "close_call_count",
+        "contested_share",
     )
 
 
@@ -105,7 +113,9 @@ def lux_by_distance_band(run: SurveyRun, band_ft: int = 10) -> DataFrame:
         "sum(observation_count) OVER (PARTITION BY asset_index) AS asset_count",
         "sum(low_performance_count) OVER (PARTITION BY asset_index) AS asset_low",
     )
-    tiered = with_asset_key(bands, run.registry).withColumn("severity_tier", tier_of("asset_count", "asset_low", run.settings))
+    tiered = with_asset_key(bands, run.registry).withColumn(
+        "severity_tier", tier_of("asset_count", "asset_low", run.settings)
+    )
     return summarize(
         tiered,
         ["asset_source", "severity_tier", "band_start_ft"],
@@ -120,7 +130,9 @@ def service_meter_impact(run: SurveyRun, registry_with_meters: DataFrame) -> Dat
     """The meters that would capture readings if they were kept, and the lights that would lose them."""
     before, after = stats_under_both(run, registry_with_meters)
     standings = compare_standings(before, with_asset_key(after, registry_with_meters), run.settings)
-    changed = standings.where("observation_count != previous_observation_count OR low_performance_count != previous_low_count")
+    changed = standings.where(
+        "observation_count != previous_observation_count OR low_performance_count != previous_low_count"
+    )
     return changed.join(registry_with_meters, list(ASSET_KEY)).selectExpr(
         *ASSET_KEY,
         f"{IS_SERVICE_METER} AS is_service_meter",

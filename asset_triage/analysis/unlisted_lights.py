@@ -17,12 +17,14 @@ from asset_triage.scaling.columns import summarize
 
 # Readings are pooled into spots about 20 ft wide, the error of a GPS fix.
 _SPOTS = Grid(radius_ft=10.0)
+# What sensors report in place of a coordinate that they do not have.
+_IS_PLACEHOLDER = "latitude IN (-90, 0, 90) OR longitude = 0"
 
 
 def unregistered_light_locations(
-    run: SurveyRun, glow_ft: float = 45.0, spacing_ft: float = 80.0, min_fixes: int = 4
+    run: SurveyRun, glow_ft: float = 45.0, spacing_ft: float = 80.0, min_positions: int = 4, min_lux: float = 2.0
 ) -> DataFrame:
-    """Propose a light wherever the unmatched glow peaks.
+    """Propose a light wherever the brightness of the unmatched readings peaks.
 
     A peak counts only if it was seen on two days or more, and if no swap of coordinates or change
     of sign puts it under a listed light, of which it would be a mirror image.
@@ -30,73 +32,78 @@ def unregistered_light_locations(
     Args:
         glow_ft: The radius over which brightness and position are averaged.
         spacing_ft: Of two peaks this close, only the brighter is proposed.
-        min_fixes: The different positions that a glow needs. A frozen sensor gives only one.
+        min_positions: The different lit positions that a glow needs. A frozen sensor gives only one.
+        min_lux: The mean brightness that a glow needs. The fringe of a listed light stays below
+            it, and so do stray fixes on a dark road.
 
     Returns:
-        `latitude`, `longitude`, and of the readings in the glow `reading_count`,
-        `position_count`, `mean_lux_capped`, `first_seen_on` and `last_seen_on`.
+        `latitude` and `longitude`; the glow's `mean_lux_capped`; and of its lit readings
+        `reading_count`, `position_count`, `first_seen_on` and `last_seen_on`.
     """
+    spots = checkpoint(_unmatched_spots(run))
     glows = summarize(
-        _with_neighbours(checkpoint(_bright_spots(run)), glow_ft),
+        _with_neighbours(spots.where("lit_positions > 0"), spots, glow_ft),
         ["spot", "latitude", "longitude"],
         north="sum(other.lux * (other.latitude - latitude)) / sum(other.lux)",
         east=f"sum(other.lux * {wrap_longitude('other.longitude - longitude')}) / sum(other.lux)",
-        reading_count="sum(other.readings)",
-        position_count="sum(other.fixes)",
-        mean_lux_capped="sum(other.lux) / sum(other.fixes)",
+        mean_lux_capped="sum(other.lux) / sum(other.positions)",
+        reading_count="sum(other.lit_readings)",
+        position_count="sum(other.lit_positions)",
         first_seen_on="min(other.first_on)",
         last_seen_on="max(other.last_on)",
-        # Two imaginary dark fixes keep a few stray bright ones from outshining a well-seen glow.
-        strength="round(sum(other.lux) / (sum(other.fixes) + 2), 9)",
-    ).where(f"position_count >= {min_fixes} AND first_seen_on < last_seen_on")
-    glows = checkpoint(glows)
+        # Two imaginary dark positions keep a few stray bright ones from outshining a well-seen glow.
+        strength="round(sum(other.lux) / (sum(other.positions) + 2), 9)",
+    )
+    glows = checkpoint(
+        glows.where(f"position_count >= {min_positions} AND mean_lux_capped >= {double(min_lux)}")
+        .where("first_seen_on < last_seen_on")
+    )
 
-    outshone = _with_neighbours(glows, spacing_ft).where("(other.strength, other.spot) > (strength, spot)")
-    peaks = glows.join(outshone.select("spot"), "spot", "anti").selectExpr(
-        "spot",
+    outshone = _with_neighbours(glows, glows, spacing_ft).where("(other.strength, other.spot) > (strength, spot)")
+    mirrored = try_repairs(glows.select("spot", "latitude", "longitude"), run.matcher.index).where("reaches_light")
+    return glows.join(outshone.select("spot").union(mirrored.select("spot")), "spot", "anti").selectExpr(
         "latitude + north AS latitude",
         f"{wrap_longitude('longitude + east')} AS longitude",
+        "mean_lux_capped",
         "reading_count",
         "position_count",
-        "mean_lux_capped",
         "first_seen_on",
         "last_seen_on",
     )
-    mirrored = try_repairs(glows.select("spot", "latitude", "longitude"), run.matcher.index).where("reaches_light")
-    return peaks.join(mirrored.select("spot"), "spot", "anti").drop("spot")
 
 
-def _bright_spots(run: SurveyRun) -> DataFrame:
-    """One row per spot with bright unmatched readings. Each exact position weighs the same."""
-    bright = run.outcomes.where(f"{IS_UNMATCHED} AND low_performance = 0 AND {shines('lux_mean_capped')}")
-    day = utc_date("recorded_at")
-    fixes = summarize(
-        bright,
+def _unmatched_spots(run: SurveyRun) -> DataFrame:
+    """One row per spot with unmatched readings. Each exact position weighs the same in its `lux`."""
+    is_lit = f"low_performance = 0 AND {shines('lux_mean_capped')}"
+    lit_on = f"if({is_lit}, {utc_date('recorded_at')}, NULL)"
+    positions = summarize(
+        run.outcomes.where(f"{IS_UNMATCHED} AND NOT ({_IS_PLACEHOLDER})"),
         ["latitude", "longitude"],
-        readings="count(1)",
-        mean_lux="avg(lux_mean_capped)",
-        first_on=f"min({day})",
-        last_on=f"max({day})",
+        lit_readings=f"count_if({is_lit})",
+        mean_lux=f"avg(if({is_lit}, lux_mean_capped, 0))",
+        first_on=f"min({lit_on})",
+        last_on=f"max({lit_on})",
     )
     return summarize(
-        fixes,
+        positions,
         [f"{_SPOTS.cell_of('latitude', 'longitude')} AS spot"],
         latitude="avg(latitude)",
         longitude="avg(longitude)",
-        readings="sum(readings)",
-        fixes="count(1)",
+        positions="count(1)",
+        lit_positions="count_if(mean_lux > 0)",
+        lit_readings="sum(lit_readings)",
         lux="sum(mean_lux)",
         first_on="min(first_on)",
         last_on="max(last_on)",
     )
 
 
-def _with_neighbours(spots: DataFrame, radius_ft: float) -> DataFrame:
-    """Each spot with every `other` in the radius, itself included.
+def _with_neighbours(centres: DataFrame, spots: DataFrame, radius_ft: float) -> DataFrame:
+    """Each centre with every spot in the radius, as the struct `other`.
 
     Spots do not overlap, so the radius alone bounds their number, however many readings they hold.
     """
     grid = Grid(radius_ft)
     others = spots.selectExpr("struct(*) AS other", f"{grid.cell_of('latitude', 'longitude')} AS _cell")
-    pairs = grid.cover(spots, "latitude", "longitude").join(others, "_cell")
-    return pairs.where(f"{distance_ft('latitude', 'longitude', 'other.latitude', 'other.longitude')} <= {double(radius_ft)}")
+    apart = distance_ft("latitude", "longitude", "other.latitude", "other.longitude")
+    return grid.cover(centres, "latitude", "longitude").join(others, "_cell").where(f"{apart} <= {double(radius_ft)}")

@@ -23,6 +23,7 @@ JOIN_METHOD = "nearest_neighbor_haversine"
 
 _HEADLINE = ("rank_overall AS rank", "asset_id", "asset_source", "severity_tier")
 _PLACE = ("asset_latitude AS latitude", "asset_longitude AS longitude")
+_COLOR = f"if(severity_tier = '{CRITICAL}', 'red', 'orange') AS color"
 _ROUNDED_FIGURES = (
     "observation_count",
     "low_performance_count",
@@ -81,11 +82,20 @@ def map_layer(scored: DataFrame) -> DataFrame:
         "asset_source",
         "severity_tier",
         *_PLACE,
-        f"if(severity_tier = '{CRITICAL}', 'red', 'orange') AS color",
+        _COLOR,
         f"concat_ws('<br>', {popup}) AS popup",
     )
 
 
+def map_features(ranked: DataFrame) -> DataFrame:
+    """Each mapped light as a GeoJSON `feature`. Written as text, one per line, they open in GIS tools."""
+    feature = f"""struct(
+        'Feature' AS type,
+        struct('Point' AS type, array(asset_longitude, asset_latitude) AS coordinates) AS geometry,
+        struct({", ".join((*_HEADLINE, *_ROUNDED_FIGURES, _COLOR))}) AS properties)"""
+    return critical_high_assets(ranked).selectExpr("asset_source", "asset_id", f"to_json({feature}) AS feature")
+
+
 def risk_summary(funnel: DataFrame, totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A run in 31 lines: expected profile, `match_funnel`, `asset_totals` and settings."""
     expected = settings.upstream

@@ -75,8 +75,10 @@ class BoxLevels:
 
         # Every box names one member, so the nearest members bound the distance of the answer.
         group = f"PARTITION BY {', '.join(keys)}"
-        whole_group = f"{group} ORDER BY to_member ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        bound = f"nth_value(to_member, {places}) OVER ({whole_group})" if places > 1 else f"min(to_member) OVER ({group})"
+        bound = f"min(to_member) OVER ({group})"
+        if places > 1:
+            whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+            bound = f"nth_value(to_member, {places}) OVER ({group} ORDER BY to_member {whole_group})"
         may_hold_answer = f"gap <= bound + width + {double(_MARGIN)}"
         query = [*groups.columns, "box"]
         found = _at_top(groups).selectExpr("*", "double('inf') AS bound")

@@ -25,10 +25,8 @@ LINKS_PER_SLICE = 1_000_000
 
 def cluster_assets(assets: DataFrame, link_ft: float) -> DataFrame:
     """Add `cluster`, equal for assets that a chain of links of at most `link_ft` connects."""
-    links = (
-        points_in_range(assets, as_points(assets), link_ft)
-        .selectExpr("asset_index AS a", "point_id AS b", f"{z_order('latitude', 'longitude')} AS place")
-    )
+    pairs = points_in_range(assets, as_points(assets), link_ft)
+    links = pairs.selectExpr("asset_index AS a", "point_id AS b", f"{z_order('latitude', 'longitude')} AS place")
     labels = connected_components(links).withColumnRenamed("node", "asset_index")
     labelled = assets.join(labels, "asset_index", "left")
     return labelled.selectExpr("*", "coalesce(label, asset_index) AS cluster").drop("label")

@@ -62,7 +62,7 @@ class PublishedReports:
             f"('{entry['folder']}', '{name}', {entry['rows']}L, {entry['columns']})"
             for name, entry in self.edition.facts["reports"].items()
         )
-        return self.edition.root.spark.sql(f"FROM VALUES {rows} AS listing(folder, report, row_count, column_count) SELECT *")
+        return self.edition.root.spark.sql(f"VALUES {rows}").toDF("folder", "report", "row_count", "column_count")
 
 
 def published_reports(spark: SparkSession, output_dir: str) -> PublishedReports:
@@ -74,14 +74,21 @@ def published_reports(spark: SparkSession, output_dir: str) -> PublishedReports:
 
 
 def run_from_folders(
-    spark: SparkSession, readings: str, streetlights: str, roadway_lights: str, output_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    readings: str,
+    streetlights: str,
+    roadway_lights: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
 ) -> PublishedReports:
     """Run the job on survey CSV files and inventory workbooks. Each path is a file or a folder."""
     workbooks = read_workbook_folders(spark, {STREETLIGHTS: streetlights, ROADWAY_LIGHTS: roadway_lights})
     return run_from_files(scan_readings(spark, readings), scan_asset_workbooks(workbooks), output_dir, settings)
 
 
-def run_from_files(readings: FileScan, workbooks: FileScan, output_dir: str, settings: Settings = DEFAULTS) -> PublishedReports:
+def run_from_files(
+    readings: FileScan, workbooks: FileScan, output_dir: str, settings: Settings = DEFAULTS
+) -> PublishedReports:
     """Run the job on scanned files. Refused files are reported first, since they may be why it fails."""
     draft = next_edition(readings.rows.sparkSession, output_dir)
     report_refused(readings.refused.union(workbooks.refused), f"{draft.folder}/refused_files")
@@ -185,4 +192,5 @@ def _reconcile(draft: Draft, written: dict[str, dict[str, Any]]) -> dict[str, in
 
 
 def _read_report(edition: Edition, name: str, entry: dict[str, Any]) -> DataFrame:
-    return read_csv(edition.root.spark, f"{edition.folder}/{entry['folder']}/{name}", StructType.fromJson(entry["schema"]))
+    path = f"{edition.folder}/{entry['folder']}/{name}"
+    return read_csv(edition.root.spark, path, StructType.fromJson(entry["schema"]))

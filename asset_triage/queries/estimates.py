@@ -53,7 +53,9 @@ def lux_falloff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How likely each light is to be flagged, surveyed or not, published with its held-out quality."""
     risk = flag_risk.flag_risk_model(load_run(spark, data_dir))
-    return publish_table(risk.predictions, output_dir or scratch_folder(spark, "flag-risk"), "flag_risk", **risk.quality)
+    return publish_table(
+        risk.predictions, output_dir or scratch_folder(spark, "flag-risk"), "flag_risk", **risk.quality
+    )
 
 
 def unregistered_light_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from asset_triage.operators import cleaning, reports, summaries
 from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import ASSET_KEY
+from asset_triage.operators.scoring import rank_flagged
 from asset_triage.plans.report_run import RANKING, publish_reports
 from asset_triage.plans.survey_run import require_matches
 from asset_triage.queries.inputs import load_readings, load_registry, load_run
@@ -81,6 +82,11 @@ def flagged_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.map_layer(load_run(spark, data_dir).scored)
 
 
+def flagged_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged light as a GeoJSON feature with its rank and figures, for GIS tools and web maps."""
+    return reports.map_features(rank_flagged(load_run(spark, data_dir).scored))
+
+
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point on which the map of flagged lights opens."""
     return summaries.map_center(load_run(spark, data_dir).scored)

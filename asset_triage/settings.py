@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from asset_triage.operators.validation import InputError
+
 
 @dataclass(frozen=True)
 class UpstreamProfile:
@@ -48,7 +50,7 @@ class Settings:
     def __post_init__(self) -> None:
         for name in ("max_distance_ft", "min_observations", "flag_threshold", "top_k"):
             if not getattr(self, name) >= 0:
-                raise ValueError(f"{name} must be 0 or more, not {getattr(self, name)}")
+                raise InputError(f"{name} must be 0 or more, not {getattr(self, name)}")
 
 
 DEFAULTS = Settings()

@@ -87,7 +87,12 @@ class Draft(Edition):
 
     def publish(self, **facts: Any) -> Edition:
         """Make the draft the current edition, with `facts` added to its facts."""
-        content = {"number": self.number, "subfolder": self.subfolder, "tables": self.tables, "facts": self.facts | facts}
+        content = {
+            "number": self.number,
+            "subfolder": self.subfolder,
+            "tables": self.tables,
+            "facts": self.facts | facts,
+        }
         self.root.create(f"_editions/{self.number:08d}.json", json.dumps(content, indent=1))
         return Edition(self.root, **content)
 

@@ -90,7 +90,9 @@ def scan_readings(spark: SparkSession, path: str) -> FileScan:
     listed = listed.selectExpr("*", "header.line AS head", "file_path IS NOT NULL AS readable")
     judged = checkpoint(_judge(listed, has_rows="filled_lines > 1"))
 
-    usable = judged.where(f"status = '{OK}'").selectExpr("file_path", "file_id", "places", "header.line_id AS header_id")
+    usable = judged.where(f"status = '{OK}'").selectExpr(
+        "file_path", "file_id", "places", "header.line_id AS header_id"
+    )
     body = lookup_join(lines, measure(usable), ["file_path"]).where("line_id != header_id")
     return FileScan(_bind_fields(_records_of(body, measure(_broken_lines(splits)))), judged.select(*VERDICT_COLUMNS))
 
@@ -149,8 +151,11 @@ def _judge(files: DataFrame, has_rows: str) -> DataFrame:
     """Add the verdict, and the `places` of the measured fields, to files whose `head` holds the header."""
     header = f"regexp_replace(head, {string(_AROUND_HEADER)}, '')"
     headers = f"transform({_fields(header)}, name -> {_unquoted('name')})"
-    judged = judge_files(evaluate_once(files, headers=headers, has_rows=has_rows), "readings", header_list(HEADERS.values()))
-    places = ", ".join(f"int(array_position(headers, {string(name)})) - 1 AS {column}" for column, name in HEADERS.items())
+    described = evaluate_once(files, headers=headers, has_rows=has_rows)
+    judged = judge_files(described, "readings", header_list(HEADERS.values()))
+    places = ", ".join(
+        f"int(array_position(headers, {string(name)})) - 1 AS {column}" for column, name in HEADERS.items()
+    )
     return judged.selectExpr("*", f"struct({places}) AS places")
 
 
@@ -165,7 +170,8 @@ def _bind_fields(records: DataFrame) -> DataFrame:
 
 
 def _fields(record: str) -> str:
-    return f"""if(contains({record}, '"'), regexp_extract_all(',' || {record}, {string(_FIELD)}, 1), split({record}, ','))"""
+    by_pattern = f"regexp_extract_all(',' || {record}, {string(_FIELD)}, 1)"
+    return f"""if(contains({record}, '"'), {by_pattern}, split({record}, ','))"""
 
 
 def _unquoted(field: str) -> str:

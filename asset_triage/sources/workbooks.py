@@ -48,7 +48,8 @@ def scan_asset_workbooks(workbooks: DataFrame, sheet: str = SHEET) -> FileScan:
         workbooks.select("workbook_id", "asset_source", "file_name", "xlsx_bytes")
         .repartition(shuffle_partitions(workbooks.sparkSession), "workbook_id")
         .mapInArrow(
-            partial(xlsx.decode_workbooks, sheet=sheet, wanted=set(HEADERS.values())), from_arrow_schema(xlsx.SHEET_ROWS)
+            partial(xlsx.decode_workbooks, sheet=sheet, wanted=set(HEADERS.values())),
+            from_arrow_schema(xlsx.SHEET_ROWS),
         )
     )
 
@@ -93,7 +94,10 @@ def read_workbook_folders(spark: SparkSession, paths: Mapping[Layer, str]) -> Da
             list_files(scan, next_id)
             .join(contents.hint("merge"), "path", "left")
             .selectExpr(
-                "file_id AS workbook_id", f"{string(layer.source)} AS asset_source", "file_name", "content AS xlsx_bytes"
+                "file_id AS workbook_id",
+                f"{string(layer.source)} AS asset_source",
+                "file_name",
+                "content AS xlsx_bytes",
             )
         )
         next_id += len(scan.inputFiles())

@@ -41,7 +41,9 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _WHOLE_NUMBER = re.compile(r"\A(-?\d+)\.0*\Z")
 
 
-def decode_workbooks(batches: Iterator[pa.RecordBatch], sheet: str, wanted: Collection[str]) -> Iterator[pa.RecordBatch]:
+def decode_workbooks(
+    batches: Iterator[pa.RecordBatch], sheet: str, wanted: Collection[str]
+) -> Iterator[pa.RecordBatch]:
     """Give `SHEET_ROWS` for each workbook, with the cells under the `wanted` headers."""
     rows: list[dict] = []
     for batch in batches:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from asset_triage.operators.cleaning import rejected_readings
@@ -10,6 +10,7 @@ from asset_triage.operators.matching import Matcher
 from asset_triage.scaling.checkpoints import cached
 from asset_triage.scaling.columns import summarize
 from asset_triage.sinks.editions import Draft
+from asset_triage.sources.file_scan import OK
 from asset_triage.sources.reading_files import scan_reading_files
 from asset_triage.streaming.batches import fold_batches
 
@@ -29,6 +30,19 @@ _COUNTS = {
 }
 
 
+def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that appear in a folder, as a stream of `FILE_SCHEMA`. A hash of the path is the id.
+
+    Move each file in only once it is complete. Spark passes over files without a single byte.
+    """
+    return spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_modification_time AS arrived_at",
+        "make_valid_utf8(value) AS csv_text",
+    )
+
+
 def ingest_files(stream: DataFrame, matcher: Matcher, folder: str) -> DataStreamWriter:
     """Check, clean and match each file of a stream of whole files exactly once.
 
@@ -41,9 +55,9 @@ def ingest_files(stream: DataFrame, matcher: Matcher, folder: str) -> DataStream
         with cached(scan.rows) as records, cached(matcher.outcomes(records)) as outcomes:
             draft.append(MATCHES, outcomes.where("asset_index IS NOT NULL").drop("eligible"))
             draft.append(REJECTED_RECORDS, rejected_readings(records))
-            ledger = scan.verdicts.drop("file_kind").join(summarize(outcomes, ["file_id"], **_COUNTS), "file_id", "left")
-            ledger = draft.append(LEDGER, ledger.fillna(0, list(_COUNTS)))
-        refused = ledger.where("status != 'ok'").select("file_id", "status", "missing_columns")
+            counted = scan.verdicts.join(summarize(outcomes, ["file_id"], **_COUNTS), "file_id", "left")
+            ledger = draft.append(LEDGER, counted.drop("file_kind").fillna(0, list(_COUNTS)))
+        refused = ledger.where(f"status != '{OK}'").select("file_id", "status", "missing_columns")
         draft.append(REFUSED_FILES, files.join(refused, "file_id"))
 
     return fold_batches(stream, matcher, folder, step)

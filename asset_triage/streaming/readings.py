@@ -123,7 +123,9 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     return fold_batches(attributed, matcher, folder, step)
 
 
-def log_flag_changes(stream: DataFrame, matcher: Matcher, folder: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def log_flag_changes(
+    stream: DataFrame, matcher: Matcher, folder: str, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Append to `ALERTS` whenever a delivery raises or clears a light's flag.
 
     Batches must bring whole deliveries in the order of `delivered_on`. One that reaches back to a
@@ -137,9 +139,9 @@ def log_flag_changes(stream: DataFrame, matcher: Matcher, folder: str, settings:
             last="max(delivered_on)",
         )
         if sums.rows:
-            decided = draft.facts.get("decided_through")
-            if decided and sums.metrics["first"] <= date.fromisoformat(decided):
-                raise InputError(f"Rows of {sums.metrics['first']} came after deliveries through {decided} were decided")
+            first, decided = sums.metrics["first"], draft.facts.get("decided_through")
+            if decided and first <= date.fromisoformat(decided):
+                raise InputError(f"Rows of {first} came after deliveries through {decided} were decided")
             draft.facts["decided_through"] = sums.metrics["last"].isoformat()
 
         history = sums.table
@@ -168,7 +170,11 @@ def _flag_changes(history: DataFrame, settings: Settings) -> DataFrame:
         .where(flagged != flag_of("count_before", "low_before", settings))
         .withColumn("change", F.when(flagged, "raised").otherwise("cleared"))
         .selectExpr(
-            "asset_index", "delivered_on", "change", "count_after AS observation_count", "low_after AS low_performance_count"
+            "asset_index",
+            "delivered_on",
+            "change",
+            "count_after AS observation_count",
+            "low_after AS low_performance_count",
         )
     )
 

@@ -65,7 +65,9 @@ def write_awkward_tables(folder) -> str:
             for _ in range(6):
                 moment += timedelta(seconds=chance.choice((0, 1, 59, 60, 60.000001)))
                 latitude, longitude = near(*spot, sometimes(70, (600, 90_000), 0.1))
-                latitude, longitude = sometimes((latitude, longitude), ((longitude, latitude), (-latitude, longitude), (0, "-0")))
+                latitude, longitude = sometimes(
+                    (latitude, longitude), ((longitude, latitude), (-latitude, longitude), (0, "-0"))
+                )
                 low = chance.random() < darkness
                 lux = chance.choice((0, 0.25, -0.5)) if low else chance.randrange(40, 1600) / 64
                 row = reading(

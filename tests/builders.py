@@ -19,6 +19,8 @@ from asset_triage.streaming.readings import READING_SCHEMA
 
 FEET_PER_DEGREE = math.radians(1) * 6371000 / 0.3048
 FIRST_DELIVERY = date(2025, 1, 20)
+STREETLIGHT_SCHEMA = "source_row bigint, facilityid string, lat_ string, long_ string"
+WORKBOOK_SCHEMA = "workbook_id bigint, asset_source string, file_name string, xlsx_bytes binary"
 
 
 def frame(spark, rows, ddl):
@@ -72,7 +74,7 @@ def readings(spark, rows):
 def street(spark, lights):
     """A registry of lights "0", "1", ... that stand a degree apart; `visits` are taken right under them."""
     rows = [(number, str(number), str(10 + number), "20") for number in range(lights)]
-    return asset_registry({STREETLIGHTS: frame(spark, rows, "source_row bigint, facilityid string, lat_ string, long_ string")})
+    return asset_registry({STREETLIGHTS: frame(spark, rows, STREETLIGHT_SCHEMA)})
 
 
 def visits(light, low, total, lux=5, **others):
@@ -100,13 +102,15 @@ def workbook(rows, sheet="Sheet1", shared_strings=(), properties=""):
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def links(**targets):
-        entries = "".join(f'<Relationship Id="{kind}Id" Type="urn:x/{kind}" Target="{to}"/>' for kind, to in targets.items())
+        entries = "".join(
+            f'<Relationship Id="{kind}Id" Type="urn:x/{kind}" Target="{to}"/>' for kind, to in targets.items()
+        )
         return f"<Relationships>{entries}</Relationships>"
 
-    body = "".join(
-        f'<row r="{number}">' + "".join(cell(f"{chr(65 + place)}{number}", value) for place, value in enumerate(row)) + "</row>"
-        for number, row in enumerate(rows, start=1)
-    )
+    body = ""
+    for number, row in enumerate(rows, start=1):
+        cells = "".join(cell(f"{chr(65 + place)}{number}", value) for place, value in enumerate(row))
+        body += f'<row r="{number}">{cells}</row>'
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     parts = {
         "_rels/.rels": links(officeDocument="xl/workbook.xml"),

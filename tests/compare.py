@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -29,6 +30,12 @@ class ExpectedResults:
         return self.table(name).to_pylist()
 
 
+def lines_of(folder: str) -> list[dict]:
+    """The records of a written CSV report, in the order of its parts."""
+    parts = sorted(Path(folder).glob("*.csv"))
+    return [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names

@@ -12,7 +12,14 @@ from tests.compare import ExpectedResults
 
 @pytest.fixture(scope="session")
 def spark():
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        # On inputs this small, planning and code generation take most of the time.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -49,7 +49,7 @@ def test_typed_input_is_cleaned_too(spark):
     typed = frame(
         spark,
         [(1.5, 2, 0.25, 0.25, True, "a"), (math.nan, 2, 0.25, 0.25, False, "b")],
-        "latitude double, longitude int, lux_mean float, lux_mean_capped double, low_performance boolean, `crew.note` string",
+        "latitude double, longitude int, lux_mean float, lux_mean_capped double, low_performance boolean, `a.b` string",
     )
     assert clean_readings(typed).collect() == [("a", 1.5, 2.0, 0.25, 0.25, 1)]
 

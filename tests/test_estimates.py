@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from asset_triage import SurveyRun
 from asset_triage.analysis.flag_risk import flag_risk_model
@@ -43,7 +44,12 @@ def test_distinct_lights_are_within_five_percent(spark, data_dir, matches):
 def test_the_preview_is_within_its_sampling_error(spark, data_dir, expected, matches):
     clean = expected.table("clean_readings").to_pandas()
     total = expected.table("parsed_readings").num_rows
-    truth = {"eligible": len(clean), "matched": len(matches), "zero": sum(clean.lux_mean_capped == 0), "low": sum(clean.low_performance > 0)}
+    truth = {
+        "eligible": len(clean),
+        "matched": len(matches),
+        "zero": sum(clean.lux_mean_capped == 0),
+        "low": sum(clean.low_performance > 0),
+    }
     rows = estimates.sampled_run_preview(spark, data_dir).collect()
     assert [row.metric for row in rows] == list(truth)
     for row in rows:
@@ -54,7 +60,8 @@ def test_the_preview_is_within_its_sampling_error(spark, data_dir, expected, mat
 
 def test_frequent_fixes_equal_a_full_count(spark, data_dir, expected):
     counts = Counter((row["latitude"], row["longitude"]) for row in expected.rows("clean_readings"))
-    frequent = [(*position, count, counts.total()) for position, count in counts.most_common(1000) if count >= counts.total() / 1000]
+    total = counts.total()
+    frequent = [(*position, count, total) for position, count in counts.items() if count >= total / 1000]
     assert sorted(quality.frequent_gps_fixes(spark, data_dir).collect()) == sorted(frequent)
 
 
@@ -80,7 +87,8 @@ def test_flag_risk_is_accurate_and_blind_to_a_lights_own_readings(spark, data_di
 
     light = expected.rows("mapped_assets")[0]
     mended = SurveyRun(run.raw, run.registry)
-    mended.stats = run.stats.withColumn("low_performance_count", run.stats.low_performance_count * (run.stats.asset_index != light["asset_index"]).cast("long"))
+    others_only = F.expr(f"if(asset_index = {light['asset_index']}, 0, low_performance_count)")
+    mended.stats = run.stats.withColumn("low_performance_count", others_only)
     key = light["asset_source"], light["asset_id"]
     after = flag_risk_model(mended).predictions.toPandas().set_index(["asset_source", "asset_id"]).loc[key]
     assert not after.known_flag
@@ -97,10 +105,11 @@ def test_lights_taken_out_of_the_registry_are_found_again(spark, data_dir, expec
     lights = expected.table("scored_assets").to_pandas()
     hidden = lights[(lights.asset_index // 40) % 3 == 1]
     run = load_run(spark, data_dir)
-    proposed = unregistered_light_locations(SurveyRun(run.raw, run.registry.where("asset_index DIV 40 % 3 != 1"))).collect()
-    proposed = [(row.latitude, row.longitude) for row in proposed]
+    forgetful = SurveyRun(run.raw, run.registry.where("asset_index DIV 40 % 3 != 1"))
+    proposed = unregistered_light_locations(forgetful).select("latitude", "longitude").collect()
 
-    private = pd.read_parquet(f"{data_dir}/private_lights.parquet")[["lat_", "long_"]].apply(pd.to_numeric, errors="coerce").dropna()
+    private = pd.read_parquet(f"{data_dir}/private_lights.parquet", columns=["lat_", "long_"])
+    private = private.apply(pd.to_numeric, errors="coerce").dropna()
     real = [*lights[["asset_latitude", "asset_longitude"]].to_numpy(), *private.to_numpy()]
     working = hidden[hidden.severity_tier == "Low"][["asset_latitude", "asset_longitude"]].to_numpy()
 
@@ -108,4 +117,4 @@ def test_lights_taken_out_of_the_registry_are_found_again(spark, data_dir, expec
         return np.mean([any(feet_between(*place, *other) <= 50 for other in others) for place in places])
 
     assert share_near(working, proposed) >= 0.85
-    assert share_near(proposed, real) >= 0.7
+    assert share_near(proposed, real) >= 0.85

@@ -29,7 +29,8 @@ def test_numbers_are_ascii_decimals_or_infinities(spark):
 
 def test_everything_else_is_no_number(spark):
     # Deliberately corrupt values, made up for the test.
-    junk = [None, "", " ", "NaN", "1d", "2F", "0x1A", "0x1p3", "1,5", "1_0", "1e", "e0", ".", "-", "１", "\x011", "1\x00", "\u00a01"]
+    junk = [None, "", " ", "NaN", "1d", "2F", "0x1A", "0x1p3", "1,5", "1_0", "1e", "e0", ".", "-"]
+    junk += ["１", "\x011", "1\x00", "\u00a01"]
     assert applied(spark, parse_number("x"), junk) == [None] * len(junk)
 
 
@@ -37,7 +38,9 @@ def test_everything_else_is_no_number(spark):
 @given(st.lists(st.text("01.+-eEdfxp \t\x01", max_size=6), min_size=100, max_size=200))
 def test_the_quick_cast_accepts_only_what_the_grammar_does(spark, texts):
     grammar = re.compile(r"[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*")
-    assert applied(spark, parse_number("x"), texts) == [float(text) if grammar.fullmatch(text) else None for text in texts]
+    assert applied(spark, parse_number("x"), texts) == [
+        float(text) if grammar.fullmatch(text) else None for text in texts
+    ]
 
 
 def test_flags_are_truncated_and_may_be_words(spark):
@@ -56,11 +59,14 @@ def test_the_two_rounding_rules_differ_on_near_ties(spark):
 @pytest.mark.parametrize("decimals", [2, 3, 6])
 def test_exact_rounding_and_formatting_agree_with_python(spark, decimals):
     chance = random.Random(decimals)
-    values = [(whole + 0.5) / 10**decimals for whole in range(-1500, 1500)] + [chance.uniform(-1e6, 1e6) for _ in range(500)]
+    values = [(whole + 0.5) / 10**decimals for whole in range(-1500, 1500)]
+    values += [chance.uniform(-1e6, 1e6) for _ in range(500)]
     values += [0.0, -1e-9, 1234567.891, 1e15, math.inf, -math.inf]
     assert applied(spark, round_exact("x", decimals), values, "double") == [round(value, decimals) for value in values]
     values.append(math.nan)
-    assert applied(spark, format_fixed("x", decimals), values, "double") == [f"{value:.{decimals}f}" for value in values]
+    assert applied(spark, format_fixed("x", decimals), values, "double") == [
+        f"{value:.{decimals}f}" for value in values
+    ]
 
 
 def test_labels_ignore_case_and_unicode_padding(spark):
@@ -81,7 +87,9 @@ def test_days_and_hours_are_utc_in_any_session_zone(spark):
 
 
 def test_distances_cross_the_180th_meridian_and_reach_the_antipode(spark):
-    across, antipode, unknown = applied(spark, distance_ft("0", "179.9999D", "0", "x"), [-179.9999, -0.0001, None], "double")
+    across, antipode, unknown = applied(
+        spark, distance_ft("0", "179.9999D", "0", "x"), [-179.9999, -0.0001, None], "double"
+    )
     assert across == pytest.approx(72.9626, abs=1e-4)
     assert antipode == pytest.approx(math.pi * 6371000 / 0.3048)
     assert unknown is None

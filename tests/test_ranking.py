@@ -1,9 +1,12 @@
+import json
+
 import pytest
 
 from asset_triage import Settings, SurveyRun
 from asset_triage.operators import reports, summaries
 from asset_triage.operators.cleaning import mark_eligible
 from asset_triage.operators.scoring import leading_assets
+from asset_triage.queries import ranking
 from asset_triage.queries.inputs import load_run
 from tests.builders import reading, readings, run_of, street, visits
 
@@ -15,7 +18,11 @@ def standing(run):
 def test_tier_edges_are_inclusive_and_unvisited_lights_are_absent(spark):
     run = run_of(spark, [(19, 19), (2, 20), (3, 20), (6, 20), (10, 20), (0, 0)])
     assert standing(run) == [
-        ("4", "Critical", True), ("3", "High", True), ("2", "Moderate", False), ("1", "Low", False), ("0", "Insufficient data", False),
+        ("4", "Critical", True),
+        ("3", "High", True),
+        ("2", "Moderate", False),
+        ("1", "Low", False),
+        ("0", "Insufficient data", False),
     ]
 
 
@@ -50,6 +57,14 @@ def test_printed_figures(spark):
     ]
 
 
+def test_map_features_parse_back_to_the_mapped_lights(spark, data_dir, expected):
+    features = [json.loads(row.feature) for row in ranking.flagged_map_features(spark, data_dir).collect()]
+    assert {(feature["type"], feature["geometry"]["type"]) for feature in features} == {("Feature", "Point")}
+    found = [(f["properties"]["rank"], f["properties"]["asset_id"], *f["geometry"]["coordinates"]) for f in features]
+    columns = ("rank_overall", "asset_id", "asset_longitude", "asset_latitude")
+    assert found == sorted(tuple(light[name] for name in columns) for light in expected.rows("mapped_assets"))
+
+
 def test_profile_percents_are_of_raw_rows_and_zero_lux_gives_no_cutoff(spark):
     def report(rows):
         profile = summaries.reading_profile(mark_eligible(readings(spark, rows)))
@@ -65,7 +80,8 @@ def test_the_summary_of_a_run_without_matches_has_null_shares(spark):
     profile, scored = SurveyRun(readings(spark, visits(5, 1, 3)), street(spark, 1)).profile_and_scores()
     summary = reports.risk_summary(summaries.match_funnel(profile), summaries.asset_totals(scored))
     values = dict(summary.select("metric", "value").collect())
-    assert (values["unmatched_rows_beyond_tolerance"], values["flagged_assets_pct_of_assets_with_matches"]) == (3.0, None)
+    assert values["unmatched_rows_beyond_tolerance"] == 3
+    assert values["flagged_assets_pct_of_assets_with_matches"] is None
 
 
 @pytest.mark.parametrize("wrong", [{"max_distance_ft": -1}, {"flag_threshold": float("nan")}])
@@ -78,7 +94,7 @@ def test_readings_are_scanned_once_and_summed_before_their_only_shuffle(spark, d
     load_run(spark, data_dir).stats.explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("ReadSchema") == 1
-    assert "struct<latitude:string,longitude:string,lux_mean:string,lux_mean_capped:string,low_performance:string>" in plan
+    assert "<latitude:string,longitude:string,lux_mean:string,lux_mean_capped:string,low_performance:string>" in plan
     assert plan.count("hashpartitioning(") == 1
     assert "partial_count" in plan
     assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))

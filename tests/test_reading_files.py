@@ -18,7 +18,11 @@ UPLOADS = [
     (f"\ufeff\r\n\r\n{HEADER}\r\n1, 2 ,,\"\",5\r\n\r\n \r\n1,2\r\n1,2,3,4,5,6,7\r\n{HEADER}\r\n", "ok", None),
     (f'Note,{HEADER},Latitude\n"a,""b""\r\n\r\nc",1,2,"3,5","4""",5,9\n"x\ny","6\n",7,8,9,0,9\n', "ok", None),
     ('"low_performance","Lux_mean_capped","Lux_mean","Longitude","Latitude"\n5,4,3,2,1\n', "ok", None),
-    (f'{HEADER},Note\n1,2,3,4,5,a 5" pole\n6,7,8,9,0,\n1,1,1,1,1,a 6" pole\n2,2,2,2,2,a 7" pole\n3,3,3,3,3', "ok", None),
+    (
+        f'{HEADER},Note\n1,2,3,4,5,a 5" pole\n6,7,8,9,0,\n1,1,1,1,1,a 6" pole\n2,2,2,2,2,a 7" pole\n3,3,3,3,3',
+        "ok",
+        None,
+    ),
     (f'Note,{HEADER}\n"{"long, " * 9000}\n{"街" * 9000}",1,2,3,4,5\n', "ok", None),
     (f"{HEADER},Note\n" + "".join(f'{n},2,3,4,5,"line\nbreak {n}"\n{n},0,0,0,0,\n' for n in range(400)), "ok", None),
     (f"{HEADER.lower()}\n1,2,3,4,5\n", "missing_columns", "Latitude,Longitude,Lux_mean,Lux_mean_capped"),
@@ -49,7 +53,9 @@ def test_a_table_of_files_whole_or_in_blocks(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(reading_files, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(reading_files, "BLOCK_RECORDS", 3)
     rows = [(n, f"relevé {n:02}.csv", upload[0]) for n, upload in enumerate(UPLOADS, 1)]
-    assert_reads_the_uploads(scan_reading_files(frame(spark, rows, "file_id bigint, file_name string, csv_text string")))
+    assert_reads_the_uploads(
+        scan_reading_files(frame(spark, rows, "file_id bigint, file_name string, csv_text string"))
+    )
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "3001"])

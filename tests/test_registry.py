@@ -5,46 +5,59 @@ from asset_triage.operators.registry import REGISTRY_COLUMNS
 from asset_triage.plans.stored_tables import refresh_stored_registry, store_registry, stored_registry
 from asset_triage.sinks.editions import Draft
 from asset_triage.sources.workbooks import scan_asset_workbooks
-from tests.builders import frame, street, workbook
+from tests.builders import STREETLIGHT_SCHEMA, WORKBOOK_SCHEMA, frame, street, workbook
 
-CITY = "source_row bigint, facilityid string, lat_ string, long_ string"
-ROADS = "source_row bigint, assetid string, lat_ string, long_ string, subtype string"
+ROADWAY_SCHEMA = "source_row bigint, assetid string, lat_ string, long_ string, subtype string"
 
 
 def test_the_first_valid_row_of_each_id_wins_and_layers_are_numbered_in_turn(spark):
-    city = [(9, "7", "3", "0"), (1, "7", "91", "0"), (5, "7", "2", "0"), (6, None, "4", "0"), (7, None, "5", "0"), (8, "07", "6", "0")]
+    city = [
+        (9, "7", "3", "0"),
+        (1, "7", "91", "0"),
+        (5, "7", "2", "0"),
+        (6, None, "4", "0"),
+        (7, None, "5", "0"),
+        (8, "07", "6", "0"),
+    ]
     roads = [
         (1, "7", "7", "0", " Service Meter"),
         (2, "7", "8", "0", "\u00a0ServiceMeter\t"),
         (3, "8", "9", "0", "old SERVICE METER box"),
         (4, "9", "10", "0", None),
     ]
-    registry = asset_registry({STREETLIGHTS: frame(spark, city, CITY), ROADWAY_LIGHTS: frame(spark, roads, ROADS)})
+    registry = asset_registry(
+        {STREETLIGHTS: frame(spark, city, STREETLIGHT_SCHEMA), ROADWAY_LIGHTS: frame(spark, roads, ROADWAY_SCHEMA)}
+    )
     assert registry.columns == list(REGISTRY_COLUMNS)
     assert registry.select("asset_index", "asset_id", "asset_latitude", "subtype").collect() == [
-        (0, "7", 2.0, None), (1, "nan", 4.0, None), (2, "07", 6.0, None), (3, "7", 8.0, "ServiceMeter"), (4, "9", 10.0, None),
+        (0, "7", 2.0, None),
+        (1, "nan", 4.0, None),
+        (2, "07", 6.0, None),
+        (3, "7", 8.0, "ServiceMeter"),
+        (4, "9", 10.0, None),
     ]
 
 
 def test_unusable_inventories_fail(spark):
-    city = frame(spark, [(1, "1", "1", "1")], CITY)
+    city = frame(spark, [(1, "1", "1", "1")], STREETLIGHT_SCHEMA)
     with pytest.raises(InputError, match="traffic_roadway_light: missing columns assetid, subtype"):
         asset_registry({ROADWAY_LIGHTS: city})
     with pytest.raises(InputError, match="traffic_roadway_light: no rows"):
-        asset_registry({STREETLIGHTS: city, ROADWAY_LIGHTS: frame(spark, [], ROADS)})
+        asset_registry({STREETLIGHTS: city, ROADWAY_LIGHTS: frame(spark, [], ROADWAY_SCHEMA)})
     with pytest.raises(InputError, match="No light with a valid position"):
-        asset_registry({STREETLIGHTS: frame(spark, [(1, "1", "north", "1")], CITY)})
+        asset_registry({STREETLIGHTS: frame(spark, [(1, "1", "north", "1")], STREETLIGHT_SCHEMA)})
 
 
 @pytest.fixture(scope="module")
 def export(spark):
     header = ["FACILITYID", "lat_", "long_", "FIXTUREWAT"]
+    first_rows = [[0, 10, 20], [1, 11.5, 20], [2, 12, 20, "LED"], ["z", 50, 20]]
     books = [
         (2, STREETLIGHTS.source, "b.xlsx", workbook([header, ["a", 51, 20], ["1", 77, 20]])),
-        (1, STREETLIGHTS.source, "a.xlsx", workbook([header, [0, 10, 20], [1, 11.5, 20], [2, 12, 20, "LED"], ["z", 50, 20]])),
+        (1, STREETLIGHTS.source, "a.xlsx", workbook([header, *first_rows])),
         (3, STREETLIGHTS.source, "lost.xlsx", None),
     ]
-    return scan_asset_workbooks(frame(spark, books, "workbook_id bigint, asset_source string, file_name string, xlsx_bytes binary"))
+    return scan_asset_workbooks(frame(spark, books, WORKBOOK_SCHEMA))
 
 
 def test_a_refresh_keeps_indexes_and_repeats_without_effect(spark, export, tmp_path):

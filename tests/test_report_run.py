@@ -1,23 +1,16 @@
-import csv
-import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from asset_triage import InputError, Settings, SurveyRun, publish_reports, published_reports
-from asset_triage.__main__ import main
 from asset_triage.plans import report_run
 from asset_triage.queries import files, ranking
 from asset_triage.queries.inputs import load_reading_files, load_workbooks
 from asset_triage.sources.tables import LAYER_TABLES
 from asset_triage.sources.workbooks import workbook_layers
-from tests.builders import readings, run_of, street, visits, workbook
-from tests.compare import ExpectedResults, assert_same_table
-
-
-def lines_of(folder):
-    return [line for part in sorted(Path(folder).glob("*.csv")) for line in csv.DictReader(part.read_text().splitlines())]
+from tests.builders import readings, run_of, street, visits
+from tests.compare import ExpectedResults, assert_same_table, lines_of
 
 
 def test_every_report_is_written_in_its_order(spark, data_dir, expected, tmp_path):
@@ -44,10 +37,21 @@ def test_every_report_is_written_in_its_order(spark, data_dir, expected, tmp_pat
 
 def test_the_run_on_files_equals_the_ranking_of_their_rows(spark, data_dir, tmp_path):
     scanned = load_reading_files(spark, data_dir).rows
-    unknowns = ["file_id AS reading_id", "0 AS device_id", "timestamp(NULL) AS recorded_at", "date(NULL) AS delivered_on"]
+    unknowns = [
+        "file_id AS reading_id",
+        "0 AS device_id",
+        "timestamp(NULL) AS recorded_at",
+        "date(NULL) AS delivered_on",
+    ]
     pq.write_table(scanned.selectExpr("*", *unknowns).toArrow(), tmp_path / "lux_readings.parquet")
     for layer, rows in workbook_layers(load_workbooks(spark, data_dir).rows).items():
-        columns = ["source_file * 2000000 + source_row AS source_row", layer.id_column, "lat_", "long_", *layer.attributes]
+        columns = [
+            "source_file * 2000000 + source_row AS source_row",
+            layer.id_column,
+            "lat_",
+            "long_",
+            *layer.attributes,
+        ]
         pq.write_table(rows.selectExpr(*columns).toArrow(), tmp_path / f"{LAYER_TABLES[layer]}.parquet")
     assert_same_table(files.file_report_run(spark, data_dir), ExpectedResults(str(tmp_path)).table("ranked_assets"))
 
@@ -63,7 +67,13 @@ def test_a_rerun_replaces_finished_and_stopped_runs_alike(spark, tmp_path, monke
 
     publish_reports(healthy, str(tmp_path))
     current = published_reports(spark, str(tmp_path))
-    assert current.counts == {"total_rows": 25, "eligible_rows": 25, "matched_rows": 25, "matched_assets": 1, "flagged_assets": 0}
+    assert current.counts == {
+        "total_rows": 25,
+        "eligible_rows": 25,
+        "matched_rows": 25,
+        "matched_assets": 1,
+        "flagged_assets": 0,
+    }
     assert [path.name for path in Path(current.edition.folder).iterdir()] == ["tables"]
     assert ("tables", "top20_underperforming_assets", 0, 20) in current.listing().collect()
 
@@ -73,25 +83,3 @@ def test_nothing_is_written_if_nothing_matches(spark, tmp_path):
     with pytest.raises(InputError, match="No reading lies within 50 ft"):
         publish_reports(run, str(tmp_path))
     assert list(tmp_path.iterdir()) == []
-
-
-def test_the_command_line_runs_from_folders_with_its_own_settings(spark, tmp_path, capsys):
-    (tmp_path / "surveys").mkdir()
-    (tmp_path / "surveys" / "a.csv").write_text("Latitude,Longitude,Lux_mean,Lux_mean_capped,low_performance\n1,2,0,0,1\n1,2,x,0,1\n")
-    (tmp_path / "surveys" / "b.csv").write_text("low_performance,Longitude,Latitude,Lux_mean,Lux_mean_capped\n1,2,1,0,0\n0,9,9,5,5\n")
-    (tmp_path / "surveys" / "c.csv").write_text("Latitude,Longitude,Lux_mean\n1,2,0\n")
-    (tmp_path / "city.xlsx").write_bytes(workbook([["FACILITYID", "lat_", "long_"], [' 07,"a"', 1, 2]]))
-    (tmp_path / "roads.xlsx").write_bytes(workbook([["ASSETID", "lat_", "long_", "SUBTYPE"], [1, 9, 9, "Service Meter"]]))
-    paths = {"readings": "surveys", "streetlights": "city.xlsx", "roadway-lights": "roads.xlsx", "output-dir": "out"}
-    main([*[f"--{option}={tmp_path / name}" for option, name in paths.items()], "--min-observations=2", "--reference-map=map.pdf"])
-
-    printed = json.loads(capsys.readouterr().out)
-    folder = printed.pop("reports")
-    assert printed == {"total_rows": 4, "eligible_rows": 3, "matched_rows": 2, "matched_assets": 1, "flagged_assets": 1}
-    assert [line["asset_id"] for line in lines_of(f"{folder}/tables/asset_level_ranked")] == [' 07,"a"']
-    refused = [(line["file_name"], line["missing_columns"]) for line in lines_of(f"{folder}/refused_files")]
-    assert refused == [("c.csv", "Lux_mean_capped,low_performance")]
-    for report in ("validation_template", "asset_risk_summary"):
-        stated = {line["metric"]: line["value"] or line["text_value"] for line in lines_of(f"{folder}/tables/{report}")}
-        assert stated["min_observations"] == "2.0"
-    assert stated["reference_map_file_provided"] == "yes"

@@ -23,13 +23,17 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_the_measured_size_counts_long_text_inside_arrays(spark):
-    measured = measure(spark.range(10).selectExpr("array(struct(repeat('x', 1000) AS text)) AS items"), longest="max(size(items))")
+    measured = measure(
+        spark.range(10).selectExpr("array(struct(repeat('x', 1000) AS text)) AS items"), longest="max(size(items))"
+    )
     assert (measured.rows, measured.metrics) == (10, {"longest": 1})
     assert 10_000 < measured.size < 11_000
 
 
 def test_rows_are_numbered_across_partitions_without_gaps(spark, as_if_large):
-    numbered = number_rows(spark.range(1000).selectExpr("id", "if(id < 600, 0, id % 7) AS key"), ["key", "-id"], "n", start=5).table
+    numbered = number_rows(
+        spark.range(1000).selectExpr("id", "if(id < 600, 0, id % 7) AS key"), ["key", "-id"], "n", start=5
+    ).table
     assert numbered.rdd.getNumPartitions() > 1
     in_order = sorted(range(1000), key=lambda id_: (0 if id_ < 600 else id_ % 7, -id_))
     assert numbered.select("n", "id").collect() == list(enumerate(in_order, start=5))

@@ -8,7 +8,8 @@ from tests.builders import frame
 
 
 def test_csv_gives_back_the_very_same_values(spark, tmp_path):
-    texts = [None, "", " ", " 007 ", "a,b", 'say "hi"', '"', '""', "two\nlines", "cr\r\nlf", "cr\r", "back\\slash", "#1", "街灯", "nan"]
+    texts = [None, "", " ", " 007 ", "a,b", 'say "hi"', '"', '""', "#1", "街灯", "nan"]
+    texts += ["two\nlines", "cr\r\nlf", "cr\r", "back\\slash"]
     numbers = [0.1 + 0.2, 1e-300, -math.inf, math.inf, None] * 3
     table = frame(spark, list(zip(texts, numbers, texts, strict=True)), "first string, number double, last string")
     write_csv(table.coalesce(1), str(tmp_path / "table"))
@@ -40,6 +41,10 @@ def test_tables_change_only_when_an_edition_is_published(spark, tmp_path):
     current = current_edition(spark, str(tmp_path))
     assert (contents(current), current.facts) == ([[3], [1, 3]], {"note": "kept"})
     assert contents(first) == [[1], [1]]
-    assert current.superseded_folders() == [f"{first.folder}/latest", f"{stopped.folder}/latest", f"{stopped.folder}/log"]
+    assert current.superseded_folders() == [
+        f"{first.folder}/latest",
+        f"{stopped.folder}/latest",
+        f"{stopped.folder}/log",
+    ]
     with pytest.raises(FileExistsError):
         stopped.publish()

@@ -90,7 +90,9 @@ def test_pairs_and_counts_in_range(spark, world, conditions):
     assert dict(count_in_range(*tables, 100).collect()) == Counter(index for index, *_ in expected)
 
 
-@pytest.mark.parametrize(("link_ft", "conditions"), [(3, "crowded"), (120, "crowded"), (120, "roomy")], indirect=["conditions"])
+@pytest.mark.parametrize(
+    ("link_ft", "conditions"), [(3, "crowded"), (120, "crowded"), (120, "roomy")], indirect=["conditions"]
+)
 def test_clusters_follow_chains_of_links(spark, world, conditions, link_ft):
     assets, _ = world
     label = {index: index for index, *_ in assets}

@@ -11,7 +11,15 @@ from asset_triage.queries.inputs import load_reading_files, load_registry
 from asset_triage.sinks.editions import Draft, current_edition
 from asset_triage.streaming import files
 from asset_triage.streaming import readings as jobs
-from tests.builders import frame, reading, readings, street, visits
+from asset_triage.streaming.backfill import run_to_end, table_as_stream
+from tests.builders import frame, reading, street, visits
+
+SURVEY_FILE = """Latitude,Longitude,Lux_mean,Lux_mean_capped,low_performance
+10,20,1,1,0
+11,20,1,1,0
+50,20,1,1,0
+10,20,ERR,1,0
+"""
 
 
 class Feed:
@@ -22,15 +30,14 @@ class Feed:
         self.matcher = Matcher(street(spark, 2))
 
     def deliver(self, rows):
-        table = readings(self.spark, rows) if self.schema == jobs.READING_SCHEMA else frame(self.spark, rows, self.schema)
-        table.coalesce(1).write.parquet(str(self.folder / "inbox"), mode="append")
+        frame(self.spark, rows, self.schema).coalesce(1).write.parquet(str(self.folder / "inbox"), mode="append")
         return self
 
     def stream(self):
         return self.spark.readStream.schema(self.schema).parquet(str(self.folder / "inbox"))
 
     def run(self):
-        self.job(self.stream(), self.matcher, str(self.folder / "tables")).trigger(availableNow=True).start().awaitTermination()
+        run_to_end(self.job(self.stream(), self.matcher, str(self.folder / "tables")))
         return current_edition(self.spark, str(self.folder / "tables"))
 
 
@@ -38,9 +45,12 @@ def rows_of(edition, table, *columns):
     return sorted(edition.read(table).select(*columns).collect())
 
 
-@pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_stop_within_a_batch_neither_loses_nor_doubles_a_row(spark, tmp_path, monkeypatch, after_publishing):
-    feed = Feed(spark, tmp_path, jobs.keep_counters)
+@pytest.mark.parametrize(
+    ("job", "after_publishing"),
+    [(jobs.keep_counters, False), (jobs.keep_counters, True), (jobs.keep_counters_in_state, True)],
+)
+def test_a_stop_within_a_batch_neither_loses_nor_doubles_a_row(spark, tmp_path, monkeypatch, job, after_publishing):
+    feed = Feed(spark, tmp_path, job)
     feed.deliver(visits(0, 1, 3)).run()
     publish = Draft.publish
 
@@ -53,7 +63,8 @@ def test_a_stop_within_a_batch_neither_loses_nor_doubles_a_row(spark, tmp_path,
         patch.setattr(Draft, "publish", stop)
         feed.deliver(visits(0, 2, 2)).run()
     edition = feed.deliver(visits(1, 0, 1)).run()
-    assert rows_of(edition, jobs.COUNTERS, "asset_id", "observation_count", "low_performance_count") == [("0", 5, 3), ("1", 1, 0)]
+    counters = rows_of(edition, jobs.COUNTERS, "asset_id", "observation_count", "low_performance_count")
+    assert counters == [("0", 5, 3), ("1", 1, 0)]
 
 
 def test_a_stream_refuses_to_resume_on_another_basis_or_without_its_progress(spark, tmp_path):
@@ -70,7 +81,8 @@ def test_a_stream_refuses_to_resume_on_another_basis_or_without_its_progress(spa
 def test_the_ranking_waits_for_a_match_and_then_moves_both_ways(spark, tmp_path):
     feed = Feed(spark, tmp_path, jobs.keep_ranking)
     assert jobs.RANKING not in feed.deliver(visits(9, 1, 1)).run().tables
-    assert rows_of(feed.deliver(visits(0, 10, 20) + visits(1, 4, 20)).run(), jobs.TOP_FLAGGED, "rank", "asset_id") == [(1, "0")]
+    edition = feed.deliver(visits(0, 10, 20) + visits(1, 4, 20)).run()
+    assert rows_of(edition, jobs.TOP_FLAGGED, "rank", "asset_id") == [(1, "0")]
     edition = feed.deliver(visits(0, 0, 80)).run()
     assert rows_of(edition, jobs.RANKING, "rank_overall", "asset_id") == [(1, "1"), (2, "0")]
     assert rows_of(edition, jobs.TOP_FLAGGED, "rank") == []
@@ -82,8 +94,10 @@ def test_a_late_reading_corrects_its_hour_and_a_resent_one_does_not(spark, tmp_p
 
     feed = Feed(spark, tmp_path, jobs.keep_progress)
     feed.deliver([at(2020, 1, lux=0), at(2020, 1, lux=0), at(2025, 2), at(2025, 3, device_id=None)]).run()
-    edition = feed.deliver([at(2020, 1, lux="-0.0", delivered_on=date(2026, 1, 1)), at(2020, 4, latitude=50, low=1)]).run()
-    assert rows_of(edition, jobs.HOURS, "reading_count", "low_performance_count", "matched_count") == [(1, 0, 1), (2, 1, 1)]
+    resent, late = at(2020, 1, lux="-0.0", delivered_on=date(2026, 1, 1)), at(2020, 4, latitude=50, low=1)
+    edition = feed.deliver([resent, late]).run()
+    hours = rows_of(edition, jobs.HOURS, "reading_count", "low_performance_count", "matched_count")
+    assert hours == [(1, 0, 1), (2, 1, 1)]
 
 
 def test_alerts_alternate_and_a_decided_delivery_cannot_be_reopened(spark, tmp_path):
@@ -92,17 +106,21 @@ def test_alerts_alternate_and_a_decided_delivery_cannot_be_reopened(spark, tmp_p
 
     feed = Feed(spark, tmp_path, jobs.log_flag_changes)
     feed.deliver(delivery(1, 10, 10) + delivery(2, 0, 10) + delivery(3, 0, 20)).run()
-    alerts = rows_of(feed.deliver(delivery(4, 0, 1) + delivery(5, 9, 9)).run(), jobs.ALERTS, "delivered_on", "change", "observation_count")
-    assert [(day.day, change, count) for day, change, count in alerts] == [(2, "raised", 20), (3, "cleared", 40), (5, "raised", 50)]
+    edition = feed.deliver(delivery(4, 0, 1) + delivery(5, 9, 9)).run()
+    alerts = rows_of(edition, jobs.ALERTS, "delivered_on", "change", "observation_count")
+    assert [(day.day, change, count) for day, change, count in alerts] == [
+        (2, "raised", 20),
+        (3, "cleared", 40),
+        (5, "raised", 50),
+    ]
     with pytest.raises(StreamingQueryException, match="were decided"):
         feed.deliver(delivery(5, 0, 50)).run()
 
 
 def test_each_file_ends_up_in_the_ledger_and_each_record_in_one_place(spark, tmp_path):
-    survey = "Latitude,Longitude,Lux_mean,Lux_mean_capped,low_performance\n10,20,1,1,0\n11,20,1,1,0\n50,20,1,1,0\n10,20,ERR,1,0\n"
     feed = Feed(spark, tmp_path, files.ingest_files, files.FILE_SCHEMA)
-    feed.deliver([(1, "a.csv", None, survey), (2, "b.csv", None, "Latitude\n1\n")]).run()
-    edition = feed.deliver([(3, "a.csv", None, survey), (4, "c.csv", None, None)]).run()
+    feed.deliver([(1, "a.csv", None, SURVEY_FILE), (2, "b.csv", None, "Latitude\n1\n")]).run()
+    edition = feed.deliver([(3, "a.csv", None, SURVEY_FILE), (4, "c.csv", None, None)]).run()
     counts = ["record_count", "rejected_count", "matched_count", "unmatched_count"]
     assert rows_of(edition, files.LEDGER, "file_id", "status", *counts) == [
         (1, "ok", 4, 1, 2, 1), (2, "missing_columns", 0, 0, 0, 0), (3, "ok", 4, 1, 2, 1), (4, "unreadable", 0, 0, 0, 0),
@@ -123,10 +141,23 @@ def test_the_ledger_of_the_given_files_equals_one_pass(spark, data_dir):
     assert sorted(streams.stream_file_ingest(spark, data_dir).collect()) == sorted(expected)
 
 
-def test_the_streaming_aggregation_resumes_from_its_state(spark, tmp_path):
-    feed = Feed(spark, tmp_path, job=None)
-    for rows in (visits(0, 1, 3), visits(0, 2, 2) + visits(1, 0, 1)):
-        writer = jobs.incremental_asset_stats(feed.deliver(rows).stream(), feed.matcher).writeStream.trigger(availableNow=True)
-        options = {"format": "memory", "outputMode": "complete", "checkpointLocation": str(tmp_path / "state")}
-        writer.start(queryName="live_counters", **options).awaitTermination()
-    assert sorted(row[:3] for row in spark.table("live_counters").collect()) == [(0, 5, 3), (1, 1, 0)]
+def test_files_dropped_into_a_folder_are_each_taken_once(spark, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    matcher = Matcher(street(spark, 1))
+    for name in ("a+b.csv", "relevé 2.csv"):
+        (tmp_path / "uploads" / name).write_text(SURVEY_FILE)
+        uploads = files.watch_uploads(spark, str(tmp_path / "uploads"))
+        run_to_end(files.ingest_files(uploads, matcher, str(tmp_path / "tables")))
+    ledger = rows_of(current_edition(spark, str(tmp_path / "tables")), files.LEDGER, "file_name", "matched_count")
+    assert ledger == [("a+b.csv", 1), ("relevé 2.csv", 1)]
+
+
+@pytest.mark.parametrize("rows_per_file", [1, 100])
+def test_a_table_of_many_files_or_of_one_streams_in_several_batches(spark, tmp_path, rows_per_file):
+    spark.range(6, numPartitions=1).write.option("maxRecordsPerFile", rows_per_file).parquet(str(tmp_path / "table"))
+    batches = []
+    writer = table_as_stream(spark, str(tmp_path / "table"), "id bigint").writeStream
+    writer = writer.foreachBatch(lambda batch, _: batches.append([row.id for row in batch.collect()]))
+    run_to_end(writer.option("checkpointLocation", str(tmp_path / "progress")))
+    assert [len(batch) for batch in batches] == [2, 2, 2]
+    assert sorted(id_ for batch in batches for id_ in batch) == list(range(6))

@@ -4,16 +4,27 @@ from asset_triage import ROADWAY_LIGHTS, STREETLIGHTS
 from asset_triage.queries import files
 from asset_triage.sources.workbooks import read_workbook_folders, scan_asset_workbooks
 from asset_triage.sources.xlsx import read_sheet
-from tests.builders import RawCell, frame, workbook
+from tests.builders import WORKBOOK_SCHEMA, RawCell, frame, workbook
 
 CITY, ROADS = STREETLIGHTS.source, ROADWAY_LIGHTS.source
-CITY_ROWS = [["long_", "Other", "FACILITYID", "lat_", "Roadway", "lat_"], [2, None, " 07", 1.5, "ignored", 9], [], [None, "note"]]
+CITY_ROWS = [
+    ["long_", "Other", "FACILITYID", "lat_", "Roadway", "lat_"],
+    [2, None, " 07", 1.5, "ignored", 9],
+    [],
+    [None, "note"],
+]
 ROAD_ROWS = [["ASSETID", "lat_", "long_", "SUBTYPE", "Roadway"], [7, 3, 4, None, "Rue Été"]]
-SCANNED = [(1, 2, CITY, " 07", "1.5", "2", None), (1, 4, CITY, None, None, None, None), (2, 2, ROADS, "7", "3", "4", "Rue Été")]
+SCANNED = [
+    (1, 2, CITY, " 07", "1.5", "2", None),
+    (1, 4, CITY, None, None, None, None),
+    (2, 2, ROADS, "7", "3", "4", "Rue Été"),
+]
 
 
 def scanned(scan):
-    return sorted(scan.rows.select("workbook_id", "source_row", "asset_source", "asset_id", "lat_", "long_", "roadway").collect())
+    return sorted(
+        scan.rows.select("workbook_id", "source_row", "asset_source", "asset_id", "lat_", "long_", "roadway").collect()
+    )
 
 
 @pytest.mark.parametrize(
@@ -33,7 +44,8 @@ def scanned(scan):
 )
 def test_cells_read_as_text(cell, text):
     shared = ["<r><t> bold &amp;</t></r><r><t> plain_x000D_</t></r><rPh><t>hint</t></rPh>"]
-    assert read_sheet(workbook([["x"], [RawCell(cell)]], shared_strings=shared), "Sheet1", {"x"})[1] == [(2, {"x": text})]
+    content = workbook([["x"], [RawCell(cell)]], shared_strings=shared)
+    assert read_sheet(content, "Sheet1", {"x"})[1] == [(2, {"x": text})]
 
 
 def test_dates_may_count_from_1904():
@@ -57,8 +69,10 @@ def test_a_refused_workbook_gives_its_reason_and_hides_no_other(spark):
         ("park_light", workbook(CITY_ROWS), "unreadable", None),
     ]
     rows = [(n, source, "lights.xlsx", content) for n, (source, content, *_) in enumerate(books, 1)]
-    scan = scan_asset_workbooks(frame(spark, rows, "workbook_id bigint, asset_source string, file_name string, xlsx_bytes binary"))
-    assert scan.verdicts.orderBy("file_id").select("status", "missing_columns").collect() == [book[2:] for book in books]
+    scan = scan_asset_workbooks(frame(spark, rows, WORKBOOK_SCHEMA))
+    assert scan.verdicts.orderBy("file_id").select("status", "missing_columns").collect() == [
+        book[2:] for book in books
+    ]
     assert scanned(scan) == SCANNED
 
 
@@ -74,6 +88,8 @@ def test_workbooks_from_a_file_and_from_a_folder(spark, tmp_path):
 
 
 def test_the_given_export_mostly_repeats_the_given_inventories(spark, data_dir, expected):
-    listed = {(row["asset_source"], row["asset_id"], row["asset_latitude"]) for row in expected.rows("standardized_rows")}
+    listed = {
+        (row["asset_source"], row["asset_id"], row["asset_latitude"]) for row in expected.rows("standardized_rows")
+    }
     rows = files.scan_asset_workbooks(spark, data_dir).select("asset_source", "asset_id", "lat_").collect()
     assert sum(tuple(row) in listed for row in rows) > 0.8 * len(rows) > 0
