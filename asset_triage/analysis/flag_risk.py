@@ -22,7 +22,7 @@ from asset_triage.plans.survey_run import SurveyRun
 from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import lookup_join
-from asset_triage.scaling.threads import side_by_side
+from asset_triage.scaling.parallel import side_by_side
 
 log = logging.getLogger(__name__)
 

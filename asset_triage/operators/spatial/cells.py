@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from asset_triage.functions.geo import haversine
 from asset_triage.operators.spatial.grid import Grid
-from asset_triage.scaling.checkpoints import checkpoint, measure
+from asset_triage.scaling.checkpoints import Measured, measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import fits_broadcast, lookup_join
 from asset_triage.scaling.ordering import first_per_group
@@ -17,6 +18,8 @@ from asset_triage.scaling.ordering import first_per_group
 # points in it are handed back to the caller, which finds their partners through `BoxLevels`.
 CELL_CAPACITY = 256
 
+_IS_CROWDED = "array_size(_candidates) <=> 0"
+
 
 def as_sites(assets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each asset as one struct `site`, which sorts by `asset_index` and holds `carry` too."""
@@ -46,7 +49,7 @@ class CellLists:
         self._grid = grid
         self._lists = measure(
             lists,
-            crowded="count_if(array_size(_candidates) = 0)",
+            crowded=f"count_if({_IS_CROWDED})",
             longest="coalesce(max(array_size(_candidates)), 0)",
             mean_length="coalesce(avg(array_size(_candidates)), 0)",
         )
@@ -68,21 +71,28 @@ class CellLists:
     def is_broadcast(self) -> bool:
         return fits_broadcast(self._lists)
 
-    def probe(
-        self, points: DataFrame, how: str = "inner", sample: DataFrame | None = None
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """Join points to the `_candidates` of their cells.
+    @cached_property
+    def _crowded_cells(self) -> Measured:
+        return measure(self._lists.table.where(_IS_CROWDED).select("_cell"))
+
+    def probe(self, points: DataFrame, how: str = "inner", sample: DataFrame | None = None) -> DataFrame:
+        """Join the points outside crowded cells to the `_candidates` of their cells."""
+        joined = self._join(points, self._lists, how, sample).selectExpr("*", "cos(radians(latitude)) AS _cosine")
+        return joined.where(f"NOT {_IS_CROWDED}") if self.has_crowded_cells else joined
+
+    def crowded_points(self, points: DataFrame, sample: DataFrame | None = None) -> DataFrame | None:
+        """The points that `probe` leaves out, as a checkpoint; None if there are none."""
+        if not self.has_crowded_cells:
+            return None
+        found = measure(self._join(points, self._crowded_cells, "inner", sample))
+        return found.table if found.rows else None
+
+    def near_crowds(self, sites: DataFrame) -> DataFrame:
+        """Of the sites that were given to `covering`, those that a crowded point may have in range."""
+        entries = self._grid.cover(sites, "site.latitude", "site.longitude")
+        return lookup_join(entries, self._crowded_cells, ["_cell"]).select("site").distinct()
 
-        Returns:
-            The joined points outside crowded cells, and the points inside them as they came,
-            or None for these if no cell is crowded.
-        """
+    def _join(self, points: DataFrame, cells: Measured, how: str, sample: DataFrame | None) -> DataFrame:
         cell = f"{self._grid.cell_of('latitude', 'longitude')} AS _cell"
         sample = None if sample is None else sample.selectExpr(cell)
-        joined = lookup_join(points.selectExpr("*", cell), self._lists, ["_cell"], how, sample)
-        joined = joined.selectExpr("*", "cos(radians(latitude)) AS _cosine")
-        if not self.has_crowded_cells:
-            return joined, None
-        is_crowded = "array_size(_candidates) <=> 0"
-        crowded = checkpoint(joined.where(is_crowded).drop("_cell", "_candidates", "_cosine"))
-        return joined.where(f"NOT {is_crowded}"), crowded
+        return lookup_join(points.selectExpr("*", cell), cells, ["_cell"], how, sample).drop("_cell")

@@ -57,7 +57,7 @@ class AssetIndex:
 
     @cached_property
     def _boxes(self) -> BoxLevels:
-        return BoxLevels(self._sites)
+        return BoxLevels(self.cells.near_crowds(self._sites))
 
     def nearest(self, points: DataFrame, keep_unmatched: bool = False, sample: DataFrame | None = None) -> DataFrame:
         """Add `asset_index` and `matched_distance_ft` to the points that have an asset in range.
@@ -116,9 +116,10 @@ def _closest(
     how: str = "inner",
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the columns of each place. The boxes are built only if a cell is crowded."""
-    listed, crowded = lists.probe(points, how, sample)
-    closest = _pick_from_list(listed.selectExpr("*", f"{_separations(lists)} AS _apart"), places)
+    """Add the columns of each place. The boxes are built only if a point lies in a crowded cell."""
+    listed = lists.probe(points, how, sample).selectExpr("*", f"{_separations(lists)} AS _apart")
+    closest = _pick_from_list(listed, places)
+    crowded = lists.crowded_points(points, sample)
     return closest if crowded is None else closest.unionByName(_pick_from_boxes(crowded, boxes(), places))
 
 
@@ -147,7 +148,7 @@ def _pick_from_list(listed: DataFrame, places: Sequence[_Place]) -> DataFrame:
     others = f"concat(slice(_apart, 1, {slot} - 1), array(NULL), slice(_apart, {slot} + 1, array_size(_apart)))"
     for place in places[:-1]:
         listed = evaluate_once(listed, **place.columns(*winner), _apart=others)
-    return evaluate_once(listed, **places[-1].columns(*winner)).drop("_cell", "_candidates", "_cosine", "_apart")
+    return evaluate_once(listed, **places[-1].columns(*winner)).drop("_candidates", "_cosine", "_apart")
 
 
 def _pick_from_boxes(points: DataFrame, boxes: BoxLevels, places: Sequence[_Place]) -> DataFrame:

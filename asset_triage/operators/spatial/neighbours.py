@@ -29,12 +29,15 @@ def points_in_range(assets: DataFrame, points: DataFrame, radius_ft: float, bund
         `asset_index`, the three point columns, `distance_ft` and `weight`.
     """
     point = ["point_id", "latitude", "longitude"]
-    listed, crowded = CellLists.covering(as_sites(assets), radius_ft).probe(points.select(*point))
+    sites, points = as_sites(assets), points.select(*point)
+    lists = CellLists.covering(sites, radius_ft)
     pairs = (
-        listed.selectExpr(*point, "_cosine", "explode(_candidates) AS site")
+        lists.probe(points)
+        .selectExpr(*point, "_cosine", "explode(_candidates) AS site")
         .selectExpr("site.asset_index", *point, f"{haversine_to_ft(separation('site'))} AS distance_ft", "1L AS weight")
         .where(f"distance_ft <= {double(radius_ft)}")
     )
+    crowded = lists.crowded_points(points)
     if crowded is None:
         return pairs
 
@@ -42,10 +45,8 @@ def points_in_range(assets: DataFrame, points: DataFrame, radius_ft: float, bund
     if bundle:
         crowded = summarize(crowded, ["latitude", "longitude"], point_id="min(point_id)", weight="count(1)")
     boxes = BoxLevels(crowded.selectExpr("*", f"struct({', '.join(point)}) AS site"))
-    found = boxes.within(as_points(assets), radius_ft, bundle)
-    return pairs.unionByName(
-        found.selectExpr("point_id AS asset_index", "site.*", f"{SITE_DISTANCE} AS distance_ft", "weight")
-    )
+    found = boxes.within(lists.near_crowds(sites).select("site.*"), radius_ft, bundle)
+    return pairs.unionByName(found.selectExpr("asset_index", "site.*", f"{SITE_DISTANCE} AS distance_ft", "weight"))
 
 
 def count_in_range(assets: DataFrame, points: DataFrame, radius_ft: float) -> DataFrame:

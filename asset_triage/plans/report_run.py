@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -15,7 +16,7 @@ from asset_triage.operators import reports, summaries
 from asset_triage.operators.registry import asset_registry
 from asset_triage.operators.scoring import rank_assets
 from asset_triage.plans.survey_run import SurveyRun, require_matches
-from asset_triage.scaling.threads import side_by_side
+from asset_triage.scaling.parallel import side_by_side
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.csv_tables import read_csv, write_csv
 from asset_triage.sinks.editions import Draft, Edition, current_edition, next_edition
@@ -82,8 +83,9 @@ def run_from_folders(
     settings: Settings = DEFAULTS,
 ) -> PublishedReports:
     """Run the job on survey CSV files and inventory workbooks. Each path is a file or a folder."""
-    workbooks = read_workbook_folders(spark, {STREETLIGHTS: streetlights, ROADWAY_LIGHTS: roadway_lights})
-    return run_from_files(scan_readings(spark, readings), scan_asset_workbooks(workbooks), output_dir, settings)
+    layers = {STREETLIGHTS: streetlights, ROADWAY_LIGHTS: roadway_lights}
+    scans = [lambda: scan_readings(spark, readings), lambda: scan_asset_workbooks(read_workbook_folders(spark, layers))]
+    return run_from_files(*side_by_side(spark, operator.call, scans), output_dir, settings)
 
 
 def run_from_files(

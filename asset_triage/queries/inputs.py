@@ -14,20 +14,25 @@ from asset_triage.sources.workbooks import scan_asset_workbooks
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lux_readings")
+    """The raw readings. The crews' remarks can be long, and are left out so that no checkpoint copies them."""
+    return read_table(spark, data_dir, "lux_readings").drop("remarks")
 
 
 def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry of both public inventories."""
     return asset_registry(read_layers(spark, data_dir))
 
 
 def load_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> SurveyRun:
+    """All readings against that registry."""
     return SurveyRun(load_readings(spark, data_dir), load_registry(spark, data_dir), settings)
 
 
 def load_reading_files(spark: SparkSession, data_dir: str) -> FileScan:
+    """The uploaded survey files."""
     return scan_reading_files(read_table(spark, data_dir, "reading_files"))
 
 
 def load_workbooks(spark: SparkSession, data_dir: str) -> FileScan:
+    """The uploaded inventory workbooks."""
     return scan_asset_workbooks(read_table(spark, data_dir, "asset_workbooks"))

@@ -16,7 +16,8 @@ from asset_triage.sources.tables import read_layers, read_table
 
 def rejected_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that cleaning drops, and list each with its bad field and the reason."""
-    quarantine = quarantine_readings(load_readings(spark, data_dir), output_dir or scratch_folder(spark, "quarantine"))
+    raw = read_table(spark, data_dir, "lux_readings")
+    quarantine = quarantine_readings(raw, output_dir or scratch_folder(spark, "quarantine"))
     return quarantine.select("reading_id", "device_id", "delivered_on", "bad_field", "reason", "raw_value")
 
 

@@ -7,24 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asset_triage.functions.sql import identifier
+from asset_triage.functions.sql import double, identifier
 from asset_triage.scaling.checkpoints import Measured, measure
 
 BROADCAST_LIMIT_SETTING = "spark.assetTriage.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 _SAMPLE_FRACTION = 0.01
-# A hot key is cut into pieces of this share of an average partition. Pieces land on partitions
-# by hash, so several may meet; small ones keep that harmless.
+# A hot key is cut into pieces of this share of an average partition.
 _PIECE_SHARE = 0.25
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(lookup: Measured) -> bool:
     """Whether the table's measured size is within the session's broadcast limit."""
     return lookup.size <= _broadcast_limit(lookup.table.sparkSession)
@@ -51,20 +44,25 @@ def lookup_join(
     Args:
         sample: A `key_sample` of the facts, for callers that can take it ahead of costly steps.
     """
+    if any(facts.schema[key].dataType != lookup.table.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides, to hash alike")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.table), list(keys), how)
     if facts.isStreaming:
         return facts.join(lookup.table, list(keys), how)
 
     spark = facts.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = _shuffle_partitions(spark)
     hot = _hot_keys(key_sample(facts) if sample is None else sample, keys, partitions)
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    def salted(side: DataFrame, piece: str) -> DataFrame:
         # `_pieces` goes first: Spark 4.1 loses track of a generator's input behind a pruned struct.
         columns = [identifier(name) for name in side.columns]
         cut = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left").select("_pieces", *columns)
-        return cut.selectExpr(*columns, f"{salt} AS _salt")
+        # The pieces of a key go to consecutive partitions. Were they hashed, some would meet again.
+        partition = f"int(pmod(bigint(hash({', '.join(keys)})) + _piece, {partitions})) AS _salt"
+        placed = cut.selectExpr(*columns, f"{piece} AS _piece").selectExpr(*columns, partition)
+        return placed.repartitionById(partitions, "_salt")
 
     # Unlike a random salt, the input partition is the same when a lost task runs again.
     # Unlike a hash of the row, it also separates identical copies.
@@ -75,6 +73,12 @@ def lookup_join(
     return spread.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
@@ -83,4 +87,5 @@ def _hot_keys(sample: DataFrame, keys: Sequence[str], partitions: int) -> DataFr
     """The keys that need more than one piece: fewer than `partitions / _PIECE_SHARE` rows."""
     counts = measure(sample.groupBy(F.xxhash64(*keys).alias("_hot_key")).count(), total="sum(count)")
     piece = max((counts.metrics["total"] or 0) * _PIECE_SHARE / partitions, 1.0)
-    return counts.table.selectExpr("_hot_key", f"int(ceil(count / {piece}D)) AS _pieces").where("_pieces > 1")
+    pieces = f"int(least(ceil(count / {double(piece)}), {partitions})) AS _pieces"
+    return counts.table.selectExpr("_hot_key", pieces).where("_pieces > 1")

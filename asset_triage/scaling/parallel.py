@@ -1,4 +1,4 @@
-"""Let independent Spark jobs overlap."""
+"""Keep all cores busy where a job alone would not."""
 
 from __future__ import annotations
 
@@ -7,12 +7,23 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MOST_AT_ONCE = 5
+# With this many splits per core, uneven splits even out by themselves.
+_AMPLE_SPLITS_PER_CORE = 4
+
+
+def spread_out(work: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are costly to process to all cores, unless their `scan` has splits enough.
+
+    So a small input is shuffled, which is cheap, and a large one is not.
+    """
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work if scan.rdd.getNumPartitions() >= _AMPLE_SPLITS_PER_CORE * cores else work.repartition(cores, *keys)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

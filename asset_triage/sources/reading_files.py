@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from asset_triage.functions.sql import string
 from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
 from asset_triage.scaling.columns import evaluate_once, summarize
-from asset_triage.scaling.joins import lookup_join, shuffle_partitions
+from asset_triage.scaling.joins import lookup_join
+from asset_triage.scaling.parallel import spread_out
 from asset_triage.sources.file_scan import OK, VERDICT_COLUMNS, FileScan, header_list, judge_files, list_files, path_key
 
 # The headers that a survey file must have, by the column that each fills.
@@ -56,12 +57,9 @@ def scan_reading_files(files: DataFrame) -> FileScan:
 
     block = rf"(?:{_RECORD}[\r\n]*+){{1,{BLOCK_RECORDS}}}+"
     blocks = f"if(octet_length(body) > {BLOCK_BYTES}, regexp_extract_all(body, {string(block)}, 0), array(body))"
-    spread = (
-        judged.where(f"status = '{OK}'")
-        .selectExpr("file_id", "places", f"posexplode({blocks}) AS (block_no, block)")
-        .repartition(shuffle_partitions(files.sparkSession), "file_id", "block_no")
-    )
-    return FileScan(_bind_fields(_records_in(spread)), judged.select(*VERDICT_COLUMNS))
+    cut = judged.where(f"status = '{OK}'").selectExpr("file_id", "places", f"posexplode({blocks}) AS (block_no, block)")
+    records = _records_in(spread_out(cut, files, "file_id", "block_no"))
+    return FileScan(_bind_fields(records), judged.select(*VERDICT_COLUMNS))
 
 
 def scan_readings(spark: SparkSession, path: str) -> FileScan:

@@ -11,8 +11,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from asset_triage.functions.sql import string
 from asset_triage.layers import ATTRIBUTES, PUBLIC_LAYERS, Layer
-from asset_triage.scaling.checkpoints import checkpoint
-from asset_triage.scaling.joins import shuffle_partitions
+from asset_triage.scaling.checkpoints import checkpoint, measure
+from asset_triage.scaling.joins import lookup_join
+from asset_triage.scaling.parallel import spread_out
 from asset_triage.sources import xlsx
 from asset_triage.sources.file_scan import OK, VERDICT_COLUMNS, FileScan, header_list, judge_files, list_files, path_key
 
@@ -44,14 +45,10 @@ def scan_asset_workbooks(workbooks: DataFrame, sheet: str = SHEET) -> FileScan:
     The rows are `workbook_id`, the sheet's row number as `source_row`, `asset_source`, and as
     text `asset_id`, `lat_`, `long_` and the attributes. Each workbook is decoded once.
     """
-    decoded = checkpoint(
-        workbooks.select("workbook_id", "asset_source", "file_name", "xlsx_bytes")
-        .repartition(shuffle_partitions(workbooks.sparkSession), "workbook_id")
-        .mapInArrow(
-            partial(xlsx.decode_workbooks, sheet=sheet, wanted=set(HEADERS.values())),
-            from_arrow_schema(xlsx.SHEET_ROWS),
-        )
-    )
+    contents = workbooks.select("workbook_id", "asset_source", "file_name", "xlsx_bytes")
+    decode = partial(xlsx.decode_workbooks, sheet=sheet, wanted=set(HEADERS.values()))
+    schema = from_arrow_schema(xlsx.SHEET_ROWS)
+    decoded = checkpoint(spread_out(contents, workbooks, "workbook_id").mapInArrow(decode, schema))
 
     required = _by_layer({layer: header_list(HEADERS[c] for c in layer.required_columns) for layer in PUBLIC_LAYERS})
     files = decoded.where(f"source_row = {xlsx.HEADER_ROW}").selectExpr(
@@ -89,19 +86,12 @@ def read_workbook_folders(spark: SparkSession, paths: Mapping[Layer, str]) -> Da
     parts, next_id = [], 1
     for layer, path in paths.items():
         scan = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        contents = scan.selectExpr(f"{path_key('_metadata.file_path')} AS path", "content")
-        parts.append(
-            list_files(scan, next_id)
-            .join(contents.hint("merge"), "path", "left")
-            .selectExpr(
-                "file_id AS workbook_id",
-                f"{string(layer.source)} AS asset_source",
-                "file_name",
-                "content AS xlsx_bytes",
-            )
-        )
-        next_id += len(scan.inputFiles())
-    return reduce(DataFrame.union, parts)
+        contents = scan.selectExpr(f"{path_key('_metadata.file_path')} AS path", "content AS xlsx_bytes")
+        listing = measure(list_files(scan, next_id).selectExpr("*", f"{string(layer.source)} AS asset_source"))
+        without_bytes = listing.table.join(contents, "path", "anti")
+        parts.append(lookup_join(contents, listing, ["path"]).unionByName(without_bytes, allowMissingColumns=True))
+        next_id += listing.rows
+    return reduce(DataFrame.union, parts).withColumnRenamed("file_id", "workbook_id").drop("path")
 
 
 def workbook_layers(rows: DataFrame) -> dict[Layer, DataFrame]:

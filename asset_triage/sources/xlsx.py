@@ -95,7 +95,7 @@ class _Workbook:
         link = {name.rpartition("}")[2]: value for name, value in entry.attrib.items()}["id"]
         number = 0
         for _, row in ElementTree.iterparse(self._archive.open(self._parts[link])):
-            if row.tag.rpartition("}")[2] != "row":
+            if not row.tag.endswith("}row"):
                 continue
             number, column, cells = int(row.get("r", number + 1)), 0, {}
             for cell in row:
@@ -144,9 +144,14 @@ class _Workbook:
 
 
 def _text(item: Element) -> str:
-    """Plain or formatted text, without its phonetic hints."""
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), "".join(piece.text or "" for piece in pieces))
+    """The text of a plain `t` element, or of all formatted `r` runs. Phonetic hints are left out."""
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), part.text or "")
+        elif part.tag.endswith("}r"):
+            text += _text(part)
+    return text
 
 
 def _date_styles(styles: Element) -> set[int]:
@@ -159,6 +164,7 @@ def _date_styles(styles: Element) -> set[int]:
 
 
 def _column_number(address: str) -> int:
+    """1 for `A7`, 27 for `AA7`, and 0 for a cell that gives no address."""
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1

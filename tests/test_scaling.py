@@ -62,7 +62,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_large)
         tasks = joined.groupBy("task").agg({"*": "count", "found": "sum"}).collect()
     assert sum(task["count(1)"] for task in tasks) == 240_000
     assert sum(task["sum(found)"] for task in tasks) == 80_000 + 666
-    assert max(task["count(1)"] for task in tasks) < 2 * 240_000 / 16
+    assert max(task["count(1)"] for task in tasks) < 1.25 * 240_000 / 16
 
 
 def test_a_hot_group_is_cut_down_before_the_shuffle(spark, capsys):
