@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -71,8 +71,9 @@ def flag_risk_model(run: SurveyRun, folds: int = 3) -> FlagRisk:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
         return _predict(model, held_out).select(*_OUTPUT)
 
+    scored_folds = side_by_side(run.raw.sparkSession, *[partial(score, fold) for fold in range(folds)])
     predictions = measure(
-        reduce(DataFrame.union, side_by_side(run.raw.sparkSession, score, range(folds))),
+        reduce(DataFrame.union, scored_folds),
         labelled_assets="count(known_flag)",
         flagged_share="avg(int(known_flag))",
         mean_probability="avg(if(known_flag IS NULL, NULL, flag_probability))",

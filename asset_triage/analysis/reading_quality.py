@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from asset_triage.functions.clock import utc_date
 from asset_triage.functions.geo import on_globe
@@ -24,7 +24,9 @@ from asset_triage.operators.scoring import tier_of
 from asset_triage.operators.spatial.nearest import AssetIndex
 from asset_triage.operators.summaries import READING_PROFILE
 from asset_triage.plans.survey_run import SurveyRun
+from asset_triage.scaling.checkpoints import measure
 from asset_triage.scaling.columns import summarize
+from asset_triage.scaling.joins import key_sample, lookup_join
 from asset_triage.settings import DEFAULTS, UpstreamProfile
 
 # Diagnoses in the order in which they are tried.
@@ -75,21 +77,18 @@ def upstream_rule_audit(
 
 def delivery_validation(raw: DataFrame, late_after_days: int = 14) -> DataFrame:
     """Each delivery in the terms of the upstream profile, with its late and re-sent rows."""
+    # Only ids and dates are shuffled, and only the few ids that span deliveries come back.
+    spans = summarize(raw, ["reading_id"], first_on="min(delivered_on)", last_on="max(delivered_on)")
+    resent_ids = measure(spans.where("first_on < last_on").drop("last_on"))
     profiles = summarize(
-        mark_eligible(raw),
+        lookup_join(mark_eligible(raw), resent_ids, ["reading_id"], "left", sample=key_sample(raw)),
         ["delivered_on"],
         **READING_PROFILE,
         non_zero_underperforming_pct="100 * avg(if(lux_mean_capped != 0, low_performance, NULL))",
         late_rows=f"count_if(datediff(delivered_on, {utc_date('recorded_at')}) > {late_after_days})",
+        resent_rows="count_if(delivered_on > first_on)",
     )
-    # A row is re-sent unless it came in its id's first delivery. Counting the latter takes only
-    # aggregations, which shrink a much-repeated id before each shuffle.
-    copies = summarize(raw, ["reading_id", "delivered_on"], copies="count(1)")
-    firsts = summarize(
-        copies, ["reading_id"], first_on="min(delivered_on)", first_copies="min_by(copies, delivered_on)"
-    )
-    originals = summarize(firsts, ["first_on AS delivered_on"], original_rows="sum(first_copies)")
-    return profiles.join(originals, "delivered_on", "left").selectExpr(
+    return profiles.selectExpr(
         "delivered_on",
         "total_rows",
         "eligible_rows",
@@ -97,7 +96,7 @@ def delivery_validation(raw: DataFrame, late_after_days: int = 14) -> DataFrame:
         "100D * low_performance_count / total_rows AS low_performance_pct",
         "non_zero_underperforming_pct",
         "late_rows",
-        "total_rows - coalesce(original_rows, 0) AS resent_rows",
+        "resent_rows",
     )
 
 
@@ -181,23 +180,29 @@ def repeated_readings_impact(run: SurveyRun) -> DataFrame:
 
 
 def frequent_gps_fixes(raw: DataFrame, share: float = 0.001) -> DataFrame:
-    """The exact positions that hold at least `share` of the eligible readings, with exact counts.
+    """The exact positions that hold about `share` of the eligible readings or more.
 
-    Nearly every position is unique, so counting them all would shuffle the whole survey. Instead
-    a fixed-size frequent-items summary names at most `2 / share` suspects, and only these are counted.
+    Nearly every position is unique, so counting them all would shuffle the whole survey. One pass
+    with a mergeable frequent-items sketch does instead. Its counts are never too low, and too high
+    by less than 0.3 times `share` of the readings, so no position that reaches `share` is missed.
     """
-    # Adding zero turns -0 into 0.
-    positions = clean_readings(raw).selectExpr("latitude + 0D AS latitude", "longitude + 0D AS longitude")
-    hashed = positions.selectExpr("*", "xxhash64(latitude, longitude) AS fix")
-    suspects = hashed.freqItems(["fix"], share / 2).first()[0]
-    is_suspect = f"fix IN ({', '.join(f'{fix}L' for fix in suspects)})" if suspects else "false"
-    counts = summarize(
-        hashed, [f"if({is_suspect}, {c}, NULL) AS {c}" for c in positions.columns], estimated_count="count(1)"
+    # The text of a double reads back to the same number. Adding zero turns -0 into 0.
+    fix = "concat_ws(' ', string(latitude + 0D), string(longitude + 0D))"
+    sketched = summarize(
+        clean_readings(raw),
+        [],
+        fixes=f"approx_top_k({fix}, {math.ceil(2 / share)}, {math.ceil(10 / share)})",
+        eligible_rows="count(1)",
     )
     return (
-        counts.agg(F.collect_list(F.struct("*")).alias("fixes"), F.sum("estimated_count").alias("eligible_rows"))
-        .selectExpr("inline(fixes)", "eligible_rows")
-        .where(f"latitude IS NOT NULL AND estimated_count / eligible_rows >= {double(share)}")
+        sketched.selectExpr("inline(fixes)", "eligible_rows")
+        .where(f"count / eligible_rows >= {double(share)}")
+        .selectExpr(
+            "double(split_part(item, ' ', 1)) AS latitude",
+            "double(split_part(item, ' ', 2)) AS longitude",
+            "count AS estimated_count",
+            "eligible_rows",
+        )
     )
 
 

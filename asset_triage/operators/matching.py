@@ -17,7 +17,7 @@ from asset_triage.settings import DEFAULTS
 class Matcher:
     """Cleans raw rows and gives each the nearest light within `max_distance_ft`.
 
-    The registry is indexed on first use, and the index serves every later load or batch.
+    The registry is indexed once, here, and the index serves every later load or batch.
 
     Args:
         carry: Registry columns to add to each match, besides `asset_index`. Jobs that aggregate
@@ -34,12 +34,7 @@ class Matcher:
     ):
         self.registry = registry
         self.max_distance_ft = max_distance_ft
-        self._carry = carry
-        self._rivals = rivals
-
-    @cached_property
-    def index(self) -> AssetIndex:
-        return AssetIndex(self.registry, self.max_distance_ft, self._carry, self._rivals)
+        self.index = AssetIndex(registry, max_distance_ft, carry, rivals)
 
     @cached_property
     def basis(self) -> str:

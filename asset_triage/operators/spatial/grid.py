@@ -48,12 +48,12 @@ class Grid:
             degrees(asin(least(sin(radians({reach})) / cos(radians({latitude})), 1))))"""
         west = self._column(f"{longitude} - _half_width", "_columns")
         east = self._column(f"{longitude} + _half_width", "_columns")
+        cell = self._key("_band", "_column", "_columns")
         return (
             df.selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
             .selectExpr("*", f"{self._columns_in('_band')} AS _columns", f"{half_width} AS _half_width")
             .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _columns - 1))) AS _column")
-            .selectExpr("*", f"{self._key('_band', '_column', '_columns')} AS _cell")
-            .drop("_band", "_columns", "_half_width", "_column")
+            .selectExpr("* EXCEPT (_band, _columns, _half_width, _column)", f"{cell} AS _cell")
         )
 
     def _band(self, latitude: str) -> str:

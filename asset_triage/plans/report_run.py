@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.csv_tables import read_csv, write_csv
 from asset_triage.sinks.editions import Draft, Edition, current_edition, next_edition
 from asset_triage.sources.file_scan import FileScan
-from asset_triage.sources.reading_files import scan_readings
+from asset_triage.sources.reading_folders import scan_readings
 from asset_triage.sources.workbooks import read_workbook_folders, scan_asset_workbooks, workbook_layers
 
 log = logging.getLogger(__name__)
@@ -84,8 +84,12 @@ def run_from_folders(
 ) -> PublishedReports:
     """Run the job on survey CSV files and inventory workbooks. Each path is a file or a folder."""
     layers = {STREETLIGHTS: streetlights, ROADWAY_LIGHTS: roadway_lights}
-    scans = [lambda: scan_readings(spark, readings), lambda: scan_asset_workbooks(read_workbook_folders(spark, layers))]
-    return run_from_files(*side_by_side(spark, operator.call, scans), output_dir, settings)
+    scans = side_by_side(
+        spark,
+        lambda: scan_readings(spark, readings),
+        lambda: scan_asset_workbooks(read_workbook_folders(spark, layers)),
+    )
+    return run_from_files(*scans, output_dir, settings)
 
 
 def run_from_files(
@@ -131,7 +135,8 @@ def write_reports(tables: Sequence[Report], folder: str) -> dict[str, dict[str,
         }
 
     # Most reports are a few rows, so their jobs wait more than they work.
-    return dict(zip((report.name for report in tables), side_by_side(spark, write, tables), strict=True))
+    entries = side_by_side(spark, *[partial(write, report) for report in tables])
+    return {report.name: entry for report, entry in zip(tables, entries, strict=True)}
 
 
 def _publish(run: SurveyRun, draft: Draft) -> PublishedReports:

@@ -23,7 +23,11 @@ class SurveyRun:
         self.raw = require_measured_fields(raw_readings)
         self.registry = registry
         self.settings = settings
-        self.matcher = Matcher(registry, settings.max_distance_ft)
+
+    @cached_property
+    def matcher(self) -> Matcher:
+        """The registry, indexed for the run's tolerance."""
+        return Matcher(self.registry, self.settings.max_distance_ft)
 
     @cached_property
     def matches(self) -> DataFrame:

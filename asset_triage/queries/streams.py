@@ -12,6 +12,7 @@ from asset_triage.operators.registry import ASSET_KEY
 from asset_triage.operators.reports import RANKING_COLUMNS
 from asset_triage.queries.inputs import load_readings, load_registry
 from asset_triage.scaling.checkpoints import scratch_folder
+from asset_triage.scaling.parallel import side_by_side
 from asset_triage.sinks.editions import Edition, current_edition
 from asset_triage.sources.tables import table_path
 from asset_triage.streaming import files, readings
@@ -69,7 +70,11 @@ def _run(
     schema: str = readings.MEASURED_SCHEMA,
     carry: Sequence[str] = (),
 ) -> Edition:
+    stream, matcher = side_by_side(
+        spark,
+        lambda: table_as_stream(spark, table_path(data_dir, table), schema),
+        lambda: Matcher(load_registry(spark, data_dir), carry=carry),
+    )
     folder = scratch_folder(spark, "stream")
-    matcher = Matcher(load_registry(spark, data_dir), carry=carry)
-    run_to_end(job(table_as_stream(spark, table_path(data_dir, table), schema), matcher, folder))
+    run_to_end(job(stream, matcher, folder))
     return current_edition(spark, folder)

@@ -35,8 +35,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0,
             next_number += rows
 
     shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
-    numbered = staged.table.selectExpr(f"_slot + {shift} AS {name}", "*").drop("_range", "_slot")
-    return replace(staged, table=numbered)
+    return replace(staged, table=staged.table.selectExpr(f"_slot + {shift} AS {name}", "* EXCEPT (_range, _slot)"))
 
 
 def first_per_group(

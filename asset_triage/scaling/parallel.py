@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _MOST_AT_ONCE = 5
 # With this many splits per core, uneven splits even out by themselves.
 _AMPLE_SPLITS_PER_CORE = 4
@@ -26,8 +23,8 @@ def spread_out(work: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
     return work if scan.rdd.getNumPartitions() >= _AMPLE_SPLITS_PER_CORE * cores else work.repartition(cores, *keys)
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run `job` on each item from its own thread, under the caller's job group and tags."""
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of independent jobs, each run from its own thread under the caller's job group and tags."""
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [each.result() for each in running]

@@ -1,176 +1,38 @@
-"""Survey CSV files, each bound by its own header.
-
-Spark's CSV reader applies the first file's column order to all files, and cannot split a file
-that may hold quoted line breaks. Uploads need both, so records and fields are cut here with
-built-in string functions.
-"""
+"""Survey CSV files that were uploaded into a table, one whole file per row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from asset_triage.functions.sql import string
-from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
-from asset_triage.scaling.columns import evaluate_once, summarize
-from asset_triage.scaling.joins import lookup_join
+from asset_triage.scaling.columns import evaluate_once
 from asset_triage.scaling.parallel import spread_out
-from asset_triage.sources.file_scan import OK, VERDICT_COLUMNS, FileScan, header_list, judge_files, list_files, path_key
-
-# The headers that a survey file must have, by the column that each fills.
-HEADERS = {
-    "latitude": "Latitude",
-    "longitude": "Longitude",
-    "lux_mean": "Lux_mean",
-    "lux_mean_capped": "Lux_mean_capped",
-    "low_performance": "low_performance",
-}
+from asset_triage.sources.file_scan import OK, VERDICT_COLUMNS, FileScan
+from asset_triage.sources.survey_csv import BEFORE_HEADER, RECORD, bind_fields, judge_headers, records_in
 
-# A text above this many bytes is spread over tasks in blocks of so many records.
+# A text above this many bytes is cut into blocks of so many records, which go to different tasks.
 BLOCK_BYTES = 1 << 20
 BLOCK_RECORDS = 10_000
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-# A quote opens only at the start of a field, so the one in `5" pole` swallows no line break.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
-_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
-_THROUGH_HEADER = r"\A\uFEFF?+(?:\r?\n)*+[^\n]*+"
-_AROUND_HEADER = r"\A\uFEFF?+(?:\r?\n)*+|\r\z"
-_ANY_RECORD = r"[^\r\n]|\r(?!\n|\z)"
-_IS_FILLED = r"line NOT IN ('', '\r')"
+_THROUGH_HEADER = rf"{BEFORE_HEADER}[^\n]*+"
 
 
 def scan_reading_files(files: DataFrame) -> FileScan:
-    """Read a table of whole files (`file_id`, `file_name`, `csv_text`).
+    """Read a table of `file_id`, `file_name` and `csv_text`, binding each file by its own header.
 
-    The rows are `file_id` and the five measured fields as untrimmed text, null where empty.
+    The rows are `file_id` and the five measured fields as text.
     """
-    parted = evaluate_once(
-        files.select("file_id", "file_name", "csv_text"), head=f"regexp_extract(csv_text, {string(_THROUGH_HEADER)}, 0)"
-    ).selectExpr(
+    parted = evaluate_once(files, head=f"regexp_extract(csv_text, {string(_THROUGH_HEADER)}, 0)").selectExpr(
         "file_id",
         "file_name",
         "head",
         "substring(csv_text, length(head) + 1) AS body",
         "coalesce(octet_length(csv_text) > 0, false) AS readable",
     )
-    judged = _judge(parted, has_rows=f"body RLIKE {string(_ANY_RECORD)}")
+    judged = judge_headers(parted, has_rows=f"body RLIKE {string(RECORD)}")
 
-    block = rf"(?:{_RECORD}[\r\n]*+){{1,{BLOCK_RECORDS}}}+"
+    block = rf"(?:{RECORD}[\r\n]*+){{1,{BLOCK_RECORDS}}}+"
     blocks = f"if(octet_length(body) > {BLOCK_BYTES}, regexp_extract_all(body, {string(block)}, 0), array(body))"
     cut = judged.where(f"status = '{OK}'").selectExpr("file_id", "places", f"posexplode({blocks}) AS (block_no, block)")
-    records = _records_in(spread_out(cut, files, "file_id", "block_no"))
-    return FileScan(_bind_fields(records), judged.select(*VERDICT_COLUMNS))
-
-
-def scan_readings(spark: SparkSession, path: str) -> FileScan:
-    """Read a file, or all files under a folder, as `scan_reading_files` reads a table of them.
-
-    Files are read line by line in parallel splits, so one file may be of any size. A first pass
-    finds the headers and the quoted line breaks. Only the lines that these break are shuffled.
-    """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    # Every pass reads the same splits in the same order, and so gives a line the same id.
-    lines = text.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
-    )
-    splits = checkpoint(_describe_splits(lines))
-
-    files = summarize(
-        splits,
-        [f"{path_key('file_path')} AS path", "file_path"],
-        header="min_by(first_filled, split) FILTER (WHERE filled_lines > 0)",
-        filled_lines="sum(filled_lines)",
-    )
-    listed = list_files(text).join(files, "path", "left")
-    listed = listed.selectExpr("*", "header.line AS head", "file_path IS NOT NULL AS readable")
-    judged = checkpoint(_judge(listed, has_rows="filled_lines > 1"))
-
-    usable = judged.where(f"status = '{OK}'").selectExpr(
-        "file_path", "file_id", "places", "header.line_id AS header_id"
-    )
-    body = lookup_join(lines, measure(usable), ["file_path"]).where("line_id != header_id")
-    return FileScan(_bind_fields(_records_of(body, measure(_broken_lines(splits)))), judged.select(*VERDICT_COLUMNS))
-
-
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row per split. Its `toggles` are the lines that open or close a quoted field without doing both."""
-    toggles = """contains(line, '"') AND (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
-    return summarize(
-        lines,
-        ["file_path", "split"],
-        first_id="min(line_id)",
-        last_id="max(line_id)",
-        filled_lines=f"count_if({_IS_FILLED})",
-        first_filled=f"min_by(struct(line_id, line), line_id) FILTER (WHERE {_IS_FILLED})",
-        toggles=f"sort_array(collect_list(line_id) FILTER (WHERE {toggles}))",
-    )
-
-
-def _broken_lines(splits: DataFrame) -> DataFrame:
-    """The `line_id` of each line from an opening toggle to its closing one, and that `pair`'s number in the file."""
-    placed = splits.selectExpr(
-        "*",
-        "sum(array_size(toggles)) OVER (PARTITION BY file_path ORDER BY split) - array_size(toggles) AS earlier",
-        "sum(array_size(toggles)) OVER (PARTITION BY file_path) DIV 2 AS pairs",
-    )
-    # A field may have opened before the split begins, and may close after it ends.
-    ends = "concat(if(earlier % 2 = 1, array(first_id), array()), toggles, array(last_id))"
-    spans = "transform(ends, (id, n) -> if(n % 2 = 0, sequence(id, get(ends, n + 1)), NULL))"
-    return (
-        evaluate_once(placed, ends=ends)
-        .selectExpr("earlier", "pairs", f"posexplode({spans}) AS (n, span)")
-        .selectExpr("earlier DIV 2 + n DIV 2 AS pair", "pairs", "explode(span) AS line_id")
-        # A last toggle without a partner is a stray quote, and joins nothing.
-        .where("pair < pairs")
-        .select("line_id", "pair")
-    )
-
-
-def _records_of(lines: DataFrame, broken: Measured) -> DataFrame:
-    def one_each(whole_lines: DataFrame) -> DataFrame:
-        record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-        return whole_lines.where(_IS_FILLED).selectExpr("file_id", "places", record)
-
-    if not broken.rows:
-        return one_each(lines)
-    marked = lookup_join(lines, broken, ["line_id"], "left")
-    mended = summarize(
-        marked.where("pair IS NOT NULL"),
-        ["file_id", "places", "pair"],
-        block=r"array_join(sort_array(collect_list(struct(split, line_id, line))).line, '\n')",
-    )
-    return one_each(marked.where("pair IS NULL")).union(_records_in(mended))
-
-
-def _judge(files: DataFrame, has_rows: str) -> DataFrame:
-    """Add the verdict, and the `places` of the measured fields, to files whose `head` holds the header."""
-    header = f"regexp_replace(head, {string(_AROUND_HEADER)}, '')"
-    headers = f"transform({_fields(header)}, name -> {_unquoted('name')})"
-    described = evaluate_once(files, headers=headers, has_rows=has_rows)
-    judged = judge_files(described, "readings", header_list(HEADERS.values()))
-    places = ", ".join(
-        f"int(array_position(headers, {string(name)})) - 1 AS {column}" for column, name in HEADERS.items()
-    )
-    return judged.selectExpr("*", f"struct({places}) AS places")
-
-
-def _records_in(blocks: DataFrame) -> DataFrame:
-    return blocks.selectExpr("file_id", "places", f"explode(regexp_extract_all(block, {string(_RECORD)}, 0)) AS record")
-
-
-def _bind_fields(records: DataFrame) -> DataFrame:
-    cut = records.selectExpr("file_id", "places", f"{_fields('record')} AS fields")
-    picked = evaluate_once(cut, **{column: f"get(fields, places.{column})" for column in HEADERS})
-    return picked.selectExpr("file_id", *[f"nullif({_unquoted(column)}, '') AS {column}" for column in HEADERS])
-
-
-def _fields(record: str) -> str:
-    by_pattern = f"regexp_extract_all(',' || {record}, {string(_FIELD)}, 1)"
-    return f"""if(contains({record}, '"'), {by_pattern}, split({record}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    return f"""if({field} LIKE '"%"', replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+    records = records_in(spread_out(cut, files, "file_id", "block_no"))
+    return FileScan(bind_fields(records), judged.select(*VERDICT_COLUMNS))

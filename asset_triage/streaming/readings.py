@@ -63,7 +63,7 @@ def keep_counters_in_state(stream: DataFrame, matcher: Matcher, folder: str) ->
         return keep_counters(stream, matcher, folder)
 
     def step(totals: DataFrame, draft: Draft) -> None:
-        # Read first and whole: Spark commits the state as the batch is consumed.
+        # Spark commits the state as the batch is consumed, and a join need not consume all of it.
         draft.replace(COUNTERS, with_asset_key(checkpoint(totals), matcher.registry))
 
     return fold_batches(incremental_asset_stats(stream, matcher), matcher, folder, step).outputMode("complete")
@@ -129,10 +129,14 @@ def log_flag_changes(
     """Append to `ALERTS` whenever a delivery raises or clears a light's flag.
 
     Batches must bring whole deliveries in the order of `delivered_on`. One that reaches back to a
-    delivery that is already decided stops the stream, since alerts cannot be taken back.
+    delivery that is already decided stops the stream, since alerts cannot be taken back. So does
+    resuming under another flag rule.
     """
+    rule = {"min_observations": settings.min_observations, "flag_threshold": settings.flag_threshold}
 
     def step(batch: DataFrame, draft: Draft) -> None:
+        if draft.facts.setdefault("flag_rule", rule) != rule:
+            raise InputError(f"The alerts in {folder} were decided by another rule: {draft.facts['flag_rule']}")
         sums = measure(
             asset_stats(matcher.matches(batch), ["asset_index", "delivered_on"]),
             first="min(delivered_on)",

@@ -12,6 +12,7 @@ from asset_triage import SurveyRun
 from asset_triage.analysis.flag_risk import flag_risk_model
 from asset_triage.analysis.reading_quality import frequent_gps_fixes
 from asset_triage.analysis.unlisted_lights import unregistered_light_locations
+from asset_triage.operators.cleaning import MEASURED_FIELDS
 from asset_triage.queries import estimates, quality
 from asset_triage.queries.inputs import load_run
 from tests.builders import feet_between, reading, readings, run_of
@@ -65,6 +66,14 @@ def test_frequent_fixes_equal_a_full_count(spark, data_dir, expected):
     assert sorted(quality.frequent_gps_fixes(spark, data_dir).collect()) == sorted(frequent)
 
 
+def test_frequent_fixes_keep_their_bound_when_thinly_spread_among_unique_ones(spark):
+    latitude = "CASE WHEN id % 1000 = 0 THEN 1 WHEN id % 2500 = 1 THEN 2 ELSE 10 + id / 1e6 END AS latitude"
+    others = [f"'0' AS {field}" for field in MEASURED_FIELDS[1:]]
+    [fix] = frequent_gps_fixes(spark.range(0, 500_000, numPartitions=7).selectExpr(latitude, *others)).collect()
+    assert fix.latitude == 1
+    assert 500 <= fix.estimated_count < 500 * 1.3
+
+
 def test_frequent_fixes_compare_numbers_rather_than_spellings(spark):
     raw = readings(spark, [reading("0", "-0.0"), reading("-0", "0e3"), reading(1, 1), reading(2, 2)])
     assert frequent_gps_fixes(raw, share=0.5).collect() == [(0.0, 0.0, 2, 4)]

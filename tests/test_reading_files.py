@@ -7,7 +7,9 @@ import pytest
 
 from asset_triage.queries import files
 from asset_triage.sources import reading_files
-from asset_triage.sources.reading_files import HEADERS, scan_reading_files, scan_readings
+from asset_triage.sources.reading_files import scan_reading_files
+from asset_triage.sources.reading_folders import scan_readings
+from asset_triage.sources.survey_csv import HEADERS
 from tests.builders import frame, session_settings
 
 HEADER = ",".join(HEADERS.values())
@@ -19,7 +21,7 @@ UPLOADS = [
     (f'Note,{HEADER},Latitude\n"a,""b""\r\n\r\nc",1,2,"3,5","4""",5,9\n"x\ny","6\n",7,8,9,0,9\n', "ok", None),
     ('"low_performance","Lux_mean_capped","Lux_mean","Longitude","Latitude"\n5,4,3,2,1\n', "ok", None),
     (
-        f'{HEADER},Note\n1,2,3,4,5,a 5" pole\n6,7,8,9,0,\n1,1,1,1,1,a 6" pole\n2,2,2,2,2,a 7" pole\n3,3,3,3,3',
+        f'{HEADER},Note\n1,2,3,4,5,a 5" pole\n6,7,8,9,0,\n1,1,1,1,1,6"\n2,2,2,2,2,7"\n3,3,3,3,3,8"\n4,4',
         "ok",
         None,
     ),
@@ -63,7 +65,10 @@ def test_a_folder_of_files_whole_or_in_splits(spark, tmp_path, split_bytes):
     for n, upload in enumerate(UPLOADS, 1):
         (tmp_path / f"relevé {n:02}.csv").write_bytes(upload[0].encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert_reads_the_uploads(scan_readings(spark, str(tmp_path)))
+        scan = scan_readings(spark, str(tmp_path))
+    # By the time the rows are read, Spark would split differently, as it does after losing an executor.
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+        assert_reads_the_uploads(scan)
 
 
 def test_the_given_uploads_read_as_pythons_csv_module_reads_them(spark, data_dir):
