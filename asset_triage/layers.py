@@ -21,6 +21,7 @@ class Layer:
 
     @property
     def required_columns(self) -> tuple[str, ...]:
+        """The columns without which the layer cannot be used. All other attributes are optional."""
         return (self.id_column, "lat_", "long_") + (("subtype",) if self.lists_meters else ())
 
 

@@ -11,6 +11,7 @@ from asset_triage.functions.sql import double, string
 from asset_triage.layers import ATTRIBUTES
 from asset_triage.operators.scoring import CRITICAL, critical_high_assets, leading_assets
 from asset_triage.operators.summaries import TIER_COLUMNS
+from asset_triage.scaling.columns import evaluate_once
 from asset_triage.settings import DEFAULTS, Settings
 
 RANKING_COLUMNS = (
@@ -72,12 +73,18 @@ def map_layer(scored: DataFrame) -> DataFrame:
         "Severity": "severity_tier",
         "Observation count": "string(observation_count)",
         "Underperforming count": "string(low_performance_count)",
-        "% underperforming": format_fixed("pct_low_performance * 100", 2) + " || '%'",
-        "Mean lux capped": format_fixed("mean_lux_mean_capped", 3),
-        "Mean match distance ft": format_fixed("mean_matched_distance_ft", 2),
+        "% underperforming": "_percent || '%'",
+        "Mean lux capped": "_lux",
+        "Mean match distance ft": "_feet",
     }
     popup = ", ".join(f"'{label}: ' || {value}" for label, value in lines.items())
-    return critical_high_assets(scored).selectExpr(
+    formatted = evaluate_once(
+        critical_high_assets(scored),
+        _percent=format_fixed("pct_low_performance * 100", 2),
+        _lux=format_fixed("mean_lux_mean_capped", 3),
+        _feet=format_fixed("mean_matched_distance_ft", 2),
+    )
+    return formatted.selectExpr(
         "asset_id",
         "asset_source",
         "severity_tier",

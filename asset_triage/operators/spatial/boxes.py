@@ -60,7 +60,7 @@ class BoxLevels:
     def shortlist(
         self, points: DataFrame, keys: Sequence[str], places: int = 1, give_up_beyond: int | None = None
     ) -> DataFrame:
-        """For each group of points, every `site` that may be among the nearest `places` of a member.
+        """For each group of points, every `site` that may be among the nearest `places` of one of them.
 
         Args:
             keys: The columns that group the points. The tighter a group, the shorter its list.
@@ -69,11 +69,12 @@ class BoxLevels:
         """
         vector = unit_vector("latitude", "longitude")
         bounds = {f"{end}_{axis}": f"{end}({value})" for axis, value in vector.items() for end in ("min", "max")}
+        # A group is searched from its centre. Its `width` covers the way to any of its points and back.
         groups = summarize(points, keys, **bounds).selectExpr(
             *keys, *[f"(min_{axis} + max_{axis}) / 2 AS {axis}" for axis in "xyz"], f"{_DIAGONAL} AS width"
         )
 
-        # Every box names one member, so the nearest members bound the distance of the answer.
+        # Every box names one site in it, its member. The nearest members bound the distance of the answer.
         group = f"PARTITION BY {', '.join(keys)}"
         bound = f"min(to_member) OVER ({group})"
         if places > 1:

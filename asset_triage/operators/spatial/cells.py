@@ -69,6 +69,7 @@ class CellLists:
 
     @property
     def is_broadcast(self) -> bool:
+        """Whether the lists are small enough for points to be joined where they are read."""
         return fits_broadcast(self._lists)
 
     @cached_property

@@ -8,12 +8,19 @@ from __future__ import annotations
 
 import re
 from importlib.resources import files
+from string import Template
+
+# Patterns that the files share, as `$number` and `$outer_space`.
+_PATTERNS = {
+    "number": r"'(?i)^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity))[[:space:]]*$'",
+    "outer_space": r"'^[[:space:]\x85\p{Z}]+|[[:space:]\x85\p{Z}]+$'",
+}
 
 
 def steps(name: str) -> dict[str, str]:
     """The text of the named file, preceded by those of all files that it builds on."""
     folder = files(__name__)
-    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    text = Template((folder / f"{name}.sql").read_text(encoding="utf-8")).substitute(_PATTERNS)
     needed: dict[str, str] = {}
     for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
         if (folder / f"{source}.sql").is_file():

@@ -25,7 +25,8 @@ WITH RECURSIVE positions(step, asset_index, asset_latitude, asset_longitude, rea
         WHERE step < 3
     )
 )
-SELECT asset_source, asset_id, reading_count, p.asset_latitude AS refined_latitude, p.asset_longitude AS refined_longitude,
+SELECT asset_source, asset_id, reading_count, p.asset_latitude AS refined_latitude,
+       p.asset_longitude AS refined_longitude,
        2 * asin(sqrt(least(1, pow(sin(radians(p.asset_latitude - a.asset_latitude) / 2), 2)
            + cos(radians(a.asset_latitude)) * cos(radians(p.asset_latitude))
            * pow(sin(radians(p.asset_longitude - a.asset_longitude) / 2), 2)))) * 6371000 / 0.3048 AS shift_ft

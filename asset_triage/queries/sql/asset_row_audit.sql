@@ -6,6 +6,7 @@ SELECT asset_source, source_row, asset_id,
             ELSE 'kept' END AS outcome,
        kept_source_row
 FROM (
-    SELECT *, min(source_row) FILTER (is_located AND NOT is_meter) OVER (PARTITION BY asset_source, asset_id) AS kept_source_row
+    SELECT *, min(source_row) FILTER (is_located AND NOT is_meter) OVER (PARTITION BY asset_source, asset_id)
+        AS kept_source_row
     FROM inventory_rows
 )

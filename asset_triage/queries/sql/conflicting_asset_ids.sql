@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, first_value(asset_latitude) OVER same_id AS latitude, first_value(asset_longitude) OVER same_id AS longitude
+    SELECT *, first_value(asset_latitude) OVER same_id AS latitude,
+           first_value(asset_longitude) OVER same_id AS longitude
     FROM inventory_rows
     WHERE is_located AND NOT is_meter
     WINDOW same_id AS (PARTITION BY asset_id ORDER BY layer, source_row)

@@ -1,7 +1,8 @@
 WITH RECURSIVE reach(asset_index, member) AS (
     SELECT asset_index, asset_index FROM asset_registry
     UNION
-    SELECT r.asset_index, other_index FROM reach r JOIN asset_neighbours n ON n.asset_index = member AND distance_ft <= 10
+    SELECT r.asset_index, other_index FROM reach r
+    JOIN asset_neighbours n ON n.asset_index = member AND distance_ft <= 10
 ),
 sites AS (
     SELECT r.asset_index, arg_min(m.asset_source, member) AS lead_source, arg_min(m.asset_id, member) AS lead_id,

@@ -1,7 +1,3 @@
-WITH lights AS (
-    SELECT *, coalesce(nullif(lower(regexp_replace(if(asset_source = 'city_streetlight', fixturewat, fixture_type), '^[[:space:]\x85\p{Z}]+|[[:space:]\x85\p{Z}]+$', '', 'g')), ''), '(none)') AS kind
-    FROM scored_assets
-)
 SELECT CASE grouping(l.asset_source, kind) WHEN 0 THEN 'fixture' WHEN 1 THEN 'source' ELSE 'total' END AS level,
        coalesce(l.asset_source, '(all)') AS asset_source,
        coalesce(kind, '(all)') AS fixture,
@@ -11,5 +7,5 @@ SELECT CASE grouping(l.asset_source, kind) WHEN 0 THEN 'fixture' WHEN 1 THEN 'so
        count(*) FILTER (severity_tier = 'Critical') AS critical_assets,
        flagged_assets / nullif(rated_assets, 0) AS flag_rate,
        sum(mean_lux_mean_capped * observation_count) / sum(observation_count) AS mean_lux_capped
-FROM lights l
+FROM assets_with_fixture l
 GROUP BY ROLLUP (l.asset_source, kind)

@@ -1,8 +1,4 @@
-WITH healthy AS (
-    SELECT asset_index, coalesce(nullif(lower(regexp_replace(if(asset_source = 'city_streetlight', fixturewat, fixture_type), '^[[:space:]\x85\p{Z}]+|[[:space:]\x85\p{Z}]+$', '', 'g')), ''), '(none)') AS fixture
-    FROM scored_assets
-    WHERE severity_tier = 'Low'
-),
+WITH healthy AS (SELECT asset_index, kind AS fixture FROM assets_with_fixture WHERE severity_tier = 'Low'),
 fits AS (
     SELECT asset_source, fixture, count(*) AS reading_count,
            count(*) >= 20 AND max(x) - min(x) >= 1 AND count(DISTINCT lux_mean) > 1 AS can_fit,

@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT asset_source, asset_id, date_trunc('month', recorded_utc)::DATE AS month_start,
-           count(*) AS observation_count, sum(low_performance)::BIGINT AS low_performance_count, avg(low_performance) AS low_share
+           count(*) AS observation_count, sum(low_performance)::BIGINT AS low_performance_count,
+           avg(low_performance) AS low_share
     FROM matches
     WHERE recorded_at IS NOT NULL
     GROUP BY ALL

@@ -1,4 +1,7 @@
-WITH around AS (SELECT n.*, o.severity_tier, o.asset_flag FROM asset_neighbours n JOIN scored_assets o ON o.asset_index = other_index),
+WITH around AS (
+    SELECT n.*, o.severity_tier, o.asset_flag
+    FROM asset_neighbours n JOIN scored_assets o ON o.asset_index = other_index
+),
 working AS (
     SELECT * FROM around
     WHERE severity_tier IN ('Low', 'Moderate')

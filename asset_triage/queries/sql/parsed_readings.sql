@@ -2,7 +2,7 @@
 WITH parsed AS (
     SELECT *, row_number() OVER () AS row_no,
            [latitude, longitude, lux_mean, lux_mean_capped, low_performance] AS texts,
-           [try_cast(regexp_extract(t, '(?i)^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity))[[:space:]]*$', 1) AS DOUBLE)
+           [try_cast(regexp_extract(t, $number, 1) AS DOUBLE)
             FOR t IN texts] AS numbers
     FROM lux_readings
 ),

@@ -1,9 +1,10 @@
 WITH listed AS (
-    SELECT layer, source_row, asset_source, asset_id, asset_latitude, asset_longitude FROM inventory_rows WHERE NOT is_meter
+    SELECT layer, source_row, asset_source, asset_id, asset_latitude, asset_longitude
+    FROM inventory_rows WHERE NOT is_meter
     UNION ALL
     SELECT 2, source_row, 'private_light', coalesce(facilityid, 'nan'),
-           try_cast(regexp_extract(lat_, '(?i)^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity))[[:space:]]*$', 1) AS DOUBLE),
-           try_cast(regexp_extract(long_, '(?i)^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity))[[:space:]]*$', 1) AS DOUBLE)
+           try_cast(regexp_extract(lat_, $number, 1) AS DOUBLE),
+           try_cast(regexp_extract(long_, $number, 1) AS DOUBLE)
     FROM private_lights
 ),
 lights AS (
@@ -35,6 +36,7 @@ SELECT row_number() OVER (
                     low / readings DESC, round(lux, 9), readings DESC, layer, source_row
        ) AS rank_overall,
        asset_source, asset_id, readings AS observation_count, low AS low_performance_count,
-       low / readings AS pct_low_performance, readings >= 20 AND low / readings >= 0.3 AS asset_flag, tier AS severity_tier,
+       low / readings AS pct_low_performance, readings >= 20 AND low / readings >= 0.3 AS asset_flag,
+       tier AS severity_tier,
        s.observation_count AS previous_observation_count, s.severity_tier AS previous_tier
 FROM metrics LEFT JOIN scored_assets s USING (asset_source, asset_id)

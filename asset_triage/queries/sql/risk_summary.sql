@@ -10,11 +10,13 @@ SELECT * FROM (VALUES
     (9, 'matched_rows_within_tolerance', (SELECT matched_rows FROM match_funnel), NULL),
     (10, 'unmatched_rows_beyond_tolerance', (SELECT unmatched_rows FROM match_funnel), NULL),
     (11, 'match_rate_of_eligible_rows', (SELECT printf('%.6f', match_rate)::DOUBLE FROM match_funnel), NULL),
-    (12, 'matched_rows_pct_of_total_input', (SELECT printf('%.4f', matched_pct_of_total)::DOUBLE FROM match_funnel), NULL),
+    (12, 'matched_rows_pct_of_total_input',
+        (SELECT printf('%.4f', matched_pct_of_total)::DOUBLE FROM match_funnel), NULL),
     (13, 'total_assets_with_matches', (SELECT distinct_ids FROM asset_totals), NULL),
     (14, 'assets_meeting_min_observations', (SELECT rated_assets FROM asset_totals), NULL),
     (15, 'flagged_assets_count', (SELECT flagged_assets FROM asset_totals), NULL),
-    (16, 'flagged_assets_pct_of_assets_with_matches', (SELECT printf('%.4f', flagged_assets / nullif(distinct_ids, 0) * 100)::DOUBLE FROM asset_totals), NULL),
+    (16, 'flagged_assets_pct_of_assets_with_matches',
+        (SELECT printf('%.4f', flagged_assets / nullif(distinct_ids, 0) * 100)::DOUBLE FROM asset_totals), NULL),
     (17, 'critical_assets_count', (SELECT critical_assets FROM asset_totals), NULL),
     (18, 'high_assets_count', (SELECT high_assets FROM asset_totals), NULL),
     (19, 'moderate_assets_count', (SELECT moderate_assets FROM asset_totals), NULL),
@@ -25,7 +27,8 @@ SELECT * FROM (VALUES
     (24, 'distance_tolerance_ft', 100, NULL),
     (25, 'min_observations', 20, NULL),
     (26, 'asset_flag_threshold', 0.3, NULL),
-    (27, 'asset_flag_rule', NULL, 'A light is flagged once its matches reach min_observations and its low share reaches asset_flag_threshold.'),
+    (27, 'asset_flag_rule', NULL,
+        'A light is flagged once its matches reach min_observations and its low share reaches asset_flag_threshold.'),
     (28, 'severity_basis', NULL, 'Tiers follow the share of matches that arrived flagged as low.'),
     (29, 'reference_map_used_in_automated_join', NULL, 'no'),
     (30, 'reference_map_file_provided', NULL, 'no'),

@@ -1,5 +1,5 @@
 WITH roadways AS (
-    SELECT coalesce(nullif(lower(regexp_replace(a.roadway, '^[[:space:]\x85\p{Z}]+|[[:space:]\x85\p{Z}]+$', '', 'g')), ''), '(none)') AS name,
+    SELECT coalesce(nullif(lower(regexp_replace(a.roadway, $outer_space, '', 'g')), ''), '(none)') AS name,
            count(*) AS registered_assets,
            count(rank_overall) AS matched_assets,
            count(*) FILTER (asset_flag) AS flagged_assets,

@@ -10,7 +10,9 @@ nearest AS (
     WHERE CASE WHEN eligible THEN distance_ft <= 100 END
     QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance_ft, layer, source_row) = 1
 ),
-with_meters AS (SELECT asset_source, asset_id, count(*) AS readings, sum(low_performance)::BIGINT AS low FROM nearest GROUP BY ALL)
+with_meters AS (
+    SELECT asset_source, asset_id, count(*) AS readings, sum(low_performance)::BIGINT AS low FROM nearest GROUP BY ALL
+)
 SELECT asset_source, asset_id, is_meter AS is_service_meter,
        coalesce(s.observation_count, 0) AS observation_count,
        coalesce(s.low_performance_count, 0) AS low_performance_count,
@@ -23,5 +25,6 @@ SELECT asset_source, asset_id, is_meter AS is_service_meter,
             WHEN low / readings >= 0.3 THEN 'High'
             WHEN low / readings >= 0.15 THEN 'Moderate'
             ELSE 'Low' END AS tier_with_meters
-FROM lights LEFT JOIN with_meters USING (asset_source, asset_id) LEFT JOIN scored_assets s USING (asset_source, asset_id)
+FROM lights LEFT JOIN with_meters USING (asset_source, asset_id)
+LEFT JOIN scored_assets s USING (asset_source, asset_id)
 WHERE readings IS DISTINCT FROM s.observation_count OR low IS DISTINCT FROM s.low_performance_count

@@ -1,5 +1,6 @@
 WITH shares AS (
-    SELECT asset_source, asset_id, observation_count, least(greatest(pct_low_performance, 0), 1) AS raw_share FROM scored_assets
+    SELECT asset_source, asset_id, observation_count, least(greatest(pct_low_performance, 0), 1) AS raw_share
+    FROM scored_assets
 ),
 priors AS (
     SELECT asset_source, avg(raw_share) AS m,

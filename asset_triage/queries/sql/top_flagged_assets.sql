@@ -1,4 +1,5 @@
-SELECT rank_overall AS rank, asset_id, asset_source, severity_tier, asset_latitude AS latitude, asset_longitude AS longitude,
+SELECT rank_overall AS rank, asset_id, asset_source, severity_tier, asset_latitude AS latitude,
+       asset_longitude AS longitude,
        observation_count, low_performance_count,
        round_even(pct_low_performance * 100 * 100, 0) / 100 AS underperforming_pct,
        round_even(mean_lux_mean * 1000, 0) / 1000 AS mean_lux,

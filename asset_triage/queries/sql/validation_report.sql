@@ -5,7 +5,8 @@ SELECT * FROM (VALUES
     (4, 'observed_cap_value_used_lux', (SELECT printf('%.6f', observed_cap)::DOUBLE FROM survey_profile), NULL),
     (5, 'observed_cutoff_value_used_lux', (SELECT printf('%.6f', observed_cutoff)::DOUBLE FROM survey_profile), NULL),
     (6, 'observed_low_performance_count', (SELECT low_performance_count FROM survey_profile), NULL),
-    (7, 'observed_low_performance_share_pct', (SELECT printf('%.4f', low_performance_pct)::DOUBLE FROM survey_profile), NULL),
+    (7, 'observed_low_performance_share_pct',
+        (SELECT printf('%.4f', low_performance_pct)::DOUBLE FROM survey_profile), NULL),
     (8, 'expected_total_rows', 2455221, NULL),
     (9, 'expected_zero_readings_pct', 23.12, NULL),
     (10, 'expected_cap_lux', 24.7667, NULL),

@@ -41,6 +41,7 @@ class Edition:
 
     @property
     def folder(self) -> str:
+        """The full path of `subfolder`."""
         return self.root.path(self.subfolder)
 
     def read(self, name: str) -> DataFrame:

@@ -18,9 +18,11 @@ class Folder:
         self._files = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def path(self, name: str = "") -> str:
+        """The full path of a name, or of the folder itself."""
         return f"{self._root}/{name}" if name else self._root
 
     def exists(self, name: str) -> bool:
+        """Whether a file or subfolder has that name."""
         return self._files.exists(self._locate(name))
 
     def list(self, name: str = "") -> list[str]:
@@ -30,6 +32,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(name)))
 
     def read(self, name: str) -> str:
+        """The text of a UTF-8 file."""
         stream = self._files.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
