@@ -1,9 +1,9 @@
 """Maintenance priorities for street lights, from mobile light surveys, on Spark."""
 
+from asset_triage.errors import InputError
 from asset_triage.layers import PRIVATE_LIGHTS, ROADWAY_LIGHTS, STREETLIGHTS, Layer
 from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import asset_registry
-from asset_triage.operators.validation import InputError
 from asset_triage.plans.counter_table import CounterTable
 from asset_triage.plans.report_run import publish_reports, published_reports, run_from_folders
 from asset_triage.plans.survey_run import SurveyRun

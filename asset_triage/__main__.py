@@ -7,7 +7,9 @@ import json
 import logging
 from collections.abc import Sequence
 
-from asset_triage.operators.validation import InputError
+from pyspark.errors import AnalysisException
+
+from asset_triage.errors import InputError
 from asset_triage.plans.report_run import run_from_folders
 from asset_triage.queries.catalog import QUERIES
 from asset_triage.session import build_session
@@ -37,6 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given.command(given)
     except InputError as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.exit(1, f"{parser.prog}: {problem.getMessage()}\n")
 
 
 def _report(given: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from asset_triage.functions.geo import distance_ft, wrap_longitude
+from asset_triage.functions.numbers import is_positive_finite
 from asset_triage.operators.cleaning import clean_readings
 from asset_triage.operators.registry import ASSET_KEY, FIXTURE, POSITION, with_asset_key
 from asset_triage.operators.scoring import LOW, asset_stats, score_assets
@@ -17,18 +18,13 @@ from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import fits_broadcast, lookup_join
 
 
-def shines(lux: str) -> str:
-    """SQL for whether a lux value is finite and above zero."""
-    return f"{lux} > 0 AND {lux} < double('inf')"
-
-
 def device_gain_check(run: SurveyRun, iterations: int = 10) -> DataFrame:
     """Each sensor's gain against the other sensors under the same lights. Below 1, it reads dark.
 
     Light is modelled as the light's level times the sensor's gain, and the two are fitted in
     turn. The readings are read once: the fit runs on one row per sensor and light.
     """
-    usable = run.matches.where(f"device_id IS NOT NULL AND {shines('lux_mean_capped')}")
+    usable = run.matches.where(f"device_id IS NOT NULL AND {is_positive_finite('lux_mean_capped')}")
     visits = checkpoint(
         summarize(usable, ["device_id", "asset_index"], readings="count(1)", lux="sum(lux_mean_capped)")
     )
@@ -53,7 +49,7 @@ def device_gain_check(run: SurveyRun, iterations: int = 10) -> DataFrame:
 def asset_position_refinement(run: SurveyRun, iterations: int = 3) -> DataFrame:
     """Where each light really shines: its position, moved repeatedly to the centre of its bright readings."""
     minimum = run.settings.min_observations
-    bright = clean_readings(run.raw).where(f"low_performance = 0 AND {shines('lux_mean_capped')}")
+    bright = clean_readings(run.raw).where(f"low_performance = 0 AND {is_positive_finite('lux_mean_capped')}")
     positions = run.registry.select("asset_index", *POSITION)
     with cached(bright.selectExpr("latitude", "longitude", "lux_mean_capped AS lux")) as readings:
         for _ in range(iterations):
@@ -109,7 +105,7 @@ def lux_falloff_fit(run: SurveyRun, min_readings: int = 20, min_span_ft: float =
     The line needs only sums of x, the distance, and y, the log lux. They are taken per light, in
     the same pass that decides its tier.
     """
-    usable = shines("lux_mean")
+    usable = is_positive_finite("lux_mean")
     matches = run.matches.selectExpr(
         "*", f"if({usable}, matched_distance_ft, NULL) AS x", f"if({usable}, lux_mean, NULL) AS lux"
     ).selectExpr("*", "ln(lux) AS y")

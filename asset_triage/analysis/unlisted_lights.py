@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from asset_triage.analysis.calibration import shines
 from asset_triage.analysis.coverage import IS_UNMATCHED
 from asset_triage.analysis.reading_quality import try_repairs
 from asset_triage.functions.clock import utc_date
 from asset_triage.functions.geo import distance_ft, wrap_longitude
+from asset_triage.functions.numbers import is_positive_finite
 from asset_triage.functions.sql import double
 from asset_triage.operators.spatial.grid import Grid
 from asset_triage.plans.survey_run import SurveyRun
@@ -17,8 +17,9 @@ from asset_triage.scaling.columns import summarize
 
 # Readings are pooled into spots about 20 ft wide, the error of a GPS fix.
 _SPOTS = Grid(radius_ft=10.0)
-# What sensors report in place of a coordinate that they do not have.
-_IS_PLACEHOLDER = "latitude IN (-90, 0, 90) OR longitude = 0"
+# What sensors report in place of a coordinate that they do not have. Without these, no spot holds
+# longitudes from both sides of the 180th meridian, so a plain mean gives its position.
+_IS_PLACEHOLDER = "latitude IN (-90, 0, 90) OR longitude IN (-180, 0, 180)"
 
 
 def unregistered_light_locations(
@@ -74,7 +75,7 @@ def unregistered_light_locations(
 
 def _unmatched_spots(run: SurveyRun) -> DataFrame:
     """One row per spot with unmatched readings. Each exact position weighs the same in its `lux`."""
-    is_lit = f"low_performance = 0 AND {shines('lux_mean_capped')}"
+    is_lit = f"low_performance = 0 AND {is_positive_finite('lux_mean_capped')}"
     lit_on = f"if({is_lit}, {utc_date('recorded_at')}, NULL)"
     positions = summarize(
         run.outcomes.where(f"{IS_UNMATCHED} AND NOT ({_IS_PLACEHOLDER})"),

@@ -31,6 +31,11 @@ def parse_flag(text: str) -> str:
     END)"""
 
 
+def is_positive_finite(value: str) -> str:
+    """Whether a value can serve as a weight, or be the argument of a logarithm."""
+    return f"({value} > 0 AND {value} < double('inf'))"
+
+
 def round_scaled(value: str, decimals: int) -> str:
     """Multiply by the power of ten, round half to even and divide again: 2.675 gives 2.68."""
     scale = double(10**decimals)

@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from asset_triage.errors import InputError
 from asset_triage.functions.sql import identifier, string
 from asset_triage.functions.text import group_label, strip
 from asset_triage.layers import ATTRIBUTES, Layer
 from asset_triage.operators.cleaning import coerce_numeric, valid_coordinates
-from asset_triage.operators.validation import InputError, require_columns, require_rows
+from asset_triage.operators.validation import require_columns, require_rows
 from asset_triage.scaling.checkpoints import checkpoint
 from asset_triage.scaling.ordering import first_per_group, number_rows
 

@@ -6,9 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-
-class InputError(ValueError):
-    """The input cannot give a meaningful result."""
+from asset_triage.errors import InputError
 
 
 def require_columns(df: DataFrame, required: Iterable[str], label: str) -> DataFrame:

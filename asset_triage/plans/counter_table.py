@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from asset_triage.errors import InputError
 from asset_triage.functions.sql import one_of_dates
 from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import with_asset_key
 from asset_triage.operators.scoring import asset_stats, merge_stats
-from asset_triage.operators.validation import InputError
 from asset_triage.sinks.editions import Draft, Edition, current_edition, next_edition
 
 _TOTALS = "counters"

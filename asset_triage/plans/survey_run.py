@@ -6,11 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from asset_triage.errors import InputError
 from asset_triage.operators.cleaning import require_measured_fields
 from asset_triage.operators.matching import Matcher
 from asset_triage.operators.scoring import COUNTERS, asset_stats, rank_assets, score_assets
 from asset_triage.operators.summaries import MATCH_PROFILE, merge_profiles, with_profile_percents
-from asset_triage.operators.validation import InputError
 from asset_triage.scaling.checkpoints import checkpoint
 from asset_triage.scaling.columns import summarize
 from asset_triage.settings import DEFAULTS, Settings

@@ -12,7 +12,7 @@ from asset_triage.plans.report_run import RANKING, publish_reports
 from asset_triage.plans.survey_run import require_matches
 from asset_triage.queries.inputs import load_readings, load_registry, load_run
 from asset_triage.scaling.checkpoints import scratch_folder
-from asset_triage.settings import Settings
+from asset_triage.settings import DEFAULTS, Settings
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def asset_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_registry(spark, data_dir)
 
 
-def match_readings(spark: SparkSession, data_dir: str, max_distance_ft: float = Settings.max_distance_ft) -> DataFrame:
+def match_readings(spark: SparkSession, data_dir: str, max_distance_ft: float = DEFAULTS.max_distance_ft) -> DataFrame:
     """Each eligible reading with the nearest light within the tolerance."""
     matcher = Matcher(load_registry(spark, data_dir), max_distance_ft, carry=ASSET_KEY)
     return matcher.matches(load_readings(spark, data_dir)).select(

@@ -10,9 +10,10 @@ from asset_triage.operators.registry import ASSET_KEY
 from asset_triage.operators.reports import RANKING_COLUMNS
 from asset_triage.operators.scoring import rank_assets, score_assets
 from asset_triage.plans.counter_table import CounterTable
-from asset_triage.plans.stored_tables import refresh_stored_registry, store_registry
+from asset_triage.plans.stored_tables import REGISTRY, refresh_stored_registry, store_registry
 from asset_triage.queries.inputs import load_readings, load_registry, load_run, load_workbooks
 from asset_triage.scaling.checkpoints import scratch_folder
+from asset_triage.sinks.editions import current_edition
 from asset_triage.sources.tables import split_into_loads
 
 
@@ -38,9 +39,10 @@ def withdraw_delivery(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def registry_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the registry, and upsert the newer workbook export into it."""
+    """Upsert the newer workbook export into the stored registry. The first run stores the inventories."""
     folder = output_dir or scratch_folder(spark, "registry")
-    store_registry(load_registry(spark, data_dir), folder)
+    if REGISTRY not in current_edition(spark, folder).tables:
+        store_registry(load_registry(spark, data_dir), folder)
     return refresh_stored_registry(load_workbooks(spark, data_dir), folder)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from asset_triage.operators.validation import InputError
+from asset_triage.errors import InputError
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from asset_triage.errors import InputError
 from asset_triage.operators.matching import Matcher
-from asset_triage.operators.validation import InputError
 from asset_triage.plans.counter_table import require_basis
 from asset_triage.sinks.editions import Draft, current_edition
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from asset_triage.errors import InputError
 from asset_triage.functions.clock import utc_date, utc_hour
 from asset_triage.functions.sql import one_of_dates
 from asset_triage.operators import reports, summaries
@@ -19,7 +20,7 @@ from asset_triage.operators.cleaning import MEASURED_FIELDS, READING_IDENTITY, c
 from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import ASSET_KEY, with_asset_key
 from asset_triage.operators.scoring import asset_stats, flag_of, merge_stats, rank_assets, score_assets
-from asset_triage.operators.validation import InputError, require_columns
+from asset_triage.operators.validation import require_columns
 from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import lookup_join
@@ -58,8 +59,11 @@ def keep_counters(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
 
 
 def keep_counters_in_state(stream: DataFrame, matcher: Matcher, folder: str) -> DataStreamWriter:
-    """Publish `incremental_asset_stats` as `COUNTERS`, or fall back to `keep_counters` where it cannot run."""
-    if matcher.index.cells.has_crowded_cells:
+    """Publish `incremental_asset_stats` as `COUNTERS`.
+
+    A registry that needs salting or the crowded-cell search is handed to `keep_counters` instead.
+    """
+    if matcher.index.cells.has_crowded_cells or not matcher.index.cells.is_broadcast:
         return keep_counters(stream, matcher, folder)
 
     def step(totals: DataFrame, draft: Draft) -> None:

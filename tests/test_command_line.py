@@ -48,6 +48,15 @@ def test_unusable_input_ends_with_one_line(report_command, capsys):
     assert capsys.readouterr().err == "asset_triage: max_distance_ft must be 0 or more, not -5.0\n"
 
 
+def test_a_wrong_path_or_a_folder_without_usable_files_is_named_as_the_problem(report_command, tmp_path, capsys):
+    (tmp_path / "bare").mkdir()
+    problems = {"nowhere": "Path does not exist", "bare": "No reading lies within", "surveys/c.csv": "No reading lies"}
+    for name, problem in problems.items():
+        with pytest.raises(SystemExit, match="1"):
+            main([*report_command, f"--readings={tmp_path / name}"])
+        assert problem in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_a_listed_query_can_be_run_by_name(spark, data_dir, expected, tmp_path, capsys):
     main(["list"])
     assert "upstream_rule_audit" in [line.split()[0] for line in capsys.readouterr().out.splitlines()]

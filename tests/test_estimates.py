@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from asset_triage.analysis.unlisted_lights import unregistered_light_locations
 from asset_triage.operators.cleaning import MEASURED_FIELDS
 from asset_triage.queries import estimates, quality
 from asset_triage.queries.inputs import load_run
-from tests.builders import feet_between, reading, readings, run_of
+from tests.builders import feet_between, reading, readings, run_of, street
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +128,18 @@ def test_lights_taken_out_of_the_registry_are_found_again(spark, data_dir, expec
 
     assert share_near(working, proposed) >= 0.85
     assert share_near(proposed, real) >= 0.85
+
+
+def test_a_glow_across_the_180th_meridian_is_one_light_and_gps_artefacts_are_none(spark):
+    def seen_twice(places):
+        days = [datetime(2025, 1, day, tzinfo=UTC) for day in (1, 2)]
+        return [reading(*place, recorded_at=day) for place in places for day in days]
+
+    steps = [n * 1e-5 for n in (-3, -2, -1, 1, 2, 3)]
+    glow = [(40, math.copysign(180, step) - step) for step in steps]
+    clamped = [(50 + step, math.copysign(180, step)) for step in steps]
+    mirror_image = [(-10 + step, 20) for step in steps]
+    frozen = [(60, 60)] * 50
+    run = SurveyRun(readings(spark, seen_twice(glow + clamped + mirror_image + frozen)), street(spark, 1))
+    [light] = unregistered_light_locations(run).collect()
+    assert feet_between(light.latitude, light.longitude, 40, 180) < 1

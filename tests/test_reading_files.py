@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 from collections import Counter
 
@@ -71,6 +72,12 @@ def test_a_folder_of_files_whole_or_in_splits(spark, tmp_path, split_bytes):
         assert_reads_the_uploads(scan)
 
 
+def test_a_compressed_file_reads_like_a_plain_one(spark, tmp_path):
+    text = UPLOADS[2][0]
+    (tmp_path / "survey.csv.gz").write_bytes(gzip.compress(text.encode()))
+    assert Counter(map(tuple, scan_readings(spark, str(tmp_path)).rows.collect())) == Counter(parsed_by_python(1, text))
+
+
 def test_the_given_uploads_read_as_pythons_csv_module_reads_them(spark, data_dir):
     uploads = pq.read_table(f"{data_dir}/reading_files.parquet").to_pylist()
     expected = [record for upload in uploads for record in parsed_by_python(upload["file_id"], upload["csv_text"])]
