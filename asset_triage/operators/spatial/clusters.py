@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from asset_triage.functions.geo import z_order
 from asset_triage.operators.spatial.neighbours import as_points, points_in_range
-from asset_triage.scaling.checkpoints import Measured, measure
-from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.joins import lookup_join
-
-# Executors get the task function itself, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A task contracts its links in slices of this length, which bounds its memory.
-LINKS_PER_SLICE = 1_000_000
+from asset_triage.scaling.components import connected_components
 
 
 def cluster_assets(assets: DataFrame, link_ft: float) -> DataFrame:
@@ -30,76 +16,3 @@ def cluster_assets(assets: DataFrame, link_ft: float) -> DataFrame:
     labels = connected_components(links).withColumnRenamed("node", "asset_index")
     labelled = assets.join(labels, "asset_index", "left")
     return labelled.selectExpr("*", "coalesce(label, asset_index) AS cluster").drop("label")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """A `label` for each `node` that has a link to another, equal within a component.
-
-    Each pass merges the nodes that a task can see to be connected, and rewrites the links between
-    the merged nodes. Links are spread by `place`, so most components lie within one task and are
-    done after one pass. Random priorities shrink the rest by a constant share per pass, however
-    long their chains. No task ever needs a whole component.
-
-    Args:
-        links: Node numbers `a` and `b`, and a `place` that is similar for nearby links.
-    """
-    merges: list[Measured] = []
-    remaining = _distinct_links(links)
-    while remaining.rows:
-        seed = len(merges)
-        proposals = (
-            remaining.table.repartitionByRange("place", "a", "b")
-            .selectExpr("a", "b", *[f"xxhash64({end}, {seed}) AS priority_{end}" for end in "ab"])
-            .mapInArrow(_contract_slices, "node bigint, label bigint")
-        )
-        merges.append(measure(summarize(proposals, ["node"], label=f"min_by(label, xxhash64(label, {seed}))")))
-        remaining = _distinct_links(_relabel(_relabel(remaining.table, "a", merges[-1]), "b", merges[-1]))
-
-    if not merges:
-        return remaining.table.selectExpr("a AS node", "b AS label")
-    # Later passes are smaller, so the chain of merges is resolved from its end.
-    resolved = merges.pop()
-    for earlier in reversed(merges):
-        resolved = measure(
-            _relabel(earlier.table.selectExpr("node AS member", "label AS merged"), "merged", resolved)
-            .selectExpr("member AS node", "merged AS label")
-        )
-    return resolved.table
-
-
-def _distinct_links(links: DataFrame) -> Measured:
-    ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "place")
-    return measure(summarize(ordered, ["a", "b"], place="min(place)"))
-
-
-def _relabel(df: DataFrame, column: str, labels: Measured) -> DataFrame:
-    joined = lookup_join(df.withColumnRenamed(column, "node"), labels, ["node"], "left")
-    return joined.selectExpr("*", f"coalesce(label, node) AS {column}").drop("node", "label")
-
-
-def _contract_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= LINKS_PER_SLICE:
-            yield _contract(pa.Table.from_batches(held))
-            held = []
-    if held:
-        yield _contract(pa.Table.from_batches(held))
-
-
-def _contract(links: pa.Table) -> pa.RecordBatch:
-    """Label each node of a slice with the node of least priority that the slice connects it to."""
-    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-    priorities = np.concatenate([links["priority_a"].to_numpy(), links["priority_b"].to_numpy()])
-    nodes, first_seen, slots = np.unique(ends, return_index=True, return_inverse=True)
-    by_priority = np.argsort(priorities[first_seen], kind="stable")
-    nodes = nodes[by_priority]
-    a, b = np.argsort(by_priority)[slots].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    return pa.record_batch({"node": nodes, "label": nodes[root]})

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -33,14 +33,18 @@ class Measured:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without one. It then works in the application's own folder, which
+    Spark removes when the session ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="asset-triage-")
+        folder = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

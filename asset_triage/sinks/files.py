@@ -21,6 +21,10 @@ class Folder:
         """The full path of a name, or of the folder itself."""
         return f"{self._root}/{name}" if name else self._root
 
+    def uri(self) -> str:
+        """The folder with its scheme and authority, for readers that do not know Hadoop's defaults."""
+        return self._files.makeQualified(self._locate("")).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or subfolder has that name."""
         return self._files.exists(self._locate(name))

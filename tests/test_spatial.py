@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from asset_triage.operators.spatial import cells, clusters
-from asset_triage.operators.spatial.clusters import cluster_assets, connected_components
+from asset_triage.operators.spatial import cells
+from asset_triage.operators.spatial.clusters import cluster_assets
 from asset_triage.operators.spatial.nearest import AssetIndex, nearest_anywhere, nearest_within
 from asset_triage.operators.spatial.neighbours import as_points, count_in_range, points_in_range
+from asset_triage.scaling import components
+from asset_triage.scaling.components import connected_components
 from tests.builders import FEET_PER_DEGREE, feet_between, frame
 from tests.compare import assert_same_rows
 
@@ -112,7 +114,7 @@ def test_a_dense_place_is_counted_without_a_row_per_pair(spark):
 
 
 def test_components_that_no_task_sees_whole(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "LINKS_PER_SLICE", 1)
+    monkeypatch.setattr(components, "LINKS_PER_SLICE", 1)
     chance = random.Random(9)
     nodes = chance.sample(range(100_000), 30_000)
     chain, star, pair = nodes[:20_000], nodes[20_000:-2], nodes[-2:]
