@@ -20,6 +20,7 @@ from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import summarize
 
 KEEP_FROM = 0.3
+_PARTS = 256
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ def _share(df: DataFrame, model: SubwordModel) -> Broadcast:
 
 
 def _learn_and_average(shards: DataFrame, model: SubwordModel, rate: float, passes: int) -> SubwordModel:
-    """Let each shard descend from `model`, and weigh the results by their number of examples."""
+    """Let each shard descend from `model`. Tasks average the results part by part, so only one model is collected."""
     shared = _share(shards, model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,10 +117,16 @@ def _learn_and_average(shards: DataFrame, model: SubwordModel, rate: float, pass
                 own.learn(batch["text"][rows].cast(pa.string()), batch["label"][rows].to_pylist(), rate, passes)
             examples += len(batch)
         if examples:
-            yield pa.record_batch({"examples": [examples], "parameters": [own.parameters().tobytes()]})
+            parts = [part.tobytes() for part in np.array_split(own.parameters(), _PARTS)]
+            yield pa.record_batch({"part": np.arange(_PARTS), "examples": [examples] * _PARTS, "values": parts})
 
-    # One model per shard, and `max_examples` bounds the shards.
-    learned = shards.mapInArrow(learn, "examples bigint, parameters binary").collect()
+    def average(learned: pa.Table) -> pa.Table:
+        weighted = [row["examples"] * np.frombuffer(row["values"], np.float32) for row in learned.to_pylist()]
+        # Sorting makes the sum independent of the order in which the shards arrive.
+        mean = np.sort(weighted, axis=0).sum(axis=0) / sum(learned["examples"].to_pylist())
+        return pa.table({"part": learned["part"][:1], "values": [mean.tobytes()]})
+
+    learned = shards.mapInArrow(learn, "part bigint, examples bigint, values binary")
+    parts = sorted(learned.groupBy("part").applyInArrow(average, "part bigint, values binary").collect())
     shared.destroy()
-    total = sum(row.examples * np.frombuffer(row.parameters, np.float32).astype(np.float64) for row in learned)
-    return model.with_parameters(total / sum(row.examples for row in learned))
+    return model.with_parameters(np.frombuffer(b"".join(values for _, values in parts), np.float32))
