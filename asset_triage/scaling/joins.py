@@ -38,21 +38,21 @@ def lookup_join(
     """Join `facts` (inner or left) to a table that has few rows per key.
 
     The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, and
-    every hot key is salted over as many tasks as its share of the facts calls for. A stream cannot
-    be sampled, so it is not salted; its trigger bounds what one task gets.
+    every hot key is salted over as many tasks as its share of the facts calls for. Facts with a
+    null key match nothing, and are spread over all tasks.
 
     Args:
         sample: A `key_sample` of the facts, for callers that can take it ahead of costly steps.
     """
+    if facts.isStreaming:
+        raise TypeError("A stream cannot be sampled for hot keys; join each of its batches instead")
     if any(facts.schema[key].dataType != lookup.table.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides, to hash alike")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.table), list(keys), how)
-    if facts.isStreaming:
-        return facts.join(lookup.table, list(keys), how)
 
     spark = facts.sparkSession
-    partitions = _shuffle_partitions(spark)
+    partitions = shuffle_partitions(spark)
     hot = _hot_keys(key_sample(facts) if sample is None else sample, keys, partitions)
 
     def salted(side: DataFrame, piece: str) -> DataFrame:
@@ -66,14 +66,15 @@ def lookup_join(
 
     # Unlike a random salt, the input partition is the same when a lost task runs again.
     # Unlike a hash of the row, it also separates identical copies.
-    spread = salted(facts, "pmod(spark_partition_id(), coalesce(_pieces, 1))")
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    spread = salted(facts, f"pmod(spark_partition_id(), if({has_null}, {partitions}, coalesce(_pieces, 1)))")
     copies = salted(lookup.table, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     # A hash join saves sorting the facts, but its share of the lookup must fit in memory.
     strategy = "shuffle_hash" if lookup.size / partitions <= _broadcast_limit(spark) else "merge"
     return spread.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

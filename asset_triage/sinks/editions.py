@@ -7,20 +7,34 @@ A run writes into a new subfolder, and then publishes a small manifest that name
 
 The highest manifest is the current edition. A run that stops midway publishes none, and so
 changes nothing. No file is ever overwritten or removed. One job at a time may write to a folder.
+
+A table may be divided into partitions, so that a run reads and writes only those that it touches.
+Outputs for other tools are *presented* at `<folder>/<name>`, where they need no manifest.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from asset_triage.errors import InputError
 from asset_triage.sinks.files import Folder
 
+# So many appended parts of one level are merged into one of the next. A partition that was appended
+# to n times thus has fewer than this many parts for each digit of n in this base.
+PARTS_PER_MERGE = 8
+
+_WHOLE = ""
+_PARTITION = "partition"
+_OWNER = "_edition"
+
 
 @dataclass
 class Edition:
@@ -29,7 +43,8 @@ class Edition:
     Attributes:
         number: Counts the editions of a folder from 1; 0 while nothing is published.
         subfolder: Where the run wrote.
-        tables: Each Parquet table's schema and the subfolders that hold its rows.
+        tables: Each Parquet table's schema, and for each of its partitions the `path` and merge
+            `level` of the parts that hold its rows.
         facts: Whatever the job wants to remember, as JSON values.
     """
 
@@ -44,47 +59,61 @@ class Edition:
         """The full path of `subfolder`."""
         return self.root.path(self.subfolder)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of this edition. It stays readable when later editions are published."""
+    def read(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
+        """A table as of this edition, or only some partitions. It stays readable when later editions are published."""
         if name not in self.tables:
             raise LookupError(f"No table {name} is published in {self.root.path()}")
-        return self._read_parts(name, self.tables[name]["parts"])
+        stored = self.tables[name]["partitions"]
+        wanted = stored if partitions is None else set(map(str, partitions))
+        return self._read_parts(name, [part for partition in wanted for part in stored.get(partition, [])])
 
     def draft(self) -> Draft:
         """Begin the edition that follows this one."""
         subfolder = _subfolder_prefix(self.number + 1) + uuid.uuid4().hex[:8]
         return Draft(self.root, self.number + 1, subfolder, dict(self.tables), dict(self.facts))
 
+    def locate(self, name: str) -> str:
+        """Where an output that this edition presented is now: at its fixed path, or back in `subfolder`."""
+        own = f"{self.subfolder}/{name}"
+        return self.root.path(name if self._presenter(name) == self.subfolder else own)
+
     def superseded_folders(self) -> list[str]:
         """What earlier and stopped runs wrote and this edition does not use, for a retention job."""
-        in_use = {part for table in self.tables.values() for part in table["parts"]}
+        parts = (part for table in self.tables.values() for each in table["partitions"].values() for part in each)
+        in_use = {tuple(part["path"].split("/")[:2]) for part in parts}
         return [
             self.root.path(f"{subfolder}/{name}")
             for subfolder in self.root.list()
             if subfolder != self.subfolder and _subfolder_prefix(0) <= subfolder < _subfolder_prefix(self.number + 1)
             for name in self.root.list(subfolder)
-            if f"{subfolder}/{name}" not in in_use
+            if (subfolder, name) not in in_use
         ]
 
-    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
+    def _presenter(self, name: str) -> str | None:
+        return self.root.read(f"{name}/{_OWNER}") if self.root.exists(f"{name}/{_OWNER}") else None
+
+    def _read_parts(self, name: str, parts: list[dict[str, Any]]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.root.spark.read.schema(schema).parquet(*map(self.root.path, parts))
+        return self.root.spark.read.schema(schema).parquet(*[self.root.path(part["path"]) for part in parts])
 
 
 class Draft(Edition):
-    """The next edition while it is being written. It starts with the current tables and facts."""
+    """The next edition while it is being written. It starts with the current tables and facts.
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        return self._write(name, rows, earlier_parts=[])
+    Where a method takes `by`, that is SQL for a row's partition: a date or whole number, never null.
+    """
+
+    def replace(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, or the whole of each partition that they touch. Returns them as written."""
+        return self._write(name, rows, by, appending=False)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table without touching its earlier ones, and return them as written."""
-        return self._write(name, rows, self.tables[name]["parts"] if name in self.tables else [])
+    def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Add `rows` to the table, and return them as written."""
+        return self._write(name, rows, by, appending=True)
 
-    def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
+    def with_stored(self, name: str, rows: DataFrame, partitions: Iterable[object] | None = None) -> DataFrame:
         """`rows` together with the same columns of the table, if it exists yet."""
-        return rows.unionByName(self.read(name).select(*rows.columns)) if name in self.tables else rows
+        return rows.unionByName(self.read(name, partitions).select(*rows.columns)) if name in self.tables else rows
 
     def publish(self, **facts: Any) -> Edition:
         """Make the draft the current edition, with `facts` added to its facts."""
@@ -94,21 +123,65 @@ class Draft(Edition):
             "tables": self.tables,
             "facts": self.facts | facts,
         }
-        self.root.create(f"_editions/{self.number:08d}.json", json.dumps(content, indent=1))
+        self.root.create(_manifest(self.number), json.dumps(content))
         return Edition(self.root, **content)
 
-    def _write(self, name: str, rows: DataFrame, earlier_parts: list[str]) -> DataFrame:
-        part = f"{self.subfolder}/{name}"
-        rows.write.parquet(self.root.path(part))
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*earlier_parts, part]}
-        return self._read_parts(name, [part])
+    def present(self, names: Sequence[str], **facts: Any) -> Edition:
+        """Publish, and put the outputs of these names from `folder` at their fixed paths in the root.
+
+        What an earlier edition presented there goes back into that edition's subfolder, and is kept.
+        A name that this run did not write is left vacant.
+
+        Raises:
+            InputError: One of the paths holds something that no edition put there. Nothing is published.
+        """
+        earlier = {name: self._presenter(name) for name in names if self.root.exists(name)}
+        if foreign := [self.root.path(name) for name, presenter in earlier.items() if not presenter]:
+            raise InputError(f"Not written by this library, and in the way: {', '.join(foreign)}")
+        written = [name for name in names if self.root.exists(f"{self.subfolder}/{name}")]
+        for name in written:
+            self.root.create(f"{self.subfolder}/{name}/{_OWNER}", self.subfolder)
+        edition = self.publish(**facts)
+        for name, presenter in earlier.items():
+            self.root.move(name, f"{presenter}/{name}")
+        for name in written:
+            self.root.move(f"{self.subfolder}/{name}", name)
+        return edition
+
+    def _write(self, name: str, rows: DataFrame, by: str | None, appending: bool) -> DataFrame:
+        place = f"{self.subfolder}/{name}"
+        if by:
+            divided = rows.selectExpr("*", f"{by} AS {_PARTITION}").hint("rebalance", _PARTITION)
+            divided.write.partitionBy(_PARTITION).parquet(self.root.path(place))
+            paths = {each.partition("=")[2]: f"{place}/{each}" for each in self.root.list(place) if "=" in each}
+        else:
+            rows.write.parquet(self.root.path(place))
+            paths = {_WHOLE: place}
+
+        partitions = dict(self.tables[name]["partitions"]) if name in self.tables and (by or appending) else {}
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "partitions": partitions}
+        written = {partition: {"path": path, "level": 0} for partition, path in paths.items()}
+        for partition, part in written.items():
+            earlier = partitions.get(partition, []) if appending else []
+            partitions[partition] = self._merged(name, partition, [*earlier, part])
+        return self._read_parts(name, list(written.values()))
+
+    def _merged(self, name: str, partition: str, parts: list[dict[str, Any]]) -> list[dict[str, Any]]:
+        while len(last := parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE and last[0]["level"] == last[-1]["level"]:
+            level = last[0]["level"] + 1
+            path = f"{self.subfolder}/{name}-{partition}-merged-{level}"
+            self._read_parts(name, last).write.parquet(self.root.path(path))
+            parts = [*parts[:-PARTS_PER_MERGE], {"path": path, "level": level}]
+        return parts
 
 
 def current_edition(spark: SparkSession, folder: str) -> Edition:
-    """What was last published in `folder`."""
-    root = Folder(spark, folder)
-    manifests = [name for name in root.list("_editions") if name.endswith(".json")]
-    return Edition(root, **json.loads(root.read(f"_editions/{manifests[-1]}"))) if manifests else Edition(root)
+    """What was last published in `folder`. Editions are numbered without gaps, so they need not be listed."""
+    root, beyond = Folder(spark, folder), 1
+    while root.exists(_manifest(beyond)):
+        beyond *= 2
+    last = bisect_left(range(1, beyond), True, key=lambda number: not root.exists(_manifest(number)))
+    return Edition(root, **json.loads(root.read(_manifest(last)))) if last else Edition(root)
 
 
 def next_edition(spark: SparkSession, folder: str) -> Draft:
@@ -123,5 +196,9 @@ def publish_table(rows: DataFrame, folder: str, name: str, **facts: Any) -> Data
     return draft.publish(**facts).read(name)
 
 
+def _manifest(number: int) -> str:
+    return f"_editions/{number:08d}.json"
+
+
 def _subfolder_prefix(number: int) -> str:
     return f"edition-{number:08d}-"

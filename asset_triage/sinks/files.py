@@ -45,14 +45,23 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Write a new file that appears whole or not at all."""
-        unfinished = self._locate(f"{name}.{uuid.uuid4().hex}.unfinished")
-        stream = self._files.create(unfinished, False)
+        unfinished = f"{name}.{uuid.uuid4().hex}.unfinished"
+        stream = self._files.create(self._locate(unfinished), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(unfinished, self._locate(name)):
-            raise FileExistsError(f"Another job has already written {self.path(name)}")
+        self.move(unfinished, name)
+
+    def make(self, name: str) -> None:
+        """Create a subfolder, unless it exists."""
+        self._files.mkdirs(self._locate(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        self._files.mkdirs(self._locate(new_name).getParent())
+        if self.exists(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(f"Another job has already written {self.path(new_name)}")
 
     def _locate(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

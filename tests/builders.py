@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from asset_triage import STREETLIGHTS, SurveyRun, asset_registry
+from asset_triage.scaling.joins import BROADCAST_LIMIT_SETTING
 from asset_triage.settings import DEFAULTS
 from asset_triage.streaming.readings import READING_SCHEMA
 
@@ -21,6 +22,13 @@ FEET_PER_DEGREE = math.radians(1) * 6371000 / 0.3048
 FIRST_DELIVERY = date(2025, 1, 20)
 STREETLIGHT_SCHEMA = "source_row bigint, facilityid string, lat_ string, long_ string"
 WORKBOOK_SCHEMA = "workbook_id bigint, asset_source string, file_name string, xlsx_bytes binary"
+# Plan as for tables too large to broadcast or to fit one partition.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
 
 
 def frame(spark, rows, ddl):
@@ -77,6 +85,16 @@ def street(spark, lights):
     return asset_registry({STREETLIGHTS: frame(spark, rows, STREETLIGHT_SCHEMA)})
 
 
+def north(feet):
+    """The latitude that far north of the first light of a `street`."""
+    return 10 + feet / FEET_PER_DEGREE
+
+
+def lights_at(spark, *feet):
+    rows = [(number, str(number), str(north(distance)), "20") for number, distance in enumerate(feet)]
+    return asset_registry({STREETLIGHTS: frame(spark, rows, STREETLIGHT_SCHEMA)})
+
+
 def visits(light, low, total, lux=5, **others):
     return [reading(10 + light, 20, lux, int(number < low), **others) for number in range(total)]
 

@@ -4,19 +4,20 @@ import os
 
 import pytest
 
-from asset_triage.scaling.joins import BROADCAST_LIMIT_SETTING
 from asset_triage.session import build_session
-from tests.builders import session_settings
+from tests.builders import AS_IF_LARGE, session_settings
 from tests.compare import ExpectedResults
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # On inputs this small, planning and code generation take most of the time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
     }
@@ -27,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -37,12 +40,5 @@ def expected(data_dir):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for tables too large to broadcast or to fit one partition."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

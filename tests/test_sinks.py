@@ -2,8 +2,10 @@ import math
 
 import pytest
 
+from asset_triage.sinks import editions
 from asset_triage.sinks.csv_tables import read_csv, write_csv
 from asset_triage.sinks.editions import current_edition, next_edition
+from asset_triage.sinks.files import Folder
 from tests.builders import frame
 
 
@@ -48,3 +50,35 @@ def test_tables_change_only_when_an_edition_is_published(spark, tmp_path):
     ]
     with pytest.raises(FileExistsError):
         stopped.publish()
+
+
+def test_appended_parts_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(editions, "PARTS_PER_MERGE", 2)
+    for count in range(1, 10):
+        draft = next_edition(spark, str(tmp_path))
+        draft.append("log", spark.range(count, count + 1, numPartitions=1))
+        log = draft.publish().read("log")
+        assert len({file.rpartition("/")[0] for file in log.inputFiles()}) == count.bit_count()
+    assert sorted(row.id for row in log.collect()) == list(range(1, 10))
+
+
+@pytest.mark.parametrize("moves_before_stop", range(3, 7))
+def test_a_stop_while_presenting_is_mended_by_the_next_run(spark, tmp_path, monkeypatch, moves_before_stop):
+    def present(text):
+        draft = next_edition(spark, str(tmp_path))
+        for name in "ab":
+            (tmp_path / draft.subfolder / name).mkdir(parents=True)
+            (tmp_path / draft.subfolder / name / text).touch()
+        draft.present("ab")
+
+    def shown(place):
+        return [path.name for name in "ab" for path in (tmp_path / place(name)).glob("[a-z]*")]
+
+    present("first")
+    moves = iter([Folder.move] * moves_before_stop)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *arguments: next(moves)(*arguments))
+        present("second")
+    assert len(set(shown(str))) <= 1 and shown(current_edition(spark, str(tmp_path)).locate) == ["second"] * 2
+    present("third")
+    assert shown(str) == ["third"] * 2
