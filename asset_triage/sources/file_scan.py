@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from asset_triage.functions.sql import string
+from asset_triage.scaling.ordering import number_rows
 
 OK = "ok"
 VERDICT_COLUMNS = ("file_kind", "file_id", "file_name", "status", "missing_columns")
@@ -17,10 +17,15 @@ VERDICT_COLUMNS = ("file_kind", "file_id", "file_name", "status", "missing_colum
 
 @dataclass(frozen=True)
 class FileScan:
-    """The `rows` of the usable files, and `verdicts` with the `VERDICT_COLUMNS` of every file."""
+    """The `rows` of the usable files, and all `files`, each with its verdict and the `input_name` it belongs to."""
 
     rows: DataFrame
-    verdicts: DataFrame
+    files: DataFrame
+
+    @property
+    def verdicts(self) -> DataFrame:
+        """The `VERDICT_COLUMNS` of every file."""
+        return self.files.select(*VERDICT_COLUMNS)
 
     @property
     def refused(self) -> DataFrame:
@@ -55,17 +60,13 @@ def path_key(uri: str) -> str:
     return f"replace({uri}, ':///', ':/')"
 
 
-def list_files(scan: DataFrame, first_id: int = 1) -> DataFrame:
-    """`path`, `file_name` and a `file_id` in path order for the files behind a scan.
+def file_paths(scan: DataFrame) -> DataFrame:
+    """`path` and `file_name` of the files behind a scan, also of those without a byte, which give it no row."""
+    listing = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))"
+    return listing.selectExpr(f"{path_key('uri')} AS path", f"{name} AS file_name")
 
-    Files without a byte are listed too, though the scan gives no row for them.
-    """
-    paths = sorted(scan.inputFiles())
-    listing = pa.table(
-        {
-            "uri": pa.array(paths, pa.string()),
-            "file_name": pa.array([unquote(path.rpartition("/")[2]) for path in paths], pa.string()),
-            "file_id": pa.array(range(first_id, first_id + len(paths)), pa.int64()),
-        }
-    )
-    return scan.sparkSession.createDataFrame(listing).selectExpr(f"{path_key('uri')} AS path", "file_name", "file_id")
+
+def list_files(scan: DataFrame, first_id: int = 1) -> DataFrame:
+    """The `file_paths` of a scan, with a `file_id` in path order."""
+    return number_rows(file_paths(scan), ["path"], "file_id", start=first_id).table

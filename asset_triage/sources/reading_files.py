@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from asset_triage.functions.sql import string
 from asset_triage.scaling.columns import evaluate_once
 from asset_triage.scaling.parallel import spread_out
-from asset_triage.sources.file_scan import OK, VERDICT_COLUMNS, FileScan
+from asset_triage.sources.file_scan import OK, FileScan
 from asset_triage.sources.survey_csv import BEFORE_HEADER, RECORD, bind_fields, judge_headers, records_in
 
 # A text above this many bytes is cut into blocks of so many records, which go to different tasks.
@@ -35,4 +35,4 @@ def scan_reading_files(files: DataFrame) -> FileScan:
     blocks = f"if(octet_length(body) > {BLOCK_BYTES}, regexp_extract_all(body, {string(block)}, 0), array(body))"
     cut = judged.where(f"status = '{OK}'").selectExpr("file_id", "places", f"posexplode({blocks}) AS (block_no, block)")
     records = records_in(spread_out(cut, files, "file_id", "block_no"))
-    return FileScan(bind_fields(records), judged.select(*VERDICT_COLUMNS))
+    return FileScan(bind_fields(records), judged)

@@ -1,8 +1,10 @@
 """Survey CSV files in a folder, read line by line in parallel splits so that one file may be of any size.
 
 Nearly every line is a record. The exceptions lie between two *toggles*: a line that leaves a quoted
-field open, and the line that closes it. A first pass finds the toggles and the headers. Only the
-lines between toggles are then shuffled, to be joined again.
+field open, and the line that closes it. Whether a line does either depends on whether it begins
+inside a field, which a task cannot know. So a first pass works out both cases for each block of
+lines, and the blocks of a file are then chained. A second pass cuts the fields into a table in the
+shared folder. Only the lines between toggles are shuffled, to be joined again.
 """
 
 from __future__ import annotations
@@ -10,20 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from asset_triage.functions.sql import string
-from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
+from asset_triage.scaling.checkpoints import Measured, checkpoint, measure, store
 from asset_triage.scaling.columns import evaluate_once, summarize
 from asset_triage.scaling.joins import lookup_join
-from asset_triage.sources.file_scan import OK, VERDICT_COLUMNS, FileScan, list_files, path_key
-from asset_triage.sources.survey_csv import bind_fields, judge_headers, records_in
+from asset_triage.sources.file_scan import OK, FileScan, list_files, path_key
+from asset_triage.sources.survey_csv import ENDS_IN_QUOTES, bind_fields, judge_headers, records_in
+
+BLOCK_LINES = 1024
+# A quote that stays open for longer is taken as a stray one, so that a damaged file forms no huge record.
+MOST_LINES_PER_RECORD = 100_000
 
 _IS_FILLED = r"line NOT IN ('', '\r')"
-# Quotes that touch neither end of a field open and close nothing.
-_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
 _LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SO_FAR = "OVER (PARTITION BY file_path ORDER BY split, block)"
+
+
+def scan_readings(spark: SparkSession, path: str | list[str], listing: DataFrame | None = None) -> FileScan:
+    """Read files, or all files under folders, as `scan_reading_files` reads a table of them.
 
+    The text is read twice, here and now, however often the result is used.
 
-def scan_readings(spark: SparkSession, path: str) -> FileScan:
-    """Read a file, or all files under a folder, as `scan_reading_files` reads a table of them."""
+    Args:
+        listing: The files as `list_files` gives them, for a caller that has numbered them already.
+    """
     text = _with_fixed_splits(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = text.selectExpr(
         "_metadata.file_path",
@@ -31,12 +42,12 @@ def scan_readings(spark: SparkSession, path: str) -> FileScan:
         "monotonically_increasing_id() AS line_id",
         "value AS line",
     )
-    splits = checkpoint(_describe_splits(lines))
-    files = checkpoint(_judge_files(list_files(text), splits))
+    blocks = checkpoint(_find_toggles(_describe_blocks(lines)))
+    files = checkpoint(_judge_files(list_files(text) if listing is None else listing, blocks))
 
     usable = files.where(f"status = '{OK}'").select("file_path", "file_id", "places", "header_id")
     body = lookup_join(lines, measure(usable), ["file_path"]).where("line_id != header_id")
-    return FileScan(bind_fields(_records_of(body, measure(_broken_lines(splits)))), files.select(*VERDICT_COLUMNS))
+    return FileScan(_rows_of(body, measure(_broken_lines(blocks))), files)
 
 
 def _with_fixed_splits(spark: SparkSession) -> SparkSession:
@@ -52,25 +63,52 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     return fixed
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    outer_quotes = f"""regexp_count(regexp_replace(line, {string(_INNER_QUOTES)}, ''), '"')"""
-    is_toggle = f"""contains(line, '"') AND {outer_quotes} % 2 = 1"""
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block. Its `effects` tell for each line with a quote whether that ends inside a field.
+
+    An effect is 4 * `line_id`, plus bit 0 for a line that began outside and bit 1 for one that began inside.
+    """
+    ends_inside = f"RLIKE {string(ENDS_IN_QUOTES)}"
+    effect = f"""4 * line_id + int(line {ends_inside}) + 2 * int('"' || line {ends_inside})"""
     return summarize(
         lines,
-        ["file_path", "split"],
+        ["file_path", "split", f"line_id DIV {BLOCK_LINES} AS block"],
         first_id="min(line_id)",
         last_id="max(line_id)",
         filled_lines=f"count_if({_IS_FILLED})",
         first_filled=f"min_by(struct(line_id, line), line_id) FILTER (WHERE {_IS_FILLED})",
-        toggles=f"sort_array(collect_list(line_id) FILTER (WHERE {is_toggle}))",
+        effects=f"""sort_array(collect_list({effect}) FILTER (WHERE contains(line, '"')))""",
     )
 
 
-def _judge_files(listing: DataFrame, splits: DataFrame) -> DataFrame:
+def _find_toggles(blocks: DataFrame) -> DataFrame:
+    """Chain the blocks of each file, and list the `toggles` of each from the state in which it really begins.
+
+    A block either ends in the same state from both beginnings, which anchors the chain, or it keeps
+    or swaps the state. So the state is that of the last anchor, changed by every swap since.
+    """
+
+    def end_from(state: int) -> str:
+        return f"aggregate(effects, {state}, (inside, effect) -> int(getbit(effect, inside)))"
+
+    toggles = """aggregate(effects, CAST(array() AS array<bigint>), (found, effect) ->
+        if(getbit(effect, (begins + size(found)) % 2) = (begins + size(found)) % 2,
+           found, array_append(found, effect DIV 4)))"""
+    anchor = f"last(if(from_outside = from_inside, from_outside + swaps, NULL), true) {_SO_FAR}"
+    return (
+        evaluate_once(blocks, from_outside=end_from(0), from_inside=end_from(1))
+        .selectExpr("*", f"count_if(from_outside > from_inside) {_SO_FAR} AS swaps")
+        .selectExpr("*", f"int((coalesce({anchor}, 0) + swaps) % 2) AS ends_inside")
+        .selectExpr("*", f"lag(ends_inside, 1, 0) {_SO_FAR} AS begins")
+        .selectExpr(*[name for name in blocks.columns if name != "effects"], f"{toggles} AS toggles")
+    )
+
+
+def _judge_files(listing: DataFrame, blocks: DataFrame) -> DataFrame:
     contents = summarize(
-        splits,
+        blocks,
         [f"{path_key('file_path')} AS path", "file_path"],
-        header="min_by(first_filled, split) FILTER (WHERE filled_lines > 0)",
+        header="min_by(first_filled, struct(split, block)) FILTER (WHERE filled_lines > 0)",
         filled_lines="sum(filled_lines)",
     )
     files = listing.join(contents, "path", "left").selectExpr(
@@ -79,38 +117,44 @@ def _judge_files(listing: DataFrame, splits: DataFrame) -> DataFrame:
     return judge_headers(files, has_rows="filled_lines > 1")
 
 
-def _broken_lines(splits: DataFrame) -> DataFrame:
+def _broken_lines(blocks: DataFrame) -> DataFrame:
     """The `line_id` of each line from an opening toggle to its closing one, and that `pair`'s number in the file."""
-    placed = splits.selectExpr(
+    placed = blocks.selectExpr(
         "*",
-        "sum(array_size(toggles)) OVER (PARTITION BY file_path ORDER BY split) - array_size(toggles) AS earlier",
+        f"sum(array_size(toggles)) {_SO_FAR} - array_size(toggles) AS earlier",
         "sum(array_size(toggles)) OVER (PARTITION BY file_path) DIV 2 AS pairs",
     )
-    # A field may have opened before the split begins, and may close after it ends.
+    # A field may have opened before the block begins, and may close after it ends.
     ends = "concat(if(earlier % 2 = 1, array(first_id), array()), toggles, array(last_id))"
-    spans = "transform(ends, (id, n) -> if(n % 2 = 0, sequence(id, get(ends, n + 1)), NULL))"
+    spans = "transform(ends, (id, n) -> struct(n AS n, id AS low, get(ends, n + 1) AS high))"
     return (
         evaluate_once(placed, ends=ends)
-        .selectExpr("earlier", "pairs", f"posexplode({spans}) AS (n, span)")
-        .selectExpr("earlier DIV 2 + n DIV 2 AS pair", "pairs", "explode(span) AS line_id")
+        .selectExpr("file_path", "earlier", "pairs", f"inline({spans})")
+        .where("n % 2 = 0 AND high IS NOT NULL")
+        .selectExpr("*", "earlier DIV 2 + n DIV 2 AS pair")
+        .selectExpr("*", "sum(high - low + 1) OVER (PARTITION BY xxhash64(file_path), pair) AS lines")
         # A last toggle without a partner is a stray quote, and joins nothing.
-        .where("pair < pairs")
-        .select("line_id", "pair")
+        .where(f"pair < pairs AND lines <= {MOST_LINES_PER_RECORD}")
+        .selectExpr("explode(sequence(low, high)) AS line_id", "pair")
     )
 
 
-def _records_of(lines: DataFrame, broken: Measured) -> DataFrame:
+def _rows_of(lines: DataFrame, broken: Measured) -> DataFrame:
+    """Store the fields of every whole line and the text of every broken one, then mend the broken ones."""
+    marked = lookup_join(lines, broken, ["line_id"], "left").where(f"pair IS NOT NULL OR {_IS_FILLED}")
+    sorted_out = marked.selectExpr(
+        "file_id",
+        "places",
+        r"if(pair IS NULL, if(endswith(line, '\r'), left(line, length(line) - 1), line), NULL) AS record",
+        "if(pair IS NULL, NULL, struct(places, pair, split, line_id, line)) AS fragment",
+    )
+    stored = store(bind_fields(sorted_out, "fragment"), "survey-rows")
+    whole = stored.where("fragment.pair IS NULL").drop("fragment")
     if not broken.rows:
-        return _one_record_each(lines)
-    marked = lookup_join(lines, broken, ["line_id"], "left")
+        return whole
     mended = summarize(
-        marked.where("pair IS NOT NULL"),
+        stored.where("fragment.pair IS NOT NULL").select("file_id", "fragment.*"),
         ["file_id", "places", "pair"],
         block=r"array_join(sort_array(collect_list(struct(split, line_id, line))).line, '\n')",
     )
-    return _one_record_each(marked.where("pair IS NULL")).union(records_in(mended))
-
-
-def _one_record_each(lines: DataFrame) -> DataFrame:
-    record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-    return lines.where(_IS_FILLED).selectExpr("file_id", "places", record)
+    return whole.union(store(bind_fields(records_in(mended)), "mended-survey-rows"))

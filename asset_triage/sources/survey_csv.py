@@ -31,6 +31,8 @@ _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 # A record is a run of plain text, quoted fields, stray quotes and carriage returns that end no line.
 # A quote opens only at the start of a field, so the one in `5" pole` swallows no line break.
 RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
+# A line that began outside quotes and whose last field is a quoted one that it does not close.
+ENDS_IN_QUOTES = rf'\A\x{{FEFF}}?+(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def judge_headers(files: DataFrame, has_rows: str) -> DataFrame:
@@ -46,7 +48,7 @@ def judge_headers(files: DataFrame, has_rows: str) -> DataFrame:
     described = evaluate_once(files, headers=headers, has_rows=has_rows)
     places = [f"int(array_position(headers, {string(name)})) - 1 AS {column}" for column, name in HEADERS.items()]
     judged = judge_files(described, "readings", header_list(HEADERS.values()))
-    return judged.selectExpr("*", f"struct({', '.join(places)}) AS places")
+    return judged.selectExpr("*", "file_kind AS input_name", f"struct({', '.join(places)}) AS places")
 
 
 def records_in(blocks: DataFrame) -> DataFrame:
@@ -54,11 +56,11 @@ def records_in(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr("file_id", "places", f"explode(regexp_extract_all(block, {string(RECORD)}, 0)) AS record")
 
 
-def bind_fields(records: DataFrame) -> DataFrame:
-    """`file_id` and the five measured fields of each record, as untrimmed text; null where empty or absent."""
-    cut = records.selectExpr("file_id", "places", f"{_fields('record')} AS fields")
+def bind_fields(records: DataFrame, *carry: str) -> DataFrame:
+    """`file_id`, `carry` and each record's five measured fields, as untrimmed text; null where empty or absent."""
+    cut = records.selectExpr("file_id", *carry, "places", f"{_fields('record')} AS fields")
     picked = evaluate_once(cut, **{column: f"get(fields, places.{column})" for column in HEADERS})
-    return picked.selectExpr("file_id", *[f"nullif({_unquoted(column)}, '') AS {column}" for column in HEADERS])
+    return picked.selectExpr("file_id", *carry, *[f"nullif({_unquoted(column)}, '') AS {column}" for column in HEADERS])
 
 
 def _fields(record: str) -> str:

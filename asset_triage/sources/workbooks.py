@@ -15,7 +15,7 @@ from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.joins import lookup_join
 from asset_triage.scaling.parallel import spread_out
 from asset_triage.sources import xlsx
-from asset_triage.sources.file_scan import OK, VERDICT_COLUMNS, FileScan, header_list, judge_files, list_files, path_key
+from asset_triage.sources.file_scan import OK, FileScan, header_list, judge_files, list_files, path_key
 
 # Executors get the decoder itself, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -59,7 +59,7 @@ def scan_asset_workbooks(workbooks: DataFrame, sheet: str = SHEET) -> FileScan:
         "has_rows",
         "map_keys(cells) AS headers",
     )
-    verdicts = judge_files(files, "workbook", required).select(*VERDICT_COLUMNS)
+    verdicts = judge_files(files, "workbook", required).withColumnRenamed("asset_source", "input_name")
 
     def cell(column: str) -> str:
         return f"cells[{string(HEADERS[column])}]"

@@ -2,18 +2,20 @@ import csv
 import gzip
 import io
 from collections import Counter
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from asset_triage.queries import files
-from asset_triage.sources import reading_files
+from asset_triage.sources import reading_files, reading_folders
 from asset_triage.sources.reading_files import scan_reading_files
 from asset_triage.sources.reading_folders import scan_readings
 from asset_triage.sources.survey_csv import HEADERS
 from tests.builders import frame, session_settings
 
 HEADER = ",".join(HEADERS.values())
+NOTES = list(product(["", '6"', 'a "b" c', '""', '"\n"', '"x,\n\n,""y"""', '",\r\n""\n"', '"""\n,"'], repeat=3))
 
 # Deliberately untidy and damaged uploads, made up for the test, with the verdict that each should get.
 UPLOADS = [
@@ -28,6 +30,8 @@ UPLOADS = [
     ),
     (f'Note,{HEADER}\n"{"long, " * 9000}\n{"街" * 9000}",1,2,3,4,5\n', "ok", None),
     (f"{HEADER},Note\n" + "".join(f'{n},2,3,4,5,"line\nbreak {n}"\n{n},0,0,0,0,\n' for n in range(400)), "ok", None),
+    (f'{HEADER},Note\n1,2,3,4,5,pole 6"\n6,7,8,9,0,"a\nb"\n1,1,1,1,1,"c,\n"\n2,2,2,2,2,\n', "ok", None),
+    (f"Note,{HEADER},More\n" + "".join(f"{a},{n},{b},3,4,5,{c}\n" for n, (a, b, c) in enumerate(NOTES)), "ok", None),
     (f"{HEADER.lower()}\n1,2,3,4,5\n", "missing_columns", "Latitude,Longitude,Lux_mean,Lux_mean_capped"),
     (f"{HEADER} \n1,2,3,4,5\n", "missing_columns", "low_performance"),
     ("Latitude\r\n\r\n\n", "empty", None),
@@ -61,8 +65,9 @@ def test_a_table_of_files_whole_or_in_blocks(spark, monkeypatch, block_bytes):
     )
 
 
-@pytest.mark.parametrize("split_bytes", ["128m", "3001"])
-def test_a_folder_of_files_whole_or_in_splits(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "block_lines"), [("128m", reading_folders.BLOCK_LINES), ("3001", 2)])
+def test_a_folder_of_files_whole_or_in_splits(spark, tmp_path, monkeypatch, split_bytes, block_lines):
+    monkeypatch.setattr(reading_folders, "BLOCK_LINES", block_lines)
     for n, upload in enumerate(UPLOADS, 1):
         (tmp_path / f"relevé {n:02}.csv").write_bytes(upload[0].encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
@@ -72,6 +77,16 @@ def test_a_folder_of_files_whole_or_in_splits(spark, tmp_path, split_bytes):
         assert_reads_the_uploads(scan)
 
 
+def test_distant_inch_marks_and_stray_quotes_join_no_lines(spark, tmp_path, monkeypatch):
+    between = "1,2,3,4,5,\n" * 400_000
+    (tmp_path / "inches.csv").write_text(f'{HEADER},Note\n1,2,3,4,5,6"\n{between}1,2,3,4,5,7"\n')
+    (tmp_path / "damaged.csv").write_text(f'{HEADER},Note\n1,2,3,4,5,"6\n{between}1,2,3,4,5,7"\n')
+    monkeypatch.delattr(reading_folders, "records_in")
+    rows = scan_readings(spark, str(tmp_path)).rows
+    assert rows.where("low_performance = '5'").count() == 2 * 400_002
+    assert not any(file.endswith(".csv") for file in rows.inputFiles())
+
+
 def test_a_compressed_file_reads_like_a_plain_one(spark, tmp_path):
     text = UPLOADS[2][0]
     (tmp_path / "survey.csv.gz").write_bytes(gzip.compress(text.encode()))
