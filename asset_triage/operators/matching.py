@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from asset_triage.operators.cleaning import clean_readings, mark_eligible
+from asset_triage.operators.cleaning import clean_readings, mark_eligible, parse_fields, valid_coordinates
 from asset_triage.operators.registry import ASSET_KEY, POSITION
+from asset_triage.operators.spatial.grid import Grid
 from asset_triage.operators.spatial.nearest import AssetIndex
-from asset_triage.scaling.joins import key_sample
+from asset_triage.scaling.checkpoints import Measured, measure
+from asset_triage.scaling.joins import key_sample, lookup_join
 from asset_triage.settings import DEFAULTS
 
+_COORDINATES = ("latitude", "longitude")
+
 
 class Matcher:
     """Cleans raw rows and gives each the nearest light within `max_distance_ft`.
@@ -35,6 +39,7 @@ class Matcher:
         self.registry = registry
         self.max_distance_ft = max_distance_ft
         self.index = AssetIndex(registry, max_distance_ft, carry, rivals)
+        self._grid = Grid(max_distance_ft)
 
     @cached_property
     def basis(self) -> str:
@@ -45,12 +50,31 @@ class Matcher:
 
     def matches(self, raw: DataFrame) -> DataFrame:
         """The eligible readings with a light in range, with `asset_index` and `matched_distance_ft`."""
-        return self.index.nearest(clean_readings(raw), sample=self.position_sample(raw))
+        return self._match(raw, clean_readings, keep_unmatched=False)
 
     def outcomes(self, raw: DataFrame) -> DataFrame:
         """Every raw row with `eligible` and the columns of a match, which are null if it has none."""
-        return self.index.nearest(mark_eligible(raw), keep_unmatched=True, sample=self.position_sample(raw))
+        return self._match(raw, mark_eligible, keep_unmatched=True)
 
     def position_sample(self, raw: DataFrame) -> DataFrame | None:
-        """Positions that reveal hot cells, sampled before parsing. None if the join needs no shuffle."""
-        return None if self.index.cells.is_broadcast else mark_eligible(key_sample(raw))
+        """Positions that reveal hot cells, from a scan of two columns. None if the join needs no shuffle."""
+        if self.index.cells.is_broadcast:
+            return None
+        return valid_coordinates(parse_fields(key_sample(raw.select(*_COORDINATES)), _COORDINATES))
+
+    def rows_near(self, raw: DataFrame, lights: DataFrame) -> DataFrame:
+        """The raw rows in the cells around `lights`, among them all that have one of those in range."""
+        cells = self._grid.cover(lights.select(*POSITION), *POSITION).select("_cell").distinct()
+        return self._rows_in(raw, measure(cells))
+
+    def _match(self, raw: DataFrame, clean: Callable[[DataFrame], DataFrame], keep_unmatched: bool) -> DataFrame:
+        points, cells = clean(raw), self.index.cells
+        in_crowds = clean(self._rows_in(raw, cells.crowded_cells)) if cells.has_crowded_cells else None
+        return self.index.nearest(points, keep_unmatched, self.position_sample(raw), in_crowds)
+
+    def _rows_in(self, raw: DataFrame, cells: Measured) -> DataFrame:
+        """Pick raw rows by their cell. Nothing but their coordinates is parsed for that."""
+        position = [f"_{name}" for name in _COORDINATES]
+        located = valid_coordinates(parse_fields(raw, _COORDINATES, "_"), *position)
+        placed = located.selectExpr("*", f"{self._grid.cell_of(*position)} AS _cell")
+        return lookup_join(placed, cells, ["_cell"]).drop("_cell", *position)

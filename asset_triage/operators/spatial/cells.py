@@ -73,7 +73,8 @@ class CellLists:
         return fits_broadcast(self._lists)
 
     @cached_property
-    def _crowded_cells(self) -> Measured:
+    def crowded_cells(self) -> Measured:
+        """The `_cell` of each crowded cell."""
         return measure(self._lists.table.where(_IS_CROWDED).select("_cell"))
 
     def probe(self, points: DataFrame, how: str = "inner", sample: DataFrame | None = None) -> DataFrame:
@@ -85,13 +86,13 @@ class CellLists:
         """The points that `probe` leaves out, as a checkpoint; None if there are none."""
         if not self.has_crowded_cells:
             return None
-        found = measure(self._join(points, self._crowded_cells, "inner", sample))
+        found = measure(self._join(points, self.crowded_cells, "inner", sample))
         return found.table if found.rows else None
 
     def near_crowds(self, sites: DataFrame) -> DataFrame:
         """Of the sites that were given to `covering`, those that a crowded point may have in range."""
         entries = self._grid.cover(sites, "site.latitude", "site.longitude")
-        return lookup_join(entries, self._crowded_cells, ["_cell"]).select("site").distinct()
+        return lookup_join(entries, self.crowded_cells, ["_cell"]).select("site").distinct()
 
     def _join(self, points: DataFrame, cells: Measured, how: str, sample: DataFrame | None) -> DataFrame:
         cell = f"{self._grid.cell_of('latitude', 'longitude')} AS _cell"

@@ -59,15 +59,22 @@ class AssetIndex:
     def _boxes(self) -> BoxLevels:
         return BoxLevels(self.cells.near_crowds(self._sites))
 
-    def nearest(self, points: DataFrame, keep_unmatched: bool = False, sample: DataFrame | None = None) -> DataFrame:
+    def nearest(
+        self,
+        points: DataFrame,
+        keep_unmatched: bool = False,
+        sample: DataFrame | None = None,
+        in_crowds: DataFrame | None = None,
+    ) -> DataFrame:
         """Add `asset_index` and `matched_distance_ft` to the points that have an asset in range.
 
         Args:
             keep_unmatched: Keep the other points too, with nulls in the new columns.
             sample: A sample of the points, as for `lookup_join`.
+            in_crowds: The points in crowded cells, for callers that can pick them ahead of costly steps.
         """
         how = "left" if keep_unmatched else "inner"
-        closest = _closest(points, self.cells, lambda: self._boxes, self._places, how, sample)
+        closest = _closest(points, self.cells, lambda: self._boxes, self._places, how, sample, in_crowds)
         if not keep_unmatched:
             closest = closest.where(f"matched_distance_ft <= {self._radius}")
         in_range = [
@@ -115,11 +122,12 @@ def _closest(
     places: Sequence[_Place],
     how: str = "inner",
     sample: DataFrame | None = None,
+    in_crowds: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of each place. The boxes are built only if a point lies in a crowded cell."""
     listed = lists.probe(points, how, sample).selectExpr("*", f"{_separations(lists)} AS _apart")
     closest = _pick_from_list(listed, places)
-    crowded = lists.crowded_points(points, sample)
+    crowded = lists.crowded_points(points if in_crowds is None else in_crowds, sample)
     return closest if crowded is None else closest.unionByName(_pick_from_boxes(crowded, boxes(), places))
 
 

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame
 from asset_triage.errors import InputError
 from asset_triage.functions.sql import one_of_dates
 from asset_triage.operators.matching import Matcher
-from asset_triage.operators.registry import with_asset_key
+from asset_triage.operators.registry import POSITION, with_asset_key
 from asset_triage.operators.scoring import asset_stats, merge_stats
+from asset_triage.operators.spatial.neighbours import as_points, count_in_range
+from asset_triage.scaling.checkpoints import checkpoint
 from asset_triage.sinks.editions import Draft, Edition, current_edition, next_edition
 
 _TOTALS = "counters"
 _PER_DELIVERY = "delivery_counters"
+_WITHDRAWN = "withdrawn_counters"
+_BEFORE_RESCORING = "counters_before_rescoring"
+_LIGHTS = "lights"
 _BY_DELIVERY = ("delivered_on", "asset_index")
 
 
@@ -44,6 +49,20 @@ class CounterTable:
         """Index, source, id and the five counters of each light with a match, as published now."""
         return current_edition(self._spark, self._folder).read(_TOTALS)
 
+    def exists(self) -> bool:
+        """Whether any counters have been published."""
+        return _TOTALS in current_edition(self._spark, self._folder).tables
+
+    def before_rescoring(self) -> DataFrame:
+        """The counters as they were before the last `rescore` that changed them; without one, as they are."""
+        edition = current_edition(self._spark, self._folder)
+        return edition.read(_BEFORE_RESCORING if _BEFORE_RESCORING in edition.tables else _TOTALS)
+
+    def withdrawn(self, delivery: date) -> DataFrame:
+        """What each `asset_index` lost when a delivery was last withdrawn; no rows if it never was."""
+        edition = current_edition(self._spark, self._folder)
+        return edition.read(_WITHDRAWN, [delivery]) if _WITHDRAWN in edition.tables else edition.read(_PER_DELIVERY, [])
+
     def deliveries(self) -> set[date]:
         """The deliveries that the counters hold."""
         return _merged(current_edition(self._spark, self._folder))
@@ -66,12 +85,15 @@ class CounterTable:
         draft = self._draft()
         if delivery not in _merged(draft):
             return False
-        others = draft.read(_PER_DELIVERY).where(f"NOT {one_of_dates('delivered_on', [delivery])}")
-        self._publish(draft, draft.replace(_PER_DELIVERY, others), _merged(draft) - {delivery})
+        sums, is_own = draft.read(_PER_DELIVERY), one_of_dates("delivered_on", [delivery])
+        draft.replace(_WITHDRAWN, sums.where(is_own), by="delivered_on")
+        self._publish(draft, draft.replace(_PER_DELIVERY, sums.where(f"NOT {is_own}")), _merged(draft) - {delivery})
         return True
 
     def rescore(self, raw: DataFrame) -> bool:
-        """Match the merged deliveries anew if registry or tolerance changed, and return whether they had.
+        """Follow a change of registry or tolerance, and return whether there was one.
+
+        If only the registry changed, only the readings around its changes are matched anew.
 
         Args:
             raw: Survey rows that include every merged delivery.
@@ -81,9 +103,30 @@ class CounterTable:
             return False
         if absent := _merged(draft) - _deliveries_in(raw):
             raise InputError(f"Rescoring needs the deliveries of {', '.join(map(str, sorted(absent)))}")
-        self._publish(draft, draft.replace(_PER_DELIVERY, self._count(raw, _merged(draft))), _merged(draft))
+        same_tolerance = draft.facts["max_distance_ft"] == self._matcher.max_distance_ft
+        sums = self._count_around_changes(raw, draft) if same_tolerance else self._count(raw, _merged(draft))
+        draft.tables[_BEFORE_RESCORING] = draft.tables[_TOTALS]
+        self._publish(draft, draft.replace(_PER_DELIVERY, sums), _merged(draft))
         return True
 
+    def _count_around_changes(self, raw: DataFrame, draft: Draft) -> DataFrame:
+        """The sums per delivery, counted anew for the lights that a change can reach and kept for the others.
+
+        A reading changes hands only if it is in range of a spot where a light came or went. So only
+        lights within twice the range of such a spot can gain or lose one.
+        """
+        before, now = draft.read(_LIGHTS), self._lights()
+        spots = checkpoint(as_points(before.subtract(now).union(now.subtract(before))))
+        # One foot to spare keeps rounding from hiding a light on the rim.
+        reached = checkpoint(count_in_range(now, spots, 2 * self._matcher.max_distance_ft + 1))
+        nearby = self._matcher.rows_near(raw, now.join(reached, "asset_index", "semi"))
+        recounted = self._count(nearby, _merged(draft)).join(reached, "asset_index", "semi")
+        untouched = now.join(reached, "asset_index", "anti")
+        return recounted.unionByName(draft.read(_PER_DELIVERY).join(untouched, "asset_index", "semi"))
+
+    def _lights(self) -> DataFrame:
+        return self._matcher.registry.select("asset_index", *POSITION)
+
     def _draft(self) -> Draft:
         draft = next_edition(self._spark, self._folder)
         require_basis(draft, self._matcher)
@@ -95,7 +138,13 @@ class CounterTable:
 
     def _publish(self, draft: Draft, sums: DataFrame, deliveries: set[date]) -> None:
         draft.replace(_TOTALS, with_asset_key(merge_stats(sums), self._matcher.registry))
-        draft.publish(basis=self._matcher.basis, deliveries=sorted(map(date.isoformat, deliveries)))
+        if draft.facts.get("basis") != self._matcher.basis:
+            draft.replace(_LIGHTS, self._lights())
+        draft.publish(
+            basis=self._matcher.basis,
+            max_distance_ft=self._matcher.max_distance_ft,
+            deliveries=sorted(map(date.isoformat, deliveries)),
+        )
 
 
 def _merged(edition: Edition) -> set[date]:

@@ -26,16 +26,17 @@ def asset_stats_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def withdraw_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ranking after the earliest delivery is taken back out of the stored counters."""
+    """The ranking after the earliest delivery is taken back out of the stored counters. The first run stores them."""
     run = load_run(spark, data_dir)
     table = CounterTable(output_dir or scratch_folder(spark, "counters"), run.matcher)
-    table.merge(run.raw)
-    before = table.counters().selectExpr("asset_index", "observation_count AS count_before")
-    if deliveries := table.deliveries():
-        table.withdraw(min(deliveries))
-    remaining = table.counters().drop(*ASSET_KEY).join(before, "asset_index")
+    if not table.exists():
+        table.merge(run.raw)
+    (earliest,) = run.raw.selectExpr("min(delivered_on)").first()
+    table.withdraw(earliest)
+    lost = table.withdrawn(earliest).selectExpr("asset_index", "observation_count AS lost")
+    remaining = table.counters().drop(*ASSET_KEY).join(lost, "asset_index", "left")
     ranked = rank_assets(score_assets(run.registry, remaining))
-    return ranked.selectExpr(*RANKING_COLUMNS, "count_before - observation_count AS withdrawn_count")
+    return ranked.selectExpr(*RANKING_COLUMNS, "coalesce(lost, 0) AS withdrawn_count")
 
 
 def registry_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,14 +50,9 @@ def registry_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 def rescore_after_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each light's counts and tier after the stored counters have followed a registry refresh, and before."""
     folder = output_dir or scratch_folder(spark, "rescore")
-    run = load_run(spark, data_dir)
-    earlier = CounterTable(f"{folder}/counters", run.matcher)
-    earlier.rescore(run.raw)
-    earlier.merge(run.raw)
-    before = earlier.counters()
-
-    store_registry(run.registry, f"{folder}/registry")
-    refreshed = refresh_stored_registry(load_workbooks(spark, data_dir), f"{folder}/registry")
-    current = CounterTable(f"{folder}/counters", Matcher(refreshed))
-    current.rescore(run.raw)
-    return compare_standings(before, current.counters())
+    raw = load_readings(spark, data_dir)
+    table = CounterTable(f"{folder}/counters", Matcher(registry_refresh(spark, data_dir, f"{folder}/registry")))
+    if not table.exists():
+        CounterTable(f"{folder}/counters", Matcher(load_registry(spark, data_dir))).merge(raw)
+    table.rescore(raw)
+    return compare_standings(table.before_rescoring(), table.counters())

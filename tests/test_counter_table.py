@@ -7,8 +7,8 @@ from asset_triage.operators.registry import ASSET_KEY, with_asset_key
 from asset_triage.operators.scoring import asset_stats
 from asset_triage.queries import upkeep
 from asset_triage.queries.inputs import load_readings
-from asset_triage.sinks.editions import Draft
-from tests.builders import readings, street, visits
+from asset_triage.sinks.editions import Draft, current_edition
+from tests.builders import lights_at, north, reading, readings, street, visits
 from tests.compare import assert_same_rows, assert_same_table
 
 MARCH, APRIL, MAY = (date(2025, month, 1) for month in (3, 4, 5))
@@ -68,11 +68,31 @@ def test_counters_of_another_registry_must_be_rescored_first(spark, table, tmp_p
     assert_same_table(changed.counters(), in_one_pass(smaller, load(spark, MARCH)))
 
 
-def test_rescoring_the_given_tables_equals_fresh_runs_before_and_after(spark, data_dir, expected):
-    rescored = upkeep.rescore_after_refresh(spark, data_dir).collect()
+def test_rescoring_the_given_tables_equals_fresh_runs_before_and_after(spark, data_dir, expected, tmp_path):
+    rescored = upkeep.rescore_after_refresh(spark, data_dir, str(tmp_path)).collect()
     columns = [*ASSET_KEY, "observation_count", "low_performance_count", "severity_tier"]
     fresh = SurveyRun(load_readings(spark, data_dir), upkeep.registry_refresh(spark, data_dir))
     assert_same_rows([row[:5] for row in rescored if row.observation_count], fresh.scored.select(*columns).collect())
     before = [[row[name] for name in columns] for row in expected.rows("ranked_assets")]
     assert_same_rows([row[:2] + row[5:] for row in rescored if row.previous_observation_count], before)
     assert any(row.observation_count != row.previous_observation_count for row in rescored)
+
+    assert_same_rows(upkeep.rescore_after_refresh(spark, data_dir, str(tmp_path)).collect(), rescored)
+    assert [current_edition(spark, f"{tmp_path}/{name}").number for name in ("counters", "registry")] == [2, 3]
+
+
+def test_withdrawing_again_publishes_nothing(spark, data_dir, tmp_path):
+    first, second = (upkeep.withdraw_delivery(spark, data_dir, str(tmp_path)).collect() for _ in range(2))
+    assert_same_rows(first, second)
+    assert current_edition(spark, str(tmp_path)).number == 2
+
+
+def test_moving_one_light_rematches_only_the_readings_around_it(spark, tmp_path, monkeypatch):
+    raw = readings(spark, [reading(north(feet)) for feet in range(-101, 6000, 7)])
+    CounterTable(str(tmp_path), Matcher(lights_at(spark, 0, 150, 390, 520, 3000, 5000, 700))).merge(raw)
+    moved = Matcher(lights_at(spark, 0, 200, 390, 520, 3000, 5000))
+    fresh, matches, offered = in_one_pass(moved, raw), moved.matches, []
+    monkeypatch.setattr(moved, "matches", lambda rows: offered.append(rows.count()) or matches(rows))
+    table = CounterTable(str(tmp_path), moved)
+    assert table.rescore(raw) and 0 < sum(offered) < raw.count() / 5
+    assert_same_table(table.counters(), fresh)
