@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over the loaded tables. The result is its last published table."""
+"""The streaming jobs, each run over all that has arrived. The result is its last published table.
+
+With an `output_dir`, a later call resumes where the last one stopped. `arrivals` is a stream to read
+in the place of the loaded table.
+"""
 
 from __future__ import annotations
 
@@ -12,51 +16,69 @@ from asset_triage.operators.registry import ASSET_KEY
 from asset_triage.operators.reports import RANKING_COLUMNS
 from asset_triage.queries.inputs import load_readings, load_registry
 from asset_triage.scaling.checkpoints import scratch_folder
-from asset_triage.scaling.parallel import side_by_side
 from asset_triage.sinks.editions import Edition, current_edition
 from asset_triage.sources.tables import table_path
 from asset_triage.streaming import files, readings
 from asset_triage.streaming.backfill import replay_deliveries, run_to_end, table_as_stream
 
 
-def stream_asset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_asset_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """Each light's five counters, kept current as readings arrive."""
-    return _run(spark, data_dir, readings.keep_counters).read(readings.COUNTERS).drop("asset_index")
+    edition = _run(spark, data_dir, output_dir, arrivals, readings.keep_counters)
+    return edition.read(readings.COUNTERS).drop("asset_index")
 
 
-def incremental_asset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_asset_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """The same counters, kept by a streaming aggregation in Spark's state store."""
-    return _run(spark, data_dir, readings.keep_counters_in_state).read(readings.COUNTERS).drop("asset_index")
+    edition = _run(spark, data_dir, output_dir, arrivals, readings.keep_counters_in_state)
+    return edition.read(readings.COUNTERS).drop("asset_index")
 
 
-def stream_ranked_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking, published anew whenever readings arrive."""
-    return _run(spark, data_dir, readings.keep_ranking).read(readings.RANKING).select(*RANKING_COLUMNS)
+def stream_ranked_assets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
+    """The ranking, published anew whenever readings arrive. It has no rows until a reading has matched."""
+    edition = _run(spark, data_dir, output_dir, arrivals, readings.keep_ranking)
+    if readings.RANKING in edition.tables:
+        return edition.read(readings.RANKING).select(*RANKING_COLUMNS)
+    return readings.rank_counters(edition, load_registry(spark, data_dir)).select(*RANKING_COLUMNS)
 
 
-def stream_validation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validation_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """The match funnel and the observed upstream profile, kept current as readings arrive."""
-    return _run(spark, data_dir, readings.keep_profile).read(readings.PROFILE)
+    return _run(spark, data_dir, output_dir, arrivals, readings.keep_profile).read(readings.PROFILE)
 
 
-def stream_survey_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_survey_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """What each sensor surveyed per hour, with late uploads included and re-sent readings counted once."""
-    return _run(spark, data_dir, readings.keep_progress, schema=readings.READING_SCHEMA).read(readings.HOURS)
+    edition = _run(spark, data_dir, output_dir, arrivals, readings.keep_progress, schema=readings.READING_SCHEMA)
+    return edition.read(readings.HOURS)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """The ledger of survey files that were checked, cleaned and matched as they were uploaded."""
-    edition = _run(spark, data_dir, files.ingest_files, "reading_files", files.FILE_SCHEMA, carry=ASSET_KEY)
+    source = {"table": "reading_files", "schema": files.FILE_SCHEMA}
+    edition = _run(spark, data_dir, output_dir, arrivals, files.ingest_files, **source, carry=ASSET_KEY)
     return edition.read(files.LEDGER).drop("missing_columns")
 
 
-def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flag_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for every delivery that raised or cleared a light's flag."""
-    matcher, folder = Matcher(load_registry(spark, data_dir)), scratch_folder(spark, "stream")
+    matcher, folder = Matcher(load_registry(spark, data_dir)), output_dir or scratch_folder(spark, "stream")
     replay_deliveries(
         load_readings(spark, data_dir),
         f"delivered_on date, {readings.MEASURED_SCHEMA}",
-        scratch_folder(spark, "inbox"),
+        f"{folder}/inbox",
         lambda stream: readings.log_flag_changes(stream, matcher, folder),
     )
     return current_edition(spark, folder).read(readings.ALERTS).drop("asset_index")
@@ -65,16 +87,14 @@ def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[[DataFrame, Matcher, str], DataStreamWriter],
+    output_dir: str | None,
+    arrivals: DataFrame | None,
+    job: Callable[[DataFrame, Matcher, str], DataStreamWriter | Sequence[DataStreamWriter]],
     table: str = "lux_readings",
     schema: str = readings.MEASURED_SCHEMA,
     carry: Sequence[str] = (),
 ) -> Edition:
-    stream, matcher = side_by_side(
-        spark,
-        lambda: table_as_stream(spark, table_path(data_dir, table), schema),
-        lambda: Matcher(load_registry(spark, data_dir), carry=carry),
-    )
-    folder = scratch_folder(spark, "stream")
-    run_to_end(job(stream, matcher, folder))
+    stream = table_as_stream(spark, table_path(data_dir, table), schema) if arrivals is None else arrivals
+    folder = output_dir or scratch_folder(spark, "stream")
+    run_to_end(job(stream, Matcher(load_registry(spark, data_dir), carry=carry), folder))
     return current_edition(spark, folder)

@@ -2,47 +2,52 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from asset_triage.operators.validation import require_columns
-from asset_triage.scaling.checkpoints import scratch_folder
+from asset_triage.sinks.files import Folder
 from asset_triage.sources.tables import split_into_loads
 
-_MOST_ROWS_PER_FILE = 100_000
+BYTES_PER_BATCH = 64 * 1024**3
 
 
-def run_to_end(writer: DataStreamWriter) -> None:
-    """Process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run_to_end(job: DataStreamWriter | Sequence[DataStreamWriter]) -> None:
+    """Process all that has arrived, and stop. The streams of a chain run one after the other."""
+    for writer in [job] if isinstance(job, DataStreamWriter) else job:
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def table_as_stream(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
-    """Read the columns that the DDL `schema` declares from a Parquet table, in about so many batches.
+def table_as_stream(spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Stream the columns that the DDL `schema` declares from a Parquet file or folder, where it lies.
 
-    The table's files are streamed where they lie. Only a table of too few files is copied first.
+    A batch takes whole files up to `bytes_per_batch`, and at least one.
     """
-    table = _declared(spark.read.parquet(path), schema)
-    if len(table.inputFiles()) < batches:
-        path = scratch_folder(spark, "inbox")
-        rows_per_file = min(math.ceil(table.count() / batches), _MOST_ROWS_PER_FILE)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    _declared(spark.read.parquet(path), schema)
+    # Spark streams a single file only through a pattern.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def replay_deliveries(
     readings: DataFrame, schema: str, inbox: str, job: Callable[[DataFrame], DataStreamWriter], loads: int = 3
 ) -> None:
-    """For a job that needs whole deliveries in order: add them to `inbox` load by load, and run it after each."""
-    for load in split_into_loads(_declared(readings, schema), "delivered_on", loads):
+    """For a job that needs whole deliveries in order: add them to `inbox` load by load, and run it after each.
+
+    Deliveries that an earlier call put into the inbox are not added again.
+    """
+    spark, waiting = readings.sparkSession, _declared(readings, schema)
+    if Folder(spark, inbox).exists(""):
+        sent = spark.read.schema(schema).parquet(inbox).select("delivered_on").distinct()
+        # The calendar bounds what is collected here.
+        waiting = waiting.where(~waiting.delivered_on.isin([day for (day,) in sent.collect()]))
+    for load in split_into_loads(waiting, "delivered_on", loads):
         load.write.parquet(inbox, mode="append")
-        run_to_end(job(readings.sparkSession.readStream.schema(schema).parquet(inbox)))
+        run_to_end(job(spark.readStream.schema(schema).parquet(inbox)))
 
 
 def _declared(table: DataFrame, schema: str) -> DataFrame:

@@ -1,17 +1,24 @@
-"""Take in survey CSV files as they are uploaded."""
+"""Take in survey CSV files as they are uploaded, into a table or into a folder."""
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from asset_triage.operators.cleaning import rejected_readings
+from asset_triage.operators.cleaning import MEASURED_FIELDS, rejected_readings
 from asset_triage.operators.matching import Matcher
+from asset_triage.plans.counter_table import require_basis
 from asset_triage.scaling.checkpoints import cached
 from asset_triage.scaling.columns import summarize
-from asset_triage.sinks.editions import Draft
-from asset_triage.sources.file_scan import OK
+from asset_triage.scaling.ordering import number_rows
+from asset_triage.sinks.editions import Draft, current_edition
+from asset_triage.sources.file_scan import OK, FileScan, file_paths
 from asset_triage.sources.reading_files import scan_reading_files
+from asset_triage.sources.reading_folders import scan_readings
 from asset_triage.streaming.batches import fold_batches
 
 FILE_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp, csv_text string"
@@ -21,6 +28,7 @@ LEDGER = "ledger"
 MATCHES = "matches"
 REFUSED_FILES = "refused_files"
 REJECTED_RECORDS = "rejected_records"
+UPLOADS = "uploads"
 
 _COUNTS = {
     "record_count": "count(1)",
@@ -30,34 +38,54 @@ _COUNTS = {
 }
 
 
-def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that appear in a folder, as a stream of `FILE_SCHEMA`. A hash of the path is the id.
+def ingest_files(stream: DataFrame, matcher: Matcher, folder: str) -> DataStreamWriter:
+    """Check, clean and match each file of a stream of `FILE_SCHEMA` exactly once.
 
-    Move each file in only once it is complete. Spark passes over files without a single byte.
+    Matched readings are appended to `MATCHES`. Refused files, with their text, and rejected
+    records, with their reason, are quarantined. `LEDGER` gets one row of counts for every file.
     """
-    return spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_modification_time AS arrived_at",
-        "make_valid_utf8(value) AS csv_text",
+    return fold_batches(
+        stream, matcher, folder, lambda files, draft: _take_in(files, scan_reading_files(files), matcher, draft)
     )
 
 
-def ingest_files(stream: DataFrame, matcher: Matcher, folder: str) -> DataStreamWriter:
-    """Check, clean and match each file of a stream of whole files exactly once.
+def ingest_folder(spark: SparkSession, uploads: str, matcher: Matcher, folder: str, files_at_once: int = 1000) -> None:
+    """Do as `ingest_files` does for the files under `uploads` that `folder` has not taken yet.
 
-    Matched readings are appended to `MATCHES`. Refused files, with their text, and rejected
-    records, with their reason, are quarantined. `LEDGER` gets one row of counts for every file.
+    Large files are split over tasks, and empty ones are refused like any other. `UPLOADS` and
+    `REFUSED_FILES` give the path of each file. Move a file in only once it is complete.
+    """
+    edition = current_edition(spark, folder)
+    require_basis(edition, matcher)
+    arrived = file_paths(spark.read.text(uploads, recursiveFileLookup=True))
+    if taken := edition.facts.get("files", 0):
+        arrived = arrived.join(edition.read(UPLOADS), "path", "anti")
+    waiting = number_rows(arrived, ["path"], "file_id", start=taken + 1)
+    for done in range(taken, taken + waiting.rows, files_at_once):
+        files = waiting.table.where(f"file_id > {done} AND file_id <= {done + files_at_once}")
+        # Spark would read these characters as a pattern.
+        paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(file.path)) for file in files.collect()]
+        draft = edition.draft()
+        _take_in(draft.append(UPLOADS, files), scan_readings(spark, paths, files), matcher, draft)
+        edition = draft.publish(files=done + len(paths), basis=matcher.basis)
+
+
+def watch_uploads(spark: SparkSession, uploads: str, matcher: Matcher, folder: str) -> DataStreamWriter:
+    """A writer that runs `ingest_folder` at every trigger, by default once a minute.
+
+    A clock drives it, since Spark's file sources say nothing of a file without a byte.
     """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda *_: ingest_folder(spark, uploads, matcher, folder))
+    return writer.trigger(processingTime="1 minute").option("checkpointLocation", f"{folder}/_clock")
+
 
-    def step(files: DataFrame, draft: Draft) -> None:
-        scan = scan_reading_files(files)
-        with cached(scan.rows) as records, cached(matcher.outcomes(records)) as outcomes:
-            draft.append(MATCHES, outcomes.where("asset_index IS NOT NULL").drop("eligible"))
-            draft.append(REJECTED_RECORDS, rejected_readings(records))
-            counted = scan.verdicts.join(summarize(outcomes, ["file_id"], **_COUNTS), "file_id", "left")
-            ledger = draft.append(LEDGER, counted.drop("file_kind").fillna(0, list(_COUNTS)))
-        refused = ledger.where(f"status != '{OK}'").select("file_id", "status", "missing_columns")
-        draft.append(REFUSED_FILES, files.join(refused, "file_id"))
-
-    return fold_batches(stream, matcher, folder, step)
+def _take_in(files: DataFrame, scan: FileScan, matcher: Matcher, draft: Draft) -> None:
+    judged = matcher.outcomes(scan.rows.withColumn("raw", F.struct(*MEASURED_FIELDS)))
+    with cached(judged.withColumn("raw", F.expr("if(eligible, NULL, raw)"))) as outcomes:
+        draft.append(MATCHES, outcomes.where("asset_index IS NOT NULL").drop("eligible", "raw"))
+        draft.append(REJECTED_RECORDS, rejected_readings(outcomes.where("NOT eligible").select("file_id", "raw.*")))
+        counted = scan.verdicts.join(summarize(outcomes, ["file_id"], **_COUNTS), "file_id", "left")
+        ledger = draft.append(LEDGER, counted.drop("file_kind").fillna(0, list(_COUNTS)))
+    refused = ledger.where(f"status != '{OK}'").select("file_id", "status", "missing_columns")
+    draft.append(REFUSED_FILES, files.join(refused, "file_id"))

@@ -1,7 +1,7 @@
 """Jobs on a stream of raw survey rows. Each returns a writer; see `fold_batches`.
 
 No job has a watermark: a reading counts however late it comes. Each reduces its batch first and
-then adds it to its own published table, which is all the state that it needs.
+then adds it to those partitions of its published table that the batch touches.
 """
 
 from __future__ import annotations
@@ -14,18 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from asset_triage.errors import InputError
 from asset_triage.functions.clock import utc_date, utc_hour
-from asset_triage.functions.sql import one_of_dates
 from asset_triage.operators import reports, summaries
 from asset_triage.operators.cleaning import MEASURED_FIELDS, READING_IDENTITY, clean_readings
 from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import ASSET_KEY, with_asset_key
 from asset_triage.operators.scoring import asset_stats, flag_of, merge_stats, rank_assets, score_assets
 from asset_triage.operators.validation import require_columns
-from asset_triage.scaling.checkpoints import checkpoint, measure
+from asset_triage.scaling.checkpoints import measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import lookup_join
 from asset_triage.settings import DEFAULTS, Settings
-from asset_triage.sinks.editions import Draft
+from asset_triage.sinks.editions import Draft, Edition
+from asset_triage.sinks.files import Folder
 from asset_triage.streaming.batches import fold_batches
 
 MEASURED_SCHEMA = ", ".join(f"{field} string" for field in MEASURED_FIELDS)
@@ -40,17 +40,12 @@ HOURS = "hours"
 SEEN = "seen_readings"
 ALERTS = "alerts"
 
+# Counters are partitioned by runs of this many lights. Inventories tend to list neighbours together.
+LIGHTS_PER_BUCKET = 100_000
 
-def incremental_asset_stats(stream: DataFrame, matcher: Matcher) -> DataFrame:
-    """The counters as a streaming aggregation in Spark's own state store, for a sink of your choice.
-
-    Raises:
-        InputError: The registry has crowded cells. Their search takes several passes, which only
-            the batch-wise `keep_counters` can make.
-    """
-    if matcher.index.cells.has_crowded_cells:
-        raise InputError("Some lights stand too densely for a stream-static join; use keep_counters")
-    return asset_stats(matcher.index.nearest(clean_readings(stream)))
+_SUMS = "sums"
+_SUMS_SCHEMA = """asset_index bigint, observation_count bigint, low_performance_count bigint,
+    lux_mean_sum double, lux_mean_capped_sum double, distance_ft_sum double"""
 
 
 def keep_counters(stream: DataFrame, matcher: Matcher, folder: str) -> DataStreamWriter:
@@ -58,27 +53,52 @@ def keep_counters(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     return fold_batches(_only(stream), matcher, folder, lambda batch, draft: _count(batch, draft, matcher))
 
 
-def keep_counters_in_state(stream: DataFrame, matcher: Matcher, folder: str) -> DataStreamWriter:
-    """Publish `incremental_asset_stats` as `COUNTERS`.
+def incremental_asset_stats(stream: DataFrame, matcher: Matcher, folder: str) -> tuple[DataStreamWriter, DataFrame]:
+    """The counters as a streaming aggregation in Spark's own state store, for a sink of your choice.
 
-    A registry that needs salting or the crowded-cell search is handed to `keep_counters` instead.
+    Returns a writer that must run too, and the aggregation. The writer matches each batch as any
+    table is matched, salting and crowded cells included, and hands its sums over in `folder` exactly
+    once. The aggregation sees only those sums, so its plan and state are the same for every registry.
     """
-    if matcher.index.cells.has_crowded_cells or not matcher.index.cells.is_broadcast:
-        return keep_counters(stream, matcher, folder)
+    root = Folder(stream.sparkSession, folder)
+    root.make(_SUMS)
+
+    def step(batch: DataFrame, draft: Draft) -> None:
+        handed_over = f"{_SUMS}/{draft.number:08d}"
+        if not root.exists(handed_over):
+            asset_stats(matcher.matches(batch)).write.parquet(f"{draft.folder}/{_SUMS}")
+            root.move(f"{draft.subfolder}/{_SUMS}", handed_over)
+
+    sums = root.spark.readStream.schema(_SUMS_SCHEMA).parquet(root.path(_SUMS), recursiveFileLookup=True)
+    return fold_batches(_only(stream), matcher, folder, step), merge_stats(sums)
+
+
+def keep_counters_in_state(stream: DataFrame, matcher: Matcher, folder: str) -> list[DataStreamWriter]:
+    """Publish `incremental_asset_stats` as `COUNTERS`. Start both writers, or run them in this order."""
 
-    def step(totals: DataFrame, draft: Draft) -> None:
+    def step(changed: DataFrame, draft: Draft) -> None:
         # Spark commits the state as the batch is consumed, and a join need not consume all of it.
-        draft.replace(COUNTERS, with_asset_key(checkpoint(totals), matcher.registry))
+        totals, buckets = _with_buckets(changed)
+        if COUNTERS in draft.tables:
+            others = draft.read(COUNTERS, buckets).drop(*ASSET_KEY).join(totals, "asset_index", "anti")
+            totals = totals.unionByName(others)
+        _replace_buckets(draft, totals, buckets, matcher)
+
+    matching, counters = incremental_asset_stats(stream, matcher, f"{folder}/matching")
+    return [matching, fold_batches(counters, matcher, folder, step).outputMode("update")]
+
 
-    return fold_batches(incremental_asset_stats(stream, matcher), matcher, folder, step).outputMode("complete")
+def rank_counters(edition: Edition, registry: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ranking that an edition's `COUNTERS` give."""
+    return rank_assets(score_assets(registry, edition.read(COUNTERS).drop(*ASSET_KEY), settings))
 
 
 def keep_ranking(stream: DataFrame, matcher: Matcher, folder: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Keep `RANKING` and `TOP_FLAGGED`. Neither is published until a reading has matched."""
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        counters = _count(batch, draft, matcher).drop(*ASSET_KEY)
-        ranked = rank_assets(score_assets(matcher.registry, counters, settings))
+        _count(batch, draft, matcher)
+        ranked = rank_counters(draft, matcher.registry, settings)
         if not ranked.isEmpty():
             draft.replace(RANKING, reports.ranked_assets(ranked))
             draft.replace(TOP_FLAGGED, reports.top_flagged(ranked, settings.top_k))
@@ -101,10 +121,10 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     """Keep `HOURS`: what each sensor surveyed per UTC hour, with re-sent readings counted once.
 
     Since a copy may come at any time, every reading has to be remembered. They are kept in the
-    table `SEEN` rather than in executor state, and a batch reads only the days, and shuffles only
-    the sensor hours, that it touches.
+    table `SEEN` rather than in executor state. Both tables are partitioned by day, and a batch opens
+    only the days, and shuffles only the sensor hours, that it touches.
     """
-    hour = ["device_id", "hour_start"]
+    hour, day = ["device_id", "hour_start"], utc_date("hour_start")
     figures = {
         "reading_count": "count(1)",
         "low_performance_count": "sum(low_performance)",
@@ -112,16 +132,17 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     }
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        dated = batch.selectExpr("*", f"{utc_date('recorded_at')} AS day", f"{utc_hour('recorded_at')} AS hour_start")
+        dated = batch.selectExpr("*", f"{utc_hour('recorded_at')} AS hour_start")
         unseen = clean_readings(dated).distinct()
+        touched = measure(dated.select(*hour).distinct(), days=f"collect_set({day})")
         if SEEN in draft.tables:
-            touched = measure(dated.select(*hour).distinct(), days=f"collect_set({utc_date('hour_start')})")
-            seen = lookup_join(draft.read(SEEN).where(one_of_dates("day", touched.metrics["days"])), touched, hour)
+            seen = lookup_join(draft.read(SEEN, touched.metrics["days"]), touched, hour)
             unseen = unseen.join(seen.hint("merge"), unseen.columns, "anti")
-        fresh = draft.append(SEEN, unseen.sortWithinPartitions("day"))
+        fresh = draft.append(SEEN, unseen, by=day)
 
         added = summarize(matcher.index.nearest(fresh, keep_unmatched=True), hour, **figures)
-        draft.replace(HOURS, summarize(draft.with_stored(HOURS, added), hour, **{f: f"sum({f})" for f in figures}))
+        hours = draft.with_stored(HOURS, added, touched.metrics["days"])
+        draft.replace(HOURS, summarize(hours, hour, **{name: f"sum({name})" for name in figures}), by=day)
 
     attributed = _only(stream, *READING_IDENTITY).where("device_id IS NOT NULL AND recorded_at IS NOT NULL")
     return fold_batches(attributed, matcher, folder, step)
@@ -145,6 +166,7 @@ def log_flag_changes(
             asset_stats(matcher.matches(batch), ["asset_index", "delivered_on"]),
             first="min(delivered_on)",
             last="max(delivered_on)",
+            buckets=f"collect_set({_bucket()})",
         )
         if sums.rows:
             first, decided = sums.metrics["first"], draft.facts.get("decided_through")
@@ -152,11 +174,11 @@ def log_flag_changes(
                 raise InputError(f"Rows of {first} came after deliveries through {decided} were decided")
             draft.facts["decided_through"] = sums.metrics["last"].isoformat()
 
-        history = sums.table
+        history, buckets = sums.table, sums.metrics["buckets"]
         if COUNTERS in draft.tables:
-            history = history.unionByName(draft.read(COUNTERS).drop(*ASSET_KEY), allowMissingColumns=True)
+            history = history.unionByName(draft.read(COUNTERS, buckets).drop(*ASSET_KEY), allowMissingColumns=True)
         draft.append(ALERTS, with_asset_key(_flag_changes(history, settings), matcher.registry))
-        draft.replace(COUNTERS, with_asset_key(merge_stats(history), matcher.registry))
+        _replace_buckets(draft, merge_stats(history), buckets, matcher)
 
     return fold_batches(_only(stream, "delivered_on"), matcher, folder, step)
 
@@ -187,9 +209,24 @@ def _flag_changes(history: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _count(batch: DataFrame, draft: Draft, matcher: Matcher) -> DataFrame:
-    totals = merge_stats(draft.with_stored(COUNTERS, asset_stats(matcher.matches(batch))))
-    return draft.replace(COUNTERS, with_asset_key(totals, matcher.registry))
+def _count(batch: DataFrame, draft: Draft, matcher: Matcher) -> None:
+    added, buckets = _with_buckets(asset_stats(matcher.matches(batch)))
+    _replace_buckets(draft, merge_stats(draft.with_stored(COUNTERS, added, buckets)), buckets, matcher)
+
+
+def _bucket() -> str:
+    return f"asset_index DIV {LIGHTS_PER_BUCKET}"
+
+
+def _with_buckets(counters: DataFrame) -> tuple[DataFrame, list[int]]:
+    """`counters` as a checkpoint, and the buckets that they fall into."""
+    measured = measure(counters, buckets=f"collect_set({_bucket()})")
+    return measured.table, measured.metrics["buckets"]
+
+
+def _replace_buckets(draft: Draft, totals: DataFrame, buckets: list[int], matcher: Matcher) -> None:
+    lights = matcher.registry.where(F.expr(_bucket()).isin(buckets))
+    draft.replace(COUNTERS, with_asset_key(totals, lights), by=_bucket())
 
 
 def _only(stream: DataFrame, *more: str) -> DataFrame:

@@ -6,13 +6,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from asset_triage import InputError, Matcher
+from asset_triage.operators.spatial import cells
 from asset_triage.queries import streams
 from asset_triage.queries.inputs import load_reading_files, load_registry
 from asset_triage.sinks.editions import Draft, current_edition
 from asset_triage.streaming import files
 from asset_triage.streaming import readings as jobs
 from asset_triage.streaming.backfill import run_to_end, table_as_stream
-from tests.builders import frame, reading, street, visits
+from tests.builders import (
+    AS_IF_LARGE,
+    STREETLIGHT_SCHEMA,
+    frame,
+    lights_at,
+    north,
+    reading,
+    session_settings,
+    street,
+    visits,
+)
 
 SURVEY_FILE = """Latitude,Longitude,Lux_mean,Lux_mean_capped,low_performance
 10,20,1,1,0
@@ -142,22 +153,70 @@ def test_the_ledger_of_the_given_files_equals_one_pass(spark, data_dir):
 
 
 def test_files_dropped_into_a_folder_are_each_taken_once(spark, tmp_path):
-    (tmp_path / "uploads").mkdir()
-    matcher = Matcher(street(spark, 1))
-    for name in ("a+b.csv", "relevé 2.csv"):
-        (tmp_path / "uploads" / name).write_text(SURVEY_FILE)
-        uploads = files.watch_uploads(spark, str(tmp_path / "uploads"))
-        run_to_end(files.ingest_files(uploads, matcher, str(tmp_path / "tables")))
-    ledger = rows_of(current_edition(spark, str(tmp_path / "tables")), files.LEDGER, "file_name", "matched_count")
-    assert ledger == [("a+b.csv", 1), ("relevé 2.csv", 1)]
-
-
-@pytest.mark.parametrize("rows_per_file", [1, 100])
-def test_a_table_of_many_files_or_of_one_streams_in_several_batches(spark, tmp_path, rows_per_file):
-    spark.range(6, numPartitions=1).write.option("maxRecordsPerFile", rows_per_file).parquet(str(tmp_path / "table"))
+    uploads, tables, matcher = tmp_path / "uploads", str(tmp_path / "tables"), Matcher(street(spark, 1))
+    uploads.mkdir()
+    (uploads / "relevé [2].csv").write_text(SURVEY_FILE)
+    run_to_end(files.watch_uploads(spark, str(uploads), matcher, tables))
+    (uploads / "a+b.csv").write_text(SURVEY_FILE + "10,20,1,1,0\n" * 99)
+    (uploads / "blank.csv").touch()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        files.ingest_folder(spark, str(uploads), matcher, tables, files_at_once=1)
+    ledger = rows_of(current_edition(spark, tables), files.LEDGER, "file_id", "file_name", "status", "matched_count")
+    assert ledger == [(1, "relevé [2].csv", "ok", 1), (2, "a+b.csv", "ok", 100), (3, "blank.csv", "unreadable", 0)]
+
+
+def test_a_table_streams_in_batches_of_bounded_size(spark, tmp_path):
+    spark.range(6, numPartitions=1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "table"))
+    two_files = 2 * max(file.stat().st_size for file in tmp_path.glob("table/*.parquet"))
     batches = []
-    writer = table_as_stream(spark, str(tmp_path / "table"), "id bigint").writeStream
+    writer = table_as_stream(spark, str(tmp_path / "table"), "id bigint", two_files).writeStream
     writer = writer.foreachBatch(lambda batch, _: batches.append([row.id for row in batch.collect()]))
     run_to_end(writer.option("checkpointLocation", str(tmp_path / "progress")))
     assert [len(batch) for batch in batches] == [2, 2, 2]
     assert sorted(id_ for batch in batches for id_ in batch) == list(range(6))
+
+
+def test_the_state_store_resumes_whatever_plan_the_matching_takes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_CAPACITY", 1)
+    feed = Feed(spark, tmp_path, jobs.keep_counters_in_state)
+    feed.matcher = Matcher(lights_at(spark, 0, 30, 5000))
+    assert feed.matcher.index.cells.has_crowded_cells
+    for settings, places in [({}, [0, 5000]), (AS_IF_LARGE, [10, 20]), ({}, [25, 4990, 900])]:
+        with session_settings(spark, settings):
+            edition = feed.deliver([reading(north(feet)) for feet in places]).run()
+    assert rows_of(edition, jobs.COUNTERS, "asset_id", "observation_count") == [("0", 2), ("1", 2), ("2", 2)]
+    assert spark.read.format("statestore").load(f"{tmp_path}/tables/_stream").count() == 3
+
+
+def test_a_batch_opens_and_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, monkeypatch):
+    def on(day):
+        return visits(day - 1, 0, 1, reading_id=day, recorded_at=datetime(2025, 1, day, tzinfo=UTC))
+
+    monkeypatch.setattr(jobs, "LIGHTS_PER_BUCKET", 1)
+    cases = [(jobs.keep_progress, jobs.HOURS, "2025-01-01"), (jobs.keep_counters, jobs.COUNTERS, "0")]
+    for job, table, untouched in cases:
+        feed = Feed(spark, tmp_path / table, job)
+        feed.deliver(on(1) + on(2)).run()
+        others = {file: file.read_bytes() for file in feed.folder.glob(f"tables/*/*/partition={untouched}/*.parquet")}
+        for file in others:
+            file.write_bytes(b"damaged by the test, so that opening it would fail")
+        edition = feed.deliver([row | {"reading_id": 3} for row in on(2)]).run()
+        for file, content in others.items():
+            file.write_bytes(content)
+        count = "reading_count" if table == jobs.HOURS else "observation_count"
+        assert others and rows_of(edition, table, count) == [(1,), (2,)]
+
+
+def test_entry_points_resume_from_their_output_folder(spark, data_dir, tmp_path):
+    shutil.copy(f"{data_dir}/roadway_lights.parquet", tmp_path)
+    frame(spark, [(1, "a", "10", "20")], STREETLIGHT_SCHEMA).write.parquet(f"{tmp_path}/streetlights.parquet")
+
+    def after(rows):
+        frame(spark, rows, jobs.READING_SCHEMA).write.parquet(f"{tmp_path}/lux_readings.parquet", mode="append")
+        queries = (streams.stream_ranked_assets, streams.stream_flag_changes)
+        return [query(spark, str(tmp_path), f"{tmp_path}/{query.__name__}") for query in queries]
+
+    unmatched = after(visits(5, 1, 1))
+    assert [result.collect() for result in unmatched] == [[], []]
+    for earlier, result in zip(unmatched, after(visits(0, 20, 20, delivered_on=date(2026, 1, 1))), strict=True):
+        assert result.dtypes == earlier.dtypes and [row.observation_count for row in result.collect()] == [20]
