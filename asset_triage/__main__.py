@@ -48,8 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _report(given: argparse.Namespace) -> None:
     paths = {name: getattr(given, name) for name in _PATHS}
     settings = Settings(**{name: getattr(given, name) for name in _SETTINGS})
-    published = run_from_folders(build_session(), **paths, settings=settings)
-    print(json.dumps({"reports": published.edition.folder, **published.counts}, indent=1))
+    published = run_from_folders(build_session(), **paths, settings=settings, strict=given.strict)
+    print(json.dumps({"reports": given.output_dir, **published.counts}, indent=1))
 
 
 def _query(given: argparse.Namespace) -> None:
@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, meaning in _SETTINGS.items():
         default = getattr(DEFAULTS, name)
         report.add_argument(_option(name), type=type(default), default=default, help=f"{meaning} ({default!r})")
+    report.add_argument("--strict", action="store_true", help="fail if an inventory has no usable workbook")
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.set_defaults(command=_query)

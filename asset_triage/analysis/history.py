@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asset_triage.functions.clock import MICROS_PER_SECOND, period_number, utc_date
@@ -85,6 +85,31 @@ def ongoing_outages(run: SurveyRun, min_dark_days: int = 3) -> DataFrame:
     )
 
 
+def outage_duration_curve(run: SurveyRun, min_dark_days: int = 3) -> DataFrame:
+    """Per inventory, the share of outages that last beyond each duration: a Kaplan-Meier estimate.
+
+    An outage is a series of dark survey days as in `ongoing_outages`. It ends with the next survey
+    day. Without one it is open, and counts as at risk up to its last dark day.
+    """
+    timed = run.matches.where("recorded_at IS NOT NULL")
+    days = summarize(timed, ["asset_index", f"{utc_date('recorded_at')} AS day"], **_COUNTS).selectExpr(
+        "*", "min(if(2 * low < readings, day, NULL)) OVER (PARTITION BY asset_index ORDER BY day DESC) AS mended_on"
+    )
+    outages = summarize(
+        days.where("2 * low >= readings"),
+        ["asset_index", "mended_on"],
+        dark_days="count(1)",
+        duration_days="datediff(coalesce(mended_on, max(day)), min(day))",
+    ).where(f"dark_days >= {min_dark_days}")
+    counts = {"ended_outages": "count(mended_on)", "open_outages": "count_if(mended_on IS NULL)"}
+    at_risk = "sum(ended_outages + open_outages) OVER (PARTITION BY asset_source ORDER BY duration_days DESC)"
+    durations = summarize(with_asset_key(outages, run.registry), ["asset_source", "duration_days"], **counts)
+    so_far = Window.partitionBy("asset_source").orderBy("duration_days")
+    return durations.selectExpr("asset_source", "duration_days", f"{at_risk} AS at_risk", *counts).withColumn(
+        "still_dark_share", F.product(F.expr("1 - ended_outages / at_risk")).over(so_far)
+    )
+
+
 def drive_by_passes(run: SurveyRun, gap_seconds: int = 60) -> DataFrame:
     """The separate drives behind each light's score. A longer pause than `gap_seconds` starts a new one.
 

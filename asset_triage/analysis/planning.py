@@ -53,20 +53,24 @@ def roadway_priorities(registry: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def fixture_rollup(scored: DataFrame) -> DataFrame:
-    """Flag rates by fixture, with a subtotal per inventory and a total."""
+    """Flag rates by fixture, with a subtotal per inventory and a total, which is there even without a light."""
     rated = f"count_if(severity_tier != '{INSUFFICIENT}')"
     figures = {
-        "matched_assets": "count(1)",
+        "matched_assets": "count(asset_index)",
         "rated_assets": rated,
         "flagged_assets": "count_if(asset_flag)",
         "critical_assets": f"count_if(severity_tier = '{CRITICAL}')",
         "flag_rate": f"try_divide(count_if(asset_flag), {rated})",
         "mean_lux_capped": "sum(lux_mean_capped_sum) / sum(observation_count)",
     }
+    # A rollup of no rows has no total, so one row that counts for nothing goes along.
+    blank = scored.sparkSession.sql("SELECT string(NULL) AS fixture")
     return (
         scored.selectExpr("*", f"{FIXTURE} AS fixture")
+        .unionByName(blank, allowMissingColumns=True)
         .rollup("asset_source", "fixture")
-        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()])
+        .agg(F.grouping("asset_source").alias("is_total"), *[F.expr(sql).alias(name) for name, sql in figures.items()])
+        .where("matched_assets > 0 OR is_total = 1")
         .selectExpr(
             "if(asset_source IS NULL, 'total', if(fixture IS NULL, 'source', 'fixture')) AS level",
             "coalesce(asset_source, '(all)') AS asset_source",

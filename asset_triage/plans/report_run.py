@@ -1,9 +1,9 @@
-"""The whole job: rank the lights and publish every report."""
+"""The whole job: rank the lights and publish every report at `<output_dir>/<folder>/<report>`."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -11,11 +11,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from asset_triage.errors import InputError
 from asset_triage.layers import ROADWAY_LIGHTS, STREETLIGHTS
 from asset_triage.operators import reports, summaries
 from asset_triage.operators.registry import asset_registry
 from asset_triage.operators.scoring import rank_assets
+from asset_triage.plans.readiness import has_usable_files, refusal
 from asset_triage.plans.survey_run import SurveyRun, require_matches
+from asset_triage.scaling.checkpoints import scratch_folder
 from asset_triage.scaling.parallel import side_by_side
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.csv_tables import read_csv, write_csv
@@ -30,6 +33,9 @@ RANKING = "asset_level_ranked"
 RISK_SUMMARY = "asset_risk_summary"
 TIER_SUMMARY = "severity_tier_summary"
 MAP_LAYER = "flagged_map_layer"
+REFUSED_FILES = "refused_files"
+
+_FIXED_PATHS = ("tables", "figures", REFUSED_FILES)
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,10 @@ class Report:
     sorted_by: str | None = None
 
 
+# Makes further reports from the edition being written, the ranking and the registry.
+MoreReports = Callable[[Draft, DataFrame, DataFrame], list[Report]]
+
+
 @dataclass(frozen=True)
 class PublishedReports:
     """The reports of one finished run."""
@@ -53,6 +63,11 @@ class PublishedReports:
         """Total, eligible and matched rows, and matched and flagged lights."""
         return self.edition.facts["counts"]
 
+    @property
+    def names(self) -> list[str]:
+        """The reports that the run wrote."""
+        return list(self.edition.facts["reports"])
+
     def read(self, name: str) -> DataFrame:
         """A report with the types that it was written with, in no particular order."""
         return _read_report(self.edition, name, self.edition.facts["reports"][name])
@@ -81,25 +96,55 @@ def run_from_folders(
     roadway_lights: str,
     output_dir: str,
     settings: Settings = DEFAULTS,
+    strict: bool = False,
 ) -> PublishedReports:
-    """Run the job on survey CSV files and inventory workbooks. Each path is a file or a folder."""
+    """`run_from_files` on survey CSV files and inventory workbooks. Each path is a file or a folder."""
     layers = {STREETLIGHTS: streetlights, ROADWAY_LIGHTS: roadway_lights}
     scans = side_by_side(
         spark,
         lambda: scan_readings(spark, readings),
         lambda: scan_asset_workbooks(read_workbook_folders(spark, layers)),
     )
-    return run_from_files(*scans, output_dir, settings)
+    return run_from_files(*scans, output_dir, settings, strict)
 
 
 def run_from_files(
-    readings: FileScan, workbooks: FileScan, output_dir: str, settings: Settings = DEFAULTS
+    readings: FileScan,
+    workbooks: FileScan,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
+    more_reports: MoreReports | None = None,
 ) -> PublishedReports:
-    """Run the job on scanned files. Refused files are reported first, since they may be why it fails."""
-    draft = next_edition(readings.rows.sparkSession, output_dir)
-    report_refused(readings.refused.union(workbooks.refused), f"{draft.folder}/refused_files")
-    registry = asset_registry(workbook_layers(workbooks.rows), allow_empty_layers=True)
-    return _publish(SurveyRun(readings.rows, registry, settings), draft)
+    """Run the job on scanned files.
+
+    Refused files may be why it fails, so they are first reported in the shared folder.
+
+    Args:
+        strict: Also fail if an inventory has no usable file, rather than rank the other alone.
+
+    Raises:
+        InputError: No light is valid or no reading matches. Nothing is written to `output_dir` then.
+    """
+    spark = readings.rows.sparkSession
+    report = partial(report_refused, readings.refused.union(workbooks.refused), scratch_folder(spark, "refused-files"))
+
+    def rank() -> tuple[DataFrame, ...]:
+        if strict and not has_usable_files(readings, workbooks):
+            raise InputError("An input has no usable file")
+        registry = asset_registry(workbook_layers(workbooks.rows), allow_empty_layers=True)
+        return registry, *_rank(SurveyRun(readings.rows, registry, settings))
+
+    try:
+        refused, (registry, ranked, profile) = side_by_side(spark, report, rank)
+    except InputError as problem:
+        if strict:
+            raise refusal(readings, workbooks, settings) from problem
+        raise
+    draft = next_edition(spark, output_dir)
+    write_csv(refused, f"{draft.folder}/{REFUSED_FILES}")
+    more = more_reports(draft, ranked, registry) if more_reports else []
+    return _publish([*_reports(ranked, profile, settings), *more], draft)
 
 
 def publish_reports(run: SurveyRun, output_dir: str) -> PublishedReports:
@@ -108,14 +153,16 @@ def publish_reports(run: SurveyRun, output_dir: str) -> PublishedReports:
     Raises:
         InputError: No reading matches a light. No report is written then.
     """
-    return _publish(run, next_edition(run.raw.sparkSession, output_dir))
+    return _publish(_reports(*_rank(run), run.settings), next_edition(run.raw.sparkSession, output_dir))
 
 
-def report_refused(refused: DataFrame, folder: str) -> None:
-    """Write the verdicts on refused files as CSV, and warn if there are any."""
+def report_refused(refused: DataFrame, folder: str) -> DataFrame:
+    """Write the verdicts on refused files as CSV, warn if there are any, and return them as written."""
     write_csv(refused, folder)
-    if count := read_csv(refused.sparkSession, folder, refused.schema).count():
+    written = read_csv(refused.sparkSession, folder, refused.schema)
+    if count := written.count():
         log.warning("%d input files were refused; the reasons are in %s", count, folder)
+    return written
 
 
 def write_reports(tables: Sequence[Report], folder: str) -> dict[str, dict[str, Any]]:
@@ -139,13 +186,17 @@ def write_reports(tables: Sequence[Report], folder: str) -> dict[str, dict[str,
     return {report.name: entry for report, entry in zip(tables, entries, strict=True)}
 
 
-def _publish(run: SurveyRun, draft: Draft) -> PublishedReports:
+def _rank(run: SurveyRun) -> tuple[DataFrame, DataFrame]:
+    """The ranking, which must not be empty, and the profile of the readings."""
     profile, scored = run.profile_and_scores()
-    ranked = require_matches(rank_assets(scored), run.settings)
-    written = write_reports(_reports(ranked, profile, run.settings), draft.folder)
-    counts = _reconcile(draft, written)
-    log.info("Published %d reports in %s: %s", len(written), draft.folder, counts)
-    return PublishedReports(draft.publish(reports=written, counts=counts))
+    return require_matches(rank_assets(scored), run.settings), profile
+
+
+def _publish(tables: Sequence[Report], draft: Draft) -> PublishedReports:
+    written = write_reports(tables, draft.folder)
+    published = PublishedReports(draft.present(_FIXED_PATHS, reports=written, counts=_reconcile(draft, written)))
+    log.info("Published %d reports in %s: %s", len(written), draft.root.path(), published.counts)
+    return published
 
 
 def _reports(ranked: DataFrame, profile: DataFrame, settings: Settings) -> list[Report]:
@@ -199,5 +250,5 @@ def _reconcile(draft: Draft, written: dict[str, dict[str, Any]]) -> dict[str, in
 
 
 def _read_report(edition: Edition, name: str, entry: dict[str, Any]) -> DataFrame:
-    path = f"{edition.folder}/{entry['folder']}/{name}"
+    path = f"{edition.locate(entry['folder'])}/{name}"
     return read_csv(edition.root.spark, path, StructType.fromJson(entry["schema"]))

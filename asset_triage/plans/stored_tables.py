@@ -38,5 +38,7 @@ def refresh_stored_registry(workbooks: FileScan, folder: str) -> DataFrame:
 
 
 def quarantine_readings(raw: DataFrame, folder: str) -> DataFrame:
-    """Publish the rejected rows, whole and with their reasons, in place of any earlier quarantine."""
-    return publish_table(rejected_readings(raw), folder, QUARANTINE)
+    """Publish the rejected rows, whole and with their reasons, at `<folder>/quarantine` in place of earlier ones."""
+    draft, rejected = next_edition(raw.sparkSession, folder), rejected_readings(raw)
+    rejected.write.parquet(f"{draft.folder}/{QUARANTINE}")
+    return raw.sparkSession.read.schema(rejected.schema).parquet(draft.present([QUARANTINE]).locate(QUARANTINE))

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asset_triage.analysis import history, planning
+from asset_triage.analysis import history, planning, tracks
 from asset_triage.operators.scoring import rank_flagged
 from asset_triage.queries.inputs import load_run
 
@@ -69,6 +69,16 @@ def ongoing_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.ongoing_outages(load_run(spark, data_dir))
 
 
+def outage_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the lights of each inventory stay dark, allowing for outages that are still open."""
+    return history.outage_duration_curve(load_run(spark, data_dir))
+
+
+def dark_road_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken stretches of road that a drive measured as dark, whether or not a light is listed there."""
+    return tracks.dark_road_stretches(load_run(spark, data_dir))
+
+
 def drive_by_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate drives behind each light's score."""
     return history.drive_by_passes(load_run(spark, data_dir))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asset_triage.plans.report_run import RANKING, report_refused, run_from_files
-from asset_triage.queries.inputs import load_reading_files, load_workbooks
+from asset_triage.plans.follow_up import OUTCOMES, run_follow_up
+from asset_triage.plans.readiness import readiness
+from asset_triage.plans.report_run import RANKING, publish_reports, report_refused, run_from_files
+from asset_triage.queries.inputs import load_reading_files, load_run, load_workbooks
 from asset_triage.scaling.checkpoints import scratch_folder
 from asset_triage.settings import DEFAULTS, Settings
+from asset_triage.sinks.editions import current_edition
 
 
 def input_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +32,27 @@ def scan_asset_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.rows
 
 
+def run_readiness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A go or no-go verdict on the whole upload, with how far the survey and each inventory got."""
+    return readiness(load_reading_files(spark, data_dir), load_workbooks(spark, data_dir))
+
+
 def file_report_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish every report from the uploaded files, and return the written ranking."""
     readings, workbooks = load_reading_files(spark, data_dir), load_workbooks(spark, data_dir)
-    published = run_from_files(readings, workbooks, output_dir or scratch_folder(spark, "reports"), settings)
+    published = run_from_files(readings, workbooks, output_dir or scratch_folder(spark, "reports"), settings, strict)
     return published.read(RANKING).orderBy("rank_overall")
+
+
+def follow_up_survey_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Republish the reports from the uploads, and tell which flagged lights are cleared, failing, new or unverified."""
+    folder = output_dir or scratch_folder(spark, "reports")
+    if "reports" not in current_edition(spark, folder).facts:
+        publish_reports(load_run(spark, data_dir), folder)
+    return run_follow_up(load_reading_files(spark, data_dir), load_workbooks(spark, data_dir), folder).read(OUTCOMES)

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asset_triage.analysis import coverage, inventory_quality, reading_quality
+from asset_triage.analysis import coverage, inventory_quality, reading_quality, tracks
 from asset_triage.operators.cleaning import MEASURED_FIELDS
 from asset_triage.plans.stored_tables import quarantine_readings
 from asset_triage.queries.inputs import load_readings, load_registry, load_run
@@ -61,6 +61,11 @@ def frequent_gps_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_quality.frequent_gps_fixes(load_readings(spark, data_dir))
 
 
+def gps_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions that leap off a sensor's track and back, and the lights that they were credited to."""
+    return tracks.gps_jump_audit(load_run(spark, data_dir))
+
+
 def asset_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each inventory row on its way into the registry."""
     return inventory_quality.asset_row_audit(read_layers(spark, data_dir))

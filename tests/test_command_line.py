@@ -62,3 +62,11 @@ def test_a_listed_query_can_be_run_by_name(spark, data_dir, expected, tmp_path,
     assert "upstream_rule_audit" in [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     main(["query", "upstream_rule_audit", "--data-dir", data_dir, "--output", str(tmp_path / "audit")])
     assert_same_table(pq.read_table(tmp_path / "audit"), expected.table("upstream_rule_audit"))
+
+
+def test_a_strict_report_needs_both_inventories(report_command, tmp_path, capsys):
+    (tmp_path / "roads.xlsx").write_bytes(b"made up, and no workbook")
+    with pytest.raises(SystemExit, match="1"):
+        main([*report_command, "--strict"])
+    assert capsys.readouterr().err.endswith("The upload is not ready: traffic_roadway_light (no_usable_file)\n")
+    assert not (tmp_path / "out").exists()

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -30,7 +28,7 @@ def test_every_report_is_written_in_its_order(spark, data_dir, expected, tmp_pat
     published = published_reports(spark, str(tmp_path))
     for (folder, report), name in statements.items():
         assert_same_table(published.read(report), expected.table(name))
-        leading = [next(iter(line.values())) for line in lines_of(f"{published.edition.folder}/{folder}/{report}")]
+        leading = [next(iter(line.values())) for line in lines_of(f"{tmp_path}/{folder}/{report}")]
         if folder == "tables":
             assert leading == sorted(leading, key=lambda value: int(value) if value.isdigit() else value)
 
@@ -74,7 +72,9 @@ def test_a_rerun_replaces_finished_and_stopped_runs_alike(spark, tmp_path, monke
         "matched_assets": 1,
         "flagged_assets": 0,
     }
-    assert [path.name for path in Path(current.edition.folder).iterdir()] == ["tables"]
+    assert {path.name for path in tmp_path.iterdir() if "edition" not in path.name} == {"tables"}
+    assert [line["observation_count"] for line in lines_of(f"{tmp_path}/tables/{report_run.RANKING}")] == ["25"]
+    assert first.read(report_run.MAP_LAYER).count() == 1
     assert ("tables", "top20_underperforming_assets", 0, 20) in current.listing().collect()
 
 
@@ -83,3 +83,10 @@ def test_nothing_is_written_if_nothing_matches(spark, tmp_path):
     with pytest.raises(InputError, match="No reading lies within 50 ft"):
         publish_reports(run, str(tmp_path))
     assert list(tmp_path.iterdir()) == []
+
+
+def test_a_folder_of_someone_else_is_left_alone(spark, tmp_path):
+    (tmp_path / "figures").mkdir()
+    with pytest.raises(InputError, match="Not written by this library"):
+        publish_reports(run_of(spark, [(0, 1)]), str(tmp_path))
+    assert (tmp_path / "figures").exists() and not (tmp_path / "tables").exists()
