@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import json
 import os
+import re
+import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from asset_triage.llm.arrays import map_texts, raw_bytes
 
@@ -17,7 +19,10 @@ from asset_triage.llm.arrays import map_texts, raw_bytes
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _MOST_REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 32
-_WORDS_AT_ONCE = 1024
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell the bytes that are no visible Latin-1 character as U+0100 and onwards.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -40,8 +45,9 @@ def token_ids(spark: SparkSession, vocabulary_file: str, text: str = "text") ->
 class _WordEncoder:
     """Gives the same ids as the tokenizer, but asks it only once for each distinct word.
 
-    A byte-level tokenizer always starts a new token at a space or line break that stands right before
-    something other than white space. Texts are cut there. For any other tokenizer they stay whole.
+    A byte-level tokenizer always starts a new token at a space, and on both sides of a line break,
+    that stands right before something other than white space, and at punctuation after a letter.
+    Texts are cut there. For any other kind of tokenizer they stay whole.
     """
 
     def __init__(self, definition: str):
@@ -50,48 +56,61 @@ class _WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(json.loads(definition))
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
 
+        self._by_words = _splits_into_words(self._tokenizer)
+        byte = np.arange(256)
+        in_added_tokens = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._starts_word = (byte > ord(" ")) & self._by_words
+        self._ends_word = self._starts_word & ~np.isin(byte, list(in_added_tokens.encode()))
+        # An added token ends the white space before it, which then is split differently.
+        self._starts_word[[*_WIDE_SPACE_LEADS, ord("<")]] = False
+        self._is_letter = np.array([bytes([each]).isalpha() for each in byte])
+
     def encode(self, texts: pa.Array) -> pa.Array:
         content, bounds = raw_bytes(texts)
-        spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[bounds] = True
-        in_same_text = ~is_cut[spaces + 1]
-        is_cut[spaces[in_same_text & self._starts_word[content[spaces + 1]]]] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        cuts = self._cuts(content, bounds)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-
         distinct = words.dictionary_encode()
-        ids, word_bounds = raw_bytes(self._ids_of(distinct.dictionary.to_pylist()).take(distinct.indices))
+        known = self._known.get
+        found = [known(word) or self._ids_of(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        ids, word_bounds = raw_bytes(pa.array(found, pa.binary()).take(distinct.indices))
         text_bounds = word_bounds[np.searchsorted(cuts, bounds)]
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(text_bounds), pa.py_buffer(ids)])
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[start : start + _WORDS_AT_ONCE]
-            encoded = self._tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encoded, strict=True):
-                found[place] = np.array(encoding.ids, "<u4").tobytes()
-                # Frequent words turn up early, so a full memory needs no eviction.
-                if len(self._known) < _MOST_REMEMBERED and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = found[place]
-        return pa.array(found, pa.binary())
-
-
-def _word_starts(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut ahead of a space or line break that precedes it."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    by_words = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-        and not any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in added)
+    def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[bounds] = True
+        # White space and the common punctuation all come before the digits.
+        at = np.flatnonzero(content[:-1] < ord("0"))
+        sign = content[at]
+        before_word = ~is_cut[at + 1] & self._starts_word[content[at + 1]]
+        line_break = before_word & (sign == ord("\n"))
+        punctuation = self._ends_word[sign] & self._is_letter[content[at - 1]]
+        is_cut[at[before_word & (sign == ord(" ")) | line_break | punctuation]] = True
+        is_cut[at[line_break] + 1] = True
+        return np.flatnonzero(is_cut).astype(np.int32)
+
+    def _ids_of(self, word: str) -> bytes:
+        if self._by_words and _LATIN_WORD.fullmatch(word):
+            # Nothing is left to split, so the word can go straight to the tokenizer's merges.
+            ids = [token.id for token in self._merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        # Frequent words turn up early, so a full memory needs no eviction.
+        if len(self._known) < _MOST_REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = packed
+        return packed
+
+
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(re.fullmatch(r"<\S+>", t.content) and not (t.lstrip or t.rstrip or t.single_word) for t in added)
     )
-    starts_word = (np.arange(256) > ord(" ")) & by_words
-    starts_word[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return starts_word
