@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from asset_triage.llm.expressions import text_of
+from asset_triage.llm.expressions import valid_text_of
 
 # Working arrays take some tens of bytes per byte of text, so a task handles this much at a time.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -26,7 +26,7 @@ def map_texts(column: str, result_type: str, start: Callable[[], Callable[[pa.Ar
             for rows in text_slices(texts):
                 yield compute(texts[rows].cast(pa.string()))
 
-    return F.arrow_udf(apply, result_type)(F.expr(text_of(column)))
+    return F.arrow_udf(apply, result_type)(F.expr(valid_text_of(column)))
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from asset_triage.functions.sql import double, identifier, string
-from asset_triage.llm.expressions import excerpts, strings, text_of
+from asset_triage.llm.expressions import excerpts, strings, valid_text_of
 from asset_triage.scaling.columns import summarize
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -135,7 +135,7 @@ def format_conversations(
     """
     segment = f"coalesce(floor(turn / {turns_per_segment}), -1)" if turns_per_segment else "0L"
     rows = turns.selectExpr(
-        "conv_id", f"{segment} AS segment", "turn", f"{text_of('role')} AS role", f"{_parts(turns, content)} AS parts"
+        "conv_id", f"{segment} AS segment", "turn", f"{valid_text_of('role')} AS role", f"{_parts(turns, content)} AS parts"
     )
     whole = "PARTITION BY conv_id, segment"
     before = f"sum(length(piece)) OVER ({whole} ORDER BY place, part ROWS UNBOUNDED PRECEDING) - length(piece)"
@@ -193,7 +193,7 @@ def _parts(turns: DataFrame, content: str) -> str:
         return f"array(CAST(struct('text', {text}, NULL, NULL, NULL, NULL, NULL) AS {PART}))"
 
     if turns.schema[content].dataType.typeName() != "array":
-        return only(text_of(content))
+        return only(valid_text_of(content))
     return f"if(array_size({identifier(content)}) > 0, {identifier(content)}, {only(string(''))})"
 
 

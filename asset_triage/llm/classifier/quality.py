@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from asset_triage.functions.sql import identifier
 from asset_triage.llm.arrays import map_texts, text_slices
 from asset_triage.llm.classifier.model import SubwordModel, Subwords
-from asset_triage.llm.expressions import text_of
+from asset_triage.llm.expressions import valid_text_of
 from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import summarize
 
@@ -61,7 +61,7 @@ def train_classifier(
     once; a key with both labels gives two examples, and one with several texts gives the least of
     them. A null text is empty. Without any example, every text scores 0.5.
     """
-    texts = docs.selectExpr(f"{identifier(key)} AS key", f"{text_of(text)} AS text")
+    texts = docs.selectExpr(f"{identifier(key)} AS key", f"{valid_text_of(text)} AS text")
     marked = labels.selectExpr(f"{identifier(key)} AS key", f"try_cast({identifier(label)} AS double) AS label")
     usable = marked.where("label IN (0, 1)").distinct().join(texts.select("key").distinct(), "key", "semi")
     drawn = usable.selectExpr("key", "int(label) AS label", f"xxhash64(key, label, {training.seed}) AS draw")

@@ -32,7 +32,7 @@ class PartKind:
 
     Attributes:
         pattern: A Java regular expression. Its only group is the part, and ends where the match ends.
-        cue: A cheap expression that is found in every text in which `pattern` is.
+        cue: A cheap SQL condition on `text` that holds wherever `pattern` is found.
         least_chars: Matches with a shorter part are passed over.
         weak: Whether the part counts only beside a complementary one.
     """
@@ -40,14 +40,15 @@ class PartKind:
     name: str
     role: str
     pattern: str
-    cue: str = "[:=]"
+    cue: str = "contains(text, ':') OR contains(text, '=')"
     least_chars: int = 1
     weak: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""([^\s"',;&]+)"""
-_LONG_RUN = "[A-Za-z0-9+/]{20}"
+# Finds 20 base64 characters in a row by leaping to the last other character within reach.
+_LONG_RUN = "text RLIKE " + string(r"(?s)\A(?:.{0,19}[^\p{Alnum}+/])*+.{20}")
 _URL_PART = r"[^\s:/@]"
 
 KINDS = (
@@ -122,7 +123,8 @@ def _with_spans(work: DataFrame, kinds: Sequence[PartKind], reach: int) -> DataF
     if reach < 0:
         raise ValueError("reach must not be negative")
     suspect, none = _may_hold_credential(kinds), f"CAST(array() AS {_SPANS})"
-    suspects = checkpoint(work.where(suspect).withColumn("row", F.monotonically_increasing_id()))
+    numbered = {"row": F.monotonically_increasing_id(), "text": F.make_valid_utf8("text")}
+    suspects = checkpoint(work.where(suspect).withColumns(numbered))
     reported = _link(_parts(suspects, kinds), reach).where("NOT weak OR partner_start IS NOT NULL")
     span = "struct(kind, role, start, end, weak, partner_start) AS span"
     per_row = summarize(reported, ["row"], spans=f"sort_array(collect_list(struct(start, rank, {span}))).span")
@@ -137,7 +139,7 @@ def _may_hold_credential(kinds: Sequence[PartKind]) -> str:
     for kind in kinds:
         if kind.role == SECRET or not kind.weak:
             by_cue[kind.cue].append(f"text RLIKE {string(kind.pattern)}")
-    return " OR ".join(f"(text RLIKE {string(cue)} AND ({' OR '.join(tests)}))" for cue, tests in by_cue.items())
+    return " OR ".join(f"(({cue}) AND ({' OR '.join(tests)}))" for cue, tests in by_cue.items())
 
 
 def _parts(suspects: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:

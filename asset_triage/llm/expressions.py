@@ -14,8 +14,13 @@ WORD = r"\S+"
 
 
 def text_of(column: str) -> str:
-    """A text column with null read as empty, and broken UTF-8 as replacement characters."""
-    return f"make_valid_utf8(coalesce(string({identifier(column)}), ''))"
+    """A text column with null read as empty."""
+    return f"coalesce(string({identifier(column)}), '')"
+
+
+def valid_text_of(column: str) -> str:
+    """The same with broken UTF-8 as replacement characters, for code that would fail on it."""
+    return f"make_valid_utf8({text_of(column)})"
 
 
 def words(text: str, pattern: str = WORD) -> str:
