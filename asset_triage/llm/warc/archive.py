@@ -17,13 +17,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from asset_triage.functions.sql import identifier, string
-from asset_triage.llm.expressions import text_of
+from asset_triage.functions.sql import string
+from asset_triage.llm.expressions import valid_text_of
 from asset_triage.llm.warc.index import host_key, search_index, url_key, write_index
 from asset_triage.llm.warc.records import READ, WRITTEN, read_records, write_records
 from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.joins import lookup_join
+from asset_triage.scaling.joins import lookup_join, shuffle_partitions
 from asset_triage.sinks.files import Folder
 
 _MANIFEST = "archive.json"
@@ -42,12 +42,12 @@ class Archive:
 
     def captures_of(self, urls: DataFrame, url: str = "url") -> DataFrame:
         """Look up URLs. Each capture that has the key of one of them comes once, however often it is asked for."""
-        keys = urls.selectExpr(f"{url_key(text_of(url))} AS low").distinct()
+        keys = urls.selectExpr(f"{url_key(valid_text_of(url))} AS low").distinct()
         return search_index(keys.selectExpr("low", "low AS high"), self._uri, self._shards)
 
     def captures_under(self, domains: DataFrame, domain: str = "domain") -> DataFrame:
         """Look up all captures of these hosts and their subdomains, each once."""
-        hosts = domains.selectExpr(f"{host_key(text_of(domain))} AS host").distinct()
+        hosts = domains.selectExpr(f"{host_key(valid_text_of(domain))} AS host").distinct()
         prefixes = hosts.selectExpr("explode(array(host || ')', host || ',', host || ':')) AS low")
         ranges = prefixes.selectExpr("low", f"low || {string(_LAST_CHARACTER)} AS high")
         return search_index(ranges, self._uri, self._shards).distinct()
@@ -59,7 +59,9 @@ class Archive:
         the full `payload` and its base32 SHA-1 `payload_digest`. A damaged record fails the job.
         """
         stretch = f"location.offset DIV {_STRETCH_BYTES} AS stretch"
-        dealt = captures.selectExpr("location", "original", stretch).repartition("location.file", "stretch")
+        # Spark would merge these partitions by the few bytes of a location, not by the record behind it.
+        tasks = shuffle_partitions(captures.sparkSession)
+        dealt = captures.selectExpr("location", "original", stretch).repartition(tasks, "location.file", "stretch")
         in_order = dealt.drop("stretch").sortWithinPartitions("location")
         return in_order.mapInArrow(partial(read_records, folder_uri=self._uri), from_arrow_schema(READ))
 
@@ -104,7 +106,7 @@ def write_archive(
 def _plan_records(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     """Decide which pages are revisits. Only digests are aggregated, and only repeated ones joined back."""
     rows = pages.selectExpr(
-        "bigint(page_id) AS page_id", f"{text_of('url')} AS url", f"binary({text_of('html')}) AS payload"
+        "bigint(page_id) AS page_id", f"{valid_text_of('url')} AS url", f"binary({valid_text_of('html')}) AS payload"
     ).selectExpr("*", "unhex(sha2(payload, 256)) AS content")
     groups = summarize(
         rows.where(f"length(payload) >= {revisit_from_bytes}"),
