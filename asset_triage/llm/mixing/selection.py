@@ -27,11 +27,11 @@ from asset_triage.llm.mixing.flow import Arc, Source, route, share_out
 from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import lookup_join
-from asset_triage.scaling.ordering import first_per_group, running_total
+from asset_triage.scaling.ordering import running_total
 
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
-# How many documents beyond the cutoff are tried for the gap that it leaves.
+# About so many documents beyond the cutoff are tried for the gap that it leaves.
 _TOP_UP_TRIES = 256
 
 
@@ -99,7 +99,7 @@ def mix_sources(
         size=f"greatest(bigint({size}), 0L)",
     )
     lots = checkpoint(summarize(work, ["pattern", "ticket"], size="sum(size)"))
-    totals = measure(summarize(lots, ["pattern"], size="sum(size)"))
+    totals = measure(summarize(lots, ["pattern"], size="sum(size)", lots="count(1)"))
     if totals.rows > max_patterns:
         raise InputError(f"The documents have {totals.rows} sets of sources; group them, or raise max_patterns")
     names = {tuple(json.loads(row.pattern)): row for row in sorted(totals.table.collect())}
@@ -121,8 +121,8 @@ def mix_sources(
         supplied[pattern] += tokens
         routed[source] += tokens
     spark = docs.sparkSession
-    plan = [(row.pattern, *divmod(supplied[pattern], max(row.size, 1))) for pattern, row in names.items()]
-    rules = _selection_rules(lots, _table(spark, plan, "pattern string, passes bigint, rest bigint"))
+    plan = [(row.pattern, row.lots, *divmod(supplied[pattern], max(row.size, 1))) for pattern, row in names.items()]
+    rules = _selection_rules(lots, _table(spark, plan, "pattern string, lots bigint, passes bigint, rest bigint"))
     once_more = "coalesce(ticket < cutoff OR array_contains(top_ups, ticket), false)"
     chosen = lookup_join(work, rules, ["pattern"], "left").selectExpr("*", f"passes + int({once_more}) AS copies")
     summary = [(source, source_sizes[source], float(targets[source]), routed[source]) for source in in_order]
@@ -137,14 +137,14 @@ def mix_sources(
 def _selection_rules(lots: DataFrame, plan: DataFrame) -> Measured:
     """Per pattern: the full `passes`, the first ticket that does not fit into the `rest`, and later ones that do."""
     lined_up = running_total(lots, "pattern", "ticket", "size").join(F.broadcast(plan.where("rest > 0")), "pattern")
-    beyond = first_per_group(lined_up.where("running_total > rest"), ["pattern"], ["ticket"], _TOP_UP_TRIES)
-    gaps = summarize(
-        beyond,
-        ["pattern"],
-        cutoff="min(ticket)",
-        gap="max(rest - running_total + size)",
-        following="sort_array(collect_list(struct(ticket, size)))",
+    cutoffs = lined_up.where("running_total > rest AND running_total - size <= rest").selectExpr(
+        "pattern", "lots", "ticket AS cutoff", "rest - running_total + size AS gap"
     )
+    # Tickets are spread evenly over 64 bits, so this span holds about as many lots in every pattern.
+    follows = f"ticket >= cutoff AND (double(ticket) - cutoff) * lots < {_TOP_UP_TRIES} * pow(2, 64)"
+    following = "sort_array(collect_list(struct(ticket, size)))"
+    beyond = lots.join(F.broadcast(cutoffs), "pattern").where(follows)
+    gaps = summarize(beyond, ["pattern", "cutoff", "gap"], following=following)
     top_ups = """aggregate(following, struct(gap, CAST(array() AS array<bigint>) AS tickets),
         (so_far, lot) -> if(lot.size > so_far.gap, so_far,
             struct(so_far.gap - lot.size AS gap, array_append(so_far.tickets, lot.ticket) AS tickets))).tickets"""
