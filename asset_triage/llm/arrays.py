@@ -8,17 +8,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from asset_triage.llm.expressions import valid_text_of
 
 # Working arrays take some tens of bytes per byte of text, so a task handles this much at a time.
 SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def map_texts(column: str, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]) -> Column:
-    """One value per text of `column`. Each task calls `start` once and feeds slices of texts to its result."""
+def map_texts(
+    spark: SparkSession, column: str, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
+) -> Column:
+    """One value per text of `column`. Each task calls `start` once and feeds slices of texts to its result.
+
+    Every Arrow batch is held several times outside the heap. So a session that does not limit their
+    size is given a limit of two slices.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()

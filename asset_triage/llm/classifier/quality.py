@@ -98,7 +98,7 @@ def drop_low_quality(docs: DataFrame, model: SubwordModel, text: str = "text", l
 
 def _score(docs: DataFrame, model: SubwordModel, text: str) -> Column:
     shared = _share(docs, model)
-    return map_texts(text, "double", lambda: cloudpickle.loads(shared.value).scores)
+    return map_texts(docs.sparkSession, text, "double", lambda: cloudpickle.loads(shared.value).scores)
 
 
 def _share(df: DataFrame, model: SubwordModel) -> Broadcast:

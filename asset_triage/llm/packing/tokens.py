@@ -39,7 +39,7 @@ def token_ids(spark: SparkSession, vocabulary_file: str, text: str = "text") ->
     No special tokens are added. The file is read where the job is submitted and sent to the executors.
     """
     definition = spark.sparkContext.broadcast(Path(vocabulary_file).read_text(encoding="utf-8"))
-    return map_texts(text, "binary", lambda: _WordEncoder(definition.value).encode)
+    return map_texts(spark, text, "binary", lambda: _WordEncoder(definition.value).encode)
 
 
 class _WordEncoder:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
 from asset_triage.llm.arrays import map_texts, ranges, raw_bytes, split_words, starts_of
 
@@ -17,7 +17,7 @@ _SEED = 42
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
-def simhash(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
+def simhash(spark: SparkSession, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of the whole text in a column, as a signed 64-bit number.
 
     A to Z are lower-cased and words end at ASCII white space. Each run of `shingle_words` words,
@@ -26,7 +26,7 @@ def simhash(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
-    return map_texts(text, "bigint", lambda: partial(_fingerprints, shingle_words=shingle_words))
+    return map_texts(spark, text, "bigint", lambda: partial(_fingerprints, shingle_words=shingle_words))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

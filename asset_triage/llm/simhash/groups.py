@@ -40,8 +40,8 @@ def group_near_duplicates(
     too, but never names a group, so a group of nothing else has a null `component_id`. Repeated rows
     stay repeated, other columns are ignored, and no rows give no rows.
     """
-    rows = checkpoint(docs.select(identifier(key), simhash(text, shingle_words)).toDF("key", "fingerprint"))
-    leaders = _leaders(rows, "key", radius)
+    rows = _fingerprinted(docs, identifier(key), text, shingle_words)
+    leaders = _leaders(rows, radius)
     return lookup_join(rows, leaders, ["fingerprint"], "left").selectExpr(
         f"key AS {identifier(key)}", "fingerprint", "coalesce(leader, key) AS component_id"
     )
@@ -57,10 +57,10 @@ def drop_near_duplicates(
     """
     own_key, own_text = identifier(key), identifier(text)
     identity = f"struct({own_key} IS NULL AS unnamed, {own_key} AS key, xxhash64({own_text}) AS text)"
-    rows = checkpoint(docs.select(F.expr(identity), simhash(text, shingle_words)).toDF("identity", "fingerprint"))
-    grouped = lookup_join(rows, _leaders(rows, "identity", radius), ["fingerprint"])
+    rows = _fingerprinted(docs, identity, text, shingle_words)
+    grouped = lookup_join(rows, _leaders(rows, radius), ["fingerprint"])
     verdicts = summarize(
-        grouped.selectExpr("to_json(identity) AS name", "identity <=> leader AS leads"), ["name", "leads"], n="count(1)"
+        grouped.selectExpr("to_json(key) AS name", "key <=> leader AS leads"), ["name", "leads"], n="count(1)"
     )
     # Most rows are alone or lead their group once, and need no entry.
     verdicts = measure(verdicts.where("NOT leads OR n > 1").drop("n"), repeated="count_if(leads)")
@@ -90,9 +90,14 @@ def group_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, bucket_siz
     return connected_components(forest.selectExpr("a", "b", "b AS place")).withColumnRenamed("node", "fingerprint")
 
 
-def _leaders(rows: DataFrame, order: str, radius: int) -> Measured:
-    """The least `order` of each fingerprint's group, for the groups of more than one row."""
-    distinct = checkpoint(summarize(rows, ["fingerprint"], first=f"min({order})", copies="count(1)"))
+def _fingerprinted(docs: DataFrame, key: str, text: str, shingle_words: int) -> DataFrame:
+    fingerprint = simhash(docs.sparkSession, text, shingle_words)
+    return checkpoint(docs.select(F.expr(key), fingerprint).toDF("key", "fingerprint"))
+
+
+def _leaders(rows: DataFrame, radius: int) -> Measured:
+    """The least `key` of each fingerprint's group, for the groups of more than one row."""
+    distinct = checkpoint(summarize(rows, ["fingerprint"], first="min(key)", copies="count(1)"))
     labelled = distinct.join(group_fingerprints(distinct, radius), "fingerprint", "left")
     members = checkpoint(
         labelled.where("label IS NOT NULL OR copies > 1").selectExpr(
