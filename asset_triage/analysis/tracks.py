@@ -51,11 +51,12 @@ def dark_road_stretches(
 ) -> DataFrame:
     """The unbroken chains of low fixes whose ends lie `least_span_ft` or more apart, with or without lights."""
     step = _feet("before", "fix")
+    began = f"max(if(link_ft IS NULL, fix.at, NULL)) {_ALONG_LEG} AS began"
     dark = (
         _fixes(run.raw, gap_seconds)
         .where("fix.low > 0")
         .selectExpr("*", f"if(before.low > 0 AND {step} <= {double(link_ft)}, {step}, NULL) AS link_ft")
-        .selectExpr("device_id", "leg", "fix.*", "link_ft", f"max(if(link_ft IS NULL, fix.at, NULL)) {_ALONG_LEG} began")
+        .selectExpr("device_id", "leg", "fix.*", "link_ft", began)
     )
     matched = run.matcher.index.nearest(checkpoint(dark), keep_unmatched=True)
     end = "struct(at, latitude, longitude)"
