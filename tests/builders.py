@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from asset_triage import STREETLIGHTS, SurveyRun, asset_registry
+from asset_triage import ROADWAY_LIGHTS, STREETLIGHTS, SurveyRun, asset_registry
 from asset_triage.scaling.joins import BROADCAST_LIMIT_SETTING
 from asset_triage.settings import DEFAULTS
 from asset_triage.streaming.readings import READING_SCHEMA
 
+CITY, ROADS = STREETLIGHTS.source, ROADWAY_LIGHTS.source
 FEET_PER_DEGREE = math.radians(1) * 6371000 / 0.3048
 FIRST_DELIVERY = date(2025, 1, 20)
 STREETLIGHT_SCHEMA = "source_row bigint, facilityid string, lat_ string, long_ string"
@@ -95,6 +96,28 @@ def lights_at(spark, *feet):
     return asset_registry({STREETLIGHTS: frame(spark, rows, STREETLIGHT_SCHEMA)})
 
 
+def listed(name, latitude=10, longitude=20, **attributes):
+    """One row for `inventory`."""
+    position = {"lat_": latitude, "long_": longitude}
+    return name, {column: None if value is None else str(value) for column, value in position.items()} | attributes
+
+
+def inventory(spark, layer, *rows):
+    """A mapping from `layer` to a sheet of the `listed` rows, numbered from 0."""
+    columns = ", ".join(f"{name} string" for name in (layer.id_column, "lat_", "long_", *layer.attributes))
+    records = [{"source_row": number, layer.id_column: name, **cells} for number, (name, cells) in enumerate(rows)]
+    return {layer: frame(spark, records, f"source_row bigint, {columns}")}
+
+
+def seen(feet, low=0, total=1, lux=5, **others):
+    """`total` readings that far north of the first light of `lights_at`, the first `low` of them low."""
+    return [reading(north(feet), 20, lux, int(number < low), **others) for number in range(total)]
+
+
+def run_on(spark, rows, lights=(0,)):
+    return SurveyRun(readings(spark, rows), lights_at(spark, *lights))
+
+
 def visits(light, low, total, lux=5, **others):
     return [reading(10 + light, 20, lux, int(number < low), **others) for number in range(total)]
 

@@ -2,12 +2,10 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from asset_triage import SurveyRun
 from asset_triage.analysis import history, planning, tracks
-from tests.builders import lights_at, north, reading, readings
+from tests.builders import CITY, north, reading, run_on
 from tests.compare import assert_same_rows
 
-CITY = "city_streetlight"
 MIDNIGHT = datetime(2025, 2, 1, tzinfo=UTC)
 DAY = 86_400
 
@@ -20,10 +18,6 @@ def fix(seconds, feet=0, low=1, device=1):
     return reading(north(feet), low=low, recorded_at=at(seconds), device_id=device)
 
 
-def run_on(spark, rows, lights=(0,)):
-    return SurveyRun(readings(spark, rows), lights_at(spark, *lights))
-
-
 def on_days(*diaries):
     """For lights 1,000 ft apart, one character per day: dark, good, half dark or not surveyed."""
     flags = {"d": [1], "g": [1, 0, 0], "h": [1, 0], ".": []}

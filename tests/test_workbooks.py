@@ -1,12 +1,14 @@
+import pyarrow.parquet as pq
 import pytest
 
 from asset_triage import ROADWAY_LIGHTS, STREETLIGHTS
 from asset_triage.queries import files
 from asset_triage.sources.workbooks import read_workbook_folders, scan_asset_workbooks
 from asset_triage.sources.xlsx import read_sheet
-from tests.builders import WORKBOOK_SCHEMA, RawCell, frame, workbook
+from tests.builders import CITY, ROADS, WORKBOOK_SCHEMA, RawCell, frame, workbook
+from tests.compare import assert_same_rows
+from tests.plain_workbooks import asset_rows
 
-CITY, ROADS = STREETLIGHTS.source, ROADWAY_LIGHTS.source
 CITY_ROWS = [
     ["long_", "Other", "FACILITYID", "lat_", "Roadway", "lat_"],
     [2, None, " 07", 1.5, "ignored", 9],
@@ -87,9 +89,8 @@ def test_workbooks_from_a_file_and_from_a_folder(spark, tmp_path):
     assert scan.refused.select("file_name", "status").collect() == [("b.xlsx", "unreadable")]
 
 
-def test_the_given_export_mostly_repeats_the_given_inventories(spark, data_dir, expected):
-    listed = {
-        (row["asset_source"], row["asset_id"], row["asset_latitude"]) for row in expected.rows("standardized_rows")
-    }
-    rows = files.scan_asset_workbooks(spark, data_dir).select("asset_source", "asset_id", "lat_").collect()
-    assert sum(tuple(row) in listed for row in rows) > 0.8 * len(rows) > 0
+def test_the_given_export_equals_a_plain_reading_cell_by_cell(spark, data_dir):
+    uploads = pq.read_table(f"{data_dir}/asset_workbooks.parquet").to_pylist()
+    expected = [row for upload in uploads for row in asset_rows(upload)]
+    assert {row[2] for row in expected} == {CITY, ROADS}
+    assert_same_rows(files.scan_asset_workbooks(spark, data_dir).collect(), expected)
