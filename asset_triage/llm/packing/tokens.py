@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import struct
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -19,10 +21,11 @@ from asset_triage.llm.arrays import map_texts, raw_bytes
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _MOST_REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 32
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # Byte-level vocabularies spell the bytes that are no visible Latin-1 character as U+0100 and onwards.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
+_STAND_INS = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
+_BYTE_SPELLING = "".join(map(chr, range(256))).translate(_STAND_INS)
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -57,7 +60,7 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
         self._by_words = _splits_into_words(self._tokenizer)
         byte = np.arange(256)
@@ -73,9 +76,7 @@ class _WordEncoder:
         cuts = self._cuts(content, bounds)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         distinct = words.dictionary_encode()
-        known = self._known.get
-        found = [known(word) or self._ids_of(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        ids, word_bounds = raw_bytes(pa.array(found, pa.binary()).take(distinct.indices))
+        ids, word_bounds = raw_bytes(self._ids_of(distinct.dictionary).take(distinct.indices))
         text_bounds = word_bounds[np.searchsorted(cuts, bounds)]
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(text_bounds), pa.py_buffer(ids)])
 
@@ -92,17 +93,25 @@ class _WordEncoder:
         is_cut[at[line_break] + 1] = True
         return np.flatnonzero(is_cut).astype(np.int32)
 
-    def _ids_of(self, word: str) -> bytes:
-        if self._by_words and _LATIN_WORD.fullmatch(word):
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        keys = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, keys)), pa.binary())
+        is_new = found.is_null()
+        new = keys[is_new.to_numpy(zero_copy_only=False)].tolist()
+        plain = pc.match_substring_regex(words.filter(is_new), _LATIN_WORD).to_numpy(zero_copy_only=False)
+        packed = list(map(self._tokenize, new, (plain & self._by_words).tolist()))
+        # Frequent words turn up early, so a full memory needs no eviction.
+        if len(self._known) < _MOST_REMEMBERED:
+            self._known.update(pair for pair in zip(new, packed, strict=True) if len(pair[0]) <= _LONGEST_REMEMBERED)
+        return pc.replace_with_mask(found, is_new, pa.array(packed, pa.binary()))
+
+    def _tokenize(self, word: bytes, is_plain: bool) -> bytes:
+        if is_plain:
             # Nothing is left to split, so the word can go straight to the tokenizer's merges.
-            ids = [token.id for token in self._merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+            ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", _BYTE_SPELLING)[0])]
         else:
-            ids = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        # Frequent words turn up early, so a full memory needs no eviction.
-        if len(self._known) < _MOST_REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
-            self._known[word] = packed
-        return packed
+            ids = self._tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
