@@ -11,7 +11,7 @@ from asset_triage.operators.cleaning import clean_readings, mark_eligible, parse
 from asset_triage.operators.registry import ASSET_KEY, POSITION
 from asset_triage.operators.spatial.grid import Grid
 from asset_triage.operators.spatial.nearest import AssetIndex
-from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
+from asset_triage.scaling.checkpoints import measure
 from asset_triage.scaling.joins import key_sample, lookup_join
 from asset_triage.settings import DEFAULTS
 
@@ -60,26 +60,22 @@ class Matcher:
         """Positions that reveal hot cells, from a scan of two columns. None if the join needs no shuffle."""
         if self.index.cells.is_broadcast:
             return None
-        return valid_coordinates(parse_fields(key_sample(raw.select(*_COORDINATES)), _COORDINATES))
+        return _positions(key_sample(raw.select(*_COORDINATES)))
 
     def rows_near(self, raw: DataFrame, lights: DataFrame) -> DataFrame:
         """The raw rows in the cells around `lights`, among them all that have one of those in range."""
         cells = self._grid.cover(lights.select(*POSITION), *POSITION).select("_cell").distinct()
-        return self._rows_in(raw, measure(cells))
-
-    def _match(self, raw: DataFrame, clean: Callable[[DataFrame], DataFrame], keep_unmatched: bool) -> DataFrame:
-        points, cells, sample = clean(raw), self.index.cells, self.position_sample(raw)
-        if not cells.has_crowded_cells:
-            return self.index.nearest(points, keep_unmatched, sample)
-        # Three joins consult the sample, and each would scan the readings for it again.
-        sample = None if sample is None else checkpoint(sample)
-        in_crowds = clean(self._rows_in(raw, cells.crowded_cells, sample))
-        return self.index.nearest(points, keep_unmatched, sample, in_crowds)
-
-    def _rows_in(self, raw: DataFrame, cells: Measured, sample: DataFrame | None = None) -> DataFrame:
-        """Pick raw rows by their cell. Nothing but their coordinates is parsed for that."""
         position = [f"_{name}" for name in _COORDINATES]
         located = valid_coordinates(parse_fields(raw, _COORDINATES, "_"), *position)
         placed = located.selectExpr("*", f"{self._grid.cell_of(*position)} AS _cell")
-        sample = None if sample is None else sample.selectExpr(f"{self._grid.cell_of(*_COORDINATES)} AS _cell")
-        return lookup_join(placed, cells, ["_cell"], sample=sample).drop("_cell", *position)
+        return lookup_join(placed, measure(cells), ["_cell"]).drop("_cell", *position)
+
+    def _match(self, raw: DataFrame, clean: Callable[[DataFrame], DataFrame], keep_unmatched: bool) -> DataFrame:
+        points = clean(raw)
+        positions = _positions(raw) if self.index.cells.has_crowded_cells else None
+        return self.index.nearest(points, keep_unmatched, self.position_sample(raw), positions)
+
+
+def _positions(raw: DataFrame) -> DataFrame:
+    """The valid positions of raw rows. No other column is read for them."""
+    return valid_coordinates(parse_fields(raw.select(*_COORDINATES), _COORDINATES))

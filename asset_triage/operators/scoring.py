@@ -41,9 +41,9 @@ def asset_stats(matches: DataFrame, by: Sequence[str] = ("asset_index",), **more
     return summarize(matches, by, **COUNTERS, **more)
 
 
-def merge_stats(partial_stats: DataFrame, by: Sequence[str] = ("asset_index",)) -> DataFrame:
-    """Add up counters that were taken over separate readings."""
-    return summarize(partial_stats, by, **{name: f"sum({name})" for name in COUNTERS})
+def merge_stats(partial_stats: DataFrame, by: Sequence[str] = ("asset_index",), **more: str) -> DataFrame:
+    """Add up counters that were taken over separate readings. `more` SQL aggregates come before them."""
+    return summarize(partial_stats, by, **more, **{name: f"sum({name})" for name in COUNTERS})
 
 
 def asset_metrics(stats: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,13 @@ from asset_triage.scaling.joins import fits_broadcast, lookup_join
 from asset_triage.scaling.ordering import first_per_group
 
 # The longest list that a cell holds. A cell with more candidates is marked as crowded, and the
-# points in it are handed back to the caller, which finds their partners through `BoxLevels`.
+# caller finds the partners of the points in it through `BoxLevels`.
 CELL_CAPACITY = 256
 
 _IS_CROWDED = "array_size(_candidates) <=> 0"
+# A position as a cell of its own. The key is negative, unlike those of a grid. Positions that happen
+# to share one pool their candidates, which changes no answer.
+_OWN_CELL = "xxhash64(latitude, longitude) | shiftleft(1L, 63)"
 
 
 def as_sites(assets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -67,6 +71,11 @@ class CellLists:
         candidates = f"if(count(1) > {CELL_CAPACITY}, array(), sort_array(collect_list(site)))"
         return cls(grid, summarize(entries, ["_cell"], _candidates=candidates))
 
+    def for_positions(self, shortlist: DataFrame) -> CellLists:
+        """Lists to use in the place of the crowded cells, from the few rows of `site` that each position has."""
+        lists = summarize(shortlist, [f"{_OWN_CELL} AS _cell"], _candidates="sort_array(collect_set(site))")
+        return CellLists(self._grid, lists)
+
     @property
     def is_broadcast(self) -> bool:
         """Whether the lists are small enough for points to be joined where they are read."""
@@ -77,24 +86,42 @@ class CellLists:
         """The `_cell` of each crowded cell."""
         return measure(self._lists.table.where(_IS_CROWDED).select("_cell"))
 
-    def probe(self, points: DataFrame, how: str = "inner", sample: DataFrame | None = None) -> DataFrame:
-        """Join the points outside crowded cells to the `_candidates` of their cells."""
-        joined = self._join(points, self._lists, how, sample).selectExpr("*", "cos(radians(latitude)) AS _cosine")
+    def probe(
+        self,
+        points: DataFrame,
+        how: str = "inner",
+        sample: DataFrame | None = None,
+        by_position: CellLists | None = None,
+    ) -> DataFrame:
+        """Join the points to the `_candidates` of their cells.
+
+        Args:
+            by_position: The lists `for_positions` in crowded cells. Without them, points there are left out.
+        """
+        lists, placed, sample = self._lists, self._placed(points), self._placed(sample)
+        if by_position:
+            more = by_position._lists
+            lists = Measured(lists.table.union(more.table), lists.rows + more.rows, lists.size + more.size)
+            placed, sample = self._split_crowds(placed, sample), sample and self._split_crowds(sample, sample)
+        joined = lookup_join(placed, lists, ["_cell"], how, sample)
+        joined = joined.selectExpr("* EXCEPT (_cell)", "cos(radians(latitude)) AS _cosine")
         return joined.where(f"NOT {_IS_CROWDED}") if self.has_crowded_cells else joined
 
-    def crowded_points(self, points: DataFrame, sample: DataFrame | None = None) -> DataFrame | None:
-        """The points that `probe` leaves out, as a checkpoint; None if there are none."""
-        if not self.has_crowded_cells:
-            return None
-        found = measure(self._join(points, self.crowded_cells, "inner", sample))
-        return found.table if found.rows else None
+    def crowded_points(self, points: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+        """The points that lie in crowded cells."""
+        found = lookup_join(self._placed(points), self.crowded_cells, ["_cell"], sample=self._placed(sample))
+        return found.drop("_cell")
 
     def near_crowds(self, sites: DataFrame) -> DataFrame:
         """Of the sites that were given to `covering`, those that a crowded point may have in range."""
         entries = self._grid.cover(sites, "site.latitude", "site.longitude")
         return lookup_join(entries, self.crowded_cells, ["_cell"]).select("site").distinct()
 
-    def _join(self, points: DataFrame, cells: Measured, how: str, sample: DataFrame | None) -> DataFrame:
-        cell = f"{self._grid.cell_of('latitude', 'longitude')} AS _cell"
-        sample = None if sample is None else sample.selectExpr(cell)
-        return lookup_join(points.selectExpr("*", cell), cells, ["_cell"], how, sample).drop("_cell")
+    def _placed(self, points: DataFrame | None) -> DataFrame | None:
+        return points and points.selectExpr("*", f"{self._grid.cell_of('latitude', 'longitude')} AS _cell")
+
+    def _split_crowds(self, placed: DataFrame, sample: DataFrame | None) -> DataFrame:
+        """Move each point of a crowded cell into the cell of its own position."""
+        marks = replace(self.crowded_cells, table=self.crowded_cells.table.selectExpr("_cell", "true AS _crowded"))
+        marked = lookup_join(placed, marks, ["_cell"], "left", sample)
+        return marked.selectExpr("* EXCEPT (_cell, _crowded)", f"if(_crowded, {_OWN_CELL}, _cell) AS _cell")

@@ -16,7 +16,7 @@ from asset_triage.operators.spatial.cells import CellLists, as_sites, separation
 from asset_triage.operators.spatial.grid import Grid
 from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import evaluate_once, summarize
-from asset_triage.scaling.joins import lookup_join
+from asset_triage.scaling.joins import fits_broadcast, key_sample
 from asset_triage.scaling.ordering import first_per_group
 
 # The least and the most candidates per list whose distances are spelled out in the plan. The least
@@ -26,6 +26,8 @@ _SPELLED_OUT = (6, 16)
 # Without a radius, points share one search per cell of this grid.
 _SHARED_SEARCH = Grid(radius_ft=150.0)
 
+_POSITION = ["latitude", "longitude"]
+
 
 @dataclass(frozen=True)
 class _Place:
@@ -64,17 +66,18 @@ class AssetIndex:
         points: DataFrame,
         keep_unmatched: bool = False,
         sample: DataFrame | None = None,
-        in_crowds: DataFrame | None = None,
+        positions: DataFrame | None = None,
     ) -> DataFrame:
         """Add `asset_index` and `matched_distance_ft` to the points that have an asset in range.
 
         Args:
             keep_unmatched: Keep the other points too, with nulls in the new columns.
             sample: A sample of the points, as for `lookup_join`.
-            in_crowds: The points in crowded cells, for callers that can pick them ahead of costly steps.
+            positions: The positions of all points, and perhaps more, for callers that can get them
+                without costly steps. They are read only if a cell is crowded.
         """
         how = "left" if keep_unmatched else "inner"
-        closest = _closest(points, self.cells, lambda: self._boxes, self._places, how, sample, in_crowds)
+        closest = _closest(points, self.cells, lambda: self._boxes, self._places, how, sample, positions)
         if not keep_unmatched:
             closest = closest.where(f"matched_distance_ft <= {self._radius}")
         in_range = [
@@ -122,16 +125,30 @@ def _closest(
     places: Sequence[_Place],
     how: str = "inner",
     sample: DataFrame | None = None,
-    in_crowds: DataFrame | None = None,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the columns of each place. The boxes are built only if a point lies in a crowded cell."""
-    listed = lists.probe(points, how, sample).selectExpr("*", f"{_separations(lists)} AS _apart")
-    closest = _pick_from_list(listed, places)
-    crowded = lists.crowded_points(points if in_crowds is None else in_crowds, sample)
-    return closest if crowded is None else closest.unionByName(_pick_from_boxes(crowded, boxes(), places))
-
+    """Add the columns of each place, in one pass over the points.
 
-def _separations(lists: CellLists) -> str:
+    Crowded cells are searched beforehand, once per distinct position in them. The boxes are built
+    only if there is such a position.
+    """
+    by_position = None
+    if lists.has_crowded_cells:
+        positions = positions or points.select(*_POSITION)
+        sample = sample or key_sample(positions)
+        if not fits_broadcast(lists.crowded_cells):
+            # Several joins consult the sample then, and each would scan the points for it again.
+            sample = checkpoint(sample)
+        crowded = measure(lists.crowded_points(positions, sample).distinct())
+        if crowded.rows:
+            by_position = lists.for_positions(_search_boxes(crowded.table, boxes(), len(places)))
+
+    longest = max(lists.longest, by_position.longest if by_position else 0)
+    listed = lists.probe(points, how, sample, by_position)
+    return _pick_from_list(listed.selectExpr("*", f"{_separations(longest, lists.mean_length)} AS _apart"), places)
+
+
+def _separations(longest: int, mean_length: float) -> str:
     """SQL for the separation from each of a point's `_candidates`, perhaps padded with nulls.
 
     Spark interprets `transform`, at three times the cost of generated code. So all but the rare
@@ -142,9 +159,9 @@ def _separations(lists: CellLists) -> str:
     def spelled_out(length: int) -> str:
         return f"array({', '.join(separation(f'get(_candidates, {slot})') for slot in range(length))})"
 
-    if lists.longest <= least:
-        return spelled_out(max(lists.longest, 1))
-    usual = max(least, min(round(2.5 * lists.mean_length), most))
+    if longest <= least:
+        return spelled_out(max(longest, 1))
+    usual = max(least, min(round(2.5 * mean_length), most))
     looped = f"transform(_candidates, site -> {separation('site')})"
     return f"if(array_size(_candidates) > {usual}, {looped}, {spelled_out(usual)})"
 
@@ -159,14 +176,7 @@ def _pick_from_list(listed: DataFrame, places: Sequence[_Place]) -> DataFrame:
     return evaluate_once(listed, **places[-1].columns(*winner)).drop("_candidates", "_cosine", "_apart")
 
 
-def _pick_from_boxes(points: DataFrame, boxes: BoxLevels, places: Sequence[_Place]) -> DataFrame:
-    """Points without a list are searched once per distinct position."""
-    position = ["latitude", "longitude"]
-    shortlist = boxes.shortlist(points, position, len(places)).selectExpr("*", f"{SITE_DISTANCE} AS feet")
-    ordered = first_per_group(shortlist, position, ["feet", "site.asset_index"], len(places), "place")
-    picks = {
-        name: f"max(if(place = {number}, {value}, NULL))"
-        for number, place in enumerate(places, start=1)
-        for name, value in place.columns("site", "feet").items()
-    }
-    return lookup_join(points, measure(summarize(ordered, position, **picks)), position)
+def _search_boxes(positions: DataFrame, boxes: BoxLevels, places: int) -> DataFrame:
+    """Each position with the `site` of its nearest `places` assets."""
+    shortlist = boxes.shortlist(positions, _POSITION, places).selectExpr("*", f"{SITE_DISTANCE} AS feet")
+    return first_per_group(shortlist, _POSITION, ["feet", "site.asset_index"], places)

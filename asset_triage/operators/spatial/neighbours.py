@@ -8,6 +8,7 @@ from asset_triage.functions.geo import haversine_to_ft
 from asset_triage.functions.sql import double
 from asset_triage.operators.spatial.boxes import SITE_DISTANCE, BoxLevels
 from asset_triage.operators.spatial.cells import CellLists, as_sites, separation
+from asset_triage.scaling.checkpoints import measure
 from asset_triage.scaling.columns import summarize
 
 
@@ -37,14 +38,18 @@ def points_in_range(assets: DataFrame, points: DataFrame, radius_ft: float, bund
         .selectExpr("site.asset_index", *point, f"{haversine_to_ft(separation('site'))} AS distance_ft", "1L AS weight")
         .where(f"distance_ft <= {double(radius_ft)}")
     )
-    crowded = lists.crowded_points(points)
-    if crowded is None:
+    if not lists.has_crowded_cells:
         return pairs
 
-    # Here the roles turn: the points are boxed, and each asset searches them.
+    left_out = lists.crowded_points(points)
     if bundle:
-        crowded = summarize(crowded, ["latitude", "longitude"], point_id="min(point_id)", weight="count(1)")
-    boxes = BoxLevels(crowded.selectExpr("*", f"struct({', '.join(point)}) AS site"))
+        left_out = summarize(left_out, ["latitude", "longitude"], point_id="min(point_id)", weight="count(1)")
+    crowded = measure(left_out)
+    if not crowded.rows:
+        return pairs
+
+    # Here the roles turn: the points are boxed, and each asset searches them.
+    boxes = BoxLevels(crowded.table.selectExpr("*", f"struct({', '.join(point)}) AS site"))
     found = boxes.within(lists.near_crowds(sites).select("site.*"), radius_ft, bundle)
     return pairs.unionByName(found.selectExpr("asset_index", "site.*", f"{SITE_DISTANCE} AS distance_ft", "weight"))
 

@@ -103,9 +103,13 @@ class Draft(Edition):
     Where a method takes `by`, that is SQL for a row's partition: a date or whole number, never null.
     """
 
-    def replace(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, or the whole of each partition that they touch. Returns them as written."""
-        return self._write(name, rows, by, appending=False)
+    def replace(self, name: str, rows: DataFrame, by: str | None = None, gathered: bool = False) -> DataFrame:
+        """Make `rows` the whole table, or the whole of each partition that they touch. Returns them as written.
+
+        Args:
+            gathered: The rows of each partition already lie together, and need no shuffle.
+        """
+        return self._write(name, rows, by, appending=False, gathered=gathered)
 
     def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Add `rows` to the table, and return them as written."""
@@ -148,10 +152,11 @@ class Draft(Edition):
             self.root.move(f"{self.subfolder}/{name}", name)
         return edition
 
-    def _write(self, name: str, rows: DataFrame, by: str | None, appending: bool) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, by: str | None, appending: bool, gathered: bool = False) -> DataFrame:
         place = f"{self.subfolder}/{name}"
         if by:
-            divided = rows.selectExpr("*", f"{by} AS {_PARTITION}").hint("rebalance", _PARTITION)
+            divided = rows.selectExpr("*", f"{by} AS {_PARTITION}")
+            divided = divided if gathered else divided.hint("rebalance", _PARTITION)
             divided.write.partitionBy(_PARTITION).parquet(self.root.path(place))
             paths = {each.partition("=")[2]: f"{place}/{each}" for each in self.root.list(place) if "=" in each}
         else:

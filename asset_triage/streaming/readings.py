@@ -211,7 +211,7 @@ def _flag_changes(history: DataFrame, settings: Settings) -> DataFrame:
 
 def _count(batch: DataFrame, draft: Draft, matcher: Matcher) -> None:
     added, buckets = _with_buckets(asset_stats(matcher.matches(batch)))
-    _replace_buckets(draft, merge_stats(draft.with_stored(COUNTERS, added, buckets)), buckets, matcher)
+    _replace_buckets(draft, draft.with_stored(COUNTERS, added, buckets), buckets, matcher)
 
 
 def _bucket() -> str:
@@ -224,9 +224,16 @@ def _with_buckets(counters: DataFrame) -> tuple[DataFrame, list[int]]:
     return measured.table, measured.metrics["buckets"]
 
 
-def _replace_buckets(draft: Draft, totals: DataFrame, buckets: list[int], matcher: Matcher) -> None:
-    lights = matcher.registry.where(F.expr(_bucket()).isin(buckets))
-    draft.replace(COUNTERS, with_asset_key(totals, lights), by=_bucket())
+def _replace_buckets(draft: Draft, counters: DataFrame, buckets: list[int], matcher: Matcher) -> None:
+    """Store the sums of `counters`, which has a row or two per light, under each light's name.
+
+    The names come along as further rows, so one shuffle by bucket adds up, names and gathers the files.
+    """
+    names = matcher.registry.where(F.expr(_bucket()).isin(buckets)).select("asset_index", *ASSET_KEY)
+    rows = names.unionByName(counters, allowMissingColumns=True).selectExpr("*", f"{_bucket()} AS bucket")
+    name = {part: f"max({part})" for part in ASSET_KEY}
+    totals = merge_stats(rows.repartition("bucket"), ["bucket", "asset_index"], **name)
+    draft.replace(COUNTERS, totals.where("observation_count > 0").drop("bucket"), by=_bucket(), gathered=True)
 
 
 def _only(stream: DataFrame, *more: str) -> DataFrame:

@@ -13,19 +13,23 @@ from tests.builders import AS_IF_LARGE, lights_at, readings, seen, session_setti
     ("broadcast_bytes", "crowded", "passes"),
     [(DEFAULT_BROADCAST_LIMIT, False, 1), (DEFAULT_BROADCAST_LIMIT, True, 2), (0, False, 2), (0, True, 3)],
 )
-def test_salting_and_crowded_cells_each_add_one_pass(spark, tmp_path, broadcast_bytes, crowded, passes):
+def test_salting_and_crowded_cells_each_add_a_pass_over_the_coordinates_alone(
+    spark, tmp_path, broadcast_bytes, crowded, passes
+):
     rows = seen(0, total=100) + seen(5000, total=100)
     readings(spark, rows).write.parquet(str(tmp_path / "readings"))
-    scanned = spark.sparkContext.accumulator(0)
+    reads = {column: spark.sparkContext.accumulator(0) for column in ("latitude", "lux_mean")}
 
-    def tally(_):
-        scanned.add(1)
-        return True
+    def counted(column):
+        def tally(value):
+            reads[column].add(1)
+            return value
 
-    counted = F.udf(tally, "boolean").asNondeterministic()
-    raw = spark.read.parquet(str(tmp_path / "readings")).coalesce(1).where(counted("reading_id"))
+        return F.udf(tally, "string")(column)
+
+    raw = spark.read.parquet(str(tmp_path / "readings")).coalesce(1).withColumns({name: counted(name) for name in reads})
     registry = lights_at(spark, 5000, *[step / 100 for step in range(CELL_CAPACITY + 1 if crowded else 1)])
     with session_settings(spark, AS_IF_LARGE | {BROADCAST_LIMIT_SETTING: str(broadcast_bytes)}):
         ranked = SurveyRun(raw, registry).ranked.select("asset_id", "observation_count").collect()
     assert sorted(ranked) == [("0", 100), ("1", 100)]
-    assert scanned.value == passes * len(rows)
+    assert (reads["latitude"].value, reads["lux_mean"].value) == (passes * len(rows), len(rows))
