@@ -15,6 +15,10 @@ _CONFIG = {
     "spark.sql.files.openCostInBytes": "1m",
     # One report run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a copy of the session. With a class loader of its own, it would compile all code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column was built takes several calls to the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

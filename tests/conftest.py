@@ -13,13 +13,11 @@ from tests.compare import ExpectedResults
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # On inputs this small, planning and code generation take most of the time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

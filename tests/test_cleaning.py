@@ -5,7 +5,6 @@ import pytest
 from asset_triage import InputError
 from asset_triage.operators.cleaning import MEASURED_FIELDS, clean_readings, mark_eligible, rejected_readings
 from asset_triage.plans.stored_tables import QUARANTINE, quarantine_readings
-from asset_triage.sinks.editions import current_edition
 from tests.builders import frame, reading, readings
 
 KEPT = [reading(90, 180), reading(0, 0), reading(lux=-1), reading(lux="inf"), reading(), reading()]
@@ -57,6 +56,6 @@ def test_typed_input_is_cleaned_too(spark):
 def test_a_rerun_replaces_the_quarantine(spark, raw, tmp_path):
     first = quarantine_readings(raw, str(tmp_path))
     assert first.columns == [*raw.columns, "bad_field", "reason", "raw_value"]
-    assert first.count() == len(DROPPED)
+    assert first.count() == spark.read.parquet(f"{tmp_path}/{QUARANTINE}").count() == len(DROPPED)
     quarantine_readings(readings(spark, KEPT), str(tmp_path))
-    assert current_edition(spark, str(tmp_path)).read(QUARANTINE).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/{QUARANTINE}").count() == 0

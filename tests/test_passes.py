@@ -27,7 +27,8 @@ def test_salting_and_crowded_cells_each_add_a_pass_over_the_coordinates_alone(
 
         return F.udf(tally, "string")(column)
 
-    raw = spark.read.parquet(str(tmp_path / "readings")).coalesce(1).withColumns({name: counted(name) for name in reads})
+    raw = spark.read.parquet(str(tmp_path / "readings")).coalesce(1)
+    raw = raw.withColumns({column: counted(column) for column in reads})
     registry = lights_at(spark, 5000, *[step / 100 for step in range(CELL_CAPACITY + 1 if crowded else 1)])
     with session_settings(spark, AS_IF_LARGE | {BROADCAST_LIMIT_SETTING: str(broadcast_bytes)}):
         ranked = SurveyRun(raw, registry).ranked.select("asset_id", "observation_count").collect()
