@@ -8,16 +8,25 @@ how each treats ties and repeated rows.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from asset_triage.errors import InputError
 from asset_triage.llm.classifier import drop_low_quality
 from asset_triage.llm.credentials import redact_secrets
 from asset_triage.llm.mixing import mix_sources
 from asset_triage.llm.queries import DOCUMENT_IDENTITY, DOCUMENT_WORDS, SOURCE_WEIGHTS, learn_quality, packing_plan
 from asset_triage.llm.simhash import drop_near_duplicates
 from asset_triage.scaling.checkpoints import scratch_folder
+from asset_triage.session import build_session
+from asset_triage.sinks.files import Folder
 from asset_triage.sources.tables import read_table
 
+_INPUT = "_input"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the classifier on the labelled documents, and drop those that it rejects."""
@@ -56,13 +65,44 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each is written to `<output_dir>/<name>` and read back for the next.
 
+    A stage appears there whole or not at all, and a later call resumes after the last finished one.
+    Tables that have changed since therefore need a new `output_dir`.
+
     Args:
-        output_dir: A new folder that all executors share; by default one in `spark.checkpoint.dir`.
+        output_dir: A folder that all executors share; by default a new one in `spark.checkpoint.dir`.
+
+    Raises:
+        InputError: `output_dir` holds the stages of another input folder.
     """
-    folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    root, source = Folder(spark, output_dir or scratch_folder(spark, "corpus")), Folder(spark, sf_dir).uri()
+    if not root.exists(_INPUT) and not any(root.exists(name) for name, _ in STAGES):
+        root.create(_INPUT, source)
+    if not root.exists(_INPUT) or root.read(_INPUT) != source:
+        raise InputError(f"{root.path()} was not made from {sf_dir}")
+
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not root.exists(name):
+            unfinished = f"{name}.{uuid.uuid4().hex}.unfinished"
+            stage(spark, docs, sf_dir).write.parquet(root.path(unfinished))
+            root.move(unfinished, name)
+        docs = spark.read.parquet(root.path(name))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, metavar="PATH", help="the folder that holds the tables")
+    parser.add_argument("--output-dir", required=True, metavar="PATH", help="the folder to write the stages to")
+    given, spark = parser.parse_args(arguments), build_session()
+    try:
+        run(spark, given.data_dir, given.output_dir)
+    except InputError as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
+    for name, _ in STAGES:
+        print(f"{name:24}{spark.read.parquet(f'{given.output_dir}/{name}').count():>16,} rows")
+
+
+if __name__ == "__main__":
+    main()
