@@ -1,6 +1,10 @@
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
+from asset_triage import InputError
 from tests.llm.corpus import (
     CLASHING,
     DOCUMENTS,
@@ -47,3 +51,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=([], DOCUMENTS), labels=([], LABELS)))
     assert pieces.collect() == [] and pieces.columns[-2:] == ["sequence_id", "offset"]
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    tables = write_tables(spark, tmp_path, documents=([document(n, "text") for n in range(4)], DOCUMENTS))
+    output, started = f"{tmp_path}/out", []
+
+    def stages(**conditions):
+        def keeping(name):
+            return lambda spark, docs, sf_dir: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(name)) for name in conditions])
+
+    stages(first="doc_id > 0", second="assert_true(doc_id < 3, 'stopped by the test') IS NULL")
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        corpus_pipeline.run(spark, tables, output)
+    stages(first="doc_id > 0", second="doc_id < 3")
+    corpus_pipeline.main(["--data-dir", tables, "--output-dir", output])
+    assert started == ["first", "second", "second"]
+    assert capsys.readouterr().out.split() == ["first", "3", "rows", "second", "2", "rows"]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(InputError, match="was not made from"):
+        corpus_pipeline.run(spark, write_tables(spark, tmp_path / "other", documents=([], DOCUMENTS)), output)
