@@ -76,6 +76,16 @@ def test_nearest_and_rival_with_unmatched_points_kept(spark, world, conditions):
     assert_same_rows(matched.drop("latitude", "longitude").collect(), expected)
 
 
+@pytest.mark.parametrize("own_cell", [cells._OWN_CELL, "-1L"], ids=["hashed", "all colliding"])
+def test_positions_in_a_crowd_survive_signed_zeros_and_shared_keys(spark, monkeypatch, own_cell):
+    monkeypatch.setattr(cells, "CELL_CAPACITY", 1)
+    monkeypatch.setattr(cells, "_OWN_CELL", own_cell)
+    assets = [(n, n / FEET_PER_DEGREE, 0.0) for n in range(9)]
+    points = [*assets, (0, -0.0, 0.0), (0, -0.0, -0.0), (4, 4.4 / FEET_PER_DEGREE, -0.0)]
+    matched = nearest_within(frame(spark, points, POINTS), frame(spark, assets, ASSETS), 100)
+    assert_same_rows(matched.select("point_id", "asset_index").collect(), [(n, n) for n, *_ in points])
+
+
 def test_nearest_at_any_distance(spark, world, conditions):
     assets, points = world
     found = nearest_anywhere(frame(spark, points, POINTS), frame(spark, assets, ASSETS))
