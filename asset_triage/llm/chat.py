@@ -135,7 +135,11 @@ def format_conversations(
     """
     segment = f"coalesce(floor(turn / {turns_per_segment}), -1)" if turns_per_segment else "0L"
     rows = turns.selectExpr(
-        "conv_id", f"{segment} AS segment", "turn", f"{valid_text_of('role')} AS role", f"{_parts(turns, content)} AS parts"
+        "conv_id",
+        f"{segment} AS segment",
+        "turn",
+        f"{valid_text_of('role')} AS role",
+        f"{_parts(turns, content)} AS parts",
     )
     whole = "PARTITION BY conv_id, segment"
     before = f"sum(length(piece)) OVER ({whole} ORDER BY place, part ROWS UNBOUNDED PRECEDING) - length(piece)"

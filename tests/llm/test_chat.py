@@ -65,4 +65,6 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
 
 def test_a_long_conversation_can_be_cut_into_segments(spark):
     turns = frame(spark, [(1, n, "assistant", str(n)) for n in range(10)], TURNS)
-    assert [found.loss for found in read_back(format_conversations(turns, turns_per_segment=4))] == ["0123", "4567", "89"]
+    assert (
+        [found.loss for found in read_back(format_conversations(turns, turns_per_segment=4))] == ["0123", "4567", "89"]
+    )

@@ -36,7 +36,9 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
     assert len(rows) == len(given(data_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]) > 0.92
+    assert (
+        np.mean([row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]) > 0.92
+    )
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path_factory):

@@ -28,7 +28,9 @@ BASE = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[
 
 def jumbles(count):
     draw = random.Random(1)
-    bits = [ACCESS, ACCESS[:-1], SECRET_KEY, HEX, HEX[1:], "Token = '", "PASSWORD:", "api_key=", "pwd=", "abc", "user: "]
+    bits = [
+        ACCESS, ACCESS[:-1], SECRET_KEY, HEX, HEX[1:], "Token = '", "PASSWORD:", "api_key=", "pwd=", "abc", "user: "
+    ]
     bits += ["https://", "bob:", "@", "db.test", "host=", "😀é", "toKen=", "\n", "\n\n", "\n[db]\n", "word " * 9]
     return ["".join(bit + draw.choice(["", " "]) for bit in draw.choices(bits, k=30)) for _ in range(count)]
 

@@ -64,7 +64,9 @@ def test_bit_slices_find_exactly_the_close_pairs_of_each_bucket(radius):
 def test_groups_equal_those_of_all_pairs(spark, data_dir, tmp_path):
     texts = [row[1] for row in given(data_dir)] + ODD_TEXTS + [prose(1, n) for n in (3, 4, 5, 258, 259, 260, 514)]
     fingerprints = list(map(fingerprint_by_hand, texts))
-    expected = zip(range(len(texts)), map("{:016x}".format, fingerprints), least_reachable(fingerprints, 4), strict=True)
+    expected = zip(
+        range(len(texts)), map("{:016x}".format, fingerprints), least_reachable(fingerprints, 4), strict=True
+    )
     folder = write_tables(spark, tmp_path, documents=(numbered(texts), DOCUMENTS))
     assert_same_rows(queries.near_duplicate_groups(spark, folder).collect(), expected)
 

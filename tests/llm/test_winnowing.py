@@ -40,7 +40,9 @@ def test_marks_equal_those_of_a_rolling_hash(spark, k, window):
 
 def test_a_shared_passage_of_twelve_words_is_always_located(spark):
     passages = [prose(1000 + n, 12) for n in range(99)]
-    pairs = [(f"{prose(n, n)} {passage} {prose(200 + n, 30)}", f"x y {passage} z") for n, passage in enumerate(passages)]
+    pairs = [
+        (f"{prose(n, n)} {passage} {prose(200 + n, 30)}", f"x y {passage} z") for n, passage in enumerate(passages)
+    ]
     for start, row in enumerate(compare(spark, pairs)):
         assert row.at and all(start <= at <= start + 7 for at in row.at)
 
