@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,6 +62,11 @@ def path_key(uri: str) -> str:
     return f"replace({uri}, ':///', ':/')"
 
 
+def literal_path(uri: str) -> str:
+    """The path by which Spark opens just the file at `uri`. It would read some characters as a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def file_paths(scan: DataFrame) -> DataFrame:
     """`path` and `file_name` of the files behind a scan, also of those without a byte, which give it no row."""
     listing = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))

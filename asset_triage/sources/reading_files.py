@@ -8,7 +8,7 @@ from asset_triage.functions.sql import string
 from asset_triage.scaling.columns import evaluate_once
 from asset_triage.scaling.parallel import spread_out
 from asset_triage.sources.file_scan import OK, FileScan
-from asset_triage.sources.survey_csv import BEFORE_HEADER, RECORD, bind_fields, judge_headers, records_in
+from asset_triage.sources.survey_csv import BEFORE_HEADER, RECORD, bind_fields, judge_headers
 
 # A text above this many bytes is cut into blocks of so many records, which go to different tasks.
 BLOCK_BYTES = 1 << 20
@@ -17,10 +17,13 @@ BLOCK_RECORDS = 10_000
 _THROUGH_HEADER = rf"{BEFORE_HEADER}[^\n]*+"
 
 
-def scan_reading_files(files: DataFrame) -> FileScan:
+def scan_reading_files(files: DataFrame, detailed: bool = False) -> FileScan:
     """Read a table of `file_id`, `file_name` and `csv_text`, binding each file by its own header.
 
     The rows are `file_id` and the five measured fields as text.
+
+    Args:
+        detailed: Give the further columns that `bind_fields` describes.
     """
     parted = evaluate_once(files, head=f"regexp_extract(csv_text, {string(_THROUGH_HEADER)}, 0)").selectExpr(
         "file_id",
@@ -31,8 +34,13 @@ def scan_reading_files(files: DataFrame) -> FileScan:
     )
     judged = judge_headers(parted, has_rows=f"body RLIKE {string(RECORD)}")
 
-    block = rf"(?:{RECORD}[\r\n]*+){{1,{BLOCK_RECORDS}}}+"
+    block = rf"(?:{RECORD}(?:\r?\n|\r\z)*+){{1,{BLOCK_RECORDS}}}+"
     blocks = f"if(octet_length(body) > {BLOCK_BYTES}, regexp_extract_all(body, {string(block)}, 0), array(body))"
-    cut = judged.where(f"status = '{OK}'").selectExpr("file_id", "places", f"posexplode({blocks}) AS (block_no, block)")
-    records = records_in(spread_out(cut, files, "file_id", "block_no"))
-    return FileScan(bind_fields(records), judged)
+    cut = judged.where(f"status = '{OK}'").selectExpr("file_id", "layout", f"posexplode({blocks}) AS (block_no, block)")
+    in_block = f"posexplode(regexp_extract_all(block, {string(RECORD)}, 0)) AS (place, record)"
+    records = (
+        spread_out(cut, files, "file_id", "block_no")
+        .selectExpr("file_id", "layout", "block_no", in_block)
+        .selectExpr("*", f"block_no * {BLOCK_RECORDS}L + place + 1 AS record_no")
+    )
+    return FileScan(bind_fields(records, detailed), judged)

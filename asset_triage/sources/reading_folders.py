@@ -1,160 +1,138 @@
-"""Survey CSV files in a folder, read line by line in parallel splits so that one file may be of any size.
+"""Survey CSV files in a folder, read in parallel splits so that a file or a quoted field may be of any size.
 
-Nearly every line is a record. The exceptions lie between two *toggles*: a line that leaves a quoted
-field open, and the line that closes it. Whether a line does either depends on whether it begins
-inside a field, which a task cannot know. So a first pass works out both cases for each block of
-lines, and the blocks of a file are then chained. A second pass cuts the fields into a table in the
-shared folder. Only the lines between toggles are shuffled, to be joined again.
+A task cannot know whether its split begins inside a quoted field. So a first pass sums each split up
+for both cases, and the summaries of a file, one per split, are chained. With the field and the record
+that it really begins in, each task then cuts its own records. Only a record that crosses the border of
+two splits is shuffled, and only with the lines that hold a wanted field. Nothing is copied to disk.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from asset_triage.functions.sql import string
-from asset_triage.scaling.checkpoints import Measured, checkpoint, measure, store
-from asset_triage.scaling.columns import evaluate_once, summarize
-from asset_triage.scaling.joins import lookup_join
-from asset_triage.sources.file_scan import OK, FileScan, list_files, path_key
-from asset_triage.sources.survey_csv import ENDS_IN_QUOTES, bind_fields, judge_headers, records_in
+from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
+from asset_triage.scaling.columns import summarize
+from asset_triage.scaling.joins import fits_broadcast, lookup_join
+from asset_triage.sources import csv_splits
+from asset_triage.sources.csv_splits import OUTSIDE
+from asset_triage.sources.file_scan import OK, FileScan, list_files, literal_path, path_key
+from asset_triage.sources.survey_csv import bind_fields, columns_of, commas_before_open_field, judge_headers
 
-BLOCK_LINES = 1024
-# A quote that stays open for longer is taken as a stray one, so that a damaged file forms no huge record.
-MOST_LINES_PER_RECORD = 100_000
+# Executors get the task functions themselves, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(csv_splits)
 
-_IS_FILLED = r"line NOT IN ('', '\r')"
-_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-_SO_FAR = "OVER (PARTITION BY file_path ORDER BY split, block)"
+_SPLIT = ["file_path", "split"]
+_HAS_TORN_RECORD = "array_size(place.torn) > 0"
 
 
-def scan_readings(spark: SparkSession, path: str | list[str], listing: DataFrame | None = None) -> FileScan:
+def scan_readings(
+    spark: SparkSession, path: str | list[str], listing: DataFrame | None = None, detailed: bool = False
+) -> FileScan:
     """Read files, or all files under folders, as `scan_reading_files` reads a table of them.
 
-    The text is read twice, here and now, however often the result is used.
+    The text is read once here and now, for the verdicts and the quoting, and again whenever the rows
+    are used. Files in which a record crosses a border between splits are read once more for those splits.
 
     Args:
         listing: The files as `list_files` gives them, for a caller that has numbered them already.
+        detailed: Give the further columns that `bind_fields` describes.
     """
-    text = _with_fixed_splits(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
+    # Spark sizes splits by the number of cores, which changes when an executor comes or goes.
+    least_splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
+    text = _read_text(spark, path, minPartitionNum=least_splits)
+    splits = checkpoint(_plan_splits(text))
+    files = checkpoint(_judge_files(list_files(text) if listing is None else listing, splits))
+    usable = files.where(f"status = '{OK}'").select("file_path", "file_id", "layout")
+
+    wanted = ", ".join(f"layout.{column}" for column in columns_of(detailed))
+    place = f"struct(file_id, split, open_field, records, plain_lines, torn, array({wanted}) AS wanted) AS place"
+    # Spark keeps the paths of a scan's files in memory anyway, so it can hold some of them here.
+    plans = measure(
+        splits.join(usable, "file_path").selectExpr(*_SPLIT, "split_bytes", place),
+        torn_files=f"collect_set(if({_HAS_TORN_RECORD}, file_path, NULL))",
+        split_bytes=f"max(if({_HAS_TORN_RECORD}, split_bytes, NULL))",
     )
-    blocks = checkpoint(_find_toggles(_describe_blocks(lines)))
-    files = checkpoint(_judge_files(list_files(text) if listing is None else listing, blocks))
-
-    usable = files.where(f"status = '{OK}'").select("file_path", "file_id", "places", "header_id")
-    body = lookup_join(lines, measure(usable), ["file_path"]).where("line_id != header_id")
-    return FileScan(_rows_of(body, measure(_broken_lines(blocks))), files)
+    records = _cut(text, plans).where("NOT is_torn").selectExpr("file_id", "record_no", "string(record) AS record")
+    if plans.metrics["torn_files"]:
+        records = records.union(_mend(spark, plans))
 
+    without_line_end = r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record"
+    body = records.where("record_no > 0").selectExpr("file_id", "record_no", without_line_end)
+    laid_out = lookup_join(body, measure(usable.drop("file_path")), ["file_id"])
+    return FileScan(bind_fields(laid_out, detailed), files)
 
-def _with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """A copy of the session in which every pass reads the same splits, and so gives a line the same id.
 
-    Spark sizes splits by the number of cores, which changes when an executor comes or goes.
-    """
+def _read_text(spark: SparkSession, path: str | list[str], **file_settings: object) -> DataFrame:
+    """The lines of the files, cut into splits by settings that stay as they are for every later pass."""
     fixed = spark.newSession()
-    for name, value in spark.conf.getAll.items() - fixed.conf.getAll.items():
+    own = {f"spark.sql.files.{name}": str(value) for name, value in file_settings.items()}
+    for name, value in (spark.conf.getAll | own).items() - fixed.conf.getAll.items():
         fixed.conf.set(name, value)
-    if fixed.conf.get(_LEAST_SPLITS_SETTING, None) is None:
-        fixed.conf.set(_LEAST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    return fixed
-
+    return fixed.read.text(path, lineSep="\n", recursiveFileLookup=True)
 
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block. Its `effects` tell for each line with a quote whether that ends inside a field.
 
-    An effect is 4 * `line_id`, plus bit 0 for a line that began outside and bit 1 for one that began inside.
-    """
-    ends_inside = f"RLIKE {string(ENDS_IN_QUOTES)}"
-    effect = f"""4 * line_id + int(line {ends_inside}) + 2 * int('"' || line {ends_inside})"""
-    return summarize(
-        lines,
-        ["file_path", "split", f"line_id DIV {BLOCK_LINES} AS block"],
-        first_id="min(line_id)",
-        last_id="max(line_id)",
-        filled_lines=f"count_if({_IS_FILLED})",
-        first_filled=f"min_by(struct(line_id, line), line_id) FILTER (WHERE {_IS_FILLED})",
-        effects=f"""sort_array(collect_list({effect}) FILTER (WHERE contains(line, '"')))""",
+def _lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_block_length AS split_bytes",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
     )
 
 
-def _find_toggles(blocks: DataFrame) -> DataFrame:
-    """Chain the blocks of each file, and list the `toggles` of each from the state in which it really begins.
+def _described(lines: DataFrame, place: str) -> DataFrame:
+    """The input of the task functions: each line with what it does to the quoting."""
 
-    A block either ends in the same state from both beginnings, which anchors the chain, or it keeps
-    or swaps the state. So the state is that of the last anchor, changed by every swap since.
-    """
+    def effect(line: str, without_quote: int) -> str:
+        return f"""if(contains(line, '"'), coalesce({commas_before_open_field(line)}, {OUTSIDE}), {without_quote})"""
 
-    def end_from(state: int) -> str:
-        return f"aggregate(effects, {state}, (inside, effect) -> int(getbit(effect, inside)))"
-
-    toggles = """aggregate(effects, CAST(array() AS array<bigint>), (found, effect) ->
-        if(getbit(effect, (begins + size(found)) % 2) = (begins + size(found)) % 2,
-           found, array_append(found, effect DIV 4)))"""
-    anchor = f"last(if(from_outside = from_inside, from_outside + swaps, NULL), true) {_SO_FAR}"
-    return (
-        evaluate_once(blocks, from_outside=end_from(0), from_inside=end_from(1))
-        .selectExpr("*", f"count_if(from_outside > from_inside) {_SO_FAR} AS swaps")
-        .selectExpr("*", f"int((coalesce({anchor}, 0) + swaps) % 2) AS ends_inside")
-        .selectExpr("*", f"lag(ends_inside, 1, 0) {_SO_FAR} AS begins")
-        .selectExpr(*[name for name in blocks.columns if name != "effects"], f"{toggles} AS toggles")
+    reopened = """'"' || line"""
+    return lines.selectExpr(
+        f"{place} AS place",
+        "binary(line) AS line",
+        r"line NOT IN ('', '\r') AS is_filled",
+        f"{effect('line', OUTSIDE)} AS from_outside",
+        f"{effect(reopened, 0)} AS from_inside",
     )
 
 
-def _judge_files(listing: DataFrame, blocks: DataFrame) -> DataFrame:
+def _plan_splits(text: DataFrame) -> DataFrame:
+    lines = _described(_lines(text), "struct(file_path, split, split_bytes)")
+    summaries = lines.mapInArrow(csv_splits.summarize_splits, from_arrow_schema(csv_splits.SUMMARIES))
+    in_order = summaries.repartition("file_path").sortWithinPartitions(*_SPLIT)
+    return in_order.mapInArrow(csv_splits.chain_splits, from_arrow_schema(csv_splits.PLANS))
+
+
+def _judge_files(listing: DataFrame, splits: DataFrame) -> DataFrame:
     contents = summarize(
-        blocks,
+        splits,
         [f"{path_key('file_path')} AS path", "file_path"],
-        header="min_by(first_filled, struct(split, block)) FILTER (WHERE filled_lines > 0)",
+        head="max(string(head))",
         filled_lines="sum(filled_lines)",
     )
-    files = listing.join(contents, "path", "left").selectExpr(
-        "*", "header.line AS head", "header.line_id AS header_id", "file_path IS NOT NULL AS readable"
-    )
+    files = listing.join(contents, "path", "left").selectExpr("*", "file_path IS NOT NULL AS readable")
     return judge_headers(files, has_rows="filled_lines > 1")
 
 
-def _broken_lines(blocks: DataFrame) -> DataFrame:
-    """The `line_id` of each line from an opening toggle to its closing one, and that `pair`'s number in the file."""
-    placed = blocks.selectExpr(
-        "*",
-        f"sum(array_size(toggles)) {_SO_FAR} - array_size(toggles) AS earlier",
-        "sum(array_size(toggles)) OVER (PARTITION BY file_path) DIV 2 AS pairs",
-    )
-    # A field may have opened before the block begins, and may close after it ends.
-    ends = "concat(if(earlier % 2 = 1, array(first_id), array()), toggles, array(last_id))"
-    spans = "transform(ends, (id, n) -> struct(n AS n, id AS low, get(ends, n + 1) AS high))"
-    return (
-        evaluate_once(placed, ends=ends)
-        .selectExpr("file_path", "earlier", "pairs", f"inline({spans})")
-        .where("n % 2 = 0 AND high IS NOT NULL")
-        .selectExpr("*", "earlier DIV 2 + n DIV 2 AS pair")
-        .selectExpr("*", "sum(high - low + 1) OVER (PARTITION BY xxhash64(file_path), pair) AS lines")
-        # A last toggle without a partner is a stray quote, and joins nothing.
-        .where(f"pair < pairs AND lines <= {MOST_LINES_PER_RECORD}")
-        .selectExpr("explode(sequence(low, high)) AS line_id", "pair")
-    )
+def _cut(text: DataFrame, plans: Measured) -> DataFrame:
+    """The records, and parts of torn ones, in the splits that have a plan."""
+    lines = lookup_join(_lines(text), plans, _SPLIT)
+    if not fits_broadcast(plans):
+        # The shuffle keeps the lines of one split together, but not in order.
+        lines = lines.sortWithinPartitions("line_id")
+    return _described(lines, "place").mapInArrow(csv_splits.cut_records, from_arrow_schema(csv_splits.RECORDS))
 
 
-def _rows_of(lines: DataFrame, broken: Measured) -> DataFrame:
-    """Store the fields of every whole line and the text of every broken one, then mend the broken ones."""
-    marked = lookup_join(lines, broken, ["line_id"], "left").where(f"pair IS NOT NULL OR {_IS_FILLED}")
-    sorted_out = marked.selectExpr(
-        "file_id",
-        "places",
-        r"if(pair IS NULL, if(endswith(line, '\r'), left(line, length(line) - 1), line), NULL) AS record",
-        "if(pair IS NULL, NULL, struct(places, pair, split, line_id, line)) AS fragment",
-    )
-    stored = store(bind_fields(sorted_out, "fragment"), "survey-rows")
-    whole = stored.where("fragment.pair IS NULL").drop("fragment")
-    if not broken.rows:
-        return whole
-    mended = summarize(
-        stored.where("fragment.pair IS NOT NULL").select("file_id", "fragment.*"),
-        ["file_id", "places", "pair"],
-        block=r"array_join(sort_array(collect_list(struct(split, line_id, line))).line, '\n')",
-    )
-    return whole.union(store(bind_fields(records_in(mended)), "mended-survey-rows"))
+def _mend(spark: SparkSession, plans: Measured) -> DataFrame:
+    """The records that cross a border between splits. There is one at most for each border."""
+    # Fewer files would be given smaller splits, unless opening one counts as much as a whole split.
+    split_bytes, paths = plans.metrics["split_bytes"], list(map(literal_path, plans.metrics["torn_files"]))
+    text = _read_text(spark, paths, maxPartitionBytes=split_bytes, openCostInBytes=split_bytes)
+    parts = _cut(text, replace(plans, table=plans.table.where(_HAS_TORN_RECORD))).where("is_torn")
+    in_order = "sort_array(collect_list(struct(split, string(record) AS part))).part"
+    return summarize(parts, ["file_id", "record_no"], record=rf"concat_ws('\n', {in_order})")

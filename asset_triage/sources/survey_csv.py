@@ -21,6 +21,8 @@ HEADERS = {
     "lux_mean_capped": "Lux_mean_capped",
     "low_performance": "low_performance",
 }
+# The headers that it may have besides.
+OPTIONAL_HEADERS = {"recorded_at": "Timestamp", "device_id": "Device", "remarks": "Remarks"}
 
 # A byte order mark and empty lines may precede the header.
 BEFORE_HEADER = r"\A\x{FEFF}?+(?:\r?\n)*+"
@@ -32,11 +34,11 @@ _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 # A quote opens only at the start of a field, so the one in `5" pole` swallows no line break.
 RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 # A line that began outside quotes and whose last field is a quoted one that it does not close.
-ENDS_IN_QUOTES = rf'\A\x{{FEFF}}?+(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def judge_headers(files: DataFrame, has_rows: str) -> DataFrame:
-    """Add each file's verdict, and the struct `places` with the positions of its measured fields.
+    """Add each file's verdict, and the struct `layout`: its `headers`, and each column's place in them or -1.
 
     Args:
         files: Has `readable`, and `head`: the text up to the end of the header line.
@@ -44,23 +46,40 @@ def judge_headers(files: DataFrame, has_rows: str) -> DataFrame:
     """
     around_header = rf"{BEFORE_HEADER}|\r\z"
     header = f"regexp_replace(head, {string(around_header)}, '')"
-    headers = f"transform({_fields(header)}, name -> {_unquoted('name')})"
-    described = evaluate_once(files, headers=headers, has_rows=has_rows)
-    places = [f"int(array_position(headers, {string(name)})) - 1 AS {column}" for column, name in HEADERS.items()]
+    described = evaluate_once(files, headers=_values(_fields(header)), has_rows=has_rows)
+    places = [f"int(array_position(headers, {string(name)})) - 1 AS {to}" for to, name in columns_of(True).items()]
     judged = judge_files(described, "readings", header_list(HEADERS.values()))
-    return judged.selectExpr("*", "file_kind AS input_name", f"struct({', '.join(places)}) AS places")
+    return judged.selectExpr("*", "file_kind AS input_name", f"struct(headers, {', '.join(places)}) AS layout")
 
 
-def records_in(blocks: DataFrame) -> DataFrame:
-    """`file_id`, `places` and each `record` of a `block` of whole records."""
-    return blocks.selectExpr("file_id", "places", f"explode(regexp_extract_all(block, {string(RECORD)}, 0)) AS record")
+def columns_of(detailed: bool) -> dict[str, str]:
+    """The columns that a scan fills from a record, each with its header."""
+    return HEADERS | OPTIONAL_HEADERS if detailed else HEADERS
 
 
-def bind_fields(records: DataFrame, *carry: str) -> DataFrame:
-    """`file_id`, `carry` and each record's five measured fields, as untrimmed text; null where empty or absent."""
-    cut = records.selectExpr("file_id", *carry, "places", f"{_fields('record')} AS fields")
-    picked = evaluate_once(cut, **{column: f"get(fields, places.{column})" for column in HEADERS})
-    return picked.selectExpr("file_id", *carry, *[f"nullif({_unquoted(column)}, '') AS {column}" for column in HEADERS])
+def bind_fields(records: DataFrame, detailed: bool = False) -> DataFrame:
+    """`file_id` and each record's five measured fields, as untrimmed text; null where empty or absent.
+
+    Args:
+        records: Has `file_id`, `record_no`, `record` and the file's `layout`.
+        detailed: Also give `record_no`, the fields of `OPTIONAL_HEADERS`, and the record's `shape`:
+            `header` if it repeats the header, `short` or `overlong` by its fields, else `regular`.
+    """
+    columns = columns_of(detailed)
+    shape = f"""CASE WHEN size(fields) < size(layout.headers) THEN 'short'
+        WHEN size(fields) > size(layout.headers) THEN 'overlong'
+        WHEN contains(fields[layout.latitude], '{HEADERS["latitude"]}') AND {_values("fields")} = layout.headers
+        THEN 'header' ELSE 'regular' END"""
+    about = {"record_no": "record_no", "shape": shape} if detailed else {}
+    cut = records.selectExpr("file_id", "record_no", "layout", f"{_fields('record')} AS fields")
+    picked = evaluate_once(cut, **about, **{column: f"get(fields, layout.{column})" for column in columns})
+    return picked.selectExpr("file_id", *about, *[f"nullif({_unquoted(name)}, '') AS {name}" for name in columns])
+
+
+def commas_before_open_field(line: str) -> str:
+    """SQL for how many fields precede a quoted one that `line` leaves open; null if it leaves none open."""
+    fields = f"""regexp_count(',' || {line} || '"', {string(_FIELD_AFTER_COMMA)})"""
+    return f"if({line} RLIKE {string(_ENDS_IN_QUOTES)}, {fields} - 1, NULL)"
 
 
 def _fields(record: str) -> str:
@@ -70,3 +89,7 @@ def _fields(record: str) -> str:
 
 def _unquoted(field: str) -> str:
     return f"""if({field} LIKE '"%"', replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
+def _values(fields: str) -> str:
+    return f"transform({fields}, field -> {_unquoted('field')})"

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +13,7 @@ from asset_triage.scaling.checkpoints import cached
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.ordering import number_rows
 from asset_triage.sinks.editions import Draft, current_edition
-from asset_triage.sources.file_scan import OK, FileScan, file_paths
+from asset_triage.sources.file_scan import OK, FileScan, file_paths, literal_path
 from asset_triage.sources.reading_files import scan_reading_files
 from asset_triage.sources.reading_folders import scan_readings
 from asset_triage.streaming.batches import fold_batches
@@ -63,8 +60,7 @@ def ingest_folder(spark: SparkSession, uploads: str, matcher: Matcher, folder: s
     waiting = number_rows(arrived, ["path"], "file_id", start=taken + 1)
     for done in range(taken, taken + waiting.rows, files_at_once):
         files = waiting.table.where(f"file_id > {done} AND file_id <= {done + files_at_once}")
-        # Spark would read these characters as a pattern.
-        paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(file.path)) for file in files.collect()]
+        paths = [literal_path(file.path) for file in files.collect()]
         draft = edition.draft()
         _take_in(draft.append(UPLOADS, files), scan_readings(spark, paths, files), matcher, draft)
         edition = draft.publish(files=done + len(paths), basis=matcher.basis)

@@ -1,90 +1,95 @@
-import csv
 import gzip
-import io
+import random
 from collections import Counter
-from itertools import product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from asset_triage.queries import files
-from asset_triage.sources import reading_files, reading_folders
+from asset_triage.sources import reading_files
+from asset_triage.sources.csv_splits import cut_records
 from asset_triage.sources.reading_files import scan_reading_files
 from asset_triage.sources.reading_folders import scan_readings
-from asset_triage.sources.survey_csv import HEADERS
-from tests.builders import frame, session_settings
-
-HEADER = ",".join(HEADERS.values())
-NOTES = list(product(["", '6"', 'a "b" c', '""', '"\n"', '"x,\n\n,""y"""', '",\r\n""\n"', '"""\n,"'], repeat=3))
-
-# Deliberately untidy and damaged uploads, made up for the test, with the verdict that each should get.
-UPLOADS = [
-    (f"{HEADER}\n1,2,3,4,5", "ok", None),
-    (f"\ufeff\r\n\r\n{HEADER}\r\n1, 2 ,,\"\",5\r\n\r\n \r\n1,2\r\n1,2,3,4,5,6,7\r\n{HEADER}\r\n", "ok", None),
-    (f'Note,{HEADER},Latitude\n"a,""b""\r\n\r\nc",1,2,"3,5","4""",5,9\n"x\ny","6\n",7,8,9,0,9\n', "ok", None),
-    ('"low_performance","Lux_mean_capped","Lux_mean","Longitude","Latitude"\n5,4,3,2,1\n', "ok", None),
-    (
-        f'{HEADER},Note\n1,2,3,4,5,a 5" pole\n6,7,8,9,0,\n1,1,1,1,1,6"\n2,2,2,2,2,7"\n3,3,3,3,3,8"\n4,4',
-        "ok",
-        None,
-    ),
-    (f'Note,{HEADER}\n"{"long, " * 9000}\n{"街" * 9000}",1,2,3,4,5\n', "ok", None),
-    (f"{HEADER},Note\n" + "".join(f'{n},2,3,4,5,"line\nbreak {n}"\n{n},0,0,0,0,\n' for n in range(400)), "ok", None),
-    (f'{HEADER},Note\n1,2,3,4,5,pole 6"\n6,7,8,9,0,"a\nb"\n1,1,1,1,1,"c,\n"\n2,2,2,2,2,\n', "ok", None),
-    (f"Note,{HEADER},More\n" + "".join(f"{a},{n},{b},3,4,5,{c}\n" for n, (a, b, c) in enumerate(NOTES)), "ok", None),
-    (f"{HEADER.lower()}\n1,2,3,4,5\n", "missing_columns", "Latitude,Longitude,Lux_mean,Lux_mean_capped"),
-    (f"{HEADER} \n1,2,3,4,5\n", "missing_columns", "low_performance"),
-    ("Latitude\r\n\r\n\n", "empty", None),
-    ("\n\n", "empty", None),
-    ("", "unreadable", None),
-]
-
-
-def parsed_by_python(file_id, text):
-    lines = [record for record in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if record]
-    if not lines or not set(HEADERS.values()) <= set(lines[0]):
-        return []
-    places = [lines[0].index(name) for name in HEADERS.values()]
-    return [(file_id, *[record[p] or None if p < len(record) else None for p in places]) for record in lines[1:]]
-
-
-def assert_reads_the_uploads(scan):
+from tests.builders import AS_IF_LARGE, session_settings
+from tests.survey_files import HEADER, TEXTS, UPLOADS, as_folder, as_table, parsed_by_python
+
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+BATCH_LINES = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def assert_reads_the_uploads(scan, detailed):
     verdicts = scan.verdicts.select("file_id", "file_name", "status", "missing_columns")
     assert sorted(verdicts.collect()) == [(n, f"relevé {n:02}.csv", *upload[1:]) for n, upload in enumerate(UPLOADS, 1)]
-    expected = [record for n, upload in enumerate(UPLOADS, 1) for record in parsed_by_python(n, upload[0])]
-    assert Counter(map(tuple, scan.rows.collect())) == Counter(expected)
+    assert rows_of(scan) == all_by_python(TEXTS, detailed)
+
+
+def rows_of(scan):
+    return Counter(map(tuple, scan.rows.collect()))
+
 
+def all_by_python(texts, detailed):
+    return Counter(record for n, text in enumerate(texts, 1) for record in parsed_by_python(n, text, detailed))
 
-@pytest.mark.parametrize("block_bytes", [reading_files.BLOCK_BYTES, 10])
-def test_a_table_of_files_whole_or_in_blocks(spark, monkeypatch, block_bytes):
+
+@pytest.mark.parametrize(("block_bytes", "detailed"), [(reading_files.BLOCK_BYTES, False), (10, False), (10, True)])
+def test_a_table_of_files_whole_or_in_blocks(spark, monkeypatch, block_bytes, detailed):
     monkeypatch.setattr(reading_files, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(reading_files, "BLOCK_RECORDS", 3)
-    rows = [(n, f"relevé {n:02}.csv", upload[0]) for n, upload in enumerate(UPLOADS, 1)]
-    assert_reads_the_uploads(
-        scan_reading_files(frame(spark, rows, "file_id bigint, file_name string, csv_text string"))
-    )
-
-
-@pytest.mark.parametrize(("split_bytes", "block_lines"), [("128m", reading_folders.BLOCK_LINES), ("3001", 2)])
-def test_a_folder_of_files_whole_or_in_splits(spark, tmp_path, monkeypatch, split_bytes, block_lines):
-    monkeypatch.setattr(reading_folders, "BLOCK_LINES", block_lines)
-    for n, upload in enumerate(UPLOADS, 1):
-        (tmp_path / f"relevé {n:02}.csv").write_bytes(upload[0].encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        scan = scan_readings(spark, str(tmp_path))
-    # By the time the rows are read, Spark would split differently, as it does after losing an executor.
-    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
-        assert_reads_the_uploads(scan)
+    assert_reads_the_uploads(scan_reading_files(as_table(spark, TEXTS), detailed), detailed)
 
 
-def test_distant_inch_marks_and_stray_quotes_join_no_lines(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("split_bytes", "batch_lines", "detailed"), [("128m", 10_000, False), ("3001", 7, True)])
+def test_a_folder_of_files_whole_or_in_splits(spark, tmp_path, split_bytes, batch_lines, detailed):
+    with session_settings(spark, {SPLIT_BYTES: split_bytes, BATCH_LINES: batch_lines}):
+        scan = scan_readings(spark, as_folder(tmp_path, TEXTS), detailed=detailed)
+    # By the time the rows are read, Spark would split differently, as it does after losing an executor.
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+        assert_reads_the_uploads(scan, detailed)
+
+
+@pytest.mark.parametrize("detailed", [False, True])
+def test_a_remark_of_half_a_million_lines_is_one_field(spark, tmp_path, detailed):
+    remark = '9,9,9,9,9,""no reading""\r\n' * 500_000
+    texts = [f'Latitude,Remarks,{HEADER[9:]}\n0,,0,0,0,0\n1,"{remark}",2,"3\n",4,5\n6,,7,8,9,0\n']
+    with session_settings(spark, {SPLIT_BYTES: "1m"}):
+        from_folder = rows_of(scan_readings(spark, as_folder(tmp_path, texts), detailed=detailed))
+    assert from_folder.total() == 3
+    assert from_folder == rows_of(scan_reading_files(as_table(spark, texts), detailed))
+    assert from_folder == all_by_python(texts, detailed)
+
+
+def test_lines_inside_an_unwanted_field_never_leave_their_task():
+    plan = {"file_id": 1, "split": 9, "open_field": 2, "records": 5, "plain_lines": [], "torn": [4], "wanted": [3]}
+    lines = [(b"a", -1, 0), (b'b","c', 1, 1), (b"d", -1, 0), (b'e","f', 1, 1), (b"g", -1, 0), (b'h"', -1, -1)]
+    names = ("line", "from_outside", "from_inside")
+    rows = [{"place": plan, "is_filled": True, **dict(zip(names, line, strict=True))} for line in [*lines, lines[0]]]
+    records = pa.Table.from_batches(cut_records(pa.Table.from_pylist(rows).to_batches(2))).to_pylist()
+    assert [(each["record_no"], each["record"], each["is_torn"]) for each in records] == [
+        (4, b'b","c\nd\ne","f\nh"', True),
+        (5, b"a", False),
+    ]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_both_readers_agree_on_any_jumble_of_quotes_wherever_the_splits_fall(spark, tmp_path, settings):
+    draw = random.Random(len(settings))
+    bits = ['"', '""', ',"', '",', ",", ",", "\n", "\n", "\r\n", "\r", "1", "é"]
+    heads = [f"{HEADER}\n", f"\n\nA,Remarks,B,{HEADER}\r\n", f'{HEADER},"open\n', "\n" * 150 + f"{HEADER}\n"]
+    texts = [draw.choice(heads) + "".join(draw.choices(bits, k=150)) + "1,2\n" * draw.randrange(40) for _ in range(16)]
+    with session_settings(spark, settings | {SPLIT_BYTES: "101", BATCH_LINES: 3}):
+        from_folder = rows_of(scan_readings(spark, as_folder(tmp_path, texts), detailed=True))
+    assert from_folder == rows_of(scan_reading_files(as_table(spark, texts), detailed=True))
+
+
+def test_distant_inch_marks_and_stray_quotes_join_no_lines(spark, tmp_path):
     between = "1,2,3,4,5,\n" * 400_000
-    (tmp_path / "inches.csv").write_text(f'{HEADER},Note\n1,2,3,4,5,6"\n{between}1,2,3,4,5,7"\n')
-    (tmp_path / "damaged.csv").write_text(f'{HEADER},Note\n1,2,3,4,5,"6\n{between}1,2,3,4,5,7"\n')
-    monkeypatch.delattr(reading_folders, "records_in")
-    rows = scan_readings(spark, str(tmp_path)).rows
-    assert rows.where("low_performance = '5'").count() == 2 * 400_002
-    assert not any(file.endswith(".csv") for file in rows.inputFiles())
+    inches = f'{HEADER},Note\n1,2,3,4,5,6"\n{between}1,2,3,4,5,7"\n'
+    never_closed = f'{HEADER},Note\n1,2,3,4,5,"6\n{between}1,2,3,4,5,7\n'
+    rows = scan_readings(spark, as_folder(tmp_path, [inches, never_closed]), detailed=True).rows
+    numbers = rows.where("low_performance = '5'").selectExpr("count(DISTINCT file_id, record_no)", "max(record_no)")
+    assert numbers.first() == (2 * 400_002, 400_002)
+    assert "Exchange hash" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_compressed_file_reads_like_a_plain_one(spark, tmp_path):
