@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asset_triage.analysis import calibration, distributions, flag_risk, unlisted_lights
+from asset_triage.analysis import calibration, confidence, distributions, flag_risk, unlisted_lights
 from asset_triage.queries.inputs import load_run
 from asset_triage.scaling.checkpoints import scratch_folder
 from asset_triage.sinks.editions import publish_table
@@ -45,6 +45,11 @@ def shrunk_low_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.shrunk_low_share(load_run(spark, data_dir))
 
 
+def ranking_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each light's flag and rank are, given the few nights on which it was surveyed."""
+    return confidence.ranking_confidence(load_run(spark, data_dir))
+
+
 def lux_falloff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the light of a healthy lamp fades with distance, per fixture."""
     return calibration.lux_falloff_fit(load_run(spark, data_dir))
