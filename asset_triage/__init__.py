@@ -6,6 +6,7 @@ from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import asset_registry
 from asset_triage.plans.counter_table import CounterTable
 from asset_triage.plans.report_run import publish_reports, published_reports, run_from_folders
+from asset_triage.plans.survey_archive import SurveyArchive
 from asset_triage.plans.survey_run import SurveyRun
 from asset_triage.settings import Settings, UpstreamProfile
 
@@ -18,6 +19,7 @@ __all__ = [
     "Layer",
     "Matcher",
     "Settings",
+    "SurveyArchive",
     "SurveyRun",
     "UpstreamProfile",
     "asset_registry",

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from asset_triage.errors import InputError
-from asset_triage.plans.report_run import run_from_folders
+from asset_triage.plans.report_run import published_reports, run_from_folders
+from asset_triage.plans.survey_archive import SurveyArchive
 from asset_triage.queries.catalog import QUERIES
 from asset_triage.session import build_session
 from asset_triage.settings import DEFAULTS, Settings
@@ -52,6 +53,20 @@ def _report(given: argparse.Namespace) -> None:
     print(json.dumps({"reports": given.output_dir, **published.counts}, indent=1))
 
 
+def _status(given: argparse.Namespace) -> None:
+    try:
+        published = published_reports(build_session(), given.output_dir)
+    except LookupError as problem:
+        raise InputError(problem) from problem
+    print(json.dumps({"reports": given.output_dir, "edition": published.edition.number, **published.counts}, indent=1))
+
+
+def _archive(given: argparse.Namespace) -> None:
+    archive = SurveyArchive(build_session(), given.archive_dir)
+    archive.load_folder(given.readings)
+    print(json.dumps({"archive": given.archive_dir, **archive.counts()}, indent=1))
+
+
 def _query(given: argparse.Namespace) -> None:
     result = QUERIES[given.name](build_session(), given.data_dir)
     if given.output:
@@ -78,6 +93,15 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument(_option(name), type=type(default), default=default, help=f"{meaning} ({default!r})")
     report.add_argument("--strict", action="store_true", help="fail if an inventory has no usable workbook")
 
+    status = commands.add_parser("status", help="tell what is published, and finish the moves of a stopped run")
+    status.set_defaults(command=_status)
+    status.add_argument("--output-dir", required=True, metavar="PATH", help="the folder that holds the reports")
+
+    archive = commands.add_parser("archive", help="load new survey CSV files into a lasting typed table")
+    archive.set_defaults(command=_archive)
+    archive.add_argument("--readings", required=True, metavar="PATH", help=_PATHS["readings"])
+    archive.add_argument("--archive-dir", required=True, metavar="PATH", help="the folder that holds the table")
+
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")

@@ -71,11 +71,16 @@ def mark_eligible(raw: DataFrame) -> DataFrame:
     The five measured fields are as in `clean_readings`, and all null in a row that it drops.
     """
     parsed = parse_fields(require_measured_fields(raw), MEASURED_FIELDS)
-    marked = parsed.selectExpr("*", " AND ".join(_usable(f, f) for f in MEASURED_FIELDS) + " AS eligible")
+    marked = parsed.selectExpr("*", f"{is_eligible()} AS eligible")
     others = [identifier(name) for name in raw.columns if name not in MEASURED_FIELDS]
     return marked.selectExpr(*others, *[f"if(eligible, {f}, NULL) AS {f}" for f in MEASURED_FIELDS], "eligible")
 
 
+def is_eligible() -> str:
+    """SQL for whether the five parsed fields make an eligible reading. It is never null."""
+    return " AND ".join(_usable(field, field) for field in MEASURED_FIELDS)
+
+
 def field_fault(field: str, number: str) -> str:
     """SQL for why a raw field, parsed as `number`, is unusable; null if it is usable."""
     return f"""CASE

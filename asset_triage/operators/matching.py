@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from asset_triage.operators.cleaning import clean_readings, mark_eligible, parse
 from asset_triage.operators.registry import ASSET_KEY, POSITION
 from asset_triage.operators.spatial.grid import Grid
 from asset_triage.operators.spatial.nearest import AssetIndex
-from asset_triage.scaling.checkpoints import measure
+from asset_triage.scaling.checkpoints import measure, working_copy
 from asset_triage.scaling.joins import key_sample, lookup_join
 from asset_triage.settings import DEFAULTS
 
@@ -56,6 +57,15 @@ class Matcher:
         """Every raw row with `eligible` and the columns of a match, which are null if it has none."""
         return self._match(raw, mark_eligible, keep_unmatched=True)
 
+    def computed_once(self, raw: DataFrame) -> AbstractContextManager[DataFrame]:
+        """For a block that matches costly rows, such as those of CSV files: the rows, so that it computes them once.
+
+        Salting and crowded cells each take a look at the positions first. Only then is a working copy
+        written, and it is gone after the block.
+        """
+        single_pass = self.index.cells.is_broadcast and not self.index.cells.has_crowded_cells
+        return nullcontext(raw) if single_pass else working_copy(raw, "survey-rows")
+
     def position_sample(self, raw: DataFrame) -> DataFrame | None:
         """Positions that reveal hot cells, from a scan of two columns. None if the join needs no shuffle."""
         if self.index.cells.is_broadcast:

@@ -14,6 +14,7 @@ from asset_triage.operators.scoring import asset_stats, merge_stats
 from asset_triage.operators.spatial.neighbours import as_points, count_in_range
 from asset_triage.scaling.checkpoints import checkpoint
 from asset_triage.sinks.editions import Draft, Edition, current_edition, next_edition
+from asset_triage.sinks.spans import Keys
 
 _TOTALS = "counters"
 _PER_DELIVERY = "delivery_counters"
@@ -61,7 +62,9 @@ class CounterTable:
     def withdrawn(self, delivery: date) -> DataFrame:
         """What each `asset_index` lost when a delivery was last withdrawn; no rows if it never was."""
         edition = current_edition(self._spark, self._folder)
-        return edition.read(_WITHDRAWN, [delivery]) if _WITHDRAWN in edition.tables else edition.read(_PER_DELIVERY, [])
+        if _WITHDRAWN not in edition.tables:
+            return edition.read(_PER_DELIVERY).limit(0)
+        return edition.read(_WITHDRAWN, [_day_number(delivery)])
 
     def deliveries(self) -> set[date]:
         """The deliveries that the counters hold."""
@@ -86,7 +89,8 @@ class CounterTable:
         if delivery not in _merged(draft):
             return False
         sums, is_own = draft.read(_PER_DELIVERY), one_of_dates("delivered_on", [delivery])
-        draft.replace(_WITHDRAWN, sums.where(is_own), by="delivered_on")
+        own = sums.where(is_own)
+        draft.replace(_WITHDRAWN, own, by=Keys("unix_date(delivered_on)", {_day_number(delivery): own.count()}))
         self._publish(draft, draft.replace(_PER_DELIVERY, sums.where(f"NOT {is_own}")), _merged(draft) - {delivery})
         return True
 
@@ -151,6 +155,10 @@ def _merged(edition: Edition) -> set[date]:
     return set(map(date.fromisoformat, edition.facts.get("deliveries", [])))
 
 
+def _day_number(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
+
+
 def _deliveries_in(raw: DataFrame) -> set[date]:
     """The calendar bounds what is collected here."""
     return {row.delivered_on for row in raw.select("delivered_on").distinct().collect()}

@@ -5,20 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from asset_triage.errors import InputError
 from asset_triage.layers import ROADWAY_LIGHTS, STREETLIGHTS
 from asset_triage.operators import reports, summaries
+from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import asset_registry
 from asset_triage.operators.scoring import rank_assets
 from asset_triage.plans.readiness import has_usable_files, refusal
 from asset_triage.plans.survey_run import SurveyRun, require_matches
 from asset_triage.scaling.checkpoints import scratch_folder
+from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.parallel import side_by_side
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.csv_tables import read_csv, write_csv
@@ -36,6 +39,12 @@ MAP_LAYER = "flagged_map_layer"
 REFUSED_FILES = "refused_files"
 
 _FIXED_PATHS = ("tables", "figures", REFUSED_FILES)
+# The figures that tie the reports together: for each report, SQL for their names and for what they add up.
+_FIGURES = {
+    RISK_SUMMARY: ("metric", "value"),
+    RANKING: ("'ranked_observations'", "observation_count"),
+    TIER_SUMMARY: ("'tiered_assets'", "asset_count"),
+}
 
 
 @dataclass(frozen=True)
@@ -82,7 +91,10 @@ class PublishedReports:
 
 
 def published_reports(spark: SparkSession, output_dir: str) -> PublishedReports:
-    """The reports of the last run into `output_dir` that finished."""
+    """The reports that were last published in `output_dir`.
+
+    If their run stopped while moving them to the fixed paths, the remaining moves are made now.
+    """
     edition = current_edition(spark, output_dir)
     if "reports" not in edition.facts:
         raise LookupError(f"No reports are published in {output_dir}")
@@ -118,7 +130,8 @@ def run_from_files(
 ) -> PublishedReports:
     """Run the job on scanned files.
 
-    Refused files may be why it fails, so they are first reported in the shared folder.
+    Refused files are reported with the reports. If the run fails, which they may be the reason for,
+    they are reported in the shared folder instead.
 
     Args:
         strict: Also fail if an inventory has no usable file, rather than rank the other alone.
@@ -126,64 +139,60 @@ def run_from_files(
     Raises:
         InputError: No light is valid or no reading matches. Nothing is written to `output_dir` then.
     """
-    spark = readings.rows.sparkSession
-    report = partial(report_refused, readings.refused.union(workbooks.refused), scratch_folder(spark, "refused-files"))
-
-    def rank() -> tuple[DataFrame, ...]:
+    spark, refused = readings.rows.sparkSession, readings.refused.union(workbooks.refused)
+    try:
         if strict and not has_usable_files(readings, workbooks):
             raise InputError("An input has no usable file")
         registry = asset_registry(workbook_layers(workbooks.rows), allow_empty_layers=True)
-        return registry, *_rank(SurveyRun(readings.rows, registry, settings))
-
-    try:
-        refused, (registry, ranked, profile) = side_by_side(spark, report, rank)
+        matcher = Matcher(registry, settings.max_distance_ft)
+        with matcher.computed_once(readings.rows) as rows:
+            ranked, profile = _rank(SurveyRun(rows, registry, settings, matcher))
     except InputError as problem:
+        report_refused(refused, scratch_folder(spark, "refused-files"))
         if strict:
             raise refusal(readings, workbooks, settings) from problem
         raise
-    draft = next_edition(spark, output_dir)
-    write_csv(refused, f"{draft.folder}/{REFUSED_FILES}")
-    more = more_reports(draft, ranked, registry) if more_reports else []
-    return _publish([*_reports(ranked, profile, settings), *more], draft)
+    with next_edition(spark, output_dir) as draft:
+        more = more_reports(draft, ranked, registry) if more_reports else []
+        tables, _ = side_by_side(
+            spark,
+            lambda: write_reports([*_reports(ranked, profile, settings), *more], draft.folder),
+            lambda: report_refused(refused, f"{draft.folder}/{REFUSED_FILES}", draft.root.path(REFUSED_FILES)),
+        )
+        return _publish(tables, draft)
 
 
 def publish_reports(run: SurveyRun, output_dir: str) -> PublishedReports:
     """Write all reports of a run, check them, and let them replace those of any earlier run.
 
+    Reports that equal the published ones are discarded, so that a plain rerun takes no more disk.
+
     Raises:
         InputError: No reading matches a light. No report is written then.
     """
-    return _publish(_reports(*_rank(run), run.settings), next_edition(run.raw.sparkSession, output_dir))
+    tables = _reports(*_rank(run), run.settings)
+    with next_edition(run.raw.sparkSession, output_dir) as draft:
+        return _publish(write_reports(tables, draft.folder), draft)
 
 
-def report_refused(refused: DataFrame, folder: str) -> DataFrame:
-    """Write the verdicts on refused files as CSV, warn if there are any, and return them as written."""
-    write_csv(refused, folder)
-    written = read_csv(refused.sparkSession, folder, refused.schema)
-    if count := written.count():
-        log.warning("%d input files were refused; the reasons are in %s", count, folder)
-    return written
+def report_refused(refused: DataFrame, folder: str, published_at: str | None = None) -> None:
+    """Write the verdicts on refused files as CSV, and warn if there are any."""
+    written = Observation()
+    write_csv(refused.observe(written, F.count("*").alias("files")), folder)
+    if count := written.get["files"]:
+        log.warning("%d input files were refused; the reasons are in %s", count, published_at or folder)
 
 
-def write_reports(tables: Sequence[Report], folder: str) -> dict[str, dict[str, Any]]:
-    """Write each report as CSV, and return its folder, its schema, and the rows and columns read back."""
-    spark = tables[0].table.sparkSession
+def write_reports(tables: Sequence[Report], folder: str) -> Sequence[Report]:
+    """Write each report as CSV under `folder`, and return them."""
 
-    def write(report: Report) -> dict[str, Any]:
-        path = f"{folder}/{report.folder}/{report.name}"
-        table = report.table
-        write_csv(table.coalesce(1).sortWithinPartitions(report.sorted_by) if report.sorted_by else table, path)
-        written = read_csv(spark, path)
-        return {
-            "folder": report.folder,
-            "rows": written.count(),
-            "columns": len(written.columns),
-            "schema": table.schema.jsonValue(),
-        }
+    def write(report: Report) -> None:
+        table = report.table.coalesce(1).sortWithinPartitions(report.sorted_by) if report.sorted_by else report.table
+        write_csv(table, f"{folder}/{report.folder}/{report.name}")
 
     # Most reports are a few rows, so their jobs wait more than they work.
-    entries = side_by_side(spark, *[partial(write, report) for report in tables])
-    return {report.name: entry for report, entry in zip(tables, entries, strict=True)}
+    side_by_side(tables[0].table.sparkSession, *[partial(write, report) for report in tables])
+    return tables
 
 
 def _rank(run: SurveyRun) -> tuple[DataFrame, DataFrame]:
@@ -193,9 +202,10 @@ def _rank(run: SurveyRun) -> tuple[DataFrame, DataFrame]:
 
 
 def _publish(tables: Sequence[Report], draft: Draft) -> PublishedReports:
-    written = write_reports(tables, draft.folder)
-    published = PublishedReports(draft.present(_FIXED_PATHS, reports=written, counts=_reconcile(draft, written)))
-    log.info("Published %d reports in %s: %s", len(written), draft.root.path(), published.counts)
+    written, figures = _read_back(tables, draft.folder)
+    counts = _reconcile(written, figures)
+    published = PublishedReports(draft.present(_FIXED_PATHS, reports=written, counts=counts))
+    log.info("Published %d reports in %s: %s", len(written), draft.root.path(), counts)
     return published
 
 
@@ -220,18 +230,31 @@ def _reports(ranked: DataFrame, profile: DataFrame, settings: Settings) -> list[
     ]
 
 
-def _reconcile(draft: Draft, written: dict[str, dict[str, Any]]) -> dict[str, int]:
-    """Check that the written files describe one run, and return its headline counts."""
+def _read_back(tables: Sequence[Report], folder: str) -> tuple[dict[str, dict[str, Any]], dict[str, float]]:
+    """Read all written reports in one job. Returns each one's entry for the manifest, and the `_FIGURES`."""
 
-    def figures(name: str, metric: str, value: str) -> DataFrame:
-        return _read_report(draft, name, written[name]).selectExpr(f"{metric} AS metric", f"double({value}) AS value")
+    def lines(report: Report) -> DataFrame:
+        metric, value = _FIGURES.get(report.name, ("string(NULL)", "NULL"))
+        written = read_csv(report.table.sparkSession, f"{folder}/{report.folder}/{report.name}", report.table.schema)
+        # The hash makes the reader parse every column, and check the whole header.
+        return written.selectExpr(f"'{report.name}'", metric, f"double({value})", "hash(*)")
 
-    found = dict(
-        figures(RISK_SUMMARY, "metric", "value")
-        .union(figures(RANKING, "'ranked_observations'", "sum(observation_count)"))
-        .union(figures(TIER_SUMMARY, "'tiered_assets'", "sum(asset_count)"))
-        .collect()
-    )
+    all_lines = reduce(DataFrame.union, map(lines, tables)).toDF("report", "metric", "value", "hash")
+    sums = summarize(all_lines, ["report", "metric"], rows="count(1)", value="sum(value)", hash="max(hash)").collect()
+    entries = {
+        report.name: {
+            "folder": report.folder,
+            "rows": sum(each.rows for each in sums if each.report == report.name),
+            "columns": len(report.table.schema),
+            "schema": report.table.schema.jsonValue(),
+        }
+        for report in tables
+    }
+    return entries, {each.metric: each.value for each in sums}
+
+
+def _reconcile(written: dict[str, dict[str, Any]], found: dict[str, float]) -> dict[str, int]:
+    """Check that the written files describe one run, and return its headline counts."""
     must_agree = {
         "matched readings": (found["ranked_observations"], found["matched_rows_within_tolerance"]),
         "ranked lights": (found["tiered_assets"], written[RANKING]["rows"]),
@@ -239,7 +262,7 @@ def _reconcile(draft: Draft, written: dict[str, dict[str, Any]]) -> dict[str, in
     }
     for what, (one, other) in must_agree.items():
         if one != other:
-            raise RuntimeError(f"The reports in {draft.folder} disagree on the {what}: {one} against {other}")
+            raise RuntimeError(f"The written reports disagree on the {what}: {one} against {other}")
     return {
         "total_rows": int(found["total_input_rows"]),
         "eligible_rows": int(found["eligible_rows_for_join"]),

@@ -30,15 +30,16 @@ def refresh_stored_registry(workbooks: FileScan, folder: str) -> DataFrame:
 
     The earlier registry stays current until the new one is complete.
     """
-    draft = next_edition(workbooks.rows.sparkSession, folder)
-    report_refused(workbooks.refused, f"{draft.folder}/refused_files")
-    export = valid_assets(workbook_layers(workbooks.rows))
-    draft.replace(REGISTRY, refresh_registry(draft.read(REGISTRY), export))
-    return draft.publish().read(REGISTRY)
+    with next_edition(workbooks.rows.sparkSession, folder) as draft:
+        report_refused(workbooks.refused, f"{draft.folder}/refused_files")
+        export = valid_assets(workbook_layers(workbooks.rows))
+        draft.replace(REGISTRY, refresh_registry(draft.read(REGISTRY), export))
+        return draft.publish().read(REGISTRY)
 
 
 def quarantine_readings(raw: DataFrame, folder: str) -> DataFrame:
     """Publish the rejected rows, whole and with their reasons, at `<folder>/quarantine` in place of earlier ones."""
-    draft, rejected = next_edition(raw.sparkSession, folder), rejected_readings(raw)
-    rejected.write.parquet(f"{draft.folder}/{QUARANTINE}")
-    return raw.sparkSession.read.schema(rejected.schema).parquet(draft.present([QUARANTINE]).locate(QUARANTINE))
+    spark, rejected = raw.sparkSession, rejected_readings(raw)
+    with next_edition(spark, folder) as draft:
+        rejected.write.parquet(f"{draft.folder}/{QUARANTINE}")
+        return spark.read.schema(rejected.schema).parquet(draft.present([QUARANTINE]).locate(QUARANTINE))

@@ -17,17 +17,28 @@ from asset_triage.settings import DEFAULTS, Settings
 
 
 class SurveyRun:
-    """The stages of a ranking. Each is planned when first asked for, so a job pays only for its own."""
-
-    def __init__(self, raw_readings: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS):
+    """The stages of a ranking. Each is planned when first asked for, so a job pays only for its own.
+
+    Args:
+        matcher: The registry's index for the run's tolerance, from a caller that has built it already.
+    """
+
+    def __init__(
+        self,
+        raw_readings: DataFrame,
+        registry: DataFrame,
+        settings: Settings = DEFAULTS,
+        matcher: Matcher | None = None,
+    ):
         self.raw = require_measured_fields(raw_readings)
         self.registry = registry
         self.settings = settings
+        self._matcher = matcher
 
     @cached_property
     def matcher(self) -> Matcher:
         """The registry, indexed for the run's tolerance."""
-        return Matcher(self.registry, self.settings.max_distance_ft)
+        return self._matcher or Matcher(self.registry, self.settings.max_distance_ft)
 
     @cached_property
     def matches(self) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from asset_triage.plans.follow_up import OUTCOMES, run_follow_up
 from asset_triage.plans.readiness import readiness
 from asset_triage.plans.report_run import RANKING, publish_reports, report_refused, run_from_files
+from asset_triage.plans.survey_archive import SurveyArchive
 from asset_triage.queries.inputs import load_reading_files, load_run, load_workbooks
 from asset_triage.scaling.checkpoints import scratch_folder
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.editions import current_edition
+from asset_triage.sources.tables import read_table, split_into_loads
 
 
 def input_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,14 @@ def scan_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.rows
 
 
+def survey_archive_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the survey files, as they arrived, into a lasting typed table, and return that."""
+    archive = SurveyArchive(spark, output_dir or scratch_folder(spark, "survey-archive"))
+    for load in split_into_loads(read_table(spark, data_dir, "reading_files"), "arrived_at"):
+        archive.load(load)
+    return archive.records()
+
+
 def scan_asset_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of all usable inventory workbooks. The refused workbooks are reported."""
     scan = load_workbooks(spark, data_dir)

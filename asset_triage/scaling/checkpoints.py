@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from asset_triage.functions.sql import identifier
+from asset_triage.sinks.files import Folder, NewFolder
+
+_SCRATCH = "asset-triage"
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder, for a job whose caller names no output folder."""
-    return f"{shared_folder(spark)}/asset-triage/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_SCRATCH}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -61,11 +64,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once into a Parquet table in the shared folder, for readers that need only some of it."""
-    folder = scratch_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+@contextmanager
+def working_copy(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Compute `df` once into a Parquet table in the shared folder, which is removed again after the block."""
+    spark = df.sparkSession
+    copy = NewFolder(Folder(spark, f"{shared_folder(spark)}/{_SCRATCH}"), f"{label}-")
+    try:
+        df.write.parquet(copy.path())
+        yield spark.read.schema(df.schema).parquet(copy.path())
+    finally:
+        copy.remove()
 
 
 @contextmanager

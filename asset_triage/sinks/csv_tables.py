@@ -25,5 +25,6 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read what `write_csv` wrote. Without a schema, the header gives columns of text."""
-    return spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_MARKER).csv(folder, schema)
+    """Read what `write_csv` wrote. The headers must agree with `schema`; without one, they give columns of text."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_MARKER)
+    return reader.csv(folder, schema)

@@ -3,37 +3,28 @@
 A run writes into a new subfolder, and then publishes a small manifest that names its tables:
 
     <folder>/_editions/00000002.json
-    <folder>/edition-00000002-5f3a9c1e/<table>/...
+    <folder>/edition-00000002-5f3a9c1e07b4/<table>/...
 
-The highest manifest is the current edition. A run that stops midway publishes none, and so
-changes nothing. No file is ever overwritten or removed. One job at a time may write to a folder.
+The highest manifest is the current edition. A run that stops midway publishes none, and so changes
+nothing. No published file is ever overwritten or removed. One job at a time may write to a folder.
 
-A table may be divided into partitions, so that a run reads and writes only those that it touches.
-Outputs for other tools are *presented* at `<folder>/<name>`, where they need no manifest.
+Tables may be cut into `spans` of keys, and outputs for other tools are shown at `fixed_paths`.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from asset_triage.errors import InputError
-from asset_triage.sinks.files import Folder
-
-# So many appended parts of one level are merged into one of the next. A partition that was appended
-# to n times thus has fewer than this many parts for each digit of n in this base.
-PARTS_PER_MERGE = 8
-
-_WHOLE = ""
-_PARTITION = "partition"
-_OWNER = "_edition"
+from asset_triage.sinks import fixed_paths
+from asset_triage.sinks.files import Folder, NewFolder
+from asset_triage.sinks.spans import Keys, Part, SpanTable
 
 
 @dataclass
@@ -43,9 +34,9 @@ class Edition:
     Attributes:
         number: Counts the editions of a folder from 1; 0 while nothing is published.
         subfolder: Where the run wrote.
-        tables: Each Parquet table's schema, and for each of its partitions the `path` and merge
-            `level` of the parts that hold its rows.
+        tables: Each Parquet table's schema, key and parts.
         facts: Whatever the job wants to remember, as JSON values.
+        promised: What the fixed paths are to show.
     """
 
     root: Folder
@@ -53,140 +44,129 @@ class Edition:
     subfolder: str = ""
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
+    promised: fixed_paths.Promise = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
         """The full path of `subfolder`."""
         return self.root.path(self.subfolder)
 
-    def read(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
-        """A table as of this edition, or only some partitions. It stays readable when later editions are published."""
-        if name not in self.tables:
-            raise LookupError(f"No table {name} is published in {self.root.path()}")
-        stored = self.tables[name]["partitions"]
-        wanted = stored if partitions is None else set(map(str, partitions))
-        return self._read_parts(name, [part for partition in wanted for part in stored.get(partition, [])])
+    def read(self, name: str, keys: Collection[int] | None = None) -> DataFrame:
+        """A table as of this edition, or its rows with some keys. It stays readable after later editions."""
+        return self._table(name).read(keys)
 
     def draft(self) -> Draft:
         """Begin the edition that follows this one."""
-        subfolder = _subfolder_prefix(self.number + 1) + uuid.uuid4().hex[:8]
-        return Draft(self.root, self.number + 1, subfolder, dict(self.tables), dict(self.facts))
+        return Draft(self)
 
     def locate(self, name: str) -> str:
-        """Where an output that this edition presented is now: at its fixed path, or back in `subfolder`."""
-        own = f"{self.subfolder}/{name}"
-        return self.root.path(name if self._presenter(name) == self.subfolder else own)
+        """Where an output that this edition promised is now: at its fixed path, or back in its subfolder."""
+        owner = self.promised.get(name, self.subfolder)
+        return self.root.path(name if fixed_paths.owner_of(self.root, name) == owner else f"{owner}/{name}")
+
+    def settle(self) -> Edition:
+        """Bring the fixed paths to what this edition promised, unless a later one is published."""
+        fixed_paths.fulfil(self.root, self.promised, lambda: not self.root.exists(_manifest(self.number + 1)))
+        return self
 
     def superseded_folders(self) -> list[str]:
         """What earlier and stopped runs wrote and this edition does not use, for a retention job."""
-        parts = (part for table in self.tables.values() for each in table["partitions"].values() for part in each)
-        in_use = {tuple(part["path"].split("/")[:2]) for part in parts}
+        in_use = {part.write for name in self.tables for part in self._table(name).parts}
         return [
             self.root.path(f"{subfolder}/{name}")
             for subfolder in self.root.list()
             if subfolder != self.subfolder and _subfolder_prefix(0) <= subfolder < _subfolder_prefix(self.number + 1)
             for name in self.root.list(subfolder)
-            if (subfolder, name) not in in_use
+            if f"{subfolder}/{name}" not in in_use
         ]
 
-    def _presenter(self, name: str) -> str | None:
-        return self.root.read(f"{name}/{_OWNER}") if self.root.exists(f"{name}/{_OWNER}") else None
-
-    def _read_parts(self, name: str, parts: list[dict[str, Any]]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.root.spark.read.schema(schema).parquet(*[self.root.path(part["path"]) for part in parts])
+    def _table(self, name: str) -> SpanTable:
+        if name not in self.tables:
+            raise LookupError(f"No table {name} is published in {self.root.path()}")
+        schema, key, parts = (self.tables[name][entry] for entry in ("schema", "key", "parts"))
+        return SpanTable(self.root, StructType.fromJson(schema), key, [Part(*part) for part in parts])
 
 
 class Draft(Edition):
     """The next edition while it is being written. It starts with the current tables and facts.
 
-    Where a method takes `by`, that is SQL for a row's partition: a date or whole number, never null.
+    As a context manager, it takes back what it wrote unless that was published.
     """
 
-    def replace(self, name: str, rows: DataFrame, by: str | None = None, gathered: bool = False) -> DataFrame:
-        """Make `rows` the whole table, or the whole of each partition that they touch. Returns them as written.
+    def __init__(self, current: Edition):
+        self._current, self._own = current, NewFolder(current.root, _subfolder_prefix(current.number + 1))
+        tables, facts = dict(current.tables), dict(current.facts)
+        super().__init__(current.root, current.number + 1, self._own.name, tables, facts, current.promised)
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        # The manifest decides, since publishing may fail after that was written.
+        if not self.root.exists(_manifest(self.number)) or _load(self.root, self.number).subfolder != self.subfolder:
+            self._own.remove()
+
+    def replace(self, name: str, rows: DataFrame, by: Keys | None = None) -> DataFrame:
+        """Make `rows` the whole table, or all its rows with the keys in `by`. Returns them as written."""
+        table, place = self._table_for(name, rows, by), f"{self.subfolder}/{name}"
+        self._enter(name, table, table.update(place, rows, by.rows) if by else table.write(place, rows, None))
+        return self.read(name, by and by.rows)
+
+    def append(self, name: str, rows: DataFrame, by: Keys | None = None, merge: bool = True) -> DataFrame:
+        """Add `rows` to the table, and return them as written.
 
         Args:
-            gathered: The rows of each partition already lie together, and need no shuffle.
+            merge: Merge the table's writes as they pile up, which copies their rows.
         """
-        return self._write(name, rows, by, appending=False, gathered=gathered)
-
-    def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Add `rows` to the table, and return them as written."""
-        return self._write(name, rows, by, appending=True)
+        table, place = self._table_for(name, rows, by), f"{self.subfolder}/{name}"
+        added = table.write(place, rows, by and by.rows)
+        table = replace(table, parts=[*table.parts, *added])
+        self._enter(name, table, table.merged(f"{place}-merged") if merge and added else table.parts)
+        return table.rows_of(added)
 
-    def with_stored(self, name: str, rows: DataFrame, partitions: Iterable[object] | None = None) -> DataFrame:
+    def with_stored(self, name: str, rows: DataFrame, keys: Collection[int] | None = None) -> DataFrame:
         """`rows` together with the same columns of the table, if it exists yet."""
-        return rows.unionByName(self.read(name, partitions).select(*rows.columns)) if name in self.tables else rows
+        return rows.unionByName(self.read(name, keys).select(*rows.columns)) if name in self.tables else rows
 
     def publish(self, **facts: Any) -> Edition:
         """Make the draft the current edition, with `facts` added to its facts."""
-        content = {
-            "number": self.number,
-            "subfolder": self.subfolder,
-            "tables": self.tables,
-            "facts": self.facts | facts,
-        }
-        self.root.create(_manifest(self.number), json.dumps(content))
-        return Edition(self.root, **content)
+        content = {name: getattr(self, name) for name in ("number", "subfolder", "tables", "promised")}
+        self.root.create(_manifest(self.number), json.dumps(content | {"facts": self.facts | facts}))
+        return Edition(self.root, facts=self.facts | facts, **content)
 
     def present(self, names: Sequence[str], **facts: Any) -> Edition:
         """Publish, and put the outputs of these names from `folder` at their fixed paths in the root.
 
-        What an earlier edition presented there goes back into that edition's subfolder, and is kept.
-        A name that this run did not write is left vacant.
+        What an earlier edition showed there goes back into that edition's subfolder, and a name that
+        this run did not write is left vacant. If nothing would change, the current edition stays and
+        is returned, so that a plain rerun takes no more disk.
 
         Raises:
             InputError: One of the paths holds something that no edition put there. Nothing is published.
         """
-        earlier = {name: self._presenter(name) for name in names if self.root.exists(name)}
-        if foreign := [self.root.path(name) for name, presenter in earlier.items() if not presenter]:
-            raise InputError(f"Not written by this library, and in the way: {', '.join(foreign)}")
-        written = [name for name in names if self.root.exists(f"{self.subfolder}/{name}")]
-        for name in written:
-            self.root.create(f"{self.subfolder}/{name}/{_OWNER}", self.subfolder)
-        edition = self.publish(**facts)
-        for name, presenter in earlier.items():
-            self.root.move(name, f"{presenter}/{name}")
-        for name in written:
-            self.root.move(f"{self.subfolder}/{name}", name)
-        return edition
-
-    def _write(self, name: str, rows: DataFrame, by: str | None, appending: bool, gathered: bool = False) -> DataFrame:
-        place = f"{self.subfolder}/{name}"
-        if by:
-            divided = rows.selectExpr("*", f"{by} AS {_PARTITION}")
-            divided = divided if gathered else divided.hint("rebalance", _PARTITION)
-            divided.write.partitionBy(_PARTITION).parquet(self.root.path(place))
-            paths = {each.partition("=")[2]: f"{place}/{each}" for each in self.root.list(place) if "=" in each}
-        else:
-            rows.write.parquet(self.root.path(place))
-            paths = {_WHOLE: place}
-
-        partitions = dict(self.tables[name]["partitions"]) if name in self.tables and (by or appending) else {}
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "partitions": partitions}
-        written = {partition: {"path": path, "level": 0} for partition, path in paths.items()}
-        for partition, part in written.items():
-            earlier = partitions.get(partition, []) if appending else []
-            partitions[partition] = self._merged(name, partition, [*earlier, part])
-        return self._read_parts(name, list(written.values()))
-
-    def _merged(self, name: str, partition: str, parts: list[dict[str, Any]]) -> list[dict[str, Any]]:
-        while len(last := parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE and last[0]["level"] == last[-1]["level"]:
-            level = last[0]["level"] + 1
-            path = f"{self.subfolder}/{name}-{partition}-merged-{level}"
-            self._read_parts(name, last).write.parquet(self.root.path(path))
-            parts = [*parts[:-PARTS_PER_MERGE], {"path": path, "level": level}]
-        return parts
+        self.promised = fixed_paths.promise(self.root, self.subfolder, names)
+        same_manifest = (self.tables, self.facts | facts) == (self._current.tables, self._current.facts)
+        if same_manifest and self._current.number and fixed_paths.shows_the_same(self.root, self.promised):
+            return self._current
+        return self.publish(**facts).settle()
+
+    def _table_for(self, name: str, rows: DataFrame, by: Keys | None) -> SpanTable:
+        return SpanTable(self.root, rows.schema, by and by.sql, self._table(name).parts if name in self.tables else [])
+
+    def _enter(self, name: str, table: SpanTable, parts: Sequence[Part]) -> None:
+        self.tables[name] = {"schema": table.schema.jsonValue(), "key": table.key, "parts": parts}
 
 
 def current_edition(spark: SparkSession, folder: str) -> Edition:
-    """What was last published in `folder`. Editions are numbered without gaps, so they need not be listed."""
+    """What was last published in `folder`. Moves that its run left undone are made now.
+
+    Editions are numbered without gaps, so they need not be listed.
+    """
     root, beyond = Folder(spark, folder), 1
     while root.exists(_manifest(beyond)):
         beyond *= 2
     last = bisect_left(range(1, beyond), True, key=lambda number: not root.exists(_manifest(number)))
-    return Edition(root, **json.loads(root.read(_manifest(last)))) if last else Edition(root)
+    return _load(root, last).settle() if last else Edition(root)
 
 
 def next_edition(spark: SparkSession, folder: str) -> Draft:
@@ -196,9 +176,13 @@ def next_edition(spark: SparkSession, folder: str) -> Draft:
 
 def publish_table(rows: DataFrame, folder: str, name: str, **facts: Any) -> DataFrame:
     """Publish an edition in which `rows` are the table `name`, and return them as stored."""
-    draft = next_edition(rows.sparkSession, folder)
-    draft.replace(name, rows)
-    return draft.publish(**facts).read(name)
+    with next_edition(rows.sparkSession, folder) as draft:
+        draft.replace(name, rows)
+        return draft.publish(**facts).read(name)
+
+
+def _load(root: Folder, number: int) -> Edition:
+    return Edition(root, **json.loads(root.read(_manifest(number))))
 
 
 def _manifest(number: int) -> str:

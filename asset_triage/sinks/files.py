@@ -35,6 +35,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(name)))
 
+    def usage(self, name: str = "") -> tuple[int, int, int]:
+        """The bytes, files and folders under a subfolder."""
+        summary = self._files.getContentSummary(self._locate(name))
+        return summary.getLength(), summary.getFileCount(), summary.getDirectoryCount()
+
     def read(self, name: str) -> str:
         """The text of a UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -60,8 +65,26 @@ class Folder:
     def move(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is still free."""
         self._files.mkdirs(self._locate(new_name).getParent())
-        if self.exists(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+        if self.exists(new_name):
             raise FileExistsError(f"Another job has already written {self.path(new_name)}")
+        if not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"Could not move {self.path(name)} to {self.path(new_name)}")
 
     def _locate(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))
+
+
+class NewFolder(Folder):
+    """A subfolder under a name that is drawn here, so that it holds nothing but what this run writes.
+
+    It is the only kind of folder that can be removed.
+    """
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = prefix + uuid.uuid4().hex[:12]
+        self.spark, self._path_class, self._files = parent.spark, parent._path_class, parent._files
+        self._root = parent.path(self.name)
+
+    def remove(self) -> None:
+        """Remove the subfolder with all that was written into it."""
+        self._files.delete(self._locate(""), True)

@@ -8,6 +8,7 @@ two splits is shuffled, and only with the lines that hold a wanted field. Nothin
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark import cloudpickle
@@ -17,9 +18,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import fits_broadcast, lookup_join
+from asset_triage.scaling.ordering import number_rows
 from asset_triage.sources import csv_splits
 from asset_triage.sources.csv_splits import OUTSIDE
-from asset_triage.sources.file_scan import OK, FileScan, list_files, literal_path, path_key
+from asset_triage.sources.file_scan import OK, FileScan, file_paths, list_files, literal_path, path_key
 from asset_triage.sources.survey_csv import bind_fields, columns_of, commas_before_open_field, judge_headers
 
 # Executors get the task functions themselves, so they need not have this package installed.
@@ -66,6 +68,17 @@ def scan_readings(
     return FileScan(bind_fields(laid_out, detailed), files)
 
 
+def scan_new_files(
+    spark: SparkSession, folder: str, known: DataFrame | None, first_id: int, files_at_once: int, detailed: bool = False
+) -> Iterator[FileScan]:
+    """Scan the files under `folder` whose `path` is not `known`, so many at a time, numbered in path order."""
+    arrived = file_paths(spark.read.text(folder, recursiveFileLookup=True))
+    waiting = number_rows(arrived.join(known, "path", "anti") if known else arrived, ["path"], "file_id", first_id)
+    for first in range(first_id, first_id + waiting.rows, files_at_once):
+        files = waiting.table.where(f"file_id >= {first} AND file_id < {first + files_at_once}")
+        yield scan_readings(spark, [literal_path(file.path) for file in files.collect()], files, detailed)
+
+
 def _read_text(spark: SparkSession, path: str | list[str], **file_settings: object) -> DataFrame:
     """The lines of the files, cut into splits by settings that stay as they are for every later pass."""
     fixed = spark.newSession()

@@ -35,9 +35,9 @@ def fold_batches(
     def fold(batch: DataFrame, batch_id: int) -> None:
         nonlocal current
         if batch_id > current.facts.get("batch_id", -1):
-            draft = current.draft()
-            step(batch, draft)
-            current = draft.publish(batch_id=batch_id, basis=matcher.basis)
+            with current.draft() as draft:
+                step(batch, draft)
+                current = draft.publish(batch_id=batch_id, basis=matcher.basis)
         else:
             # A repeated batch still has to run, so that any state ahead of it catches up.
             batch.write.format("noop").mode("append").save()

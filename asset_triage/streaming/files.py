@@ -11,11 +11,10 @@ from asset_triage.operators.matching import Matcher
 from asset_triage.plans.counter_table import require_basis
 from asset_triage.scaling.checkpoints import cached
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.ordering import number_rows
 from asset_triage.sinks.editions import Draft, current_edition
-from asset_triage.sources.file_scan import OK, FileScan, file_paths, literal_path
+from asset_triage.sources.file_scan import OK, FileScan
 from asset_triage.sources.reading_files import scan_reading_files
-from asset_triage.sources.reading_folders import scan_readings
+from asset_triage.sources.reading_folders import scan_new_files
 from asset_triage.streaming.batches import fold_batches
 
 FILE_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp, csv_text string"
@@ -54,16 +53,12 @@ def ingest_folder(spark: SparkSession, uploads: str, matcher: Matcher, folder: s
     """
     edition = current_edition(spark, folder)
     require_basis(edition, matcher)
-    arrived = file_paths(spark.read.text(uploads, recursiveFileLookup=True))
-    if taken := edition.facts.get("files", 0):
-        arrived = arrived.join(edition.read(UPLOADS), "path", "anti")
-    waiting = number_rows(arrived, ["path"], "file_id", start=taken + 1)
-    for done in range(taken, taken + waiting.rows, files_at_once):
-        files = waiting.table.where(f"file_id > {done} AND file_id <= {done + files_at_once}")
-        paths = [literal_path(file.path) for file in files.collect()]
-        draft = edition.draft()
-        _take_in(draft.append(UPLOADS, files), scan_readings(spark, paths, files), matcher, draft)
-        edition = draft.publish(files=done + len(paths), basis=matcher.basis)
+    known = edition.read(UPLOADS) if UPLOADS in edition.tables else None
+    for scan in scan_new_files(spark, uploads, known, edition.facts.get("files", 0) + 1, files_at_once):
+        with edition.draft() as draft:
+            files = draft.append(UPLOADS, scan.files.select("file_id", "path", "file_name"))
+            _take_in(files, scan, matcher, draft)
+            edition = draft.publish(files=draft.facts.get("files", 0) + files.count(), basis=matcher.basis)
 
 
 def watch_uploads(spark: SparkSession, uploads: str, matcher: Matcher, folder: str) -> DataStreamWriter:
@@ -77,8 +72,11 @@ def watch_uploads(spark: SparkSession, uploads: str, matcher: Matcher, folder: s
 
 
 def _take_in(files: DataFrame, scan: FileScan, matcher: Matcher, draft: Draft) -> None:
-    judged = matcher.outcomes(scan.rows.withColumn("raw", F.struct(*MEASURED_FIELDS)))
-    with cached(judged.withColumn("raw", F.expr("if(eligible, NULL, raw)"))) as outcomes:
+    def judge(rows: DataFrame) -> DataFrame:
+        judged = matcher.outcomes(rows.withColumn("raw", F.struct(*MEASURED_FIELDS)))
+        return judged.withColumn("raw", F.expr("if(eligible, NULL, raw)"))
+
+    with matcher.computed_once(scan.rows) as rows, cached(judge(rows)) as outcomes:
         draft.append(MATCHES, outcomes.where("asset_index IS NOT NULL").drop("eligible", "raw"))
         draft.append(REJECTED_RECORDS, rejected_readings(outcomes.where("NOT eligible").select("file_id", "raw.*")))
         counted = scan.verdicts.join(summarize(outcomes, ["file_id"], **_COUNTS), "file_id", "left")

@@ -1,7 +1,7 @@
 """Jobs on a stream of raw survey rows. Each returns a writer; see `fold_batches`.
 
 No job has a watermark: a reading counts however late it comes. Each reduces its batch first and
-then adds it to those partitions of its published table that the batch touches.
+then adds it to those spans of its published table that the batch touches.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from asset_triage.errors import InputError
-from asset_triage.functions.clock import utc_date, utc_hour
+from asset_triage.functions.clock import period_number, utc_hour
 from asset_triage.operators import reports, summaries
 from asset_triage.operators.cleaning import MEASURED_FIELDS, READING_IDENTITY, clean_readings
 from asset_triage.operators.matching import Matcher
@@ -26,6 +26,7 @@ from asset_triage.scaling.joins import lookup_join
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.editions import Draft, Edition
 from asset_triage.sinks.files import Folder
+from asset_triage.sinks.spans import Keys
 from asset_triage.streaming.batches import fold_batches
 
 MEASURED_SCHEMA = ", ".join(f"{field} string" for field in MEASURED_FIELDS)
@@ -121,10 +122,10 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     """Keep `HOURS`: what each sensor surveyed per UTC hour, with re-sent readings counted once.
 
     Since a copy may come at any time, every reading has to be remembered. They are kept in the
-    table `SEEN` rather than in executor state. Both tables are partitioned by day, and a batch opens
-    only the days, and shuffles only the sensor hours, that it touches.
+    table `SEEN` rather than in executor state. Both tables are cut into spans of days by their size. A
+    batch opens only the spans, and shuffles only the sensor hours, that it touches.
     """
-    hour, day = ["device_id", "hour_start"], utc_date("hour_start")
+    hour, day = ["device_id", "hour_start"], period_number("hour_start", 86400)
     figures = {
         "reading_count": "count(1)",
         "low_performance_count": "sum(low_performance)",
@@ -134,15 +135,18 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     def step(batch: DataFrame, draft: Draft) -> None:
         dated = batch.selectExpr("*", f"{utc_hour('recorded_at')} AS hour_start")
         unseen = clean_readings(dated).distinct()
-        touched = measure(dated.select(*hour).distinct(), days=f"collect_set({day})")
+        touched = measure(summarize(dated, hour, arrivals="count(1)"))
+        # The calendar bounds what is collected here.
+        days = summarize(touched.table, [f"{day} AS day"], arrivals="sum(arrivals)", hours="count(1)").collect()
+        arrivals, hours = ({each.day: each[figure] for each in days} for figure in ("arrivals", "hours"))
         if SEEN in draft.tables:
-            seen = lookup_join(draft.read(SEEN, touched.metrics["days"]), touched, hour)
+            seen = lookup_join(draft.read(SEEN, arrivals), touched, hour)
             unseen = unseen.join(seen.hint("merge"), unseen.columns, "anti")
-        fresh = draft.append(SEEN, unseen, by=day)
+        fresh = draft.append(SEEN, unseen, by=Keys(day, arrivals))
 
         added = summarize(matcher.index.nearest(fresh, keep_unmatched=True), hour, **figures)
-        hours = draft.with_stored(HOURS, added, touched.metrics["days"])
-        draft.replace(HOURS, summarize(hours, hour, **{name: f"sum({name})" for name in figures}), by=day)
+        totals = summarize(draft.with_stored(HOURS, added, hours), hour, **{name: f"sum({name})" for name in figures})
+        draft.replace(HOURS, totals, by=Keys(day, hours))
 
     attributed = _only(stream, *READING_IDENTITY).where("device_id IS NOT NULL AND recorded_at IS NOT NULL")
     return fold_batches(attributed, matcher, folder, step)
@@ -227,13 +231,12 @@ def _with_buckets(counters: DataFrame) -> tuple[DataFrame, list[int]]:
 def _replace_buckets(draft: Draft, counters: DataFrame, buckets: list[int], matcher: Matcher) -> None:
     """Store the sums of `counters`, which has a row or two per light, under each light's name.
 
-    The names come along as further rows, so one shuffle by bucket adds up, names and gathers the files.
+    The names come along as further rows, so the shuffle that adds up also names.
     """
     names = matcher.registry.where(F.expr(_bucket()).isin(buckets)).select("asset_index", *ASSET_KEY)
-    rows = names.unionByName(counters, allowMissingColumns=True).selectExpr("*", f"{_bucket()} AS bucket")
-    name = {part: f"max({part})" for part in ASSET_KEY}
-    totals = merge_stats(rows.repartition("bucket"), ["bucket", "asset_index"], **name)
-    draft.replace(COUNTERS, totals.where("observation_count > 0").drop("bucket"), by=_bucket(), gathered=True)
+    rows = names.unionByName(counters, allowMissingColumns=True)
+    totals = merge_stats(rows, **{part: f"max({part})" for part in ASSET_KEY}).where("observation_count > 0")
+    draft.replace(COUNTERS, totals, by=Keys(_bucket(), dict.fromkeys(buckets, LIGHTS_PER_BUCKET)))
 
 
 def _only(stream: DataFrame, *more: str) -> DataFrame:

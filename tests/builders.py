@@ -10,12 +10,14 @@ from datetime import UTC, date, datetime
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from asset_triage import ROADWAY_LIGHTS, STREETLIGHTS, SurveyRun, asset_registry
 from asset_triage.scaling.joins import BROADCAST_LIMIT_SETTING
 from asset_triage.settings import DEFAULTS
+from asset_triage.sinks.files import Folder
 from asset_triage.streaming.readings import READING_SCHEMA
 
 CITY, ROADS = STREETLIGHTS.source, ROADWAY_LIGHTS.source
@@ -23,6 +25,7 @@ FEET_PER_DEGREE = math.radians(1) * 6371000 / 0.3048
 FIRST_DELIVERY = date(2025, 1, 20)
 STREETLIGHT_SCHEMA = "source_row bigint, facilityid string, lat_ string, long_ string"
 WORKBOOK_SCHEMA = "workbook_id bigint, asset_source string, file_name string, xlsx_bytes binary"
+FIXED_PATHS = ("tables", "figures", "refused_files")
 # Plan as for tables too large to broadcast or to fit one partition.
 AS_IF_LARGE = {
     BROADCAST_LIMIT_SETTING: "0",
@@ -54,6 +57,21 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at_move(monkeypatch, number):
+    """Lets that many moves to or from a fixed path happen, and stops the run at the next."""
+    move, allowed = Folder.move, iter(range(number))
+
+    def guarded(folder, name, new_name):
+        if {name, new_name} & set(FIXED_PATHS) and next(allowed, None) is None:
+            raise KeyboardInterrupt("stopped by the test")
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", guarded)
+        yield
+
+
 def feet_between(lat1, lon1, lat2, lon2):
     across = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
     return 2 * math.asin(math.sqrt(min(1, math.sin(math.radians(lat2 - lat1) / 2) ** 2 + across))) * 6371000 / 0.3048

@@ -41,6 +41,9 @@ def test_a_report_from_folders_with_its_own_settings(report_command, capsys):
         assert stated["min_observations"] == "2.0"
     assert stated["reference_map_file_provided"] == "yes"
 
+    main(["status", f"--output-dir={folder}"])
+    assert json.loads(capsys.readouterr().out) == {"reports": folder, "edition": 1, **counts}
+
 
 def test_unusable_input_ends_with_one_line(report_command, capsys):
     with pytest.raises(SystemExit, match="1"):
@@ -70,3 +73,13 @@ def test_a_strict_report_needs_both_inventories(report_command, tmp_path, capsys
         main([*report_command, "--strict"])
     assert capsys.readouterr().err.endswith("The upload is not ready: traffic_roadway_light (no_usable_file)\n")
     assert not (tmp_path / "out").exists()
+
+
+def test_the_archive_takes_each_file_of_a_folder_once(report_command, tmp_path, capsys):
+    for _ in range(2):
+        main(["archive", report_command[1], f"--archive-dir={tmp_path / 'archive'}"])
+        counts = json.loads(capsys.readouterr().out)
+        assert [counts[name] for name in ("files", "refused_files", "records", "eligible_records")] == [3, 1, 4, 3]
+    with pytest.raises(SystemExit, match="1"):
+        main(["status", f"--output-dir={tmp_path / 'archive'}"])
+    assert "No reports are published" in capsys.readouterr().err

@@ -7,7 +7,7 @@ from asset_triage.queries import files, ranking
 from asset_triage.queries.inputs import load_reading_files, load_workbooks
 from asset_triage.sources.tables import LAYER_TABLES
 from asset_triage.sources.workbooks import workbook_layers
-from tests.builders import readings, run_of, street, visits
+from tests.builders import readings, run_of, stopping_at_move, street, visits
 from tests.compare import ExpectedResults, assert_same_table, lines_of
 
 
@@ -78,6 +78,24 @@ def test_a_rerun_replaces_finished_and_stopped_runs_alike(spark, tmp_path, monke
     assert ("tables", "top20_underperforming_assets", 0, 20) in current.listing().collect()
 
 
+def test_published_reports_come_back_after_a_stop_and_a_plain_rerun_adds_nothing(spark, tmp_path, monkeypatch):
+    publish_reports(run_of(spark, [(20, 20)]), str(tmp_path))
+    later = run_of(spark, [(30, 30)])
+    with stopping_at_move(monkeypatch, 2):
+        publish_reports(later, str(tmp_path))
+    assert not (tmp_path / "tables").exists()
+
+    with monkeypatch.context() as patch:
+        patch.delattr(report_run, "write_csv")
+        assert published_reports(spark, str(tmp_path)).counts["matched_rows"] == 30
+    assert [line["observation_count"] for line in lines_of(f"{tmp_path}/tables/{report_run.RANKING}")] == ["30"]
+    assert "count: 30" in lines_of(f"{tmp_path}/figures/{report_run.MAP_LAYER}")[0]["popup"]
+
+    before = set(tmp_path.rglob("*"))
+    assert publish_reports(later, str(tmp_path)).read(report_run.RANKING).count() == 1
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_nothing_is_written_if_nothing_matches(spark, tmp_path):
     run = SurveyRun(readings(spark, visits(3, 1, 5)), street(spark, 1), Settings(max_distance_ft=50))
     with pytest.raises(InputError, match="No reading lies within 50 ft"):

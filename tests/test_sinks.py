@@ -1,11 +1,13 @@
 import math
+import random
+from collections import Counter
 
 import pytest
 
-from asset_triage.sinks import editions
+from asset_triage.sinks import spans
 from asset_triage.sinks.csv_tables import read_csv, write_csv
 from asset_triage.sinks.editions import current_edition, next_edition
-from asset_triage.sinks.files import Folder
+from asset_triage.sinks.spans import Keys, cut_spans
 from tests.builders import frame
 
 
@@ -53,7 +55,7 @@ def test_tables_change_only_when_an_edition_is_published(spark, tmp_path):
 
 
 def test_appended_parts_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(editions, "PARTS_PER_MERGE", 2)
+    monkeypatch.setattr(spans, "WRITES_PER_MERGE", 2)
     for count in range(1, 10):
         draft = next_edition(spark, str(tmp_path))
         draft.append("log", spark.range(count, count + 1, numPartitions=1))
@@ -62,23 +64,37 @@ def test_appended_parts_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch)
     assert sorted(row.id for row in log.collect()) == list(range(1, 10))
 
 
-@pytest.mark.parametrize("moves_before_stop", range(3, 7))
-def test_a_stop_while_presenting_is_mended_by_the_next_run(spark, tmp_path, monkeypatch, moves_before_stop):
-    def present(text):
-        draft = next_edition(spark, str(tmp_path))
-        for name in "ab":
-            (tmp_path / draft.subfolder / name).mkdir(parents=True)
-            (tmp_path / draft.subfolder / name / text).touch()
-        draft.present("ab")
-
-    def shown(place):
-        return [path.name for name in "ab" for path in (tmp_path / place(name)).glob("[a-z]*")]
-
-    present("first")
-    moves = iter([Folder.move] * moves_before_stop)
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(Folder, "move", lambda *arguments: next(moves)(*arguments))
-        present("second")
-    assert len(set(shown(str))) <= 1 and shown(current_edition(spark, str(tmp_path)).locate) == ["second"] * 2
-    present("third")
-    assert shown(str) == ["third"] * 2
+def test_a_failed_run_takes_back_only_what_it_wrote_itself(spark, tmp_path):
+    stopped = next_edition(spark, str(tmp_path))
+    stopped.replace("table", spark.range(1))
+    with pytest.raises(ZeroDivisionError), next_edition(spark, str(tmp_path)) as draft:
+        draft.replace("table", spark.range(1))
+        draft.publish(share=1 / 0)
+    assert [path.name for path in tmp_path.iterdir()] == [stopped.subfolder]
+
+
+def test_busy_keys_stand_alone_and_thin_ones_share_a_span():
+    counts = {-3: 1, 1: 4, 2: 50, 3: 6, 5: 4, 6: 1, 7: 10, 9: 2}
+    assert cut_spans(counts, 10) == [(-3, 1, 5), (2, 2, 50), (3, 5, 10), (6, 6, 1), (7, 7, 10), (9, 9, 2)]
+    assert cut_spans({}, 10) == []
+
+
+def test_spans_give_the_rows_of_any_keys_through_appends_merges_and_updates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spans, "WRITES_PER_MERGE", 2)
+    monkeypatch.setattr(spans, "SPAN_BYTES", 8 * 2 * 6)
+    draw, log, latest = random.Random(0), [], []
+    for load, size in enumerate([25, 6, 0, 3, 25, 12]):
+        rows = [(round(draw.gauss(load, 4)), load) for _ in range(size)]
+        keys = Keys("day", Counter(day for day, _ in rows))
+        log, latest = log + rows, [row for row in latest if row[0] not in keys.rows] + rows
+        with next_edition(spark, str(tmp_path)) as draft:
+            draft.append("log", frame(spark, rows, "day int, load int"), by=keys)
+            draft.replace("latest", frame(spark, rows, "day int, load int"), by=keys)
+            draft.publish()
+        edition, wanted = current_edition(spark, str(tmp_path)), draw.sample(range(-5, 10), 4)
+        for name, stored in (("log", log), ("latest", latest)):
+            assert sorted(edition.read(name).collect()) == sorted(stored)
+            assert sorted(edition.read(name, wanted).collect()) == sorted(row for row in stored if row[0] in wanted)
+    # Five writes were merged twice, the second time over two levels at once.
+    assert len(list(tmp_path.glob("*/log-merged"))) == 2
+    assert len(edition.read("log", [3]).inputFiles()) <= 2 < len(edition.read("log").inputFiles())

@@ -1,6 +1,6 @@
 import shutil
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +9,7 @@ from asset_triage import InputError, Matcher
 from asset_triage.operators.spatial import cells
 from asset_triage.queries import streams
 from asset_triage.queries.inputs import load_reading_files, load_registry
+from asset_triage.sinks import spans
 from asset_triage.sinks.editions import Draft, current_edition
 from asset_triage.streaming import files
 from asset_triage.streaming import readings as jobs
@@ -188,16 +189,18 @@ def test_the_state_store_resumes_whatever_plan_the_matching_takes(spark, tmp_pat
     assert spark.read.format("statestore").load(f"{tmp_path}/tables/_stream").count() == 3
 
 
-def test_a_batch_opens_and_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, monkeypatch):
+def test_a_batch_opens_and_rewrites_only_the_spans_that_it_touches(spark, tmp_path, monkeypatch):
     def on(day):
         return visits(day - 1, 0, 1, reading_id=day, recorded_at=datetime(2025, 1, day, tzinfo=UTC))
 
     monkeypatch.setattr(jobs, "LIGHTS_PER_BUCKET", 1)
-    cases = [(jobs.keep_progress, jobs.HOURS, "2025-01-01"), (jobs.keep_counters, jobs.COUNTERS, "0")]
+    monkeypatch.setattr(spans, "SPAN_BYTES", 1)
+    first_day = (date(2025, 1, 1) - date(1970, 1, 1)).days
+    cases = [(jobs.keep_progress, jobs.HOURS, first_day), (jobs.keep_counters, jobs.COUNTERS, 0)]
     for job, table, untouched in cases:
         feed = Feed(spark, tmp_path / table, job)
         feed.deliver(on(1) + on(2)).run()
-        others = {file: file.read_bytes() for file in feed.folder.glob(f"tables/*/*/partition={untouched}/*.parquet")}
+        others = {file: file.read_bytes() for file in feed.folder.glob(f"tables/*/*/span={untouched}/*.parquet")}
         for file in others:
             file.write_bytes(b"damaged by the test, so that opening it would fail")
         edition = feed.deliver([row | {"reading_id": 3} for row in on(2)]).run()
@@ -207,6 +210,23 @@ def test_a_batch_opens_and_rewrites_only_the_partitions_that_it_touches(spark, t
         assert others and rows_of(edition, table, count) == [(1,), (2,)]
 
 
+def test_thin_days_share_a_file_and_a_new_day_opens_no_history(spark, tmp_path):
+    def on(day):
+        return reading(reading_id=day, recorded_at=datetime(2025, 1, 1, tzinfo=UTC) + timedelta(day))
+
+    feed = Feed(spark, tmp_path, jobs.keep_progress)
+    feed.deliver(list(map(on, range(200)))).run()
+    history = {file: file.read_bytes() for file in tmp_path.glob("tables/*/*/*/*.parquet")}
+    assert len(history) == 2
+    for file in history:
+        file.write_bytes(b"damaged by the test, so that opening it would fail")
+    feed.deliver([on(200)]).run()
+    for file, content in history.items():
+        file.write_bytes(content)
+    edition = feed.deliver([on(7), on(8) | {"reading_id": -1}]).run()
+    assert Counter(rows_of(edition, jobs.HOURS, "reading_count")) == {(1,): 200, (2,): 1}
+
+
 def test_entry_points_resume_from_their_output_folder(spark, data_dir, tmp_path):
     shutil.copy(f"{data_dir}/roadway_lights.parquet", tmp_path)
     frame(spark, [(1, "a", "10", "20")], STREETLIGHT_SCHEMA).write.parquet(f"{tmp_path}/streetlights.parquet")

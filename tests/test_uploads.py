@@ -1,10 +1,15 @@
 """The readiness gate and the follow-up run, on small uploads that are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from asset_triage import ROADWAY_LIGHTS, STREETLIGHTS, InputError, publish_reports
 from asset_triage.plans.follow_up import OUTCOMES, run_follow_up
 from asset_triage.plans.readiness import INPUTS, readiness
+from asset_triage.plans.report_run import run_from_files
+from asset_triage.scaling.checkpoints import shared_folder
+from asset_triage.sources.file_scan import FileScan
 from asset_triage.sources.reading_files import scan_reading_files
 from asset_triage.sources.workbooks import scan_asset_workbooks
 from tests.builders import WORKBOOK_SCHEMA, frame, run_of, workbook
@@ -66,3 +71,17 @@ def test_a_follow_up_is_always_compared_with_the_survey_before_it(spark, tmp_pat
         ]
     assert len(lines_of(f"{tmp_path}/tables/{OUTCOMES}")) == 7
     assert len(lines_of(f"{tmp_path}/figures/flagged_map_layer")) == 3
+
+
+def test_a_run_that_must_salt_parses_the_survey_once_and_keeps_no_copy(spark, tmp_path, as_if_large):
+    readings, workbooks = upload(spark, [survey({0: (1, 3)})], [city(0)])
+    parsed = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    counted = FileScan(readings.rows.mapInArrow(tally, readings.rows.schema), readings.files)
+    assert run_from_files(counted, workbooks, str(tmp_path)).counts["total_rows"] == parsed.value == 4
+    assert list(Path(shared_folder(spark)).glob("*/survey-rows-*")) == []
