@@ -20,7 +20,7 @@ _PIECE_SHARE = 0.25
 
 def fits_broadcast(lookup: Measured) -> bool:
     """Whether the table's measured size is within the session's broadcast limit."""
-    return lookup.size <= _broadcast_limit(lookup.table.sparkSession)
+    return lookup.size <= broadcast_limit(lookup.table.sparkSession)
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def lookup_join(
     spread = salted(facts, f"pmod(spark_partition_id(), if({has_null}, {partitions}, coalesce(_pieces, 1)))")
     copies = salted(lookup.table, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     # A hash join saves sorting the facts, but its share of the lookup must fit in memory.
-    strategy = "shuffle_hash" if lookup.size / partitions <= _broadcast_limit(spark) else "merge"
+    strategy = "shuffle_hash" if lookup.size / partitions <= broadcast_limit(spark) else "merge"
     return spread.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -80,7 +80,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets the library broadcast at once."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 

@@ -6,7 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Every Arrow batch is held several times outside the heap, so batches of long texts must stay small.
+ARROW_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+
 _CONFIG = {
+    **ARROW_BATCH_LIMIT,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop a checkpoint once no DataFrame uses it any more.
