@@ -8,26 +8,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from asset_triage.llm.expressions import valid_text_of
 
 # Working arrays take some tens of bytes per byte of text, so a task handles this much at a time.
 SLICE_BYTES = 2 * 1024 * 1024
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def map_texts(
-    spark: SparkSession, column: str, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
-) -> Column:
-    """One value per text of `column`. Each task calls `start` once and feeds slices of texts to its result.
-
-    Every Arrow batch is held several times outside the heap. So a session that does not limit their
-    size is given a limit of two slices.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+def map_texts(column: str, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]) -> Column:
+    """One value per text of `column`. Each task calls `start` once and feeds slices of texts to its result."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
@@ -66,3 +57,16 @@ def starts_of(counts: np.ndarray) -> np.ndarray:
 def ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ranges of `counts` integers from each of `firsts`, laid end to end."""
     return np.repeat(firsts - starts_of(counts), counts) + np.arange(counts.sum())
+
+
+def pack_arrays(**arrays: np.ndarray | pa.Array) -> bytes:
+    """Named arrays of any lengths as one value, so that a structure built in a task can travel as a row."""
+    lists = [pa.ListArray.from_arrays([0, len(each)], pa.array(each)) for each in arrays.values()]
+    row = pa.record_batch(lists, list(arrays))
+    return row.schema.serialize().to_pybytes() + row.serialize().to_pybytes()
+
+
+def unpack_arrays(packed: bytes) -> dict[str, pa.Array]:
+    """Undo `pack_arrays`, without copying."""
+    row = pa.ipc.open_stream(packed).read_next_batch()
+    return {name: row[name].values for name in row.schema.names}

@@ -11,6 +11,8 @@ from asset_triage.functions.sql import identifier, string
 
 # In Java, `\S` is every character but the space and the ASCII controls from tab to carriage return.
 WORD = r"\S+"
+# In a text without A to Z: runs of digits, a to z, and anything beyond ASCII. Python and Java read it alike.
+PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def text_of(column: str) -> str:

@@ -6,20 +6,29 @@ of bulky outputs, so that two runs or two corpora are easy to compare.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asset_triage.functions.sql import identifier
 from asset_triage.llm.classifier import SubwordModel, score_quality, train_classifier
 from asset_triage.llm.classifier.quality import KEEP_FROM
 from asset_triage.llm.credentials import find_secrets
+from asset_triage.llm.decontamination import find_contamination
 from asset_triage.llm.expressions import text_of, word_count
 from asset_triage.llm.licenses import scan_licenses
+from asset_triage.llm.merkle import DOCUMENT_FIELDS, build_manifest, fold_proof, leaf_of, proof_digest
 from asset_triage.llm.mixing import cyclic_weights, mix_sources
 from asset_triage.llm.packing import cut_documents, pack_pieces, tokenizer_path
 from asset_triage.llm.quality_rules import apply_quality_rules
 from asset_triage.llm.simhash import group_near_duplicates
+from asset_triage.llm.vector_codes import compress_vectors
 from asset_triage.llm.warc import write_archive
-from asset_triage.scaling.checkpoints import checkpoint, scratch_folder
+from asset_triage.scaling.checkpoints import checkpoint, measure, scratch_folder
+from asset_triage.scaling.columns import evaluate_once, summarize
+from asset_triage.scaling.joins import lookup_join
+from asset_triage.session import ARROW_BATCH_LIMIT
 from asset_triage.sources.tables import read_table
 
 # A fifth of the documents is never learned from, so that the classifier can be measured on them.
@@ -109,6 +118,58 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in a passage of `benchmark`, where, and of which items."""
+    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+        "array_join(transform(spans, span -> concat_ws(':', span.start, span.end)), ',') AS spans",
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code in hexadecimal, with its error, that of its whole label, and a digest of the codebooks."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    # Within an array, null labels join like any other.
+    codes = checkpoint(compressed.codes.selectExpr("vec_id", "code", "error", "array(label) AS label"))
+    per_label = measure(summarize(codes, ["label"], label_error="sum(error)"))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.flat)).encode()).hexdigest()
+    return lookup_join(codes, per_label, ["label"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def verify_copies(docs: DataFrame, **received: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether a copy of it still leads to the root.
+
+    Args:
+        received: For each field in which the copy may differ, the column that holds the copy's value.
+    """
+    unchanged = " AND ".join(f"{identifier(field)} <=> {identifier(copy)}" for field, copy in received.items())
+    copy_leaf = leaf_of([received.get(field, field) for field in DOCUMENT_FIELDS])
+    entries = build_manifest(docs, carry={"changed_leaf": f"if({unchanged or 'true'}, NULL, {copy_leaf})"}).entries
+    return evaluate_once(entries, folded_root=fold_proof("coalesce(carried.changed_leaf, leaf)", "proof")).selectExpr(
+        "key AS doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        f"{proof_digest('proof')} AS proof_sha256",
+        "folded_root",
+        "folded_root = root AS verified",
+    )
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that `build_session` did not make its limit on Arrow batches, unless it has one."""
+    for setting, value in ARROW_BATCH_LIMIT.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+
+
 def learn_quality(docs: DataFrame, data_dir: str) -> SubwordModel:
     """Train the classifier on those of `docs` that the table `labels` marks and that are not held out."""
     return train_classifier(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT {HELD_OUT}"))
@@ -122,4 +183,5 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *more)

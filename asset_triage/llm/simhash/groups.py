@@ -91,7 +91,7 @@ def group_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, bucket_siz
 
 
 def _fingerprinted(docs: DataFrame, key: str, text: str, shingle_words: int) -> DataFrame:
-    fingerprint = simhash(docs.sparkSession, text, shingle_words)
+    fingerprint = simhash(text, shingle_words)
     return checkpoint(docs.select(F.expr(key), fingerprint).toDF("key", "fingerprint"))
 
 

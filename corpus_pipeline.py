@@ -2,8 +2,7 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `documents` and `labels`.
 All but the last return the columns that they were given, whatever their names. A null text counts as
-empty, other nulls pass through, and no rows give no rows. The operators in `asset_triage.llm` tell
-how each treats ties and repeated rows.
+empty, other nulls pass through, and no rows give no rows. Every stage reads texts whole, however long.
 """
 
 from __future__ import annotations
@@ -18,7 +17,14 @@ from asset_triage.errors import InputError
 from asset_triage.llm.classifier import drop_low_quality
 from asset_triage.llm.credentials import redact_secrets
 from asset_triage.llm.mixing import mix_sources
-from asset_triage.llm.queries import DOCUMENT_IDENTITY, DOCUMENT_WORDS, SOURCE_WEIGHTS, learn_quality, packing_plan
+from asset_triage.llm.queries import (
+    DOCUMENT_IDENTITY,
+    DOCUMENT_WORDS,
+    SOURCE_WEIGHTS,
+    learn_quality,
+    limit_arrow_batches,
+    packing_plan,
+)
 from asset_triage.llm.simhash import drop_near_duplicates
 from asset_triage.scaling.checkpoints import scratch_folder
 from asset_triage.session import build_session
@@ -29,12 +35,20 @@ _INPUT = "_input"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the labelled documents, and drop those that it rejects."""
+    """Train the classifier on the labelled documents, and drop those that it rejects.
+
+    Empty and very long texts are scored like any other, and repeated rows alike.
+    """
+    limit_arrow_batches(spark)
     return drop_low_quality(docs, learn_quality(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near duplicates."""
+    """Keep the document with the least id of each group of SimHash near duplicates.
+
+    Blank texts form one group. Of repeated rows, and of rows that tie in their id, one stays.
+    """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,12 +58,19 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows, from none to three, as the sources' weights call for."""
+    """Give each document as many rows, from none to three, as the sources' weights call for.
+
+    Repeated rows each count. A text of over twice its source's target is left out, since that is nearer.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, size=DOCUMENT_WORDS, identity=DOCUMENT_IDENTITY).repeated
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A document that the mix repeats is placed as often."""
+    """Place every piece of every row in a sequence. A document that the mix repeats is placed as often.
+
+    An empty text is one token, and a text longer than a sequence is cut into pieces.
+    """
+    limit_arrow_batches(spark)
     return packing_plan(docs)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -43,6 +44,14 @@ def ascii_lower(text):
     return (text or "").encode().lower().decode()
 
 
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+
+def sha256(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
 def document(doc_id, text, lang="en", source="web"):
     return (doc_id, text, lang, source, None if text is None else len(text))
 
