@@ -1,9 +1,4 @@
-"""Total a corpus by pattern, plan the mix, and pick whole documents that carry the plan out.
-
-Every document of a pattern is taken for each full pass that the plan makes over it. For the rest,
-documents are lined up by a seeded ticket and taken up to a cutoff, and a few that follow are added
-where they still fit. So the selection is one short rule per pattern, and texts need no shuffle.
-"""
+"""Total a corpus by pattern, plan the mix, and have `draw` pick whole documents that carry the plan out."""
 
 from __future__ import annotations
 
@@ -16,24 +11,19 @@ from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from asset_triage.errors import InputError
 from asset_triage.functions.sql import identifier
 from asset_triage.llm.expressions import indices, set_aside
+from asset_triage.llm.mixing.draw import count_lots, draw_copies
 from asset_triage.llm.mixing.flow import Arc, Source, route, share_out
-from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
+from asset_triage.scaling.checkpoints import measure
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.joins import lookup_join
-from asset_triage.scaling.ordering import running_total
 
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
-# About so many documents beyond the cutoff are tried for the gap that it leaves.
-_TOP_UP_TRIES = 256
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -71,12 +61,14 @@ def mix_sources(
     """Choose how often to take each document, so that the sources' tokens follow their weights.
 
     The targets share `share` times the corpus's size, and stop at `max_repeats` times their source's
-    size. No document is taken more often than that. A pattern falls short of its plan by less than
-    one document, and the result depends on the rows and the seed alone.
+    size. No document is taken more often than that. Each pattern comes as near to its plan as any
+    choice of its whole documents can, and goes above it on a tie. So a very long document is taken if
+    that is nearer, and one of over twice its pattern's plan never is, even if the pattern then gives
+    nothing. The result depends on the rows and the seed alone.
 
     A null source is a source like any other, and so is a null or empty list of them. A source without
-    a weight gives nothing. Null and negative sizes count as 0. Repeated rows all count; rows of one
-    pattern with the same `identity`, null included, are taken together. No rows give empty results.
+    a weight gives nothing. Null and negative sizes count as 0. Repeated rows, and rows with the same
+    or a null `identity`, each count and are taken one by one. No rows give empty results.
 
     Args:
         weights: By source, or a function from the sorted sources to that.
@@ -98,8 +90,8 @@ def mix_sources(
         ticket=f"xxhash64({seed}, {identity})",
         size=f"greatest(bigint({size}), 0L)",
     )
-    lots = checkpoint(summarize(work, ["pattern", "ticket"], size="sum(size)"))
-    totals = measure(summarize(lots, ["pattern"], size="sum(size)", lots="count(1)"))
+    lots = count_lots(work)
+    totals = measure(summarize(lots, ["pattern"], size="sum(size * rows)"))
     if totals.rows > max_patterns:
         raise InputError(f"The documents have {totals.rows} sets of sources; group them, or raise max_patterns")
     names = {tuple(json.loads(row.pattern)): row for row in sorted(totals.table.collect())}
@@ -121,10 +113,8 @@ def mix_sources(
         supplied[pattern] += tokens
         routed[source] += tokens
     spark = docs.sparkSession
-    plan = [(row.pattern, row.lots, *divmod(supplied[pattern], max(row.size, 1))) for pattern, row in names.items()]
-    rules = _selection_rules(lots, _table(spark, plan, "pattern string, lots bigint, passes bigint, rest bigint"))
-    once_more = "coalesce(ticket < cutoff OR array_contains(top_ups, ticket), false)"
-    chosen = lookup_join(work, rules, ["pattern"], "left").selectExpr("*", f"passes + int({once_more}) AS copies")
+    plan = [(row.pattern, *divmod(supplied[pattern], max(row.size, 1)), max_repeats) for pattern, row in names.items()]
+    chosen = draw_copies(work, lots, _table(spark, plan, "pattern string, passes long, rest long, max_repeats long"))
     summary = [(source, source_sizes[source], float(targets[source]), routed[source]) for source in in_order]
     return Mix(
         counted=restore(chosen, "copies"),
@@ -134,24 +124,6 @@ def mix_sources(
     )
 
 
-def _selection_rules(lots: DataFrame, plan: DataFrame) -> Measured:
-    """Per pattern: the full `passes`, the first ticket that does not fit into the `rest`, and later ones that do."""
-    lined_up = running_total(lots, "pattern", "ticket", "size").join(F.broadcast(plan.where("rest > 0")), "pattern")
-    cutoffs = lined_up.where("running_total > rest AND running_total - size <= rest").selectExpr(
-        "pattern", "lots", "ticket AS cutoff", "rest - running_total + size AS gap"
-    )
-    # Tickets are spread evenly over 64 bits, so this span holds about as many lots in every pattern.
-    follows = f"ticket >= cutoff AND (double(ticket) - cutoff) * lots < {_TOP_UP_TRIES} * pow(2, 64)"
-    following = "sort_array(collect_list(struct(ticket, size)))"
-    beyond = lots.join(F.broadcast(cutoffs), "pattern").where(follows)
-    gaps = summarize(beyond, ["pattern", "cutoff", "gap"], following=following)
-    top_ups = """aggregate(following, struct(gap, CAST(array() AS array<bigint>) AS tickets),
-        (so_far, lot) -> if(lot.size > so_far.gap, so_far,
-            struct(so_far.gap - lot.size AS gap, array_append(so_far.tickets, lot.ticket) AS tickets))).tickets"""
-    partial_passes = gaps.selectExpr("pattern", "cutoff", f"{top_ups} AS top_ups")
-    return measure(plan.drop("rest").join(partial_passes, "pattern", "left"))
-
-
 def _table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

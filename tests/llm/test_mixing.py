@@ -2,12 +2,14 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
 from asset_triage import InputError
 from asset_triage.llm import queries
 from asset_triage.llm.mixing import cyclic_weights, mix_sources
 from asset_triage.llm.mixing.flow import STEPS_PER_PASS, route
+from asset_triage.llm.mixing.nearest import nearest_change
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document, given, with_clashing_columns, words_of, write_tables
@@ -28,6 +30,15 @@ def targets_by_resharing(sizes):
         full |= above
 
 
+def nearest_total(sizes, target):
+    """Of all totals that up to three copies of each document give, the nearest."""
+    totals = 1
+    for size in sizes * 3:
+        totals |= totals << size
+    reachable = (total for total, bit in enumerate(f"{totals:b}"[::-1]) if bit == "1")
+    return min(reachable, key=lambda total: (abs(total - target), total < target))
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_the_flow_is_the_cheapest_of_the_largest(seed):
     draw = random.Random(seed)
@@ -56,7 +67,7 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
 
 def test_every_source_comes_near_its_target(spark, data_dir, tmp_path):
     sources = [None, "Z", "é", "", "😀", "￿"]
-    rows = given(data_dir) + [document(-1 - n, text, None, sources[n % 6]) for n, text in enumerate(ODD_TEXTS[:-1])]
+    rows = given(data_dir) + [document(-1 - n, text, None, sources[n % 6]) for n, text in enumerate(ODD_TEXTS)]
     sizes, taken = Counter(), Counter()
     for _, text, _, source, _ in rows:
         sizes[source] += len(words_of(text))
@@ -67,7 +78,51 @@ def test_every_source_comes_near_its_target(spark, data_dir, tmp_path):
     for row in found:
         taken[row.source] += row.taken
         assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
-    assert all(0.98 * target <= taken[source] <= target + 0.5 for source, target in targets.items())
+    for source, target in targets.items():
+        assert taken[source] == nearest_total([row.size for row in found if row.source == source], round(target))
+    assert all(abs(taken[source] - targets[source]) <= 0.5 for source in {row[3] for row in given(data_dir)})
+    assert taken["é"] >= 30_000
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_the_change_is_the_nearest_of_all(seed):
+    draw = random.Random(seed)
+    sizes = [size * draw.choice([1, 1 + seed % 7, 1 + seed % 7]) for size in draw.sample(range(1, 40), 1 + seed % 5)]
+    fewer, more = ([draw.choice([0, 0, 1, 2, 6]) for _ in sizes] for _ in range(2))
+    amounts = [range(-down * size, up * size + 1, size) for size, down, up in zip(sizes, fewer, more, strict=True)]
+    totals = set(map(sum, product(*amounts)))
+    for gap in [*range(40), 400, 9000]:
+        change = nearest_change(sizes, fewer, more, gap)
+        assert all(-down <= count <= up for down, count, up in zip(fewer, change, more, strict=True))
+        assert np.dot(change, sizes) == min(totals, key=lambda total: (abs(total - gap), total < gap))
+
+
+@pytest.mark.parametrize(("unit", "odd_ones", "miss"), [(1, [], 0), (10, [], 5), (10, [1], -4)])
+def test_a_huge_pattern_is_settled_by_a_few_documents(unit, odd_ones, miss):
+    sizes = [unit * size for size in random.Random(0).sample(range(1, 3000), 300)] + odd_ones
+    counts = [10**9] * 300
+    change = nearest_change(sizes, counts + [0] * len(odd_ones), counts + odd_ones, 2995)
+    assert np.dot(change, sizes) - 2995 == miss and (odd_ones or sum(map(abs, change)) < 20)
+
+
+def test_lone_documents_and_repeated_rows_come_as_near_as_they_can(spark, as_if_large):
+    cases = {
+        "lone": ([1000], 971),
+        "far too long": ([1000], 499),
+        "repeated": ([10] * 1000, 9714),
+        "uneven wear": ([10, 1000], 31),
+        "without ids": ([7, 7, 7, 11, 11, 13, 0], 31),
+        "twice over": ([5, 5, 9, 40, 41], 222),
+    }
+    rows = [(None, [source], size) for source, (sizes, _) in cases.items() for size in sizes]
+    targets = {source: target for source, (_, target) in cases.items()}
+    share = sum(targets.values()) / sum(size for _, _, size in rows)
+    mix = mix_sources(frame(spark, rows, SIZED).repartition(3), targets, "tokens", "tags", share=share)
+    found = mix.counted.collect()
+    assert len(found) == len(rows) and {row.copies for row in found} == {0, 1, 2, 3}
+    assert {row.copies for row in found if row.tags == ["repeated"]} == {0, 1}
+    for source, (sizes, target) in cases.items():
+        assert sum(row.copies * row.tokens for row in found if row.tags == [source]) == nearest_total(sizes, target)
 
 
 def test_shared_documents_go_where_they_save_repeats(spark, as_if_large):
