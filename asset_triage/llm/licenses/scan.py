@@ -1,10 +1,10 @@
 """Find license notices by an exact containment join, in Spark SQL alone.
 
-A text is cut into blocks of words that overlap by half, so a notice of up to half a block lies
-wholly in one of them however its lines are wrapped. A block matches a template if it has a given
-share of the template's distinct words. The join follows PPJoin (Xiao, Wang, Lin and Yu, 2008): with
-the words of both sides ordered from rare to frequent in the corpus, a matching pair must share a
-word early on both sides, so only those words are joined.
+For each template, a block of about its own length slides over the text word by word, however the
+lines are wrapped. A block matches if it has a given share of the template's distinct words. The join
+follows PPJoin (Xiao, Wang, Lin and Yu, 2008): with the words of both sides ordered from rare to frequent
+in the corpus, a matching pair must share a word early on both sides. So blocks are cut only around the
+rarest words of each template.
 
 Only the templates are broadcast. Texts and blocks are never shuffled.
 """
@@ -12,18 +12,21 @@ Only the templates are broadcast. Texts and blocks are never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asset_triage.functions.sql import identifier, string
-from asset_triage.llm.expressions import ascii_lower, indices, let, set_aside, strings, text_of, words
-from asset_triage.llm.licenses.templates import PHRASES, TEMPLATES, WORD, Notice
+from asset_triage.llm.expressions import PLAIN_WORD, ascii_lower, indices, let, set_aside, strings, text_of, words
+from asset_triage.llm.licenses.templates import PHRASES, TEMPLATES, Notice
 from asset_triage.scaling.checkpoints import checkpoint
 from asset_triage.scaling.columns import evaluate_once, summarize
 
+# The template words of a text are joined in stretches of this many, so that no row grows with the text.
+_STRETCH = 256
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -31,40 +34,36 @@ def scan_licenses(
     phrases: Sequence[Notice] = PHRASES,
     templates: Sequence[Notice] = TEMPLATES,
     threshold: float = 0.8,
-    stride: int = 32,
 ) -> DataFrame:
     """Every row without its text, and what was found in the whole text. Words are numbered from 0.
 
     - `n_words`.
     - `places`: the first `word` and the `label` of each occurrence of a phrase, in order.
     - `matches`: every block (its first `word`) and `template` (its index) whose `containment`
-      reaches `threshold`, with the template's `label`, in order.
+      reaches `threshold`, with the template's `label`, in order. A block begins at a word of its
+      template, and is as long as the template divided by `threshold`, rounded down.
     - `labels`: those of both lists, distinct and sorted.
     - `score`: the best containment; 1 with a phrase, and 0 if nothing was found.
 
     Null and empty texts have no words. Rows need no id, repeated rows stay repeated, and no rows give
     no rows. The new columns take the place of any of the same name.
-
-    Args:
-        stride: Blocks start this many words apart, and are twice as long.
     """
     if not (phrases and templates and all(notice.words for notice in (*phrases, *templates))):
         raise ValueError("A scan needs phrases and templates, each of at least one word")
-    if not 0 < threshold <= 1 or stride < max(len(template.words) for template in templates):
-        raise ValueError("threshold must lie in (0, 1], and stride must be at least the longest template")
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must lie in (0, 1]")
 
     work, restore = set_aside(docs, text=text_of(text))
-    fewest = min(_needed(template, threshold) for template in templates)
     found = evaluate_once(
-        evaluate_once(work, words=words(ascii_lower("text"), WORD)),
+        evaluate_once(work, words=words(ascii_lower("text"), PLAIN_WORD)),
         n_words="bigint(size(words))",
         places=_places(phrases),
-        blocks=_blocks(_vocabulary(templates), stride, fewest),
+        hits=_hits(_vocabulary(templates)),
     )
-    scanned = restore(found, **{text: "struct(n_words, places, blocks, monotonically_increasing_id() AS row)"})
+    scanned = restore(found, **{text: "struct(n_words, places, hits, monotonically_increasing_id() AS row)"})
     work, restore = set_aside(checkpoint(scanned), scan=identifier(text))
 
-    matches = _containment_join(work.selectExpr("scan.row", "inline(scan.blocks)"), templates, threshold)
+    matches = _containment_join(work.select("scan.row", "scan.hits"), templates, threshold)
     per_row = summarize(matches, ["row"], found="sort_array(collect_set(struct(word, template, label, containment)))")
     joined = work.select("*", "scan.*").join(per_row, "row", "left")
     return restore(
@@ -88,54 +87,90 @@ def _places(phrases: Sequence[Notice]) -> str:
     return let("openings", openings, f"sort_array(concat({', '.join(map(occurrences, phrases))}))")
 
 
-def _blocks(vocabulary: Sequence[str], stride: int, fewest: int) -> str:
-    """Each block's distinct template words. Other words cannot add to an overlap, so they are left out."""
-    own = f"transform(sequence(n * {stride}, least((n + 1) * {stride}, size(words)) - 1), at -> words[at])"
-    known = f"filter({own}, word -> word IN ({strings(vocabulary)}))"
-    halves = f"transform({indices(f'ceil(size(words) / {stride})')}, n -> {known})"
-    tokens = "array_union(half, coalesce(get(halves, n + 1), array()))"
-    blocks = f"transform(halves, (half, n) -> named_struct('word', bigint(n) * {stride}, 'tokens', {tokens}))"
-    return f"filter({let('halves', halves, blocks)}, block -> size(block.tokens) >= {fewest})"
+def _hits(vocabulary: Sequence[str]) -> str:
+    """The template words of a text, each as its position times their number, plus its place in `vocabulary`.
+
+    Other words cannot add to an overlap, so they are left out.
+    """
+    hit = f"at * {len(vocabulary)}L + find_in_set(word, {string(','.join(vocabulary))}) - 1"
+    return f"array_remove(transform(words, (word, at) -> if(word IN ({strings(vocabulary)}), {hit}, -1L)), -1L)"
 
 
-def _containment_join(blocks: DataFrame, templates: Sequence[Notice], threshold: float) -> DataFrame:
+def _containment_join(texts: DataFrame, templates: Sequence[Notice], threshold: float) -> DataFrame:
     """All pairs of a block and a template that it contains. A pair may come more than once."""
+    vocabulary = _vocabulary(templates)
+    size = len(vocabulary)
     # One row for each word of the templates at most.
-    frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
-    order = sorted(_vocabulary(templates), key=lambda token: (frequency.get(token, 0), token))
-    rank_of = {token: rank for rank, token in enumerate(order, 1)}
+    counts = texts.select(F.explode("hits").alias("hit")).groupBy(F.col("hit") % size).count().collect()
+    frequency = {vocabulary[token]: count for token, count in counts}
+    order = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
+    rank_of = {word: rank for rank, word in enumerate(order)}
 
     entries, indexed = [], set()
     for number, template in enumerate(templates):
         ranks, needed = sorted({rank_of[word] for word in template.words}), _needed(template, threshold)
-        whole = f"{number}, {string(template.label)}, {needed}, array({', '.join(map(str, ranks))})"
+        whole = f"{number}, {string(template.label)}, {needed}, {_length(template, threshold)}, {_array(ranks)}"
         # Prefix filter: a block that lacks all of these words cannot have enough of the others.
         for place, rank in enumerate(ranks[: len(ranks) - needed + 1]):
-            entries.append(f"({rank}, {place}, {whole})")
-            indexed.add(order[rank - 1])
-    columns = "rank, template_place, template, label, needed, template_ranks"
-    index = blocks.sparkSession.sql(f"SELECT * FROM VALUES {', '.join(entries)} AS prefixes({columns})")
-
-    ranked = f"sort_array(transform(tokens, token -> int(array_position(array({strings(order)}), token))))"
-    fewest = min(_needed(template, threshold) for template in templates)
-    probing = blocks.where(f"exists(tokens, token -> token IN ({strings(sorted(indexed))}))")
-    probes = evaluate_once(probing, ranks=ranked).selectExpr(
-        "row", "word", "ranks", f"posexplode(slice(ranks, 1, size(ranks) - {fewest - 1})) AS (place, rank)"
+            entries.append(f"({vocabulary.index(order[rank])}L, {rank}, {place}, {whole})")
+            indexed.add(vocabulary.index(order[rank]))
+    columns = "token, rank, template_place, template, label, needed, length, template_ranks"
+    index = texts.sparkSession.sql(f"SELECT * FROM VALUES {', '.join(entries)} AS prefixes({columns})")
+
+    longest = max(_length(template, threshold) for template in templates)
+    probes = _stretches(texts, longest).selectExpr(
+        "*", f"explode(filter(hits, hit -> hit % {size} IN ({', '.join(map(str, sorted(indexed)))}))) AS probe"
     )
+    anchored = probes.join(F.broadcast(index), F.col("probe") % size == F.col("token"))
+    blocks = _blocks_around(anchored, _array(rank_of[word] for word in vocabulary), size)
     long_enough = "size(ranks) >= needed"
     # At their first common word, two sets can share no more than what is left of either.
-    early_enough = "least(size(ranks) - place, size(template_ranks) - template_place) >= needed"
-    candidates = probes.join(F.broadcast(index), "rank").where(f"{long_enough} AND {early_enough}")
+    left = "least(size(ranks) - array_position(ranks, rank) + 1, size(template_ranks) - template_place)"
+    candidates = blocks.where(f"{long_enough} AND {left} >= needed")
     verified = evaluate_once(candidates, overlap="size(array_intersect(ranks, template_ranks))")
     return verified.where("overlap >= needed").selectExpr(
         "row", "word", "template", "label", "overlap / size(template_ranks) AS containment"
     )
 
 
+def _stretches(texts: DataFrame, longest: int) -> DataFrame:
+    """Cut the `hits` into stretches. Each goes on beyond its `last_own` hit, as far as a block from there may."""
+    last = f"least((n + 1) * {_STRETCH} + {longest - 1}, size(hits)) - 1"
+    stretch = f"if(size(hits) <= {_STRETCH}, hits, transform(sequence(n * {_STRETCH}, {last}), at -> hits[at]))"
+    cut = f"transform({indices(f'ceil(size(hits) / {_STRETCH})')}, n -> {stretch})"
+    last_own = f"element_at(hits, least(size(hits), {_STRETCH})) AS last_own"
+    return texts.selectExpr("row", f"explode({cut}) AS hits").selectExpr("*", last_own)
+
+
+def _blocks_around(anchored: DataFrame, ranks: str, size: int) -> DataFrame:
+    """Each block of a template's `length` that holds the `probe`: its first `word` and its sorted distinct `ranks`."""
+    within_reach = f"filter(hits, hit -> abs(hit DIV {size} - probe DIV {size}) < length)"
+    near = f"transform({within_reach}, hit -> struct(hit DIV {size} AS at, {ranks}[int(hit % {size})] AS rank))"
+    may_begin = f"hit.at <= least(probe, last_own) DIV {size} AND array_contains(template_ranks, hit.rank)"
+    firsts = f"filter(near, hit -> {may_begin}).at"
+    inside = "filter(near, hit -> hit.at >= first AND hit.at < first + length).rank"
+    blocks = f"transform({firsts}, first -> struct(first AS word, sort_array(array_distinct({inside})) AS ranks))"
+    return (
+        evaluate_once(anchored, near=near)
+        .where("size(near) >= needed")
+        .selectExpr("* EXCEPT (hits, near)", f"inline({blocks})")
+    )
+
+
 def _vocabulary(templates: Sequence[Notice]) -> list[str]:
-    return sorted({word for template in templates for word in template.words})
+    """Short words come first, since they are the ones looked up most."""
+    return sorted({word for template in templates for word in template.words}, key=lambda word: (len(word), word))
 
 
 def _needed(template: Notice, threshold: float) -> int:
     """The least overlap that reaches the threshold, free of rounding errors."""
     return math.ceil(Fraction(str(threshold)) * len(set(template.words)))
+
+
+def _length(template: Notice, threshold: float) -> int:
+    """The words of a block. They leave room for as large a share of inserted words as may be missing."""
+    return math.floor(len(template.words) / Fraction(str(threshold)))
+
+
+def _array(numbers: Iterable[int]) -> str:
+    return f"array({', '.join(map(str, numbers))})"

@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-# Runs of digits, a to z, and anything beyond ASCII. Python and Java read this pattern alike.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from asset_triage.llm.expressions import PLAIN_WORD
 
 
 @dataclass(frozen=True)
@@ -19,7 +18,7 @@ class Notice:
     @property
     def words(self) -> list[str]:
         """The words of the text, with A to Z in lower case."""
-        return re.findall(WORD, self.text.encode().lower().decode())
+        return re.findall(PLAIN_WORD, self.text.encode().lower().decode())
 
 
 # These count only word for word.

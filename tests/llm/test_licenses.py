@@ -1,5 +1,4 @@
 import random
-import re
 
 import pytest
 
@@ -8,11 +7,11 @@ from asset_triage.llm.licenses import TEMPLATES, scan_licenses
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
-    ascii_lower,
     document,
     documents,
     given,
     numbered,
+    plain_words,
     prose,
     runs_python,
     with_clashing_columns,
@@ -22,16 +21,12 @@ from tests.llm.corpus import (
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 
-def license_words(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-
-
 def test_phrases_are_found_word_for_word(spark, data_dir, tmp_path):
     tricky = ["CC-BY cc_by cc cc\nby", "éall rights reserved; ALL RIGHTS\tRESERVED", "general public", "cc by"]
     texts = [row[1] for row in given(data_dir)] + ODD_TEXTS + tricky
     result = queries.license_labels(spark, write_tables(spark, tmp_path, documents=(numbered(texts), DOCUMENTS)))
     for text, row in zip(texts, sorted(result.collect()), strict=True):
-        words = license_words(text)
+        words = plain_words(text)
         places = {
             at: label
             for phrase, label in PHRASES.items()
@@ -53,21 +48,39 @@ def test_the_filters_lose_no_pair(spark, percent):
         kept = [word if draw.random() > 0.15 else "other" for word in template.words]
         return f"{prose(draw.random(), draw.randrange(70))} {' '.join(kept)}"
 
-    texts = ["\n".join(map(damaged, draw.choices(TEMPLATES, k=3))) for _ in range(120)]
+    texts = ["\n".join(map(damaged, draw.choices(TEMPLATES, k=3 if n else 100))) for n in range(120)]
+    blocks = [(set(template.words), 100 * len(template.words) // percent) for template in TEMPLATES]
     for row in scan_licenses(documents(spark, numbered(texts)), threshold=percent / 100).collect():
-        words = license_words(texts[row.doc_id])
+        words = plain_words(texts[row.doc_id])
         overlaps = [
-            (first, number, len(set(template.words) & set(words[first : first + 64])), len(set(template.words)))
-            for first in range(0, len(words), 32)
-            for number, template in enumerate(TEMPLATES)
+            (first, number, len(own & set(words[first : first + length])), len(own))
+            for first in range(len(words))
+            for number, (own, length) in enumerate(blocks)
+            if words[first] in own
         ]
         expected = [(first, n, shared / size) for first, n, shared, size in overlaps if 100 * shared >= percent * size]
         assert [(match.word, match.template, match.containment) for match in row.matches] == expected
 
 
+def test_prose_with_the_same_words_gets_no_label_but_damaged_notices_do(spark):
+    # Sentences made up for the test, and notices damaged for it.
+    cases = {
+        "The hotel reserved a room for all guests who came to the talk on human rights.": [],
+        "She studied at MIT under a famous chemist, and lost the license to drive that year.": [],
+        "The House of Commons debated the attribution of creative works.": [],
+        "Mozilla held a public meeting about its liquor license.": [],
+        "/* Released under the\n * MIT\n * (Expat) License */": ["mit"],
+        "# Mozilla\n# Public\n# License": ["mpl"],
+        "Redistribution and use in source and binary f0rms, with or\n// without any modification, "
+        "are permitted provided that these conditions are met:": ["bsd"],
+    }
+    found = sorted(scan_licenses(documents(spark, numbered(cases))).collect())
+    assert [row.labels for row in found] == list(cases.values())
+
+
 def test_repeated_rows_without_id_and_clashing_columns(spark, as_if_large):
     docs = with_clashing_columns(documents(spark, [document(None, "Mozilla Public License", None, None)] * 2))
     assert [(row.labels, row.score, row.row) for row in scan_licenses(docs).collect()] == [(["mpl"], 1, "mine")] * 2
     assert scan_licenses(docs.limit(0)).collect() == []
-    with pytest.raises(ValueError, match="stride"):
-        scan_licenses(docs, stride=4)
+    with pytest.raises(ValueError, match="threshold"):
+        scan_licenses(docs, threshold=0)
