@@ -19,25 +19,42 @@ _LANES_BELOW = np.array([2**count - 1 for count in range(_LANES + 1)], np.uint64
 _PLANES_BETWEEN_CHECKS = 8
 # Comparisons of a fingerprint with a block that run at once. It bounds the pairs held in memory.
 _AT_ONCE = 16_384
+_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 def close_pairs(
-    fingerprints: np.ndarray, bucket_ends: np.ndarray, radius: int
+    fingerprints: np.ndarray, starts: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, the positions i < j < `bucket_ends[i]` whose fingerprints differ in at most `radius` bits."""
+    """In portions, all i and j from `starts[i]` to before `ends[i]` that differ in at most `radius` bits."""
     planes = _bit_planes(fingerprints)
-    position = np.arange(len(fingerprints))
-    first_block = (position + 1) // _LANES
-    blocks = np.where(position + 1 < bucket_ends, (bucket_ends - 1) // _LANES - first_block + 1, 0)
-    all_queries, all_blocks = np.repeat(position, blocks), ranges(first_block, blocks)
+    blocks = np.where(starts < ends, (ends - 1) // _LANES - starts // _LANES + 1, 0)
+    all_queries, all_blocks = np.repeat(np.arange(len(fingerprints)), blocks), ranges(starts // _LANES, blocks)
     for start in range(0, len(all_queries), _AT_ONCE):
         query, block = all_queries[start : start + _AT_ONCE], all_blocks[start : start + _AT_ONCE]
-        lanes = _lanes_below(bucket_ends[query], block) & ~_lanes_below(query + 1, block)
+        lanes = _lanes_below(ends[query], block) & ~_lanes_below(starts[query], block)
         survivors, lanes = _within_radius(planes, fingerprints[query], block, lanes, radius)
         survivor, lane = np.nonzero(_bits(lanes))
         yield query[survivors][survivor], block[survivors][survivor] * _LANES + lane
 
 
+def majority_bits(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each run of words that begins at `firsts`, the bits that are set in over half of them.
+
+    One addition counts eight bits, each in its own byte, so at most 255 words are added at a time.
+    """
+    stretches = np.union1d(firsts, np.arange(0, len(words), 255))
+    sums = [np.add.reduceat((words >> np.uint64(bit)) & _LOW_BIT_OF_EACH_BYTE, stretches) for bit in range(8)]
+    counts = np.stack([each.astype("<u8").view(np.uint8) for each in sums], axis=1).reshape(-1, 64)
+    totals = np.add.reduceat(counts, np.searchsorted(stretches, firsts), axis=0, dtype=np.int64)
+    is_set = 2 * totals > np.diff(firsts, append=len(words))[:, None]
+    return np.packbits(is_set.ravel(), bitorder="little").view("<u8")
+
+
+def count_ones(words: np.ndarray) -> np.ndarray:
+    """The number of bits that are set in each word."""
+    return _bits(words).sum(axis=1, dtype=np.int64)
+
+
 def _within_radius(
     planes: np.ndarray, query: np.ndarray, block: np.ndarray, alive: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:

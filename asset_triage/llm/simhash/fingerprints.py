@@ -11,10 +11,10 @@ import xxhash
 from pyspark.sql import Column
 
 from asset_triage.llm.arrays import map_texts, ranges, raw_bytes, split_words, starts_of
+from asset_triage.llm.simhash.bitslices import majority_bits
 
 SHINGLE_WORDS = 4
 _SEED = 42
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 def simhash(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -41,16 +41,4 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     bounds = zip(starts.tolist(), ends.tolist(), strict=True)
     hashes = np.array([digest(content[start:end], seed) for start, end in bounds], np.uint64)
     hashes[starts == ends] = 0
-    majority = 2 * _count_bits(hashes, starts_of(shingles)) > shingles[:, None]
-    return pa.array(np.packbits(majority.ravel(), bitorder="little").view("<i8"))
-
-
-def _count_bits(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """For each run of hashes that begins at `firsts`, how often each of the 64 bits is set.
-
-    One addition counts eight bits, each in its own byte, so at most 255 hashes are added at a time.
-    """
-    stretches = np.union1d(firsts, np.arange(0, len(hashes), 255))
-    sums = [np.add.reduceat((hashes >> np.uint64(bit)) & _LOW_BIT_OF_EACH_BYTE, stretches) for bit in range(8)]
-    counts = np.stack([each.astype("<u8").view(np.uint8) for each in sums], axis=1).reshape(-1, 64)
-    return np.add.reduceat(counts, np.searchsorted(stretches, firsts), axis=0, dtype=np.int64)
+    return pa.array(majority_bits(hashes, starts_of(shingles)).astype(np.int64))

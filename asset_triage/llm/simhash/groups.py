@@ -1,35 +1,18 @@
-"""Group documents whose fingerprints are linked by chains of small bit distances. No link is missed.
-
-Copies share a fingerprint, so only distinct fingerprints are searched. If their bits are dealt into
-radius + 1 parts, two fingerprints within the radius agree on a whole part, and meet in the bucket
-of that part's value. A crowded bucket is split again by the same argument, on the bits that still
-vary within it, until every bucket is small. A task compares each of its buckets bit-sliced, and
-passes on a spanning forest rather than the pairs.
-"""
+"""Group documents by their fingerprints. Copies share one, so only distinct fingerprints are searched."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asset_triage.functions.sql import identifier
-from asset_triage.llm.expressions import let, set_aside
-from asset_triage.llm.simhash.bitslices import close_pairs
+from asset_triage.llm.expressions import set_aside
 from asset_triage.llm.simhash.fingerprints import SHINGLE_WORDS, simhash
+from asset_triage.llm.simhash.search import RADIUS, group_fingerprints
 from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.components import connected_components, merge_roots
 from asset_triage.scaling.joins import lookup_join
 
-RADIUS = 4
-BUCKET_SIZE = 4096
-_ROWS_AT_ONCE = 16_384
-
 
 def group_near_duplicates(
     docs: DataFrame, text: str = "text", key: str = "doc_id", shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
@@ -75,21 +58,6 @@ def drop_near_duplicates(
     return restore(kept)
 
 
-def group_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """For distinct values of `fingerprint`: those that have a link, and a `label` that is equal within a group.
-
-    Args:
-        bucket_size: Larger buckets are split further. It affects the plan only, never the result.
-    """
-    if radius < 0 or bucket_size < 2**radius:
-        raise ValueError("radius must not be negative, and bucket_size must be at least 2 ** radius")
-    buckets = _buckets(fingerprints, radius, bucket_size).repartition("mask", "value")
-    forest = buckets.sortWithinPartitions("mask", "value").mapInArrow(
-        partial(_spanning_links, radius=radius), "a bigint, b bigint"
-    )
-    return connected_components(forest.selectExpr("a", "b", "b AS place")).withColumnRenamed("node", "fingerprint")
-
-
 def _fingerprinted(docs: DataFrame, key: str, text: str, shingle_words: int) -> DataFrame:
     fingerprint = simhash(text, shingle_words)
     return checkpoint(docs.select(F.expr(key), fingerprint).toDF("key", "fingerprint"))
@@ -106,58 +74,3 @@ def _leaders(rows: DataFrame, radius: int) -> Measured:
     )
     leaders = measure(summarize(members, ["label"], leader="min(first)"))
     return measure(lookup_join(members, leaders, ["label"]).select("fingerprint", "leader"))
-
-
-def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
-    """Each fingerprint in all of its buckets. A bucket is those with the same `value` under a `mask`."""
-
-    def dealt(rows: DataFrame, masks: str) -> DataFrame:
-        masked = rows.selectExpr("fingerprint", f"explode({masks}) AS mask")
-        return masked.selectExpr("*", "fingerprint & mask AS value")
-
-    first_masks = [sum(1 << bit for bit in range(part, 64, radius + 1)) for part in range(radius + 1)]
-    rows = dealt(fingerprints, f"array({', '.join(f'{np.uint64(mask).astype(np.int64)}L' for mask in first_masks)})")
-    small = []
-    while True:
-        sizes = summarize(rows, ["mask", "value"], n="count(1)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)")
-        crowded = measure(sizes.where(f"n > {bucket_size}").selectExpr("mask", "value", f"{_finer(radius)} AS finer"))
-        if not crowded.rows:
-            return reduce(DataFrame.unionByName, small, rows)
-        sorted_out = lookup_join(rows, crowded, ["mask", "value"], "left")
-        small.append(sorted_out.where("finer IS NULL").drop("finer"))
-        rows = checkpoint(dealt(sorted_out, "finer").distinct())
-
-
-def _finer(radius: int) -> str:
-    """SQL for `mask` widened by each of radius + 1 parts of the `varying` bits.
-
-    More than 2 ** radius fingerprints vary in over `radius` bits, so every part splits its bucket.
-    """
-    own_bits = f"filter(bits, (bit, n) -> n % {radius + 1} = part)"
-    masks = f"transform(sequence(0, {radius}), part -> aggregate({own_bits}, mask, (wider, bit) -> wider | bit))"
-    return let("bits", "array_remove(transform(sequence(0, 63), n -> varying & shiftleft(1L, n)), 0L)", masks)
-
-
-def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Link the rows of a partition that is sorted by bucket. A bucket that may go on is held back."""
-    held = np.empty((3, 0), np.int64)
-    for batch in batches:
-        columns = np.stack([batch[name].to_numpy() for name in ("mask", "value", "fingerprint")])
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            held = np.concatenate([held, columns[:, start : start + _ROWS_AT_ONCE]], axis=1)
-            ends = np.flatnonzero((held[:2, 1:] != held[:2, :-1]).any(axis=0)) + 1
-            if len(ends):
-                yield _link_buckets(held[2, : ends[-1]], ends, radius)
-                held = held[:, ends[-1] :]
-    if held.size:
-        yield _link_buckets(held[2], np.array([held.shape[1]]), radius)
-
-
-def _link_buckets(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> pa.RecordBatch:
-    """Link each fingerprint to the least one that it reaches through these buckets."""
-    distinct, node = np.unique(fingerprints, return_inverse=True)
-    root = np.arange(len(distinct))
-    for a, b in close_pairs(fingerprints.astype(np.uint64), np.repeat(ends, np.diff(ends, prepend=0)), radius):
-        root = merge_roots(root, node[a], node[b])
-    linked = root != np.arange(len(distinct))
-    return pa.record_batch({"a": distinct[linked], "b": distinct[root[linked]]})

@@ -8,6 +8,7 @@ import xxhash
 from asset_triage.llm import queries
 from asset_triage.llm.simhash import drop_near_duplicates, group_fingerprints, group_near_duplicates
 from asset_triage.llm.simhash.bitslices import close_pairs
+from asset_triage.scaling.checkpoints import checkpoint
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
@@ -56,7 +57,7 @@ def clustered(count, seed):
 def test_bit_slices_find_exactly_the_close_pairs_of_each_bucket(radius):
     fingerprints = clustered(400, radius) * 2
     ends = np.repeat([1, 64, 65, 130, len(fingerprints)], [1, 63, 1, 65, len(fingerprints) - 130])
-    portions = close_pairs(np.array(fingerprints, np.uint64), ends, radius)
+    portions = close_pairs(np.array(fingerprints, np.uint64), np.arange(len(ends)) + 1, ends, radius)
     expected = [(a, b) for a, b in np.argwhere(links_of_all_pairs(fingerprints, radius)) if a < b < ends[a]]
     assert sorted(pair for portion in portions for pair in zip(*portion, strict=True)) == expected != []
 
@@ -71,15 +72,43 @@ def test_groups_equal_those_of_all_pairs(spark, data_dir, tmp_path):
     assert_same_rows(queries.near_duplicate_groups(spark, folder).collect(), expected)
 
 
-def test_splitting_crowded_buckets_loses_no_link(spark):
-    fingerprints = clustered(600, 0)
-    signed = np.array(fingerprints, np.uint64).astype(np.int64).tolist()
-    expected, found = defaultdict(list), defaultdict(list)
-    for fingerprint, least in zip(signed, least_reachable(fingerprints, 4), strict=True):
-        expected[least].append(fingerprint)
-    for row in group_fingerprints(frame(spark, zip(signed), "fingerprint bigint"), bucket_size=16).collect():
-        found[row.label].append(row.fingerprint)
-    assert sorted(map(sorted, found.values())) == sorted(sorted(group) for group in expected.values() if group[1:])
+def around_a_centre(count, flips):
+    """Distinct fingerprints that differ from one centre in about `flips` bits, as those of templated pages do."""
+    noise = np.packbits(np.random.default_rng(0).random((4 * count, 64)) < flips / 64).view("<u8")
+    return list(dict.fromkeys((noise ^ np.uint64(0x9E3779B97F4A7C15)).tolist()))[:count]
+
+
+def groups_by_full_search(fingerprints):
+    waiting, groups = np.array(fingerprints, np.uint64), []
+    while len(waiting):
+        group, waiting, searched = [waiting[0]], waiting[1:], 0
+        while searched < len(group):
+            is_near = np.bitwise_count(waiting ^ group[searched]) <= 4
+            group.extend(waiting[is_near])
+            waiting, searched = waiting[~is_near], searched + 1
+        groups.append(sorted(map(int, group)))
+    return sorted(group for group in groups if group[1:])
+
+
+def groups_found(spark, fingerprints, **options):
+    signed, found = np.array(fingerprints, np.uint64).astype(np.int64).tolist(), defaultdict(list)
+    for row in group_fingerprints(checkpoint(frame(spark, zip(signed), "fingerprint bigint")), **options).collect():
+        found[row.label].append(row.fingerprint % 2**64)
+    return sorted(map(sorted, found.values()))
+
+
+def test_dividing_crowded_buckets_loses_no_link(spark):
+    fingerprints = clustered(600, 0) + around_a_centre(1500, 4)
+    assert groups_found(spark, fingerprints, bucket_size=16) == groups_by_full_search(fingerprints)
+
+
+def test_the_work_in_a_dense_cluster_grows_about_as_it_does(spark):
+    costs = []
+    for count in (12_000, 48_000):
+        fingerprints, compared = around_a_centre(count, 3), spark.sparkContext.accumulator(0)
+        assert groups_found(spark, fingerprints, compared=compared) == groups_by_full_search(fingerprints)
+        costs.append(compared.value)
+    assert costs[1] < 4.6 * costs[0] and costs[1] < 48_000**2 / 2 / 50, costs
 
 
 def test_one_row_of_each_group_stays(spark, as_if_large):
