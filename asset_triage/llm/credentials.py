@@ -86,8 +86,8 @@ def find_secrets(
     `partner_start` of the nearest complementary part (the earlier of two as near; null if none).
     Each kind matches leftmost and without overlap, but spans of different kinds may overlap.
 
-    Null and empty texts have no spans, and texts of any length are read whole. Rows need no id, and
-    repeated rows stay repeated. Other columns pass through, except an earlier `spans`.
+    Null and empty texts have no spans, and texts of any length are read whole. Rows need no id, repeated
+    rows stay repeated, and no rows give no rows. Other columns pass through, except an earlier `spans`.
 
     Args:
         reach: The most code points that may lie between two linked parts.
@@ -125,7 +125,7 @@ def _with_spans(work: DataFrame, kinds: Sequence[PartKind], reach: int) -> DataF
     suspect, none = _may_hold_credential(kinds), f"CAST(array() AS {_SPANS})"
     numbered = {"row": F.monotonically_increasing_id(), "text": F.make_valid_utf8("text")}
     suspects = checkpoint(work.where(suspect).withColumns(numbered))
-    reported = _link(_parts(suspects, kinds), reach).where("NOT weak OR partner_start IS NOT NULL")
+    reported = _link(checkpoint(_parts(suspects, kinds)), reach).where("NOT weak OR partner_start IS NOT NULL")
     span = "struct(kind, role, start, end, weak, partner_start) AS span"
     per_row = summarize(reported, ["row"], spans=f"sort_array(collect_list(struct(start, rank, {span}))).span")
     found = suspects.join(per_row, "row", "left")
