@@ -28,6 +28,7 @@ GROUPS = ("lang", "source")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+LEAST_DOCUMENTS = 30
 
 _ACCURACY = 0.01
 _GROWTH = (1 + _ACCURACY) / (1 - _ACCURACY)
@@ -62,15 +63,24 @@ RULES = (
 
 
 def apply_quality_rules(
-    docs: DataFrame, text: str = "text", groups: Sequence[str] = GROUPS, rules: Sequence[Rule] = RULES
+    docs: DataFrame,
+    text: str = "text",
+    groups: Sequence[str] = GROUPS,
+    rules: Sequence[Rule] = RULES,
+    least_documents: int = LEAST_DOCUMENTS,
 ) -> DataFrame:
     """Count, sketch and judge a corpus, reading its texts once.
 
     Returns every row without its text, with the columns of `count_text` and `judge` added in the
     place of any of the same name. Repeated rows all count and all stay. No rows give no rows.
+
+    Args:
+        least_documents: A smaller group is held to the fences of the next wider one, since its own
+            quartiles would mean little. With 1, every group has its own.
     """
     counted = checkpoint(count_text(docs, text).drop(text))
-    return judge(counted, draw_fences(sketch(counted, groups, rules), rules), groups, rules)
+    fences = draw_fences(sketch(counted, groups, rules), rules, least_documents=least_documents)
+    return judge(counted, fences, groups, rules)
 
 
 def count_text(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -117,13 +127,13 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
 
 
 def draw_fences(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, width: float = 3.0, least_documents: int = 30
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, width: float = 3.0, least_documents: int = LEAST_DOCUMENTS
 ) -> DataFrame:
     """For each `group`, the `fences`: a map from rule to the `low` and `high` value that still pass.
 
     Fences stand `width` interquartile ranges outside the quartiles. Sketches are also merged upwards,
     from language and source to language and to the whole corpus, so that a group with fewer than
-    `least_documents`, which gets no row, can fall back on a wider one.
+    `least_documents`, which gets no row, can fall back on a wider one. The corpus always has fences.
     """
     wider = "explode(transform(sequence(0, size(group)), depth -> slice(group, 1, depth))) AS group"
     levels = merge_sketches(sketches.selectExpr(wider, "rule", "bucket", "documents")).selectExpr(
@@ -134,7 +144,7 @@ def draw_fences(
         "sum(documents) OVER (PARTITION BY group, rule) AS total",
     )
     quartiles = summarize(
-        levels.where(f"total >= {least_documents}"),
+        levels.where(f"total >= {least_documents} OR size(group) = 0"),
         ["group", "rule"],
         q1="min(value) FILTER (WHERE 4 * so_far >= total)",
         q3="min(value) FILTER (WHERE 4 * so_far >= 3 * total)",

@@ -1,5 +1,6 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -34,6 +35,25 @@ def counts_by_hand(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def kept_by_hand(rows):
+    """The ids that pass, with quartiles of values that are rounded to the middle of their 1% bucket."""
+    growth, measures, groups = 1.01 / 0.99, {}, defaultdict(list)
+    for doc_id, text, lang, source, _ in rows:
+        words, chars, symbols, twice, repeated, failed = counts_by_hand(text)
+        if not failed:
+            lines = sum(bool(words_of(line)) for line in text.split("\n"))
+            values = measures[doc_id, lang, source] = chars / words, symbols / words, twice / lines, repeated / words
+            rounded = [x and 2 * growth ** math.ceil(math.log(x, growth)) / (1 + growth) for x in values]
+            for group in ((), (lang,), (lang, source)):
+                groups[group].append(rounded)
+    for (doc_id, lang, source), values in measures.items():
+        own = next((groups[group] for group in ((lang, source), (lang,)) if len(groups[group]) >= 30), groups[()])
+        low, high = np.quantile(own, [0.25, 0.75], axis=0, method="inverted_cdf")
+        margin = 3 * np.maximum(high - low, [0.6, 0.03, 0.12, 0.12])
+        if values[0] >= low[0] - margin[0] and all(values <= high + margin):
+            yield doc_id
+
+
 def test_counts_are_exact_and_clean_documents_stay(spark, data_dir, tmp_path):
     few_words = [" ".join(random.Random(n).choices(["a", "b", "c", "ab", "d\n", "\n"], k=n)) for n in range(80)]
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
@@ -43,6 +63,7 @@ def test_counts_are_exact_and_clean_documents_stay(spark, data_dir, tmp_path):
     found = result.collect()
     assert_same_rows([row[:7] for row in found], [(row[0], *counts_by_hand(row[1])) for row in rows])
     assert not runs_python(result) and not any(row.kept for row in found if row.base_failed)
+    assert {row.doc_id for row in found if row.kept} == set(kept_by_hand(rows))
 
     quality = {doc_id: label for doc_id, label, _ in given(data_dir, "labels")}
     bad, good = ([r.kept for r in found if quality.get(r.doc_id) == label and not r.base_failed] for label in (0, 1))
@@ -70,7 +91,13 @@ def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
         assert tuple(row.fences["word_length"]) == pytest.approx(tuple(exact), rel=0.015)
 
 
-def test_too_few_documents_for_any_fence_all_pass(spark):
+def test_a_small_corpus_has_fences_too_and_small_groups_may_keep_their_own(spark):
+    docs = documents(spark, [*numbered(prose(n, 80) for n in range(9)), document(9, junk(0, 80), "sh")])
+    assert [row.doc_id for row in apply_quality_rules(docs).collect() if not row.kept] == [9]
+    assert all(row.kept for row in apply_quality_rules(docs, least_documents=1).collect())
+
+
+def test_copies_of_one_document_all_pass(spark):
     docs = documents(spark, [document(None, junk(0, 60), None, None)] * 2)
     assert [row.kept for row in apply_quality_rules(docs).collect()] == [True, True]
     assert apply_quality_rules(docs.limit(0)).collect() == []
