@@ -1,6 +1,6 @@
 """Chat formatting for conversations with typed content parts, in Spark SQL alone.
 
-A conversation becomes one string:
+A conversation becomes one string, which a long one gives in consecutive segments:
 
     <s>[SYS]Be brief.[/SYS][INST]What is this?<|image|>[/INST][REPLY]A lamp.</s>
 
@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame
 
 from asset_triage.functions.sql import double, identifier, string
 from asset_triage.llm.expressions import excerpts, strings, valid_text_of
+from asset_triage.scaling.checkpoints import measure
 from asset_triage.scaling.columns import summarize
+from asset_triage.scaling.joins import lookup_join
+from asset_triage.scaling.ordering import running_total
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 ATTACHMENT_TYPES = ("image", "audio", "document")
+SEGMENT_CHARS = 1_000_000
 
 # The template's control strings.
 BEGIN = "<s>"
@@ -116,48 +120,44 @@ DEFAULT_COSTS = TokenCosts()
 
 
 def format_conversations(
-    turns: DataFrame, content: str = "text", costs: TokenCosts = DEFAULT_COSTS, turns_per_segment: int | None = None
+    turns: DataFrame, content: str = "text", costs: TokenCosts = DEFAULT_COSTS, segment_chars: int = SEGMENT_CHARS
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `content`, which is a text or an array of `PART`.
 
-    Returns one row per `conv_id` and `segment`, with positions in code points of `formatted`:
-    `loss_spans` (`start`, exclusive `end`) cover the assistant's text parts; `attachments` give the
-    `type`, `uri`, `turn`, `start` and `tokens` of each placeholder, in order; `expanded_tokens`
-    counts all parts by `costs`, and one token per control string around them.
+    Returns one row per `conv_id` and `segment`. Its `formatted` text stands at `offset` in the
+    conversation's string of `total_chars`. Positions are in code points of `formatted`: `loss_spans`
+    (`start`, exclusive `end`) cover the assistant's text parts; `attachments` give the `type`, `uri`,
+    `turn`, `start` and `tokens` of each placeholder, in order; `expanded_tokens` counts all parts by
+    `costs`, and one token per control string around them.
 
     Turns go by `turn`, null last, then by role and content; repeated rows are repeated turns. A null
     role, text, part or list of parts is empty. Rows with a null `conv_id` form one conversation.
     Other columns are ignored, and no rows give no rows.
 
     Args:
-        turns_per_segment: Cut conversations at multiples of this turn number into segments that are
-            formatted by separate tasks, for those too long to be one row. By default all is segment 0.
+        segment_chars: Segment n has the whole turns that begin between n and n + 1 times this many code
+            points. Segments are formatted by separate tasks, so a conversation may be of any length.
     """
-    segment = f"coalesce(floor(turn / {turns_per_segment}), -1)" if turns_per_segment else "0L"
-    rows = turns.selectExpr(
-        "conv_id",
-        f"{segment} AS segment",
-        "turn",
-        f"{valid_text_of('role')} AS role",
-        f"{_parts(turns, content)} AS parts",
-    )
-    whole = "PARTITION BY conv_id, segment"
+    rows = turns.selectExpr("conv_id", "turn", f"{valid_text_of('role')} AS role", f"{_parts(turns, content)} AS parts")
+    whole, begin = "PARTITION BY conv_id, segment", f"if(segment = 0, {string(BEGIN)}, '')"
     before = f"sum(length(piece)) OVER ({whole} ORDER BY place, part ROWS UNBOUNDED PRECEDING) - length(piece)"
     pieces = (
-        rows.selectExpr("*", f"row_number() OVER ({whole} ORDER BY turn NULLS LAST, role, parts) AS place")
-        .selectExpr("conv_id", "segment", "turn", "role", "place", f"inline({_flatten(costs)})")
-        .selectExpr("*", f"{_opening()} AS opening", f"{_closing()} AS closing")
+        _segments(rows, segment_chars)
+        .selectExpr("*", f"row_number() OVER ({whole} ORDER BY turn NULLS LAST, role, parts) AS place")
+        .selectExpr("* EXCEPT (parts)", f"inline({_flatten(costs)})")
         .selectExpr("* EXCEPT (body)", "concat(opening, body, closing) AS piece", "length(body) AS chars")
-        .selectExpr("*", f"{len(BEGIN)} + {before} + length(opening) AS start")
+        .selectExpr("*", f"length({begin}) + {before} + length(opening) AS start")
     )
-    named_role = f"role NOT IN ({strings(TURN_MARKERS)})"
+    controls = f"if(part = 0, if(role IN ({strings(TURN_MARKERS)}), 2, 3), int(opening != ''))"
     return summarize(
         pieces,
         ["conv_id", "segment"],
-        formatted=f"concat({string(BEGIN)}, array_join({_in_order('piece')}, ''))",
+        offset=f"if(segment = 0, 0, {len(BEGIN)} + min(chars_before))",
+        total_chars=f"{len(BEGIN)} + coalesce(max(all_chars), sum(length(piece)))",
+        formatted=f"concat_ws('', {begin}, {_in_order('piece')})",
         loss_spans=_in_order("struct(start, start + chars AS end)", "role = 'assistant' AND is_text AND chars > 0"),
         attachments=_in_order("struct(type, uri, turn, start, tokens)", "NOT is_text"),
-        expanded_tokens=f"1 + sum(tokens + if(part = 0, if({named_role}, 3, 2), int(opening != '')))",
+        expanded_tokens=_saturated(f"int(segment = 0) + sum(double(tokens) + {controls})"),
     )
 
 
@@ -201,25 +201,57 @@ def _parts(turns: DataFrame, content: str) -> str:
     return f"if(array_size({identifier(content)}) > 0, {identifier(content)}, {only(string(''))})"
 
 
-def _flatten(costs: TokenCosts) -> str:
-    def is_text(part: str) -> str:
-        return f"coalesce({part}.type NOT IN ({strings(ATTACHMENT_TYPES)}), true)"
+def _segments(rows: DataFrame, segment_chars: int) -> DataFrame:
+    """Add each turn's `segment`, and in long conversations the formatted `chars_before` it and `all_chars`.
+
+    A cheap upper bound on their lengths shows most conversations to be one segment. The turns of the
+    others are measured, and added up in ranges that are spread over all tasks.
+    """
+    keyed = rows.selectExpr("*", "array(conv_id) AS conversation")
+    markers = len(ROLE_OPEN + ROLE_CLOSE + TURN_CLOSE + max(CONTROL_STRINGS, key=len))
+    at_most = f"sum(2L * octet_length(concat_ws('', role, parts.text)) + {markers}L * size(parts))"
+    long_ones = measure(summarize(keyed, ["conversation"], at_most=at_most).where(f"at_most > {segment_chars}"))
+    in_one = [*rows.columns, "0L AS segment", "bigint(NULL) AS chars_before", "bigint(NULL) AS all_chars"]
+    if not long_ones.rows:
+        return rows.selectExpr(*in_one)
+
+    marked = lookup_join(keyed, long_ones, ["conversation"], "left")
+    piece = "each.opening || each.body || each.closing"
+    chars = f"aggregate({_flatten(DEFAULT_COSTS)}, 0L, (total, each) -> total + length({piece}))"
+    # The partition lets equal rows fall into different ranges.
+    in_order = "struct(turn IS NULL AS is_last, turn, role, parts, spark_partition_id() AS origin) AS row"
+    measured = marked.where("at_most IS NOT NULL").selectExpr("conv_id", "conversation", in_order, f"{chars} AS chars")
+    cut = running_total(measured, "conversation", "row", "chars").selectExpr(
+        "conv_id",
+        *[f"row.{name}" for name in ("turn", "role", "parts")],
+        f"(running_total - chars) DIV {segment_chars}",
+        "running_total - chars",
+        "group_total",
+    )
+    return marked.where("at_most IS NULL").selectExpr(*in_one).union(cut)
 
+
+def _flatten(costs: TokenCosts) -> str:
+    after_text = f"{_is_text('item')} AND {_is_text('parts[at - 1]')}"
     return f"""transform(parts, (item, at) -> named_struct(
-        'part', at, 'is_last', at = size(parts) - 1, 'type', item.type, 'uri', item.uri,
-        'is_text', {is_text("item")}, 'follows_text', {is_text("get(parts, at - 1)")},
-        'body', {_Flattener().visit("item")}, 'tokens', bigint({costs.visit("item")})))"""
+        'part', at, 'type', item.type, 'uri', item.uri, 'is_text', {_is_text("item")},
+        'opening', CASE WHEN at = 0 THEN {_opening()} WHEN {after_text} THEN {string(TEXT_BREAK)} ELSE '' END,
+        'body', {_Flattener().visit("item")}, 'closing', if(at = size(parts) - 1, {_closing()}, ''),
+        'tokens', {_saturated(costs.visit("item"))}))"""
+
+
+def _is_text(part: str) -> str:
+    return f"coalesce({part}.type NOT IN ({strings(ATTACHMENT_TYPES)}), true)"
 
 
 def _opening() -> str:
     known = " ".join(f"WHEN {string(role)} THEN {string(opening)}" for role, (opening, _) in TURN_MARKERS.items())
-    by_role = f"CASE role {known} ELSE concat({string(ROLE_OPEN)}, {escape('role')}, {string(ROLE_CLOSE)}) END"
-    return f"CASE WHEN part = 0 THEN {by_role} WHEN is_text AND follows_text THEN {string(TEXT_BREAK)} ELSE '' END"
+    return f"CASE role {known} ELSE concat({string(ROLE_OPEN)}, {escape('role')}, {string(ROLE_CLOSE)}) END"
 
 
 def _closing() -> str:
     known = " ".join(f"WHEN {string(role)} THEN {string(closing)}" for role, (_, closing) in TURN_MARKERS.items())
-    return f"if(is_last, CASE role {known} ELSE {string(TURN_CLOSE)} END, '')"
+    return f"CASE role {known} ELSE {string(TURN_CLOSE)} END"
 
 
 def _in_order(value: str, condition: str = "true") -> str:
@@ -227,5 +259,10 @@ def _in_order(value: str, condition: str = "true") -> str:
 
 
 def _whole(amount: str) -> str:
-    """`amount` rounded up to 1 or more. A null or absurdly large amount counts as 1."""
-    return f"bigint(greatest(try_cast(ceil({amount}) AS int), 1))"
+    """`amount` rounded up to 1 or more. An unknown amount counts as 1."""
+    return f"double(greatest(ceil(double({amount})), 1))"
+
+
+def _saturated(tokens: str) -> str:
+    """A count that was added up in doubles, which cannot overflow. Beyond 64 bits it is the greatest that fits."""
+    return f"ceil(double({tokens}))"

@@ -86,7 +86,7 @@ def score_quality(docs: DataFrame, model: SubwordModel, text: str = "text", outp
     """Add `output`, the probability of label 1, in the place of any column of that name. Nothing is shuffled.
 
     Texts of any length are read whole. Null, empty and blank texts all get the score of one empty
-    word. Equal texts get equal scores, and repeated rows stay repeated.
+    word. Equal texts get equal scores, repeated rows stay repeated, and no rows give no rows.
     """
     return docs.withColumn(output, _score(docs, model, text))
 

@@ -83,7 +83,12 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per `sequence_id`: its `ids` without padding, and the `members` that an attention mask needs."""
+    """One row per `sequence_id`: its `ids` without padding, and the `members` that an attention mask needs.
+
+    Members go by `offset`, which never ties. An empty text is a member of one id, a long one a member of
+    several sequences, and a repeated row a repeated member. A null `key` stays null, other columns are
+    ignored, and no rows give no rows.
+    """
     member = f"struct(offset, length, {identifier(key)}, piece)"
     ordered = packed.groupBy("sequence_id").agg(F.expr(f"sort_array(collect_list(({member} AS member, ids))) AS parts"))
     joined = "unhex(array_join(transform(parts, part -> hex(part.ids)), ''))"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_triage.functions.sql import identifier
+from asset_triage.llm.chat import SEGMENT_CHARS, format_conversations, read_loss_text, read_turns
 from asset_triage.llm.classifier import SubwordModel, score_quality, train_classifier
 from asset_triage.llm.classifier.quality import KEEP_FROM
 from asset_triage.llm.credentials import find_secrets
@@ -25,6 +26,7 @@ from asset_triage.llm.quality_rules import apply_quality_rules
 from asset_triage.llm.simhash import group_near_duplicates
 from asset_triage.llm.vector_codes import compress_vectors
 from asset_triage.llm.warc import write_archive
+from asset_triage.llm.winnowing import as_text, likeness, winnow
 from asset_triage.scaling.checkpoints import checkpoint, measure, scratch_folder
 from asset_triage.scaling.columns import evaluate_once, summarize
 from asset_triage.scaling.joins import lookup_join
@@ -164,6 +166,63 @@ def verify_copies(docs: DataFrame, **received: str) -> DataFrame:
     )
 
 
+def compare_edits(paired: DataFrame) -> DataFrame:
+    """How like each document is to an edited version of itself, and for contrast to the next document.
+
+    Args:
+        paired: The rows of `winnow_with_next`, each with its `edited` text.
+    """
+    return winnow(paired, "edited", "edited_marks").selectExpr(
+        "doc_id",
+        "bigint(length(text)) AS n_chars",
+        "sha2(edited, 256) AS edited_sha256",
+        f"{as_text('marks')} AS fingerprint",
+        f"{as_text('edited_marks')} AS edited_fingerprint",
+        f"{likeness('marks', 'edited_marks')} AS near_edited",
+        f"{likeness('marks', 'next.marks')} AS near_next",
+    )
+
+
+def audit_conversations(turns: DataFrame, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+    """Format conversations, and digest each one's turns and loss text as read back from its segments.
+
+    A digest needs its input as one value. A conversation of one segment is digested in place. Only the
+    texts of longer ones are gathered, those of each digest in their own task, where they must fit.
+    """
+    listed = r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')))"
+    segments = evaluate_once(
+        format_conversations(turns, segment_chars=segment_chars),
+        turns=read_turns("formatted"),
+        loss=read_loss_text("formatted", "loss_spans"),
+        is_whole="length(formatted) = total_chars",
+    ).selectExpr(
+        "conv_id",
+        "segment",
+        "is_whole",
+        "total_chars",
+        "expanded_tokens",
+        "size(attachments) AS attachments",
+        f"stack(2, 'turns', size(turns), {listed}, 'loss', length(loss), loss) AS (kind, count, text)",
+    )
+    figures = {
+        "formatted_chars": "max(total_chars)",
+        "n_attachments": "sum(attachments)",
+        "expanded_tokens": "sum(expanded_tokens)",
+    }
+    gathered = "concat_ws('', sort_array(collect_list(struct(segment, text)) FILTER (WHERE NOT is_whole)).text)"
+    digest = f"coalesce(max(if(is_whole, sha2(text, 256), NULL)), sha2({gathered}, 256))"
+    digests = summarize(segments, ["conv_id", "kind"], count="sum(count)", digest=digest, **figures)
+    return summarize(
+        digests,
+        ["conv_id"],
+        n_turns="max(count) FILTER (WHERE kind = 'turns')",
+        turns_sha256="max(digest) FILTER (WHERE kind = 'turns')",
+        loss_chars="max(count) FILTER (WHERE kind = 'loss')",
+        loss_sha256="max(digest) FILTER (WHERE kind = 'loss')",
+        **{name: f"max({name})" for name in figures},
+    )
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Give a session that `build_session` did not make its limit on Arrow batches, unless it has one."""
     for setting, value in ARROW_BATCH_LIMIT.items():

@@ -79,7 +79,8 @@ def write_archive(
     Of pages with the same payload, the one with the largest id is the response and the others are
     revisits of it. A null id is the smallest, and rows that tie for the largest are all responses.
     Null HTML is an empty payload, and a null or empty URL is recorded as `about:blank`. Repeated rows
-    are repeated records, other columns are ignored, and no rows give an empty archive.
+    are repeated records, other columns are ignored, and no rows give an empty archive. A page of any
+    length is one whole record, even if its file then exceeds `file_bytes`.
 
     Args:
         revisit_from_bytes: Smaller payloads are always written in full.

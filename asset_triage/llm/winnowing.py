@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from asset_triage.functions.sql import identifier
 from asset_triage.llm.expressions import let, set_aside, text_of, words
+from asset_triage.llm.succession import with_next
 from asset_triage.scaling.columns import evaluate_once
 
 DEFAULT_K = 5
@@ -30,7 +32,7 @@ def winnow(
     Case and the amount of white space are ignored. Of equal least hashes in a window, the rightmost
     is taken. A text shorter than `k` tokens counts as one run, and one shorter than a window as one
     window, so only null and blank texts have no mark. Texts of any length are read whole, repeated
-    rows stay repeated, and other columns pass through, except an earlier `output`.
+    rows stay repeated, and no rows give no rows. Other columns pass through, except an earlier `output`.
     """
     if k < 1 or window < 1:
         raise ValueError("k and window must be at least 1")
@@ -42,6 +44,14 @@ def winnow(
     return restore(evaluate_once(work, marks=let("grams", grams, marks)), **{output: "marks"})
 
 
+def winnow_with_next(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Each row's `doc_id`, `text` and `marks`, and the same three of the `next` document by descending `key`.
+
+    A null text is empty, and other columns are ignored. `with_next` tells where null and repeated keys go.
+    """
+    return with_next(docs.selectExpr(f"{identifier(key)} AS doc_id", f"{text_of(text)} AS text"), "doc_id", winnow)
+
+
 def likeness(left: str, right: str) -> str:
     """SQL for the share of two fingerprints' distinct hashes that both have. Two blank texts are alike."""
     both, either = (f"size({combine}({left}.hash, {right}.hash))" for combine in ("array_intersect", "array_union"))

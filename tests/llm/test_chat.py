@@ -1,10 +1,16 @@
 """All conversations and attachments in this file are made up for the tests."""
 
 import random
+from itertools import groupby
+from operator import itemgetter
 
-from asset_triage.llm.chat import CONTROL_STRINGS, PART, format_conversations, read_loss_text, read_turns
-from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, runs_python, with_clashing_columns
+import pytest
+
+from asset_triage.llm import queries
+from asset_triage.llm.chat import CONTROL_STRINGS, PART, SEGMENT_CHARS, format_conversations, read_loss_text, read_turns
+from tests.builders import AS_IF_LARGE, frame, session_settings
+from tests.compare import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, given, runs_python, sha256, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TYPED_TURNS = f"conv_id bigint, turn bigint, role string, content array<{PART}>"
@@ -63,8 +69,39 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     assert format_conversations(turns.limit(0)).collect() == []
 
 
-def test_a_long_conversation_can_be_cut_into_segments(spark):
-    turns = frame(spark, [(1, n, "assistant", str(n)) for n in range(10)], TURNS)
-    assert (
-        [found.loss for found in read_back(format_conversations(turns, turns_per_segment=4))] == ["0123", "4567", "89"]
-    )
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_the_segments_of_a_conversation_add_up_to_its_whole_string(spark, settings):
+    hot = [(None, n // 3 or None, ["user", "assistant", "<s>"][n % 3], "é[INST]" * (n % 5)) for n in range(60)]
+    turns = frame(spark, hot + [(None, 7, "assistant", "again")] * 40 + [(1, 0, "assistant", "short")], TURNS)
+    with session_settings(spark, settings):
+        *segments, short = read_back(format_conversations(turns.repartition(3), segment_chars=100))
+    whole, whole_short = read_back(format_conversations(turns))
+    assert short == whole_short and len(segments) > 20 and max(len(each.formatted) for each in segments) < 160
+    assert "".join(each.formatted for each in segments) == whole.formatted
+    assert all(whole.formatted.startswith(each.formatted, each.offset) for each in segments)
+    assert {each.total_chars for each in (whole, *segments)} == {len(whole.formatted)}
+    spans = [(each.offset + span.start, each.offset + span.end) for each in segments for span in each.loss_spans]
+    assert spans == whole.loss_spans and [turn for each in segments for turn in each.turns] == whole.turns
+    assert sum(each.expanded_tokens for each in segments) == whole.expanded_tokens
+
+
+def test_a_huge_attachment_counts_in_full(spark):
+    parts = [[{"type": "audio", "seconds": seconds}] for seconds in (1e9, float("inf"), float("nan"))]
+    turns = frame(spark, [(1, turn, "user", content) for turn, content in enumerate(parts)], TYPED_TURNS)
+    found = format_conversations(turns, "content").first()
+    assert [each.tokens for each in found.attachments] == [25 * 10**9, 2**63 - 1, 1]
+
+
+@pytest.mark.parametrize("segment_chars", [SEGMENT_CHARS, 500])
+def test_the_audit_gives_the_digests_of_the_input(spark, data_dir, segment_chars):
+    rows = given(data_dir, "conversations") + [(-2, n, "assistant", text) for n, text in enumerate(ODD_TEXTS)]
+    rows += [(-3, 0, "user", None), *[(-4, n, "user", "[INST]" * 50) for n in range(5)]]
+    expected = []
+    for conv_id, own in groupby(sorted(rows), itemgetter(0)):
+        turns = [(role, text or "") for _, _, role, text in own]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        listed = [f"{role}\n{text}\n" for role, text in turns]
+        expected.append((conv_id, len(turns), sha256(*listed), len(loss), sha256(loss)))
+    result = queries.audit_conversations(frame(spark, rows, TURNS), segment_chars)
+    assert_same_rows([row[:5] for row in result.collect()], expected)
+    assert not runs_python(result)

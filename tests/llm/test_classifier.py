@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 
 from asset_triage.llm import queries
 from asset_triage.llm.classifier import Training, drop_low_quality, score_quality, train_classifier
+from asset_triage.llm.classifier.model import SubwordModel, Subwords
 from tests.builders import frame
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -16,6 +18,7 @@ from tests.llm.corpus import (
     numbered,
     prose,
     with_clashing_columns,
+    words_of,
     write_tables,
 )
 
@@ -30,6 +33,49 @@ def model(spark):
     return train_classifier(documents(spark, ROWS), frame(spark, MARKS, LABELS), training=IN_SHARDS)
 
 
+def rows_by_hand(text, buckets):
+    """The embedding rows of a text: one per word, and one per 2 to 4 characters of a word between spaces."""
+
+    def mixed(value):
+        for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            value = (value ^ value >> shift) * factor % 2**32
+        return value
+
+    def fnv(gram):
+        value = 2166136261
+        for char in gram:
+            value = (value ^ ord(char)) * 16777619 % 2**32
+        return value
+
+    hashes = []
+    for word in (f" {word} " for word in words_of(text) or [""]):
+        hashes.append(sum(mixed((ord(char) ^ place << 21) % 2**32) for place, char in enumerate(word)) % 2**32)
+        hashes += [fnv(word[at : at + size]) for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+    return [value % buckets for value in hashes]
+
+
+def test_words_and_their_grams_are_hashed_as_by_hand():
+    texts = [text or "" for text in (*ODD_TEXTS, prose(1, 50))]
+    for text, (rows, shares) in zip(texts, Subwords(1009).of_texts(pa.array(texts)), strict=True):
+        expected = Counter(rows_by_hand(text, 1009))
+        assert rows.tolist() == sorted(expected)
+        assert shares == pytest.approx([expected[row] / expected.total() for row in rows])
+
+
+def test_a_step_follows_the_numerical_gradient_of_the_loss():
+    def loss(flat):
+        embeddings, output, bias = flat[:93].reshape(31, 3), flat[93:99].reshape(3, 2), flat[99:]
+        logits = embeddings[rows_by_hand("a lamp", 31)].mean(axis=0) @ output + bias
+        return np.logaddexp(*logits) - logits[1]
+
+    before = np.random.default_rng(0).normal(size=101)
+    model = SubwordModel.untrained(Subwords(31), 3, 0.5, seed=0).with_parameters(before)
+    model.learn(pa.array(["a lamp"]), [1], rate=0.01, passes=1)
+    gradient = np.array([(loss(before + nudge) - loss(before - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(101)])
+    rates = np.repeat([3, 0.01], [93, 8])
+    assert before - model.parameters() == pytest.approx(rates * gradient, abs=1e-6)
+
+
 def test_held_out_documents_are_classified_well(spark, data_dir):
     quality = {doc_id: label for doc_id, label, _ in given(data_dir, "labels")}
     rows = queries.quality_scores(spark, data_dir).collect()

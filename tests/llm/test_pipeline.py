@@ -27,7 +27,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean = [document(n, prose(n, 300), source="ab"[n % 2]) for n in range(80)]
     bad = [document(100 + n, junk(n, 100)) for n in range(20)]
     copies = [clean[0], document(200, clean[1][1]), document(201, clean[2][1] + " an")]
-    odd = [document(300 + n, text, None, None) for n, text in enumerate(ODD_TEXTS[:-2])] + [(None,) * 5]
+    odd = [document(300 + n, text, None, None) for n, text in enumerate(ODD_TEXTS)] + [(None,) * 5]
     rows = [*clean, *bad, *copies, *odd, document(400, prose(400, 300) + LEAK, source="a")]
     docs = with_clashing_columns(documents(spark, rows))
     docs.write.parquet(f"{tmp_path}/documents.parquet")

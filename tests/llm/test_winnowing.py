@@ -4,9 +4,11 @@ import re
 import pytest
 import xxhash
 
-from asset_triage.llm.winnowing import TOKEN, likeness, shared_marks, winnow
+from asset_triage.llm import queries
+from asset_triage.llm.winnowing import TOKEN, likeness, shared_marks, winnow, winnow_with_next
 from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, runs_python, with_clashing_columns
+from tests.compare import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, documents, given, numbered, prose, runs_python, sha256, with_clashing_columns
 
 
 def marks_by_rolling(text, k, window):
@@ -60,3 +62,25 @@ def test_repeated_rows_and_clashing_columns_stay(spark):
     result = winnow(docs)
     assert result.columns == [*docs.columns, "marks"] and result.drop("marks").collect() == docs.collect()
     assert not runs_python(result) and winnow(docs.limit(0)).collect() == []
+
+
+def test_edits_and_next_documents_are_compared_as_by_hand(spark, data_dir):
+    def alike(*both):
+        left, right = ({mark for mark, _ in marks} for marks in both)
+        return len(left & right) / len(left | right) if left | right else 1.0
+
+    def as_text(marks):
+        return ",".join(f"{mark % 2**64:X}:{position}" for mark, position in marks)
+
+    texts = [row[1] for row in given(data_dir)[:150]] + [text for text in ODD_TEXTS for _ in range(2)]
+    paired = winnow_with_next(with_clashing_columns(documents(spark, numbered(texts))))
+    result = queries.compare_edits(paired.selectExpr("*", "left(text, 900) || left(next.text, 300) AS edited"))
+    texts = [text or "" for text in texts]
+    marks, expected = [marks_by_rolling(text, 5, 8) for text in texts], []
+    for n, text in enumerate(texts):
+        edited = text[:900] + texts[n - 1][:300]
+        both = marks[n], marks_by_rolling(edited, 5, 8)
+        near = alike(*both), alike(marks[n], marks[n - 1])
+        expected.append((n, len(text), sha256(edited), *map(as_text, both), *near))
+    assert_same_rows(result.collect(), expected)
+    assert not runs_python(result)
