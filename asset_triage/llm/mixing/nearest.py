@@ -9,6 +9,7 @@ large pattern changes by some tens of documents, and only a small one is searche
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator, Sequence
 from itertools import zip_longest
 
@@ -46,8 +47,13 @@ def correct_draw(sizes: pa.Table) -> pa.Table:
 
 
 def nearest_change(sizes: Sequence[int], fewer: Sequence[int], more: Sequence[int], gap: int) -> list[int]:
-    """For each size a count from -`fewer` to `more`, whose tokens sum nearest to `gap`; on a tie, above it."""
-    by_size = [list(_lots(down, up)) for down, up in zip(fewer, more, strict=True)]
+    """For each size a count from -`fewer` to `more`, whose tokens sum nearest to `gap` ≥ 0; on a tie, above it."""
+    removable, addable = (sum(map(operator.mul, sizes, counts)) for counts in (fewer, more))
+    # What the other direction could not make up for is never part of the best change.
+    by_size = [
+        list(_lots(min(down, addable // size), min(up, (gap + removable) // size + 1)))
+        for size, down, up in zip(sizes, fewer, more, strict=True)
+    ]
     moves = [(place, count) for counts in zip_longest(*by_size) for place, count in enumerate(counts) if count]
     amounts = [abs(count) * sizes[place] for place, count in moves]
 

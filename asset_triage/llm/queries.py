@@ -209,9 +209,10 @@ def audit_conversations(turns: DataFrame, segment_chars: int = SEGMENT_CHARS) ->
         "n_attachments": "sum(attachments)",
         "expanded_tokens": "sum(expanded_tokens)",
     }
-    gathered = "concat_ws('', sort_array(collect_list(struct(segment, text)) FILTER (WHERE NOT is_whole)).text)"
-    digest = f"coalesce(max(if(is_whole, sha2(text, 256), NULL)), sha2({gathered}, 256))"
-    digests = summarize(segments, ["conv_id", "kind"], count="sum(count)", digest=digest, **figures)
+    gathered = "concat_ws('', sort_array(collect_list(struct(segment, text))).text)"
+    digest = f"if(bool_and(is_whole), {gathered}, sha2({gathered}, 256))"
+    shortened = segments.withColumn("text", F.expr("if(is_whole, sha2(text, 256), text)"))
+    digests = summarize(shortened, ["conv_id", "kind"], count="sum(count)", digest=digest, **figures)
     return summarize(
         digests,
         ["conv_id"],

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asset_triage.functions.sql import identifier
-from asset_triage.llm.expressions import let
 from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import evaluate_once, summarize
 from asset_triage.scaling.joins import lookup_join, shuffle_partitions
@@ -53,18 +52,16 @@ def with_next(rows: DataFrame, key: str, prepare: Callable[[DataFrame], DataFram
 def _pair_distinct(placed: DataFrame, places: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     runs = shuffle_partitions(placed.sparkSession)
     ranged = places.repartitionByRange(runs, "_place").groupBy(F.spark_partition_id())
-    tops = ranged.agg(F.max("_place").alias("top")).selectExpr("array(sort_array(collect_list(top)))")
+    # The list has one key per run. As a subquery it is held once per task, not copied into every row.
+    tops = checkpoint(ranged.agg(F.max("_place").alias("top")).selectExpr("sort_array(collect_list(top))")).scalar()
 
-    steps = f"array({', '.join(str(2**bit) for bit in reversed(range(runs.bit_length())))})"
-    search = f"aggregate({steps}, 0, (at, step) -> if(get(tops, at + step - 1) < _place, at + step, at))"
-    stay, visit = "struct(run AS _run, false AS _is_guest)", "struct((run + 1) % size(tops) AS _run, true AS _is_guest)"
-    visits = let("run", search, f"if(tops[run] = _place, array({stay}, {visit}), array({stay}))")
-    # The list has one key per run. Named only once, it stays a subquery rather than a copy in every row.
-    in_runs = (
-        placed.withColumn("_tops", tops.scalar())
-        .selectExpr("* EXCEPT (_tops)", f"transform(_tops, tops -> {visits})[0] AS _visits")
-        .selectExpr("* EXCEPT (_visits)", "inline_outer(_visits)")
-    )
+    run, searched = F.col("_run"), placed.withColumn("_run", F.lit(0))
+    for step in (2**bit for bit in reversed(range(runs.bit_length()))):
+        is_beyond = F.get(tops, run + step - 1) < F.col("_place")
+        searched = searched.withColumn("_run", F.when(is_beyond, run + step).otherwise(run))
+    visits = F.when(F.get(tops, run) == F.col("_place"), F.lit([False, True])).otherwise(F.lit([False]))
+    host = (run + F.col("_is_guest").cast("int")) % F.size(tops)
+    in_runs = searched.withColumn("_is_guest", F.explode(visits)).withColumn("_run", host)
     prepared = prepare(in_runs.repartitionById(runs, "_run"))
     own = [identifier(name) for name in prepared.columns if name not in ("_place", "_run", "_is_guest")]
     following = f"lead(struct({', '.join(own)})) OVER (PARTITION BY _run ORDER BY _is_guest, _place DESC) AS next"

@@ -105,6 +105,11 @@ def test_a_huge_pattern_is_settled_by_a_few_documents(unit, odd_ones, miss):
     assert np.dot(change, sizes) - 2995 == miss and (odd_ones or sum(map(abs, change)) < 20)
 
 
+def test_a_huge_pattern_with_little_to_give_back_is_not_searched_far():
+    assert nearest_change([100, 101], [1, 0], [10**12, 10**12], 3) == [-1, 1]
+    assert nearest_change([100, 101], [10**12, 10**12], [0, 1], 3) == [-1, 1]
+
+
 def test_lone_documents_and_repeated_rows_come_as_near_as_they_can(spark, as_if_large):
     cases = {
         "lone": ([1000], 971),
