@@ -6,13 +6,14 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from asset_triage.operators.cleaning import clean_readings, mark_eligible, parse_fields, valid_coordinates
 from asset_triage.operators.registry import ASSET_KEY, POSITION
 from asset_triage.operators.spatial.grid import Grid
 from asset_triage.operators.spatial.nearest import AssetIndex
 from asset_triage.scaling.checkpoints import measure, working_copy
+from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import key_sample, lookup_join
 from asset_triage.settings import DEFAULTS
 
@@ -42,12 +43,20 @@ class Matcher:
         self.index = AssetIndex(registry, max_distance_ft, carry, rivals)
         self._grid = Grid(max_distance_ft)
 
-    @cached_property
+    @property
     def basis(self) -> str:
         """A fingerprint of all that decides a match. Sums made on different bases must not be mixed."""
+        return f"{self._census.lights} lights, checksum {self._census.checksum}, {float(self.max_distance_ft)} ft"
+
+    @property
+    def last_index(self) -> int:
+        """The greatest `asset_index` that a match can have."""
+        return self._census.last_index or 0
+
+    @cached_property
+    def _census(self) -> Row:
         digest = f"bit_xor(xxhash64(asset_index, {', '.join(ASSET_KEY + POSITION)}))"
-        lights, checksum = self.registry.selectExpr("count(1)", digest).first()
-        return f"{lights} lights, checksum {checksum}, {float(self.max_distance_ft)} ft"
+        return summarize(self.registry, [], lights="count(1)", last_index="max(asset_index)", checksum=digest).first()
 
     def matches(self, raw: DataFrame) -> DataFrame:
         """The eligible readings with a light in range, with `asset_index` and `matched_distance_ft`."""

@@ -32,7 +32,7 @@ def run_follow_up(
         if OUTCOMES not in published.names:
             draft.replace(_EARLIER_RANKING, published.read(RANKING))
         compared = follow_up_outcomes(draft.read(_EARLIER_RANKING), ranked, registry)
-        return [Report("tables", OUTCOMES, compared.orderBy("outcome", "rank_overall", "previous_rank"))]
+        return [Report("tables", OUTCOMES, lambda: compared.orderBy("outcome", "rank_overall", "previous_rank"))]
 
     return run_from_files(readings, workbooks, output_dir, settings, strict=True, more_reports=outcomes)
 

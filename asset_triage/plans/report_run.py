@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
@@ -49,11 +49,14 @@ _FIGURES = {
 
 @dataclass(frozen=True)
 class Report:
-    """A table to publish. One of bounded length names the column that it is `sorted_by`, and becomes one file."""
+    """A table to publish, which its writer has `plan` make.
+
+    One of bounded length names the column that it is `sorted_by`, and becomes one file.
+    """
 
     folder: str
     name: str
-    table: DataFrame
+    plan: Callable[[], DataFrame]
     sorted_by: str | None = None
 
 
@@ -154,12 +157,12 @@ def run_from_files(
         raise
     with next_edition(spark, output_dir) as draft:
         more = more_reports(draft, ranked, registry) if more_reports else []
-        tables, _ = side_by_side(
+        written, _ = side_by_side(
             spark,
-            lambda: write_reports([*_reports(ranked, profile, settings), *more], draft.folder),
+            lambda: write_reports(spark, [*_reports(ranked, profile, settings), *more], draft.folder),
             lambda: report_refused(refused, f"{draft.folder}/{REFUSED_FILES}", draft.root.path(REFUSED_FILES)),
         )
-        return _publish(tables, draft)
+        return _publish(written, draft)
 
 
 def publish_reports(run: SurveyRun, output_dir: str) -> PublishedReports:
@@ -170,9 +173,9 @@ def publish_reports(run: SurveyRun, output_dir: str) -> PublishedReports:
     Raises:
         InputError: No reading matches a light. No report is written then.
     """
-    tables = _reports(*_rank(run), run.settings)
-    with next_edition(run.raw.sparkSession, output_dir) as draft:
-        return _publish(write_reports(tables, draft.folder), draft)
+    spark, tables = run.raw.sparkSession, _reports(*_rank(run), run.settings)
+    with next_edition(spark, output_dir) as draft:
+        return _publish(write_reports(spark, tables, draft.folder), draft)
 
 
 def report_refused(refused: DataFrame, folder: str, published_at: str | None = None) -> None:
@@ -183,16 +186,16 @@ def report_refused(refused: DataFrame, folder: str, published_at: str | None = N
         log.warning("%d input files were refused; the reasons are in %s", count, published_at or folder)
 
 
-def write_reports(tables: Sequence[Report], folder: str) -> Sequence[Report]:
-    """Write each report as CSV under `folder`, and return them."""
+def write_reports(spark: SparkSession, tables: Sequence[Report], folder: str) -> dict[Report, DataFrame]:
+    """Write each report as CSV under `folder`, and return a reader of what was written."""
 
-    def write(report: Report) -> None:
-        table = report.table.coalesce(1).sortWithinPartitions(report.sorted_by) if report.sorted_by else report.table
-        write_csv(table, f"{folder}/{report.folder}/{report.name}")
+    def write(report: Report) -> DataFrame:
+        table, path = report.plan(), f"{folder}/{report.folder}/{report.name}"
+        write_csv(table.coalesce(1).sortWithinPartitions(report.sorted_by) if report.sorted_by else table, path)
+        return read_csv(spark, path, table.schema)
 
-    # Most reports are a few rows, so their jobs wait more than they work.
-    side_by_side(tables[0].table.sparkSession, *[partial(write, report) for report in tables])
-    return tables
+    # Most reports are a few rows, so they take longer to plan and to wait for than to compute.
+    return dict(zip(tables, side_by_side(spark, *[partial(write, report) for report in tables]), strict=True))
 
 
 def _rank(run: SurveyRun) -> tuple[DataFrame, DataFrame]:
@@ -201,54 +204,58 @@ def _rank(run: SurveyRun) -> tuple[DataFrame, DataFrame]:
     return require_matches(rank_assets(scored), run.settings), profile
 
 
-def _publish(tables: Sequence[Report], draft: Draft) -> PublishedReports:
-    written, figures = _read_back(tables, draft.folder)
-    counts = _reconcile(written, figures)
-    published = PublishedReports(draft.present(_FIXED_PATHS, reports=written, counts=counts))
-    log.info("Published %d reports in %s: %s", len(written), draft.root.path(), counts)
+def _publish(written: Mapping[Report, DataFrame], draft: Draft) -> PublishedReports:
+    entries, figures = _read_back(written)
+    counts = _reconcile(entries, figures)
+    published = PublishedReports(draft.present(_FIXED_PATHS, reports=entries, counts=counts))
+    log.info("Published %d reports in %s: %s", len(entries), draft.root.path(), counts)
     return published
 
 
 def _reports(ranked: DataFrame, profile: DataFrame, settings: Settings) -> list[Report]:
-    risk = reports.risk_summary(summaries.match_funnel(profile), summaries.asset_totals(ranked, settings), settings)
+    def risk() -> DataFrame:
+        return reports.risk_summary(summaries.match_funnel(profile), summaries.asset_totals(ranked, settings), settings)
+
+    def of_ranking(report: Callable[..., DataFrame], *more: int) -> Callable[[], DataFrame]:
+        return partial(report, ranked, *more)
+
     tables = [
-        Report("tables", RANKING, reports.ranked_assets(ranked)),
-        Report("tables", "top20_underperforming_assets", reports.top_flagged(ranked, settings.top_k), "rank"),
-        Report("tables", "example_asset_metrics", reports.example_asset(ranked), "rank"),
+        Report("tables", RANKING, of_ranking(reports.ranked_assets)),
+        Report("tables", "top20_underperforming_assets", of_ranking(reports.top_flagged, settings.top_k), "rank"),
+        Report("tables", "example_asset_metrics", of_ranking(reports.example_asset), "rank"),
         Report("tables", RISK_SUMMARY, risk, "line_no"),
-        Report("tables", TIER_SUMMARY, summaries.tier_counts(ranked), "severity_tier"),
-        Report("tables", "validation_template", reports.validation_report(profile, settings), "line_no"),
-        Report("tables", "asset_source_summary", summaries.source_summary(ranked), "asset_source"),
+        Report("tables", TIER_SUMMARY, of_ranking(summaries.tier_counts), "severity_tier"),
+        Report("tables", "validation_template", partial(reports.validation_report, profile, settings), "line_no"),
+        Report("tables", "asset_source_summary", of_ranking(summaries.source_summary), "asset_source"),
     ]
     if ranked.where("asset_flag").isEmpty():
         return tables
     return [
         *tables,
-        Report("figures", "top_chart_series", reports.top_chart_series(ranked, settings.top_k), "bar_position"),
-        Report("figures", MAP_LAYER, reports.map_layer(ranked)),
-        Report("figures", "map_center", summaries.map_center(ranked), "mapped_assets"),
+        Report("figures", "top_chart_series", of_ranking(reports.top_chart_series, settings.top_k), "bar_position"),
+        Report("figures", MAP_LAYER, of_ranking(reports.map_layer)),
+        Report("figures", "map_center", of_ranking(summaries.map_center), "mapped_assets"),
     ]
 
 
-def _read_back(tables: Sequence[Report], folder: str) -> tuple[dict[str, dict[str, Any]], dict[str, float]]:
+def _read_back(written: Mapping[Report, DataFrame]) -> tuple[dict[str, dict[str, Any]], dict[str, float]]:
     """Read all written reports in one job. Returns each one's entry for the manifest, and the `_FIGURES`."""
 
     def lines(report: Report) -> DataFrame:
         metric, value = _FIGURES.get(report.name, ("string(NULL)", "NULL"))
-        written = read_csv(report.table.sparkSession, f"{folder}/{report.folder}/{report.name}", report.table.schema)
         # The hash makes the reader parse every column, and check the whole header.
-        return written.selectExpr(f"'{report.name}'", metric, f"double({value})", "hash(*)")
+        return written[report].selectExpr(f"'{report.name}'", metric, f"double({value})", "hash(*)")
 
-    all_lines = reduce(DataFrame.union, map(lines, tables)).toDF("report", "metric", "value", "hash")
+    all_lines = reduce(DataFrame.union, map(lines, written)).toDF("report", "metric", "value", "hash")
     sums = summarize(all_lines, ["report", "metric"], rows="count(1)", value="sum(value)", hash="max(hash)").collect()
     entries = {
         report.name: {
             "folder": report.folder,
             "rows": sum(each.rows for each in sums if each.report == report.name),
-            "columns": len(report.table.schema),
-            "schema": report.table.schema.jsonValue(),
+            "columns": len(table.columns),
+            "schema": table.schema.jsonValue(),
         }
-        for report in tables
+        for report, table in written.items()
     }
     return entries, {each.metric: each.value for each in sums}
 

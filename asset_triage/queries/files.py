@@ -8,7 +8,7 @@ from asset_triage.plans.follow_up import OUTCOMES, run_follow_up
 from asset_triage.plans.readiness import readiness
 from asset_triage.plans.report_run import RANKING, publish_reports, report_refused, run_from_files
 from asset_triage.plans.survey_archive import SurveyArchive
-from asset_triage.queries.inputs import load_reading_files, load_run, load_workbooks
+from asset_triage.queries.inputs import load_reading_files, load_run, load_uploads, load_workbooks
 from asset_triage.scaling.checkpoints import scratch_folder
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.editions import current_edition
@@ -44,7 +44,7 @@ def scan_asset_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_readiness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A go or no-go verdict on the whole upload, with how far the survey and each inventory got."""
-    return readiness(load_reading_files(spark, data_dir), load_workbooks(spark, data_dir))
+    return readiness(*load_uploads(spark, data_dir))
 
 
 def file_report_run(
@@ -55,8 +55,8 @@ def file_report_run(
     strict: bool = False,
 ) -> DataFrame:
     """Publish every report from the uploaded files, and return the written ranking."""
-    readings, workbooks = load_reading_files(spark, data_dir), load_workbooks(spark, data_dir)
-    published = run_from_files(readings, workbooks, output_dir or scratch_folder(spark, "reports"), settings, strict)
+    folder = output_dir or scratch_folder(spark, "reports")
+    published = run_from_files(*load_uploads(spark, data_dir), folder, settings, strict)
     return published.read(RANKING).orderBy("rank_overall")
 
 
@@ -65,4 +65,4 @@ def follow_up_survey_run(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_dir or scratch_folder(spark, "reports")
     if "reports" not in current_edition(spark, folder).facts:
         publish_reports(load_run(spark, data_dir), folder)
-    return run_follow_up(load_reading_files(spark, data_dir), load_workbooks(spark, data_dir), folder).read(OUTCOMES)
+    return run_follow_up(*load_uploads(spark, data_dir), folder).read(OUTCOMES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from asset_triage.operators.registry import asset_registry
 from asset_triage.plans.survey_run import SurveyRun
+from asset_triage.scaling.parallel import side_by_side
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sources.file_scan import FileScan
 from asset_triage.sources.reading_files import scan_reading_files
@@ -24,8 +25,9 @@ def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> SurveyRun:
-    """All readings against that registry."""
-    return SurveyRun(load_readings(spark, data_dir), load_registry(spark, data_dir), settings)
+    """All readings against that registry, which is built while the readings' files are listed."""
+    inputs = side_by_side(spark, lambda: load_readings(spark, data_dir), lambda: load_registry(spark, data_dir))
+    return SurveyRun(*inputs, settings)
 
 
 def load_reading_files(spark: SparkSession, data_dir: str) -> FileScan:
@@ -36,3 +38,8 @@ def load_reading_files(spark: SparkSession, data_dir: str) -> FileScan:
 def load_workbooks(spark: SparkSession, data_dir: str) -> FileScan:
     """The uploaded inventory workbooks."""
     return scan_asset_workbooks(read_table(spark, data_dir, "asset_workbooks"))
+
+
+def load_uploads(spark: SparkSession, data_dir: str) -> list[FileScan]:
+    """The survey files and the workbooks. The first are listed while the others are decoded."""
+    return side_by_side(spark, lambda: load_reading_files(spark, data_dir), lambda: load_workbooks(spark, data_dir))

@@ -56,7 +56,7 @@ def running_total(df: DataFrame, key: str, order: str, amount: str) -> DataFrame
     """Add the `running_total` of `amount` along `order` within each `key`, and its `group_total`.
 
     A large group is cut into ranges that are summed separately. Only one subtotal per range
-    meets the others of its group. Keys must not be null, nor `order` repeat within a group.
+    meets the others of its group. Keys must not be null. Rows that tie are summed in any order, in one range.
     """
     ranged = checkpoint(df.repartitionByRange(key, order).selectExpr("*", "spark_partition_id() AS _range"))
     offsets = summarize(ranged, [key, "_range"], _subtotal=f"sum({amount})").selectExpr(

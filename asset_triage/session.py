@@ -12,6 +12,8 @@ ARROW_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024
 _CONFIG = {
     **ARROW_BATCH_LIMIT,
     "spark.ui.enabled": "false",
+    # A plan is described anew after each of its stages, for a page that is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -19,6 +21,8 @@ _CONFIG = {
     "spark.sql.files.openCostInBytes": "1m",
     # One report run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets equal stages of different plans share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Each stream runs in a copy of the session. With a class loader of its own, it would compile all code again.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording where each column was built takes several calls to the JVM per expression.

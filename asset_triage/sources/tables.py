@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_triage.layers import PRIVATE_LIGHTS, PUBLIC_LAYERS, ROADWAY_LIGHTS, STREETLIGHTS, Layer
+from asset_triage.scaling.parallel import side_by_side
 
 LAYER_TABLES = {STREETLIGHTS: "streetlights", ROADWAY_LIGHTS: "roadway_lights", PRIVATE_LIGHTS: "private_lights"}
 
@@ -24,7 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_layers(spark: SparkSession, data_dir: str, layers: Sequence[Layer] = PUBLIC_LAYERS) -> dict[Layer, DataFrame]:
     """The raw rows of each inventory."""
-    return {layer: read_table(spark, data_dir, LAYER_TABLES[layer]) for layer in layers}
+    tables = side_by_side(spark, *[partial(read_table, spark, data_dir, LAYER_TABLES[layer]) for layer in layers])
+    return dict(zip(layers, tables, strict=True))
 
 
 def split_into_loads(table: DataFrame, arrival: str, loads: int = 3) -> list[DataFrame]:

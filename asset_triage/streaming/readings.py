@@ -41,7 +41,7 @@ HOURS = "hours"
 SEEN = "seen_readings"
 ALERTS = "alerts"
 
-# Counters are partitioned by runs of this many lights. Inventories tend to list neighbours together.
+# Counters are stored in buckets of this many lights. Inventories tend to list neighbours together.
 LIGHTS_PER_BUCKET = 100_000
 
 _SUMS = "sums"
@@ -214,7 +214,9 @@ def _flag_changes(history: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _count(batch: DataFrame, draft: Draft, matcher: Matcher) -> None:
-    added, buckets = _with_buckets(asset_stats(matcher.matches(batch)))
+    added = asset_stats(matcher.matches(batch))
+    # A single bucket leaves nothing to skip, so the sums need not be looked at before they are added.
+    added, buckets = (added, [0]) if matcher.last_index < LIGHTS_PER_BUCKET else _with_buckets(added)
     _replace_buckets(draft, draft.with_stored(COUNTERS, added, buckets), buckets, matcher)
 
 
@@ -229,13 +231,8 @@ def _with_buckets(counters: DataFrame) -> tuple[DataFrame, list[int]]:
 
 
 def _replace_buckets(draft: Draft, counters: DataFrame, buckets: list[int], matcher: Matcher) -> None:
-    """Store the sums of `counters`, which has a row or two per light, under each light's name.
-
-    The names come along as further rows, so the shuffle that adds up also names.
-    """
-    names = matcher.registry.where(F.expr(_bucket()).isin(buckets)).select("asset_index", *ASSET_KEY)
-    rows = names.unionByName(counters, allowMissingColumns=True)
-    totals = merge_stats(rows, **{part: f"max({part})" for part in ASSET_KEY}).where("observation_count > 0")
+    """Store the sums of `counters`, which has a row or two per light, under each light's name."""
+    totals = with_asset_key(merge_stats(counters), matcher.registry.where(F.expr(_bucket()).isin(buckets)))
     draft.replace(COUNTERS, totals, by=Keys(_bucket(), dict.fromkeys(buckets, LIGHTS_PER_BUCKET)))
 
 
