@@ -4,39 +4,34 @@ If the bits are dealt into radius + 1 parts, two fingerprints within the radius
 and meet in the bucket of that part's value. A task compares its buckets bit-sliced, and passes on a
 spanning forest rather than the pairs.
 
-Templated pages fill a few buckets with fingerprints that nearly all belong together. So where buckets
-are busy, a cheap first pass links each fingerprint to its neighbours in a few sort orders. After that,
-only fingerprints of different groups are compared. A crowded bucket that is mostly one group is cut into
-slabs, each of which meets the few others. Any other is split again by the pigeonhole argument, on the
-bits that still vary within it.
+Templated pages fill a few buckets with fingerprints that nearly all belong together. There, a cheap
+first pass links each fingerprint to its neighbours in a few sort orders, and after that only those of
+different groups are compared. A task does this alone for its own buckets. If a bucket is too
+crowded for one task, the first pass is a job. If that leaves mostly one group, the bucket is cut into
+slabs, each of which meets the few others. Otherwise it is split again by the pigeonhole argument, on
+the bits that still vary within it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from asset_triage.llm.expressions import let
-from asset_triage.llm.simhash.bitslices import close_pairs, count_ones, majority_bits
+from asset_triage.llm.simhash.buckets import TURNS, link_buckets, link_neighbours
 from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.components import connected_components, merge_roots
+from asset_triage.scaling.components import connected_components
 from asset_triage.scaling.joins import lookup_join
 
 RADIUS = 4
 BUCKET_SIZE = 4096
 
-# The first pass sorts by so many rotations of the bits, and looks so many fingerprints ahead in each.
-_ROTATIONS = 4
-_NEIGHBOURS = 64
-_ROWS_AT_ONCE = 16_384
 _BUCKET = ["mask", "value"]
-_LINKS = "a bigint, b bigint"
 
 
 def group_fingerprints(
@@ -50,24 +45,24 @@ def group_fingerprints(
     """
     if radius < 0 or bucket_size < 2**radius:
         raise ValueError("radius must not be negative, and bucket_size must be at least 2 ** radius")
-    link = partial(_forest, radius=radius, compared=compared)
+
+    def linked(rows: DataFrame, task: Callable) -> DataFrame:
+        return rows.mapInArrow(partial(task, radius=radius, compared=compared), "a bigint, b bigint")
+
     parts = [sum(1 << bit for bit in range(part, 64, radius + 1)) for part in range(radius + 1)]
     masks = f"array({', '.join(f'{np.uint64(mask).astype(np.int64)}L' for mask in parts)})"
     rows = _dealt(fingerprints.selectExpr("fingerprint", "fingerprint AS label"), masks)
 
-    # In a smaller bucket, comparing all pairs costs less than the first pass would.
-    busy = measure(rows.groupBy(_BUCKET).count().where(f"count > {min(_ROTATIONS * _NEIGHBOURS, bucket_size)}"))
+    (largest,) = rows.groupBy(_BUCKET).count().selectExpr("coalesce(max(count), 0)").first()
     known, buckets = [], rows.selectExpr("*", "0L AS slab")
-    if busy.rows:
-        members = checkpoint(lookup_join(rows, busy, _BUCKET).select("fingerprint").distinct())
-        known = [connected_components(_placed(_link_neighbours(members, link))).toDF("fingerprint", "label")]
+    if largest > bucket_size:
+        known = [_labels(linked(_in_rotated_orders(fingerprints), link_neighbours))]
         labelled = fingerprints.select("fingerprint").join(known[0], "fingerprint", "left")
         labelled = checkpoint(labelled.selectExpr("fingerprint", "coalesce(label, fingerprint) AS label"))
         buckets = _divide_crowds(_dealt(labelled, masks), radius, bucket_size)
 
     in_order = buckets.repartition(*_BUCKET, "slab").sortWithinPartitions(*_BUCKET, "slab")
-    links = in_order.mapInArrow(partial(_link_partition, radius=radius, link=link), _LINKS)
-    return connected_components(_placed(reduce(DataFrame.union, known, links))).toDF("fingerprint", "label")
+    return _labels(reduce(DataFrame.union, known, linked(in_order, link_buckets)))
 
 
 def _dealt(rows: DataFrame, masks: str) -> DataFrame:
@@ -76,21 +71,15 @@ def _dealt(rows: DataFrame, masks: str) -> DataFrame:
     return masked.selectExpr("*", "fingerprint & mask AS value")
 
 
-def _placed(links: DataFrame) -> DataFrame:
-    return links.selectExpr("a", "b", "b AS place")
-
+def _labels(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("a", "b", "b AS place")).toDF("fingerprint", "label")
 
-def _link_neighbours(fingerprints: DataFrame, link: partial) -> DataFrame:
-    def link_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, following = batch["fingerprint"].to_numpy(), np.arange(len(batch)) + 1
-            yield link(values, values, following, np.minimum(following + _NEIGHBOURS, len(batch)))
 
-    turned = fingerprints.selectExpr("*", f"explode(sequence(0, 63, {64 // _ROTATIONS})) AS turn").selectExpr(
+def _in_rotated_orders(fingerprints: DataFrame) -> DataFrame:
+    turned = fingerprints.selectExpr("fingerprint", f"explode(array{TURNS}) AS turn").selectExpr(
         "*", "shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn) AS rotated"
     )
-    in_order = turned.repartitionByRange("turn", "rotated").sortWithinPartitions("turn", "rotated")
-    return in_order.mapInArrow(link_ahead, _LINKS)
+    return turned.repartitionByRange("turn", "rotated").sortWithinPartitions("turn", "rotated")
 
 
 def _divide_crowds(rows: DataFrame, radius: int, bucket_size: int) -> DataFrame:
@@ -128,58 +117,3 @@ def _finer(radius: int) -> str:
     own_bits = f"filter(bits, (bit, n) -> n % {radius + 1} = part)"
     masks = f"transform(sequence(0, {radius}), part -> aggregate({own_bits}, mask, (wider, bit) -> wider | bit))"
     return let("bits", "array_remove(transform(sequence(0, 63), n -> varying & shiftleft(1L, n)), 0L)", masks)
-
-
-def _link_partition(batches: Iterator[pa.RecordBatch], radius: int, link: partial) -> Iterator[pa.RecordBatch]:
-    """Link the rows of a partition that is sorted by bucket. A bucket that may go on is held back."""
-    held = np.empty((5, 0), np.int64)
-    for batch in batches:
-        columns = np.stack([batch[name].to_numpy() for name in ("fingerprint", "label", *_BUCKET, "slab")])
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            held = np.concatenate([held, columns[:, start : start + _ROWS_AT_ONCE]], axis=1)
-            ends = np.flatnonzero((held[2:, 1:] != held[2:, :-1]).any(axis=0)) + 1
-            if len(ends):
-                yield link(*_partners(*held[:2, : ends[-1]], ends, radius))
-                held = held[:, ends[-1] :]
-    if held.size:
-        yield link(*_partners(*held[:2], np.array([held.shape[1]]), radius))
-
-
-def _partners(fingerprints: np.ndarray, labels: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
-    """Reorder the rows of whole buckets, and give each the range of later rows that it has to be compared with.
-
-    Groups lie together, so a row skips its own. A bucket's largest comes last, farthest from the bucket's
-    majority bits first. A row stops at those so much nearer to that pivot that they cannot be in reach.
-    """
-    counts = np.diff(ends, prepend=0)
-    bucket, bits = np.repeat(np.arange(len(ends)), counts), fingerprints.astype(np.uint64)
-    nearness = 65 - count_ones(bits ^ majority_bits(bits, ends - counts)[bucket])
-    own_label = bucket * len(labels) + np.unique(labels, return_inverse=True)[1]
-    _, group, sizes = np.unique(own_label, return_inverse=True, return_counts=True)
-    weight = sizes[group] * len(sizes) + group
-    place = 256 * bucket + nearness * (weight == np.maximum.reduceat(weight, ends - counts)[bucket])
-
-    order = np.lexsort((group, place))
-    group_ends = np.zeros(len(sizes), np.int64)
-    np.maximum.at(group_ends, group[order], np.arange(len(order)) + 1)
-    in_reach = np.searchsorted(place[order], (256 * bucket + nearness + radius)[order], side="right")
-    return fingerprints[order], labels[order], group_ends[group[order]], in_reach
-
-
-def _forest(
-    fingerprints: np.ndarray,
-    labels: np.ndarray,
-    starts: np.ndarray,
-    ends: np.ndarray,
-    radius: int,
-    compared: Accumulator | None,
-) -> pa.RecordBatch:
-    """Compare each row with a range of others, and link each label to the least one that it reaches so."""
-    if compared is not None:
-        compared.add(int(np.maximum(ends - starts, 0).sum()))
-    distinct, node = np.unique(labels, return_inverse=True)
-    root = np.arange(len(distinct))
-    for a, b in close_pairs(fingerprints.astype(np.uint64), starts, ends, radius):
-        root = merge_roots(root, node[a], node[b])
-    linked = root != np.arange(len(distinct))
-    return pa.record_batch({"a": distinct[linked], "b": distinct[root[linked]]})

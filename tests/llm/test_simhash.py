@@ -104,11 +104,11 @@ def test_dividing_crowded_buckets_loses_no_link(spark):
 
 def test_the_work_in_a_dense_cluster_grows_about_as_it_does(spark):
     costs = []
-    for count in (12_000, 48_000):
+    for count in (1_500, 6_000, 12_000, 48_000):
         fingerprints, compared = around_a_centre(count, 3), spark.sparkContext.accumulator(0)
         assert groups_found(spark, fingerprints, compared=compared) == groups_by_full_search(fingerprints)
         costs.append(compared.value)
-    assert costs[1] < 4.6 * costs[0] and costs[1] < 48_000**2 / 2 / 50, costs
+    assert costs[1] < 5 * costs[0] and costs[3] < 4.6 * costs[2] and costs[3] < 48_000**2 / 2 / 50
 
 
 def test_one_row_of_each_group_stays(spark, as_if_large):
