@@ -82,5 +82,6 @@ def _split_lots(rows: DataFrame, exceptions: Measured) -> DataFrame:
     """Deal the copies of a lot to its rows. Those are numbered by ranges, since a lot may be of any size."""
     content = f"xxhash64(to_json(struct({', '.join(rows.columns)})))"
     lot, place = f"struct({', '.join(_LOT)}) AS lot", f"struct({content}, spark_partition_id()) AS place"
-    numbered = running_total(lookup_join(rows.selectExpr("*", lot, place), exceptions, _LOT, "left"), "lot", "place", "1")
+    marked = lookup_join(rows.selectExpr("*", lot, place), exceptions, _LOT, "left")
+    numbered = running_total(marked, "lot", "place", "1")
     return numbered.selectExpr("*", "coalesce(taken DIV rows + int(running_total <= taken % rows), by_rule) AS copies")

@@ -6,7 +6,16 @@ from asset_triage.llm import merkle, queries
 from asset_triage.llm.merkle import build_manifest, fold_proof
 from tests.builders import frame
 from tests.compare import assert_same_rows
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document, documents, given, runs_python, sha256, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    document,
+    documents,
+    given,
+    runs_python,
+    sha256,
+    with_clashing_columns,
+)
 
 
 def leaf_by_hand(row):
