@@ -7,7 +7,10 @@ say little more than one. This is a block bootstrap (Künsch, 1989) with a night
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from asset_triage.functions.clock import utc_date
@@ -23,6 +26,9 @@ from asset_triage.scaling.ordering import number_rows
 REDRAWS = 255
 
 _RANKED_ON = ("observation_count", "low_performance_count", "lux_mean_capped_sum")
+_REDRAWN = """asset_index bigint, block_count bigint, redraw bigint,
+    observation_count bigint, low_performance_count bigint, lux_mean_capped_sum double"""
+_ROWS_AT_ONCE = 50_000
 
 
 def ranking_confidence(run: SurveyRun, redraws: int = REDRAWS, seed: int = 0) -> DataFrame:
@@ -72,16 +78,23 @@ def ranking_confidence(run: SurveyRun, redraws: int = REDRAWS, seed: int = 0) ->
 
 def _redraw(lights: DataFrame, redraws: int, seed: int) -> DataFrame:
     """What each light is ranked on, in every `redraw`. Number 0 takes each block once: the survey as it was."""
-    drawn = f"blocks[if(redraw = 0, draw, int(pmod(xxhash64({seed}L, asset_index, redraw, draw), size(blocks))))]"
-    totals = ", ".join(f"total.{name} + block.{name} AS {name}" for name in _RANKED_ON)
-    nothing = "struct(0L AS observation_count, 0L AS low_performance_count, 0D AS lux_mean_capped_sum)"
-    summed = f"aggregate(transform(blocks, (_, draw) -> {drawn}), {nothing}, (total, block) -> struct({totals}))"
-    return (
-        lights.selectExpr("*", f"explode(sequence(0, {redraws})) AS redraw")
-        .selectExpr("asset_index", "redraw", "bigint(size(blocks)) AS block_count", f"inline(array({summed}))")
-        .selectExpr(
-            "*",
-            "low_performance_count / observation_count AS pct_low_performance",
-            "lux_mean_capped_sum / observation_count AS mean_lux_mean_capped",
-        )
+
+    def of_light(index: int, blocks: pa.StructArray) -> dict[str, np.ndarray]:
+        drawn = np.random.default_rng([seed, index]).integers(len(blocks), size=(redraws + 1, len(blocks)))
+        drawn[0] = range(len(blocks))
+        about = {"asset_index": np.full(len(drawn), index), "block_count": np.full(len(drawn), len(blocks))}
+        with np.errstate(invalid="ignore"):
+            sums = {name: blocks.field(name).to_numpy()[drawn].sum(axis=1) for name in _RANKED_ON}
+        return about | {"redraw": np.arange(len(drawn))} | sums
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in pa.table(batch).to_batches(math.ceil(_ROWS_AT_ONCE / redraws)):
+                drawn = list(map(of_light, some["asset_index"].to_pylist(), (each.values for each in some["blocks"])))
+                yield pa.record_batch({name: np.concatenate([each[name] for each in drawn]) for name in drawn[0]})
+
+    return lights.mapInArrow(draw, _REDRAWN).selectExpr(
+        "*",
+        "low_performance_count / observation_count AS pct_low_performance",
+        "lux_mean_capped_sum / observation_count AS mean_lux_mean_capped",
     )

@@ -126,25 +126,24 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     batch opens only the spans, and shuffles only the sensor hours, that it touches.
     """
     hour, day = ["device_id", "hour_start"], period_number("hour_start", 86400)
+    # What one reading adds to each figure of its hour.
     figures = {
-        "reading_count": "count(1)",
-        "low_performance_count": "sum(low_performance)",
-        "matched_count": "count(asset_index)",
+        "reading_count": "1L",
+        "low_performance_count": "low_performance",
+        "matched_count": "bigint(asset_index IS NOT NULL)",
     }
 
     def step(batch: DataFrame, draft: Draft) -> None:
         dated = batch.selectExpr("*", f"{utc_hour('recorded_at')} AS hour_start")
-        unseen = clean_readings(dated).distinct()
         touched = measure(summarize(dated, hour, arrivals="count(1)"))
         # The calendar bounds what is collected here.
         days = summarize(touched.table, [f"{day} AS day"], arrivals="sum(arrivals)", hours="count(1)").collect()
         arrivals, hours = ({each.day: each[figure] for each in days} for figure in ("arrivals", "hours"))
-        if SEEN in draft.tables:
-            seen = lookup_join(draft.read(SEEN, arrivals), touched, hour)
-            unseen = unseen.join(seen.hint("merge"), unseen.columns, "anti")
-        fresh = draft.append(SEEN, unseen, by=Keys(day, arrivals))
+        seen = lookup_join(draft.read(SEEN, arrivals), touched, hour) if SEEN in draft.tables else None
+        fresh = draft.append(SEEN, _unseen(clean_readings(dated), seen), by=Keys(day, arrivals))
 
-        added = summarize(matcher.index.nearest(fresh, keep_unmatched=True), hour, **figures)
+        matched = matcher.index.nearest(fresh, keep_unmatched=True)
+        added = matched.selectExpr(*hour, *[f"{amount} AS {name}" for name, amount in figures.items()])
         totals = summarize(draft.with_stored(HOURS, added, hours), hour, **{name: f"sum({name})" for name in figures})
         draft.replace(HOURS, totals, by=Keys(day, hours))
 
@@ -187,6 +186,14 @@ def log_flag_changes(
     return fold_batches(_only(stream, "delivered_on"), matcher, folder, step)
 
 
+def _unseen(arrived: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The distinct rows of `arrived` that are not in `seen`, with one shuffle for both questions."""
+    if seen is None:
+        return arrived.distinct()
+    both = arrived.selectExpr("*", "false AS is_seen").union(seen.selectExpr(*arrived.columns, "true"))
+    return summarize(both, arrived.columns, is_seen="max(is_seen)").where("NOT is_seen").drop("is_seen")
+
+
 def _flag_changes(history: DataFrame, settings: Settings) -> DataFrame:
     """The deliveries that turn a flag. The totals of earlier batches come first, under a null date."""
     so_far = "OVER (PARTITION BY asset_index ORDER BY delivered_on NULLS FIRST ROWS UNBOUNDED PRECEDING)"
