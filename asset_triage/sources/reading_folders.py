@@ -4,10 +4,14 @@ A task cannot know whether its split begins inside a quoted field. So a first pa
 for both cases, and the summaries of a file, one per split, are chained. With the field and the record
 that it really begins in, each task then cuts its own records. Only a record that crosses the border of
 two splits is shuffled, and only with the lines that hold a wanted field. Nothing is copied to disk.
+
+Spark unpacks gzip, bzip2 and Zstandard by itself. A ZIP, tar or XZ file is one split: a task holds its
+packed bytes, of which Spark allows 2 GB, and streams the text out of them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -15,17 +19,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from asset_triage.functions.sql import string
 from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import fits_broadcast, lookup_join
 from asset_triage.scaling.ordering import number_rows
-from asset_triage.sources import csv_splits
+from asset_triage.sources import csv_splits, unpacking
 from asset_triage.sources.csv_splits import OUTSIDE
 from asset_triage.sources.file_scan import OK, FileScan, file_paths, list_files, literal_path, path_key
 from asset_triage.sources.survey_csv import bind_fields, columns_of, commas_before_open_field, judge_headers
 
 # Executors get the task functions themselves, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(csv_splits)
+cloudpickle.register_pickle_by_value(unpacking)
 
 _SPLIT = ["file_path", "split"]
 _HAS_TORN_RECORD = "array_size(place.torn) > 0"
@@ -38,6 +44,7 @@ def scan_readings(
 
     The text is read once here and now, for the verdicts and the quoting, and again whenever the rows
     are used. Files in which a record crosses a border between splits are read once more for those splits.
+    A ZIP, tar or XZ file is `unreadable` if it is damaged, or if it holds anything but one file.
 
     Args:
         listing: The files as `list_files` gives them, for a caller that has numbered them already.
@@ -46,7 +53,8 @@ def scan_readings(
     # Spark sizes splits by the number of cores, which changes when an executor comes or goes.
     least_splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
     text = _read_text(spark, path, minPartitionNum=least_splits)
-    splits = checkpoint(_plan_splits(text))
+    lines = _all_lines(text)
+    splits = checkpoint(_plan_splits(lines))
     files = checkpoint(_judge_files(list_files(text) if listing is None else listing, splits))
     usable = files.where(f"status = '{OK}'").select("file_path", "file_id", "layout")
 
@@ -58,7 +66,7 @@ def scan_readings(
         torn_files=f"collect_set(if({_HAS_TORN_RECORD}, file_path, NULL))",
         split_bytes=f"max(if({_HAS_TORN_RECORD}, split_bytes, NULL))",
     )
-    records = _cut(text, plans).where("NOT is_torn").selectExpr("file_id", "record_no", "string(record) AS record")
+    records = _cut(lines, plans).where("NOT is_torn").selectExpr("file_id", "record_no", "string(record) AS record")
     if plans.metrics["torn_files"]:
         records = records.union(_mend(spark, plans))
 
@@ -88,6 +96,20 @@ def _read_text(spark: SparkSession, path: str | list[str], **file_settings: obje
     return fixed.read.text(path, lineSep="\n", recursiveFileLookup=True)
 
 
+def _all_lines(text: DataFrame) -> DataFrame:
+    """The `_lines` of a scan, with those inside its packed files in the place of their bytes."""
+    packed = [literal_path(uri) for uri in text.inputFiles() if re.search(unpacking.PACKED, uri)]
+    if not packed:
+        return _lines(text)
+    contents = text.sparkSession.read.format("binaryFile").load(packed).select("_metadata.file_path", "content")
+    blocks = contents.mapInArrow(unpacking.unpack_lines, from_arrow_schema(unpacking.LINES))
+    # The sign keeps these lines apart from the others when all are sorted by their ids.
+    unpacked = blocks.selectExpr("file_path", "explode(lines) AS line").selectExpr(
+        "file_path", "0L", "0L", "monotonically_increasing_id() | shiftleft(1L, 63)", "string(line)"
+    )
+    return _lines(text.where(f"_metadata.file_path NOT RLIKE {string(unpacking.PACKED)}")).union(unpacked)
+
+
 def _lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path",
@@ -114,9 +136,9 @@ def _described(lines: DataFrame, place: str) -> DataFrame:
     )
 
 
-def _plan_splits(text: DataFrame) -> DataFrame:
-    lines = _described(_lines(text), "struct(file_path, split, split_bytes)")
-    summaries = lines.mapInArrow(csv_splits.summarize_splits, from_arrow_schema(csv_splits.SUMMARIES))
+def _plan_splits(lines: DataFrame) -> DataFrame:
+    described = _described(lines, "struct(file_path, split, split_bytes)")
+    summaries = described.mapInArrow(csv_splits.summarize_splits, from_arrow_schema(csv_splits.SUMMARIES))
     in_order = summaries.repartition("file_path").sortWithinPartitions(*_SPLIT)
     return in_order.mapInArrow(csv_splits.chain_splits, from_arrow_schema(csv_splits.PLANS))
 
@@ -132,9 +154,9 @@ def _judge_files(listing: DataFrame, splits: DataFrame) -> DataFrame:
     return judge_headers(files, has_rows="filled_lines > 1")
 
 
-def _cut(text: DataFrame, plans: Measured) -> DataFrame:
+def _cut(lines: DataFrame, plans: Measured) -> DataFrame:
     """The records, and parts of torn ones, in the splits that have a plan."""
-    lines = lookup_join(_lines(text), plans, _SPLIT)
+    lines = lookup_join(lines, plans, _SPLIT)
     if not fits_broadcast(plans):
         # The shuffle keeps the lines of one split together, but not in order.
         lines = lines.sortWithinPartitions("line_id")
@@ -146,6 +168,6 @@ def _mend(spark: SparkSession, plans: Measured) -> DataFrame:
     # Fewer files would be given smaller splits, unless opening one counts as much as a whole split.
     split_bytes, paths = plans.metrics["split_bytes"], list(map(literal_path, plans.metrics["torn_files"]))
     text = _read_text(spark, paths, maxPartitionBytes=split_bytes, openCostInBytes=split_bytes)
-    parts = _cut(text, replace(plans, table=plans.table.where(_HAS_TORN_RECORD))).where("is_torn")
+    parts = _cut(_lines(text), replace(plans, table=plans.table.where(_HAS_TORN_RECORD))).where("is_torn")
     in_order = "sort_array(collect_list(struct(split, string(record) AS part))).part"
     return summarize(parts, ["file_id", "record_no"], record=rf"concat_ws('\n', {in_order})")
