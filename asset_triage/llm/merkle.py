@@ -69,16 +69,11 @@ def build_manifest(
         raise ValueError("fanout must be at least 2")
     carried = ", ".join(f"{sql} AS {identifier(name)}" for name, sql in (carry or {}).items())
     payload = f"{identifier(key)} AS key, {leaf_of(fields)} AS digest"
-    # The prefix keeps the order of the groups, and sets the null one apart from the empty one.
     leaves = rows.selectExpr(
-        f"coalesce('+' || string({identifier(group)}), '') AS tree",
+        f"{tree_of(identifier(group))} AS tree",
         f"struct({payload}, struct({carried}) AS carried) AS node" if carry else f"struct({payload}) AS node",
     )
-    by_group = _Forest(leaves, ["node.key", "node.digest"], fanout)
-    subroots = by_group.tops.selectExpr("'' AS tree", "struct(tree AS key, digest) AS node")
-    overall = _Forest(subroots, ["node.key"], fanout)
-
-    root = next((top.digest for top in overall.tops.collect()), None)
+    by_group, overall, root = _grow(leaves, fanout)
     no_steps = "CAST(array() AS array<struct<slot: int, siblings: array<string>>>) AS proof"
     above = overall.prove(overall.tops.selectExpr("tree", no_steps))
     named = "if(tree = '', NULL, substring(tree, 2)) AS group"
@@ -95,6 +90,17 @@ def build_manifest(
     return Manifest(entries, by_group.tops.selectExpr(named, "leaves", "digest AS subroot"), root)
 
 
+def root_of(entries: DataFrame, fanout: int = FANOUT) -> str | None:
+    """The root over the `group`, `key` and `leaf` of entries. Unlike proofs, it shows a lost or repeated one."""
+    leaves = entries.selectExpr(f"{tree_of('group')} AS tree", "struct(key, leaf AS digest) AS node")
+    return _grow(leaves, fanout)[-1]
+
+
+def tree_of(group: str) -> str:
+    """SQL for a name of a group that is never null. It keeps their order, and sets null apart from empty."""
+    return f"coalesce('+' || string({group}), '')"
+
+
 def leaf_of(fields: Sequence[str]) -> str:
     """SQL for the digest of some columns, each written as `-` if null and else as `<bytes>:<value>`."""
     values = [f"string({identifier(field)})" for field in fields]
@@ -112,6 +118,14 @@ def proof_digest(proof: str) -> str:
     return _hash_of([f"flatten({proof}.siblings)"])
 
 
+def _grow(leaves: DataFrame, fanout: int) -> tuple[_Forest, _Forest, str | None]:
+    """The trees of the groups, the tree over their subroots, and its root."""
+    by_group = _Forest(leaves, ["node.key", "node.digest"], fanout)
+    subroots = by_group.tops.selectExpr("'' AS tree", "struct(tree AS key, digest) AS node")
+    overall = _Forest(subroots, ["node.key"], fanout)
+    return by_group, overall, next((top.digest for top in overall.tops.collect()), None)
+
+
 class _Forest:
     """A tree for each `tree` of `leaves`, over the structs `node`, which have a `digest`, in `order`.
 
