@@ -1,5 +1,6 @@
 """Compress vectors to short codes by product quantisation, trained on metric trees of their parts."""
 
 from asset_triage.llm.vector_codes.codebooks import CompressedVectors, compress_vectors
+from asset_triage.llm.vector_codes.stored import add_vectors, publish_codes, published_codes
 
-__all__ = ["CompressedVectors", "compress_vectors"]
+__all__ = ["CompressedVectors", "add_vectors", "compress_vectors", "publish_codes", "published_codes"]

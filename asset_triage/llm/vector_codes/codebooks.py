@@ -61,6 +61,7 @@ def compress_vectors(
     entries: int = 16,
     iterations: int = 6,
     scale: int = 4096,
+    start: np.ndarray | None = None,
 ) -> CompressedVectors:
     """Round components down to steps of 1 / `scale`, cut vectors into `parts`, and run k-means on each part.
 
@@ -73,8 +74,13 @@ def compress_vectors(
     rows all count and all stay. Other columns pass through, except a `code` or `error`. No rows give no
     codes and no entries.
 
+    Args:
+        start: Codebooks of the same `scale` to start from, whose shape then stands for `parts` and `entries`.
+            With no iterations they stay as they are, and the codes can be mixed with their earlier ones.
+
     Raises:
-        InputError: The components are so large that a squared distance might not fit 64 bits.
+        InputError: The components are so large that a squared distance might not fit 64 bits, or `start`
+            has no entries or is for shorter vectors.
     """
     if parts < 1 or not 1 <= entries <= 256 or iterations < 0 or scale < 1:
         raise ValueError("parts and scale must be positive, entries from 1 to 256, and iterations not negative")
@@ -86,11 +92,15 @@ def compress_vectors(
     longest, largest = kept.selectExpr(
         "coalesce(max(size(vector)), 0)", "coalesce(double(max(greatest(array_max(vector), -array_min(vector)))), 0)"
     ).first()
+    if start is not None:
+        parts, entries, width = start.shape
+        if longest > parts * width or not entries:
+            raise InputError(f"Vectors of {longest} components do not fit {entries} entries of {parts * width}")
+        longest, largest = parts * width, max(largest, np.abs(start).max(initial=0) / scale)
     if 2 * (largest * scale + 1) * math.sqrt(longest) >= math.sqrt(2**63):
         raise InputError(f"Components of up to {largest:g} are too large for a scale of {scale}")
     cut = partial(_cut, parts=parts, width=math.ceil(longest / parts), scale=scale)
-    first_vectors = kept.orderBy(F.asc_nulls_last("key"), "vector").select("vector").take(entries)
-    codebooks = cut(pa.array([row.vector for row in first_vectors], pa.list_(pa.float64())))
+    codebooks = cut(_first_vectors(kept, entries)) if start is None else start
 
     row_type = kept.schema["row"].dataType
     block_type = StructType().add("rows", ArrayType(row_type)).add("trees", ArrayType(BinaryType()))
@@ -102,6 +112,11 @@ def compress_vectors(
     return CompressedVectors(coded.select("row.*", "code", "error"), codebooks, scale)
 
 
+def _first_vectors(kept: DataFrame, count: int) -> pa.ListArray:
+    first = kept.orderBy(F.asc_nulls_last("key"), "vector").select("vector").take(count)
+    return pa.array([row.vector for row in first], pa.list_(pa.float64()))
+
+
 def _improve(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
     """Move each entry to the mean of its parts. What is collected is as large as the codebooks."""
     tallies = blocks.select("trees").mapInArrow(partial(_tally, codebooks=codebooks), "cell bigint, total bigint")
