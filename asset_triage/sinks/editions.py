@@ -151,7 +151,8 @@ class Draft(Edition):
         return self.publish(**facts).settle()
 
     def _table_for(self, name: str, rows: DataFrame, by: Keys | None) -> SpanTable:
-        return SpanTable(self.root, rows.schema, by and by.sql, self._table(name).parts if name in self.tables else [])
+        parts = self._table(name).parts if name in self.tables else []
+        return SpanTable(self.root, rows.schema, by and by.sql, parts, by.order if by else ())
 
     def _enter(self, name: str, table: SpanTable, parts: Sequence[Part]) -> None:
         self.tables[name] = {"schema": table.schema.jsonValue(), "key": table.key, "parts": parts}

@@ -2,7 +2,8 @@
 
 A folder per day gives thousands of tiny files when late rows trickle in, and a folder per write cannot
 be skipped. So a write is cut into *spans* of consecutive keys: a busy day is a span of its own, in as
-many files as it needs, and thin days share one.
+many files as it needs, and thin days share one. Its files may be sorted by a finer column, such as the
+hour, so that Parquet's page index skips most of a busy span as well.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,16 +26,23 @@ SPAN_BYTES = 8 * 1024 * 1024
 # So many writes of one level are merged into one of the next. A table that was appended to n times
 # thus holds fewer than this many writes for each digit of n in this base.
 WRITES_PER_MERGE = 8
+# A filter that is pushed into the files names so many ranges at most.
+PUSHED_RANGES = 16
 
 _SPAN = "span"
 
 
 @dataclass(frozen=True)
 class Keys:
-    """What a table is skipped by: `sql` for a whole number that is never null, and about how many `rows` have each."""
+    """What a table is skipped by: `sql` for a whole number that is never null, and about how many `rows` have each.
+
+    Attributes:
+        order: The columns that each file is sorted by, for readers that filter them with `covering`.
+    """
 
     sql: str
     rows: Mapping[int, int]
+    order: Sequence[str] = ()
 
 
 class Part(NamedTuple):
@@ -59,6 +68,7 @@ class SpanTable:
     schema: StructType
     key: str | None
     parts: Sequence[Part]
+    order: Sequence[str] = ()
 
     def read(self, keys: Collection[int] | None = None) -> DataFrame:
         """All rows, or those with one of `keys`, for which only the spans around them are opened."""
@@ -78,7 +88,8 @@ class SpanTable:
             return [Part(place, level)]
         spans = [Part(place, level, *span) for span in cut_spans(counts, SPAN_BYTES / (8 * len(self.schema)))]
         divided = rows.selectExpr("*", f"{_last_not_above([span.first for span in spans], self.key)} AS {_SPAN}")
-        divided.hint("rebalance", _SPAN).write.partitionBy(_SPAN).parquet(self.root.path(place))
+        in_order = divided.hint("rebalance", _SPAN).sortWithinPartitions(_SPAN, *self.order)
+        in_order.write.partitionBy(_SPAN).parquet(self.root.path(place))
         written = {f"{place}/{name}" for name in self.root.list(place)}
         return [span for span in spans if span.path in written]
 
@@ -128,6 +139,16 @@ def cut_spans(counts: Mapping[int, int], enough: float) -> list[tuple[int, int,
     return spans
 
 
+def covering(column: str, ranges: Collection[tuple[int, int]]) -> str:
+    """SQL that reaches the scan, and holds in all of the disjoint `ranges`. It bridges their narrowest gaps."""
+    if not ranges:
+        return "false"
+    firsts, lasts = zip(*sorted(ranges), strict=True)
+    widest = sorted(range(1, len(firsts)), key=lambda gap: lasts[gap - 1] - firsts[gap])[: PUSHED_RANGES - 1]
+    cuts = pairwise([0, *sorted(widest), len(firsts)])
+    return " OR ".join(f"{column} >= {firsts[first]} AND {column} <= {lasts[end - 1]}" for first, end in cuts)
+
+
 def _one_of(key: str | None, values: Collection[int]) -> str:
     return f"({key}) IN ({', '.join(map(str, values))})" if values else "false"
 

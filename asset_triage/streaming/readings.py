@@ -26,7 +26,7 @@ from asset_triage.scaling.joins import lookup_join
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.editions import Draft, Edition
 from asset_triage.sinks.files import Folder
-from asset_triage.sinks.spans import Keys
+from asset_triage.sinks.spans import Keys, covering
 from asset_triage.streaming.batches import fold_batches
 
 MEASURED_SCHEMA = ", ".join(f"{field} string" for field in MEASURED_FIELDS)
@@ -123,9 +123,11 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
 
     Since a copy may come at any time, every reading has to be remembered. They are kept in the
     table `SEEN` rather than in executor state. Both tables are cut into spans of days by their size. A
-    batch opens only the spans, and shuffles only the sensor hours, that it touches.
+    batch opens only the spans, reads only the pages, and shuffles only the sensor hours, that it touches.
     """
     hour, day = ["device_id", "hour_start"], period_number("hour_start", 86400)
+    # `SEEN` numbers its hours, since Spark's Parquet timestamps have no statistics to skip by.
+    seen_hour, seen_day = ["device_id", "hour_no"], "floor(hour_no / 24)"
     # What one reading adds to each figure of its hour.
     figures = {
         "reading_count": "1L",
@@ -134,16 +136,21 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     }
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        dated = batch.selectExpr("*", f"{utc_hour('recorded_at')} AS hour_start")
-        touched = measure(summarize(dated, hour, arrivals="count(1)"))
+        dated = batch.selectExpr("*", f"{period_number('recorded_at', 3600)} AS hour_no")
+        touched = measure(summarize(dated, seen_hour, arrivals="count(1)"))
         # The calendar bounds what is collected here.
-        days = summarize(touched.table, [f"{day} AS day"], arrivals="sum(arrivals)", hours="count(1)").collect()
+        about_day = {"arrivals": "sum(arrivals)", "hours": "count(1)", "first": "min(hour_no)", "last": "max(hour_no)"}
+        days = summarize(touched.table, [f"{seen_day} AS day"], **about_day).collect()
         arrivals, hours = ({each.day: each[figure] for each in days} for figure in ("arrivals", "hours"))
-        seen = lookup_join(draft.read(SEEN, arrivals), touched, hour) if SEEN in draft.tables else None
-        fresh = draft.append(SEEN, _unseen(clean_readings(dated), seen), by=Keys(day, arrivals))
+        seen = None
+        if SEEN in draft.tables:
+            stored = draft.read(SEEN, arrivals).where(covering("hour_no", [(each.first, each.last) for each in days]))
+            seen = lookup_join(stored, touched, seen_hour)
+        fresh = draft.append(SEEN, _unseen(clean_readings(dated), seen), by=Keys(seen_day, arrivals, ["hour_no"]))
 
         matched = matcher.index.nearest(fresh, keep_unmatched=True)
-        added = matched.selectExpr(*hour, *[f"{amount} AS {name}" for name, amount in figures.items()])
+        amounts = [f"{amount} AS {name}" for name, amount in figures.items()]
+        added = matched.selectExpr("device_id", f"{utc_hour('recorded_at')} AS hour_start", *amounts)
         totals = summarize(draft.with_stored(HOURS, added, hours), hour, **{name: f"sum({name})" for name in figures})
         draft.replace(HOURS, totals, by=Keys(day, hours))
 
