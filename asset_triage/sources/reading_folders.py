@@ -6,7 +6,8 @@ that it really begins in, each task then cuts its own records. Only a record tha
 two splits is shuffled, and only with the lines that hold a wanted field. Nothing is copied to disk.
 
 Spark unpacks gzip, bzip2 and Zstandard by itself. A ZIP, tar or XZ file is one split: a task holds its
-packed bytes, of which Spark allows 2 GB, and streams the text out of them.
+packed bytes, of which Spark allows 2 GB, and streams the text out of them. If a file that cannot be
+split holds much of the survey, its task only cuts the records, and all tasks share their parsing.
 """
 
 from __future__ import annotations
@@ -17,22 +18,28 @@ from dataclasses import replace
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from asset_triage.functions.sql import string
 from asset_triage.scaling.checkpoints import Measured, checkpoint, measure
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.joins import fits_broadcast, lookup_join
+from asset_triage.scaling.joins import fits_broadcast, lookup_join, shuffle_partitions
 from asset_triage.scaling.ordering import number_rows
 from asset_triage.sources import csv_splits, unpacking
 from asset_triage.sources.csv_splits import OUTSIDE
+from asset_triage.sources.damaged_files import on_sound_files
 from asset_triage.sources.file_scan import OK, FileScan, file_paths, list_files, literal_path, path_key
+from asset_triage.sources.reading_files import BLOCK_RECORDS
 from asset_triage.sources.survey_csv import bind_fields, columns_of, commas_before_open_field, judge_headers
 
 # Executors get the task functions themselves, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(csv_splits)
 cloudpickle.register_pickle_by_value(unpacking)
 
+# A split of fewer lines is parsed sooner than it is shuffled.
+HEAVY_SPLIT_LINES = 500_000
+
 _SPLIT = ["file_path", "split"]
 _HAS_TORN_RECORD = "array_size(place.torn) > 0"
 
@@ -44,7 +51,7 @@ def scan_readings(
 
     The text is read once here and now, for the verdicts and the quoting, and again whenever the rows
     are used. Files in which a record crosses a border between splits are read once more for those splits.
-    A ZIP, tar or XZ file is `unreadable` if it is damaged, or if it holds anything but one file.
+    A packed file is `unreadable`, and gives no row, if it is damaged or holds anything but one file.
 
     Args:
         listing: The files as `list_files` gives them, for a caller that has numbered them already.
@@ -53,8 +60,7 @@ def scan_readings(
     # Spark sizes splits by the number of cores, which changes when an executor comes or goes.
     least_splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
     text = _read_text(spark, path, minPartitionNum=least_splits)
-    lines = _all_lines(text)
-    splits = checkpoint(_plan_splits(lines))
+    lines, splits = on_sound_files(text, _first_pass)
     files = checkpoint(_judge_files(list_files(text) if listing is None else listing, splits))
     usable = files.where(f"status = '{OK}'").select("file_path", "file_id", "layout")
 
@@ -62,7 +68,9 @@ def scan_readings(
     place = f"struct(file_id, split, open_field, records, plain_lines, torn, array({wanted}) AS wanted) AS place"
     # Spark keeps the paths of a scan's files in memory anyway, so it can hold some of them here.
     plans = measure(
-        splits.join(usable, "file_path").selectExpr(*_SPLIT, "split_bytes", place),
+        splits.join(usable, "file_path").selectExpr(*_SPLIT, "split_bytes", "filled_lines", place),
+        lines="coalesce(sum(filled_lines), 0)",
+        heaviest="coalesce(max(filled_lines), 0)",
         torn_files=f"collect_set(if({_HAS_TORN_RECORD}, file_path, NULL))",
         split_bytes=f"max(if({_HAS_TORN_RECORD}, split_bytes, NULL))",
     )
@@ -72,7 +80,7 @@ def scan_readings(
 
     without_line_end = r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record"
     body = records.where("record_no > 0").selectExpr("file_id", "record_no", without_line_end)
-    laid_out = lookup_join(body, measure(usable.drop("file_path")), ["file_id"])
+    laid_out = lookup_join(_balanced(body, plans), measure(usable.drop("file_path")), ["file_id"])
     return FileScan(bind_fields(laid_out, detailed), files)
 
 
@@ -93,7 +101,23 @@ def _read_text(spark: SparkSession, path: str | list[str], **file_settings: obje
     own = {f"spark.sql.files.{name}": str(value) for name, value in file_settings.items()}
     for name, value in (spark.conf.getAll | own).items() - fixed.conf.getAll.items():
         fixed.conf.set(name, value)
-    return fixed.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return fixed.read.option("ignoreCorruptFiles", False).text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def _first_pass(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of a scan, and a checkpoint with the plan of each split."""
+    lines = _all_lines(text)
+    return lines, checkpoint(_plan_splits(lines))
+
+
+def _balanced(records: DataFrame, plans: Measured) -> DataFrame:
+    """Deal the records out in blocks if one split has more than twice the share of a core."""
+    spark = records.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if plans.metrics["heaviest"] <= max(HEAVY_SPLIT_LINES, 2 * plans.metrics["lines"] / cores):
+        return records
+    block = F.expr(f"record_no DIV {BLOCK_RECORDS}")
+    return records.repartition(max(cores, shuffle_partitions(spark)), "file_id", block)
 
 
 def _all_lines(text: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Open the ZIP, tar and XZ files that Spark's text source cannot. The functions here run inside tasks."""
+"""Open the ZIP, tar and XZ files that Spark's text source cannot, and check those that it can, inside tasks."""
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import io
 import lzma
 import re
@@ -17,12 +19,16 @@ import pyarrow as pa
 
 _TAR = r"(?i)\.(tgz|tar(\.(gz|bz2|xz))?)$"
 PACKED = rf"{_TAR}|\.(zip|xz)$"
+# The files that Spark unpacks by itself.
+COMPRESSED = r"(?i)(?<!\.tar)\.(gz|bz2)$|\.zstd?$"
 
 # Text is unpacked so many bytes at a time, and then up to the end of the line.
 BLOCK_BYTES = 1 << 20
 
 LINES = pa.schema({"file_path": pa.string(), "lines": pa.list_(pa.binary())})
 
+_OPENERS = {"gz": gzip.open, "bz2": bz2.open, "xz": lzma.open}
+
 _FORMAT_ERRORS = (zipfile.BadZipFile, tarfile.TarError, lzma.LZMAError, zlib.error)
 # `zipfile` raises a RuntimeError for a password or an unknown method, and a ValueError for a false offset.
 _DAMAGE = (*_FORMAT_ERRORS, EOFError, OSError, RuntimeError, ValueError)
@@ -41,6 +47,14 @@ def unpack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.record_batch([[path], [text.removesuffix(b"\n").split(b"\n")]], LINES)
 
 
+def find_damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `file_path` whose `content` is cut short, fails its checksum or is not what its suffix says."""
+    for batch in batches:
+        files = zip(batch["file_path"].to_pylist(), batch["content"].to_pylist(), strict=True)
+        damaged = [path for path, content in files if not _is_sound(path, content)]
+        yield pa.record_batch({"file_path": pa.array(damaged, pa.string())})
+
+
 def _is_sound(path: str, content: bytes) -> bool:
     """Checksums come last, so a file is unpacked to its end before any of its lines counts."""
     try:
@@ -64,8 +78,10 @@ def _blocks(path: str, content: bytes) -> Iterator[bytes]:
             members = [member for member in archive.infolist() if not member.is_dir() and _is_visible(member.filename)]
             if len(members) == 1:
                 yield from _whole_lines(archive.open(members[0]))
+    elif opener := _OPENERS.get(path.lower().rpartition(".")[-1]):
+        yield from _whole_lines(opener(packed))
     else:
-        yield from _whole_lines(lzma.open(packed))
+        yield from _whole_lines(io.BufferedReader(pa.input_stream(packed, compression="zstd")))
 
 
 def _whole_lines(text: IO[bytes]) -> Iterator[bytes]:
