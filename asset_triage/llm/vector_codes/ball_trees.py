@@ -1,7 +1,8 @@
 """Metric trees of integer points, built middle-out by the anchors hierarchy (Moore, 2000), for use inside tasks.
 
 The points of a ball are first shared among √n anchors. Those are merged upwards, tightest pair first,
-and each is divided downwards in the same way. Every ball caches the sum and count of its points.
+and each is divided downwards in the same way, all of one depth in the same array operations. Every
+ball caches the sum and count of its points.
 
 To assign points to codebook entries, a ball inherits its parent's candidates and strikes out those
 that are farther than its nearest for all of its points. With one left, the ball is owned whole.
@@ -10,6 +11,7 @@ that are farther than its nearest for all of its points. With one left, the ball
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,8 @@ LEAF_POINTS = 24
 # Radii and the gaps between entries are rounded. This margin keeps that from striking out a possible owner.
 _MARGIN = 1 + 1e-9
 _FAR = np.iinfo(np.int64).max
+# While candidate lists are fuller than this, one matrix product costs less than picking out their pairs.
+_DENSE_SHARE = 0.25
 
 
 class _Ball(NamedTuple):
@@ -47,12 +51,10 @@ class BallTree(NamedTuple):
     @classmethod
     def of(cls, points: np.ndarray) -> BallTree:
         """The tree over one or more rows of 64-bit integers."""
-        order, as_floats = np.arange(len(points)), points.astype(float)
-        balls, firsts, halves = [_Ball(len(points), order.copy())], [0], []
+        order = np.arange(len(points))
+        balls, firsts, halves = _grow(points.astype(float), [order.copy()]), [0], []
         while len(halves) < len(balls):
             ball, first = balls[len(halves)], firsts[len(halves)]
-            if not ball.halves and ball.size > LEAF_POINTS:
-                ball = _merge_upwards(*_anchors(as_floats[ball.members], ball.members))
             halves.append(len(balls) if ball.halves else 0)
             if ball.halves:
                 balls += ball.halves
@@ -121,41 +123,75 @@ class BallTree(NamedTuple):
         return np.concatenate(owned, axis=1), np.stack([loose, distances.argmin(axis=1)])
 
 
-def _anchors(points: np.ndarray, members: np.ndarray) -> tuple[list[_Ball], np.ndarray, np.ndarray]:
-    """Share points among anchors, and give their balls, pivots and radii. Equal points make a single one.
+def _grow(points: np.ndarray, groups: list[np.ndarray]) -> list[_Ball]:
+    """A finished ball for each group of members. Small groups are leaves, and so are those of equal points."""
+    balls = [_Ball(len(members), members) for members in groups]
+    large = [n for n, held in enumerate(groups) if len(held) > LEAF_POINTS and (points[held] != points[held[0]]).any()]
+    if large:
+        shares, pivots, radii = _anchors(points, [groups[n] for n in large])
+        for n, ball in zip(large, _merge_upwards(_grow(points, shares), pivots, radii), strict=True):
+            balls[n] = ball
+    return balls
 
-    The point farthest from its anchor becomes the next, and steals those that are nearer to it.
+
+def _anchors(points: np.ndarray, groups: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Share the members of each group among its own anchors.
+
+    The point farthest from its anchor becomes the next, and steals those that are nearer to it. Returns
+    all shares in a row, and pivots and radii by group and anchor. An unused anchor has an infinite radius.
     """
-    pivots, owners, distances = [0], np.zeros(len(points), np.int64), _squared(points - points[0])
-    while len(pivots) ** 2 < len(points) and distances[pivot := distances.argmax()]:
+    members, sizes = np.concatenate(groups), np.array(list(map(len, groups)))
+    points, starts, group = points[members], np.cumsum(sizes) - sizes, np.repeat(np.arange(len(groups)), sizes)
+    most = math.ceil(math.sqrt(sizes.max()))
+    pivots, owners = np.repeat(points[starts, None], most, axis=1), group * most
+    distances = _squared(points - pivots[group, 0])
+    for anchor in range(1, most):
+        farthest = np.flatnonzero(distances == np.repeat(np.maximum.reduceat(distances, starts), sizes))
+        pivots[:, anchor] = pivot = points[farthest[np.searchsorted(farthest, starts)]]
+        gaps = np.where(anchor**2 < sizes[:, None], _squared(pivots - pivot[:, None]), math.inf)
         # A point within half the way from its anchor to the new one stays, and need not be measured.
-        at_risk = np.flatnonzero(4 * distances > _squared(points[pivots] - points[pivot])[owners])
-        offered = _squared(points[at_risk] - points[pivot])
+        at_risk = np.flatnonzero(4 * distances > gaps.take(owners))
+        offered = _squared(points.take(at_risk, axis=0) - pivot.take(group[at_risk], axis=0))
         is_nearer = offered < distances[at_risk]
-        owners[at_risk[is_nearer]], distances[at_risk[is_nearer]] = len(pivots), offered[is_nearer]
-        pivots.append(pivot)
-    squared_radii = np.zeros(len(pivots))
-    np.maximum.at(squared_radii, owners, distances)
-    shares = [members[owners == anchor] for anchor in range(len(pivots))]
-    return [_Ball(len(share), share) for share in shares], points[pivots], np.sqrt(squared_radii)
-
-
-def _merge_upwards(balls: list[_Ball], centres: np.ndarray, radii: np.ndarray) -> _Ball:
-    """Merge the two balls that fit the smallest ball around both, until one is left."""
-    widths = np.sqrt(_squared(centres[:, None] - centres)) + radii + radii[:, None]
-    np.fill_diagonal(widths, math.inf)
-    kept = 0
-    for _ in range(len(balls) - 1):
-        kept, gone = divmod(widths.argmin(), len(balls))
-        balls[kept] = _Ball(balls[kept].size + balls[gone].size, halves=(balls[kept], balls[gone]))
-        centres[kept], radii[kept], radii[gone] = (centres[kept] + centres[gone]) / 2, widths[kept, gone] / 2, math.inf
-        widths[kept] = widths[:, kept] = np.sqrt(_squared(centres - centres[kept])) + radii + radii[kept]
-        widths[gone] = widths[:, gone] = widths[kept, kept] = math.inf
-    return balls[kept]
+        stolen = at_risk[is_nearer]
+        owners[stolen], distances[stolen] = group[stolen] * most + anchor, offered[is_nearer]
+
+    by_owner = np.argsort(owners, kind="stable")
+    used, firsts = np.unique(owners[by_owner], return_index=True)
+    radii = np.full((len(groups), most), math.inf)
+    radii.flat[used] = np.sqrt(np.maximum.reduceat(distances[by_owner], firsts))
+    members = members[by_owner]
+    return [members[first:end] for first, end in pairwise([*firsts.tolist(), len(members)])], pivots, radii
+
+
+def _merge_upwards(balls: list[_Ball], centres: np.ndarray, radii: np.ndarray) -> list[_Ball]:
+    """In each group, merge the two balls that fit the smallest ball around both, until one is left."""
+    counts, most = np.isfinite(radii).sum(axis=1), radii.shape[1]
+    starts = np.cumsum(counts) - counts
+
+    def widths_with(group: np.ndarray, anchor: np.ndarray | int) -> np.ndarray:
+        apart = np.sqrt(_squared(centres[group] - centres[group, anchor, None]))
+        apart[np.arange(len(group)), anchor] = math.inf
+        return apart + radii[group] + radii[group, anchor, None]
+
+    widths = np.stack([widths_with(np.arange(len(counts)), anchor) for anchor in range(most)], axis=1)
+    for merges in range(1, counts.max()):
+        group = np.flatnonzero(counts > merges)
+        # The earlier place of a pair is kept, so that the first of a group ends up with its root.
+        kept, gone = np.sort(np.divmod(widths[group].reshape(len(group), -1).argmin(axis=1), most), axis=0)
+        for one, other in zip((starts[group] + kept).tolist(), (starts[group] + gone).tolist(), strict=True):
+            balls[one] = _Ball(balls[one].size + balls[other].size, halves=(balls[one], balls[other]))
+        centres[group, kept] = (centres[group, kept] + centres[group, gone]) / 2
+        radii[group, kept], radii[group, gone] = widths[group, kept, gone] / 2, math.inf
+        widths[group, kept] = widths[group, :, kept] = widths_with(group, kept)
+        widths[group, gone] = widths[group, :, gone] = math.inf
+    return [balls[start] for start in starts]
 
 
 def _distances(points: np.ndarray, entries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Exact squared distances from each point to its candidates, and `_FAR` to the other entries."""
+    if np.count_nonzero(candidates) > _DENSE_SHARE * candidates.size:
+        return np.where(candidates, _squared(points)[:, None] - 2 * points @ entries.T + _squared(entries), _FAR)
     distances = np.full(candidates.shape, _FAR)
     point, entry = np.nonzero(candidates)
     distances[candidates] = _squared(points.take(point, axis=0) - entries.take(entry, axis=0))
