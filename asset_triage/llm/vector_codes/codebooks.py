@@ -43,12 +43,13 @@ class CompressedVectors:
     scale: int
 
     def decode(self, code: str = "code") -> Column:
-        """The vector that a code stands for, with each component in the middle of its step."""
+        """The vector that a code stands for, with each component in the middle of its step. Null stays null."""
         values = (self.codebooks + 0.5) / self.scale
 
         def look_up(codes: pa.Array) -> pa.Array:
-            indexes = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(-1, len(values))
-            return pa.array(map(np.ravel, values[np.arange(len(values)), indexes]), pa.list_(pa.float64()))
+            indexes = np.frombuffer(b"".join(codes.drop_null().to_pylist()), np.uint8).reshape(-1, len(values))
+            vectors = map(np.ravel, values[np.arange(len(values)), indexes])
+            return pa.array([next(vectors) if code.is_valid else None for code in codes], pa.list_(pa.float64()))
 
         return F.arrow_udf(look_up, "array<double>")(code)
 

@@ -54,6 +54,29 @@ def test_a_tree_assigns_as_a_full_search_does_also_on_ties(seed):
     assert np.array_equal(tree.tally(entries), expected)
 
 
+SHAPES = {
+    "cloud": np.random.default_rng(0).integers(-999, 999, size=(3000, 8)),
+    "two stacks": np.repeat([[0, 0], [5, 5]], [2000, 30], axis=0),
+    "all equally far apart": np.eye(300, dtype=np.int64),
+    "ever wider steps": np.repeat(2 ** np.arange(30), 20)[:, None],
+}
+
+
+@pytest.mark.parametrize("points", SHAPES.values(), ids=SHAPES)
+def test_balls_hold_their_points_and_divide_until_they_are_small_or_one_spot(points):
+    tree = BallTree.of(points)
+    assert sorted(tree.order) == list(range(len(points))) and np.array_equal(tree.points, points[tree.order])
+    for ball, (first, count, half) in enumerate(zip(tree.firsts, tree.counts, tree.halves, strict=True)):
+        held = tree.points[first : first + count]
+        assert np.array_equal(tree.sums[ball], held.sum(axis=0))
+        assert tree.squared_radii[ball] == ((held - held.sum(axis=0) // count) ** 2).sum(axis=1).max()
+        if half:
+            assert tree.firsts[half : half + 2].tolist() == [first, first + tree.counts[half]]
+            assert tree.counts[half : half + 2].sum() == count
+        else:
+            assert count <= ball_trees.LEAF_POINTS or tree.squared_radii[ball] == 0
+
+
 def test_clustered_points_are_owned_in_whole_balls(monkeypatch):
     draw, measured, distances = np.random.default_rng(0), [], ball_trees._distances
     centres = draw.integers(-5000, 5000, size=(16, 8))
@@ -81,6 +104,8 @@ def test_few_and_ragged_vectors_decode_to_themselves(spark):
     assert compressed.codes.columns == ["vec_id", *vectors.columns[2:-1], "code", "error"]
     decoded = compressed.codes.select("row", "error", compressed.decode()).collect()
     assert decoded == [("mine", 0, pytest.approx([*row[1], 0, 0, 0, 0][:4], abs=1 / 8000)) for row in rows]
+    some = compressed.codes.selectExpr("if(vec_id = 1, NULL, code) AS code").coalesce(1).select(compressed.decode())
+    assert some.collect() == [(None,), *[row[2:] for row in decoded[1:]]]
 
 
 def test_no_vectors_and_empty_ones_give_no_entries_and_huge_ones_are_refused(spark):
