@@ -23,6 +23,8 @@ _CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets equal stages of different plans share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Otherwise Spark reads an operator's class from its jar, to clean a closure, for every stage that it plans.
+    "spark.sql.execution.usePartitionEvaluator": "true",
     # Each stream runs in a copy of the session. With a class loader of its own, it would compile all code again.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording where each column was built takes several calls to the JVM per expression.
