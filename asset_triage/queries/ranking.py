@@ -28,8 +28,8 @@ def asset_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_readings(spark: SparkSession, data_dir: str, max_distance_ft: float = DEFAULTS.max_distance_ft) -> DataFrame:
     """Each eligible reading with the nearest light within the tolerance."""
-    matcher = Matcher(load_registry(spark, data_dir), max_distance_ft, carry=ASSET_KEY)
-    return matcher.matches(load_readings(spark, data_dir)).select(
+    run = load_run(spark, data_dir)
+    return Matcher(run.registry, max_distance_ft, carry=ASSET_KEY).matches(run.raw).select(
         "reading_id", "asset_index", *ASSET_KEY, "low_performance", "lux_mean", "lux_mean_capped", "matched_distance_ft"
     )
 
