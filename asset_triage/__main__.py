@@ -58,6 +58,9 @@ def _status(given: argparse.Namespace) -> None:
         published = published_reports(build_session(), given.output_dir)
     except LookupError as problem:
         raise InputError(problem) from problem
+    if given.verify and (faults := published.faults()):
+        listed = ", ".join(f"{name} ({fault})" for name, fault in faults.items())
+        raise InputError(f"Not as published: {listed}")
     print(json.dumps({"reports": given.output_dir, "edition": published.edition.number, **published.counts}, indent=1))
 
 
@@ -96,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     status = commands.add_parser("status", help="tell what is published, and finish the moves of a stopped run")
     status.set_defaults(command=_status)
     status.add_argument("--output-dir", required=True, metavar="PATH", help="the folder that holds the reports")
+    status.add_argument("--verify", action="store_true", help="fail if a report is missing or has been changed")
 
     archive = commands.add_parser("archive", help="load new survey CSV files into a lasting typed table")
     archive.set_defaults(command=_archive)

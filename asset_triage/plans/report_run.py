@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +28,7 @@ from asset_triage.scaling.parallel import side_by_side
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.csv_tables import read_csv, write_csv
 from asset_triage.sinks.editions import Draft, Edition, current_edition, next_edition
+from asset_triage.sinks.files import Folder
 from asset_triage.sources.file_scan import FileScan
 from asset_triage.sources.reading_folders import scan_readings
 from asset_triage.sources.workbooks import read_workbook_folders, scan_asset_workbooks, workbook_layers
@@ -39,6 +42,8 @@ MAP_LAYER = "flagged_map_layer"
 REFUSED_FILES = "refused_files"
 
 _FIXED_PATHS = ("tables", "figures", REFUSED_FILES)
+# How Spark and Hadoop say that a file has another header, or other bytes, than it was written with.
+_ALTERED_FILE = "CSV header|ChecksumException"
 # The figures that tie the reports together: for each report, SQL for their names and for what they add up.
 _FIGURES = {
     RISK_SUMMARY: ("metric", "value"),
@@ -92,6 +97,28 @@ class PublishedReports:
         )
         return self.edition.root.spark.sql(f"VALUES {rows}").toDF("folder", "report", "row_count", "column_count")
 
+    def faults(self) -> dict[str, str]:
+        """Read every report again, and name those that are `missing` or have `changed` since they were published.
+
+        Other tools write to shared folders too, and an object store that is stopped within the move of a
+        folder leaves only some of its files. The order of rows is not checked.
+        """
+        found = side_by_side(self.edition.root.spark, *[partial(self._fault, name) for name in self.names])
+        return {name: fault for name, fault in zip(self.names, found, strict=True) if fault}
+
+    def _fault(self, name: str) -> str | None:
+        entry = self.edition.facts["reports"][name]
+        files = Folder(self.edition.root.spark, self.edition.locate(entry["folder"])).list(name)
+        if not any(file.endswith(".csv") for file in files):
+            return "missing"
+        try:
+            found = self.read(name).selectExpr("count(1) AS rows", "coalesce(sum(hash(*)), 0) AS checksum").first()
+        except Py4JJavaError as failure:
+            if not re.search(_ALTERED_FILE, str(failure)):
+                raise
+            return "changed"
+        return None if found == (entry["rows"], entry.get("checksum", found.checksum)) else "changed"
+
 
 def published_reports(spark: SparkSession, output_dir: str) -> PublishedReports:
     """The reports that were last published in `output_dir`.
@@ -247,11 +274,12 @@ def _read_back(written: Mapping[Report, DataFrame]) -> tuple[dict[str, dict[str,
         return written[report].selectExpr(f"'{report.name}'", metric, f"double({value})", "hash(*)")
 
     all_lines = reduce(DataFrame.union, map(lines, written)).toDF("report", "metric", "value", "hash")
-    sums = summarize(all_lines, ["report", "metric"], rows="count(1)", value="sum(value)", hash="max(hash)").collect()
+    sums = summarize(all_lines, ["report", "metric"], rows="count(1)", value="sum(value)", hash="sum(hash)").collect()
     entries = {
         report.name: {
             "folder": report.folder,
             "rows": sum(each.rows for each in sums if each.report == report.name),
+            "checksum": sum(each.hash for each in sums if each.report == report.name),
             "columns": len(table.columns),
             "schema": table.schema.jsonValue(),
         }

@@ -45,6 +45,35 @@ def test_a_report_from_folders_with_its_own_settings(report_command, capsys):
     assert json.loads(capsys.readouterr().out) == {"reports": folder, "edition": 1, **counts}
 
 
+def test_verifying_names_each_spoiled_report_and_a_rerun_mends_them(report_command, tmp_path, capsys):
+    report = [*report_command, "--min-observations=2"]
+    verify = ["status", f"--output-dir={tmp_path / 'out'}", "--verify"]
+
+    def part_of(name):
+        return max((tmp_path / "out").glob(f"*/{name}/*.csv"), key=lambda part: part.stat().st_size)
+
+    def edit(name, old, new, keep_crc=False):
+        part = part_of(name)
+        part.write_text(part.read_text().replace(old, new))
+        if not keep_crc:
+            part.with_name(f".{part.name}.crc").unlink()
+
+    main(report)
+    main(verify)
+    # The reports are spoiled for the test, each in another way.
+    edit("asset_level_ranked", "Critical", "Low")
+    edit("severity_tier_summary", "asset_count", "lights")
+    edit("asset_source_summary", "city", "town", keep_crc=True)
+    part_of("map_center").unlink()
+    with pytest.raises(SystemExit, match="1"):
+        main(verify)
+    changed = "asset_level_ranked (changed), severity_tier_summary (changed), asset_source_summary (changed)"
+    assert capsys.readouterr().err.endswith(f"Not as published: {changed}, map_center (missing)\n")
+
+    main(report)
+    main(verify)
+
+
 def test_unusable_input_ends_with_one_line(report_command, capsys):
     with pytest.raises(SystemExit, match="1"):
         main([*report_command, "--max-distance-ft=-5"])
