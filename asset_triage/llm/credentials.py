@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class PartKind:
         cue: A cheap SQL condition on `text` that holds wherever `pattern` is found.
         least_chars: Matches with a shorter part are passed over.
         weak: Whether the part counts only beside a complementary one.
+        whole_match: Whether the span is the whole match, such as a name with its value, and not the part alone.
     """
 
     name: str
@@ -43,6 +44,7 @@ class PartKind:
     cue: str = "contains(text, ':') OR contains(text, '=')"
     least_chars: int = 1
     weak: bool = False
+    whole_match: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -71,6 +73,8 @@ KINDS = (
         weak=True,
     ),
 )
+# For reports, which show an assignment from its name on. Masking leaves the name readable.
+REPORTED_KINDS = tuple(replace(kind, whole_match=not kind.weak) for kind in KINDS)
 
 # A scope ends at an empty line, a `[section]` heading or a `---` rule.
 _SCOPE_BREAK = PartKind("break", "break", r"(\n)(?=[ \t\r]*+(?:\n|---|\[[^\]\n]{1,80}\][ \t\r]*+\n))")
@@ -156,7 +160,7 @@ def _parts(suspects: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
         .repartition("row")
         .selectExpr("*", "sum(step) OVER (PARTITION BY row, rank ORDER BY ordinal ROWS UNBOUNDED PRECEDING) AS end")
         .where("chars >= least_chars")
-        .selectExpr("row", "rank", "kind", "role", "weak", "end - chars AS start", "end")
+        .selectExpr("row", "rank", "kind", "role", "weak", "end - span_chars AS start", "end")
         .selectExpr(
             "*",
             f"count_if(role = '{_SCOPE_BREAK.role}') {so_far} AS scope",
@@ -170,10 +174,11 @@ def _parts(suspects: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
 def _matches(kind: PartKind, rank: int) -> str:
     pattern = string(kind.pattern)
     found = f"regexp_extract_all(text, {pattern}, 0), regexp_extract_all(text, {pattern}, 1)"
+    whole, part = "length(found['1'])", "length(found['2'])"
     return f"""transform(arrays_zip(split(text, {pattern}), {found}), (found, ordinal) -> named_struct(
         'rank', {rank}, 'kind', {string(kind.name)}, 'role', {string(kind.role)}, 'weak', {kind.weak},
         'least_chars', {kind.least_chars}, 'ordinal', ordinal,
-        'step', length(found['0']) + length(found['1']), 'chars', length(found['2'])))"""
+        'step', length(found['0']) + {whole}, 'chars', {part}, 'span_chars', {whole if kind.whole_match else part}))"""
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:

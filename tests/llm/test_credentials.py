@@ -65,7 +65,7 @@ def test_strong_spans_are_those_of_plain_matching(spark, data_dir, tmp_path):
     assert not runs_python(result)
     for text, row in zip(texts, rows, strict=True):
         found = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, least) in enumerate(BASE)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -75,6 +75,18 @@ def test_strong_spans_are_those_of_plain_matching(spark, data_dir, tmp_path):
         assert {span for *_, span in found} <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    spans = {
+        "😀 Token = 'abcdef'": "assign:2:17",
+        f"api_key={HEX}": "assign:0:32,hex:8:32",
+        "password = abcde": "",
+        "token=token:abcdefg": "",
+    }
+    result = queries.secret_spans(spark, write_tables(spark, tmp_path, documents=(numbered(list(spans)), DOCUMENTS)))
+    expected = [(listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in spans.values()]
+    assert [(row.spans, row.base_sha256) for row in sorted(result.collect())] == expected
+
+
 def test_the_interval_join_finds_the_links_of_all_pairs(spark, as_if_large):
     texts = jumbles(300)
     for row in find_secrets(documents(spark, numbered(texts)), reach=40).collect():
