@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from asset_triage import SurveyRun
+from asset_triage.analysis import reading_quality
 from asset_triage.operators.spatial.cells import CELL_CAPACITY
 from asset_triage.scaling.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
-from tests.builders import AS_IF_LARGE, lights_at, readings, seen, session_settings
+from tests.builders import AS_IF_LARGE, lights_at, reading, readings, seen, session_settings
 
 
 @pytest.mark.parametrize(
@@ -34,3 +35,29 @@ def test_salting_and_crowded_cells_each_add_a_pass_over_the_coordinates_alone(
         ranked = SurveyRun(raw, registry).ranked.select("asset_id", "observation_count").collect()
     assert sorted(ranked) == [("0", 100), ("1", 100)]
     assert (reads["latitude"].value, reads["lux_mean"].value) == (passes * len(rows), len(rows))
+
+
+def test_a_diagnosis_matches_the_readings_once_and_repairs_only_those_that_may_reach_a_light(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    hopeless = [reading(50 + step / 100, 70) for step in range(100)]
+    faulty = [reading(20, 10), reading(10, -20), reading(-10, 20), reading(-10.01, 20)]
+    rows = seen(0, total=50) + hopeless + faulty + [reading(0, 0), reading(1e300, 20)]
+    readings(spark, rows).write.parquet(str(tmp_path / "readings"))
+    reads, tried, try_repairs = spark.sparkContext.accumulator(0), [], reading_quality.try_repairs
+
+    def tally(value):
+        reads.add(1)
+        return value
+
+    def watched(points, index):
+        tried.append(points)
+        return try_repairs(points, index)
+
+    monkeypatch.setattr(reading_quality, "try_repairs", watched)
+    raw = spark.read.parquet(str(tmp_path / "readings")).coalesce(1).withColumn("lux_mean", F.udf(tally)("lux_mean"))
+    found = reading_quality.coordinate_fault_diagnosis(SurveyRun(raw, lights_at(spark, 0))).drop("delivered_on")
+    once_each = dict.fromkeys(["swapped", "longitude_sign", "latitude_sign", "zero_fix", "out_of_range"], 1)
+    assert dict(found.collect()) == once_each | {"matched": 50, "no_asset_nearby": 101}
+    assert reads.value == len(rows)
+    assert tried[0].where("latitude IS NOT NULL").count() == len(faulty)
