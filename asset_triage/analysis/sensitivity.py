@@ -12,6 +12,7 @@ from asset_triage.operators.cleaning import clean_readings
 from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import ASSET_KEY, IS_SERVICE_METER, name_assets, with_asset_key
 from asset_triage.operators.scoring import (
+    COUNTERS,
     CRITICAL,
     asset_stats,
     flag_of,
@@ -128,7 +129,7 @@ def lux_by_distance_band(run: SurveyRun, band_ft: int = 10) -> DataFrame:
 
 def service_meter_impact(run: SurveyRun, registry_with_meters: DataFrame) -> DataFrame:
     """The meters that would capture readings if they were kept, and the lights that would lose them."""
-    before, after = stats_under_both(run, registry_with_meters)
+    before, after = stats_under_both(run, registry_with_meters, ["observation_count", "low_performance_count"])
     standings = compare_standings(before, with_asset_key(after, registry_with_meters), run.settings)
     changed = standings.where(
         "observation_count != previous_observation_count OR low_performance_count != previous_low_count"
@@ -162,24 +163,29 @@ def extended_ranking(run: SurveyRun, extended_registry: DataFrame) -> DataFrame:
     )
 
 
-def stats_under_both(run: SurveyRun, other_registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stats_under_both(
+    run: SurveyRun, other_registry: DataFrame, counters: Sequence[str] = tuple(COUNTERS)
+) -> tuple[DataFrame, DataFrame]:
     """Match the readings against the run's registry and another one, reading them once.
 
+    Args:
+        counters: The two counts and any further counters. Fields that none of them needs are not shuffled.
+
     Returns:
-        The two counts by source and id under the first, and all counters by index under the second.
+        The two counts by source and id under the first, and the `counters` by index under the second.
     """
     first, second = run.matcher, Matcher(other_registry, run.settings.max_distance_ft)
-    once = first.index.nearest(clean_readings(run.raw), keep_unmatched=True, sample=first.position_sample(run.raw))
-    once = once.withColumnRenamed("asset_index", "first_index").drop("matched_distance_ft")
-    twice = second.index.nearest(once, keep_unmatched=True, sample=second.position_sample(run.raw))
-    flows = checkpoint(asset_stats(twice, ["first_index", "asset_index"], readings="count(1)"))
+    sample = first.position_sample(run.raw) or second.position_sample(run.raw)
+    twice = first.index.nearest_in_both(second.index, clean_readings(run.raw), "first_index", sample)
+    flows = checkpoint(asset_stats(twice, ["first_index", "asset_index"], counters, readings="count(1)"))
     before = summarize(
         flows.where("first_index IS NOT NULL"),
         ["first_index"],
         observation_count="sum(readings)",
         low_performance_count="sum(low_performance_count)",
     ).withColumnRenamed("first_index", "asset_index")
-    return with_asset_key(before, run.registry), merge_stats(flows.where("asset_index IS NOT NULL"))
+    after = merge_stats(flows.where("asset_index IS NOT NULL"), counters=counters)
+    return with_asset_key(before, run.registry), after
 
 
 def compare_standings(before: DataFrame, after: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -36,14 +36,21 @@ RANK_ORDER = (
 IS_MAPPED = f"asset_flag AND severity_tier IN ('{CRITICAL}', '{HIGH}')"
 
 
-def asset_stats(matches: DataFrame, by: Sequence[str] = ("asset_index",), **more: str) -> DataFrame:
-    """The counters of each light, and `more` SQL aggregates from the same pass."""
-    return summarize(matches, by, **COUNTERS, **more)
-
-
-def merge_stats(partial_stats: DataFrame, by: Sequence[str] = ("asset_index",), **more: str) -> DataFrame:
-    """Add up counters that were taken over separate readings. `more` SQL aggregates come before them."""
-    return summarize(partial_stats, by, **more, **{name: f"sum({name})" for name in COUNTERS})
+def asset_stats(
+    matches: DataFrame, by: Sequence[str] = ("asset_index",), counters: Sequence[str] = tuple(COUNTERS), **more: str
+) -> DataFrame:
+    """The `counters` of each light, and `more` SQL aggregates from the same pass."""
+    return summarize(matches, by, **{name: COUNTERS[name] for name in counters}, **more)
+
+
+def merge_stats(
+    partial_stats: DataFrame,
+    by: Sequence[str] = ("asset_index",),
+    counters: Sequence[str] = tuple(COUNTERS),
+    **more: str,
+) -> DataFrame:
+    """Add up `counters` that were taken over separate readings. `more` SQL aggregates come before them."""
+    return summarize(partial_stats, by, **more, **{name: f"sum({name})" for name in counters})
 
 
 def asset_metrics(stats: DataFrame) -> DataFrame:

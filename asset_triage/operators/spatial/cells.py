@@ -12,12 +12,14 @@ from asset_triage.functions.geo import haversine
 from asset_triage.operators.spatial.grid import Grid
 from asset_triage.scaling.checkpoints import Measured, measure
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.joins import fits_broadcast, lookup_join
+from asset_triage.scaling.joins import fits_broadcast, lookup_join, lookup_join_all
 from asset_triage.scaling.ordering import first_per_group
 
 # The longest list that a cell holds. A cell with more candidates is marked as crowded, and the
 # caller finds the partners of the points in it through `BoxLevels`.
 CELL_CAPACITY = 256
+# The column that `separation` needs on a point.
+POINT_COSINE = "cos(radians(latitude)) AS _cosine"
 
 _IS_CROWDED = "array_size(_candidates) <=> 0"
 # A position as a cell of its own. The key is negative, unlike those of a grid. Positions that happen
@@ -104,9 +106,19 @@ class CellLists:
             lists = Measured(lists.table.union(more.table), lists.rows + more.rows, lists.size + more.size)
             placed, sample = self._split_crowds(placed, sample), sample and self._split_crowds(sample, sample)
         joined = lookup_join(placed, lists, ["_cell"], how, sample)
-        joined = joined.selectExpr("* EXCEPT (_cell)", "cos(radians(latitude)) AS _cosine")
+        joined = joined.selectExpr("* EXCEPT (_cell)", POINT_COSINE)
         return joined.where(f"NOT {_IS_CROWDED}") if self.has_crowded_cells else joined
 
+    def probe_with(self, other: CellLists, points: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+        """Every point with its `_candidates`, and the `_other_candidates` of lists that `share_cells` with these."""
+        theirs = replace(other._lists, table=other._lists.table.withColumnRenamed("_candidates", "_other_candidates"))
+        joined = lookup_join_all(self._placed(points), [self._lists, theirs], ["_cell"], "left", self._placed(sample))
+        return joined.drop("_cell")
+
+    def share_cells(self, other: CellLists) -> bool:
+        """Whether every point is looked up under the same cell in both lists."""
+        return self._grid == other._grid and not (self.has_crowded_cells or other.has_crowded_cells)
+
     def crowded_points(self, points: DataFrame, sample: DataFrame | None = None) -> DataFrame:
         """The points that lie in crowded cells."""
         found = lookup_join(self._placed(points), self.crowded_cells, ["_cell"], sample=self._placed(sample))

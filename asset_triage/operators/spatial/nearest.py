@@ -12,7 +12,7 @@ from asset_triage.functions.geo import haversine_to_ft
 from asset_triage.functions.sql import double, identifier
 from asset_triage.operators.spatial import cells
 from asset_triage.operators.spatial.boxes import SITE_DISTANCE, BoxLevels
-from asset_triage.operators.spatial.cells import CellLists, as_sites, separation
+from asset_triage.operators.spatial.cells import POINT_COSINE, CellLists, as_sites, separation
 from asset_triage.operators.spatial.grid import Grid
 from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import evaluate_once, summarize
@@ -80,12 +80,39 @@ class AssetIndex:
         closest = _closest(points, self.cells, lambda: self._boxes, self._places, how, sample, positions)
         if not keep_unmatched:
             closest = closest.where(f"matched_distance_ft <= {self._radius}")
+        return self._in_range(closest, points.columns)
+
+    def nearest_in_both(
+        self, other: AssetIndex, points: DataFrame, name: str, sample: DataFrame | None = None
+    ) -> DataFrame:
+        """Every point with the index of its nearest asset as `name`, and with the columns of `other.nearest`.
+
+        One shuffle of the points serves both searches, unless the radii differ or a cell is crowded.
+        """
+
+        def named(matched: DataFrame, *more: str) -> DataFrame:
+            return matched.selectExpr(*map(identifier, points.columns), f"asset_index AS {identifier(name)}", *more)
+
+        if not self.cells.share_cells(other.cells):
+            once = named(self.nearest(points, keep_unmatched=True, sample=sample))
+            return other.nearest(once, keep_unmatched=True, sample=sample)
+        once = self._pick(self.cells.probe_with(other.cells, points, sample))
+        return other._pick(named(once, "_other_candidates AS _candidates"))
+
+    def _pick(self, listed: DataFrame) -> DataFrame:
+        """Replace each point's `_candidates` by the columns of a match."""
+        apart = _separations(self.cells.longest, self.cells.mean_length)
+        measured = listed.selectExpr("*", POINT_COSINE).selectExpr("*", f"{apart} AS _apart")
+        return self._in_range(_pick_from_list(measured, self._places), listed.drop("_candidates").columns)
+
+    def _in_range(self, closest: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The `kept` columns and those of each place, which are null beyond the radius."""
         in_range = [
             f"if({place.distance} <= {self._radius}, {name}, NULL) AS {name}"
             for place in self._places
             for name in (*place.site_fields, place.distance)
         ]
-        return closest.selectExpr(*map(identifier, points.columns), *in_range)
+        return closest.selectExpr(*map(identifier, kept), *in_range)
 
 
 def nearest_within(points: DataFrame, assets: DataFrame, radius_ft: float, carry: Sequence[str] = ()) -> DataFrame:

@@ -1,11 +1,15 @@
 """Other settings and other sets of lights, on cases worked by hand. All rows are made up."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
-from asset_triage import ROADWAY_LIGHTS, STREETLIGHTS, asset_registry
+from asset_triage import ROADWAY_LIGHTS, STREETLIGHTS, SurveyRun, asset_registry
 from asset_triage.analysis import sensitivity
 from asset_triage.layers import PRIVATE_LIGHTS
-from tests.builders import CITY, ROADS, inventory, listed, north, run_of, run_on, seen
+from asset_triage.operators.spatial.cells import CELL_CAPACITY
+from tests.builders import CITY, ROADS, inventory, listed, north, readings, run_of, run_on, seen
 from tests.compare import assert_same_rows
 
 THIN = "Insufficient data"
@@ -70,3 +74,36 @@ def test_a_private_light_takes_nearer_readings_but_loses_ties(spark):
     ]
     run = run_on(spark, seen(0, 0, 20) + seen(40, 20, 20))
     assert_same_rows(sensitivity.extended_ranking(run, extended).collect(), expected)
+
+
+@pytest.fixture
+def reading_shuffles(as_if_large, monkeypatch, capsys):
+    """The columns of every shuffle of single readings that a comparison plans."""
+    shuffles, checkpoint = [], sensitivity.checkpoint
+
+    def explained(df):
+        df.explain("formatted")
+        inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        shuffles.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs if "low_performance#" in columns)
+        return checkpoint(df)
+
+    monkeypatch.setattr(sensitivity, "checkpoint", explained)
+    return shuffles
+
+
+def test_meters_are_weighed_in_one_shuffle_without_lux_even_if_one_takes_a_light_s_id(spark, reading_shuffles):
+    layers = inventory(spark, ROADWAY_LIGHTS, listed("a", north(1000), subtype="Service Meter"), listed("a"))
+    run = SurveyRun(readings(spark, seen(0, 6, 20) + seen(1000, 1, 2) + seen(1100.01)), asset_registry(layers))
+    found = sensitivity.service_meter_impact(run, asset_registry(layers, keep_meters=True)).collect()
+    assert_same_rows(found, [(ROADS, "a", True, 20, 6, "High", 2, 1, THIN)])
+    assert [columns & {"lux_mean", "lux_mean_capped"} for columns in reading_shuffles] == [set()]
+
+
+def test_a_crowd_in_one_registry_changes_no_match_in_either(spark):
+    city = inventory(spark, STREETLIGHTS, listed("0"))
+    crowd = [listed(str(step), north(50 + step / 100), subtype="Service Meter") for step in range(CELL_CAPACITY + 1)]
+    with_meters = asset_registry(city | inventory(spark, ROADWAY_LIGHTS, *crowd), keep_meters=True)
+    assert_same_rows(
+        sensitivity.service_meter_impact(run_on(spark, seen(0, 0, 14) + seen(40, 6, 6)), with_meters).collect(),
+        [(CITY, "0", False, 20, 6, "High", 14, 0, THIN), (ROADS, "0", True, 0, 0, None, 6, 6, THIN)],
+    )
