@@ -107,3 +107,16 @@ def test_a_crowd_in_one_registry_changes_no_match_in_either(spark):
         sensitivity.service_meter_impact(run_on(spark, seen(0, 0, 14) + seen(40, 6, 6)), with_meters).collect(),
         [(CITY, "0", False, 20, 6, "High", 14, 0, THIN), (ROADS, "0", True, 0, 0, None, 6, 6, THIN)],
     )
+
+
+def test_a_further_layer_is_ranked_with_one_shuffle_of_the_readings(spark, reading_shuffles):
+    private = inventory(spark, PRIVATE_LIGHTS, listed("0", north(50)), listed("1"), listed("2", north(5000)))
+    extended = asset_registry(inventory(spark, STREETLIGHTS, listed("0")) | private)
+    expected = [
+        (1, "private_light", "0", 20, 20, 1.0, True, "Critical", None, None),
+        (2, CITY, "0", 20, 0, 0.0, False, "Low", 40, "Critical"),
+        (3, "private_light", "2", 1, 0, 0.0, False, THIN, None, None),
+    ]
+    run = run_on(spark, seen(0, 0, 20) + seen(40, 20, 20) + seen(5099.99) + seen(5100.01))
+    assert_same_rows(sensitivity.extended_ranking(run, extended).collect(), expected)
+    assert len(reading_shuffles) == 1
