@@ -119,7 +119,7 @@ class Draft(Edition):
             merge: Merge the table's writes as they pile up, which copies their rows.
         """
         table, place = self._table_for(name, rows, by), f"{self.subfolder}/{name}"
-        added = table.write(place, rows, by and by.rows)
+        added = table.write(place, rows, by and by.rows, ranged=bool(by and by.ranged))
         table = replace(table, parts=[*table.parts, *added])
         self._enter(name, table, table.merged(f"{place}-merged") if merge and added else table.parts)
         return table.rows_of(added)

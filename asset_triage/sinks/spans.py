@@ -38,11 +38,13 @@ class Keys:
 
     Attributes:
         order: The columns that each file is sorted by, for readers that filter them with `covering`.
+        ranged: Whether the appended rows are already partitioned by ranges of the key, and so need no shuffle.
     """
 
     sql: str
     rows: Mapping[int, int]
     order: Sequence[str] = ()
+    ranged: bool = False
 
 
 class Part(NamedTuple):
@@ -81,15 +83,17 @@ class SpanTable:
         """The rows of some parts."""
         return self.root.spark.read.schema(self.schema).parquet(*[self.root.path(part.path) for part in parts])
 
-    def write(self, place: str, rows: DataFrame, counts: Mapping[int, int] | None, level: int = 0) -> list[Part]:
+    def write(
+        self, place: str, rows: DataFrame, counts: Mapping[int, int] | None, level: int = 0, ranged: bool = False
+    ) -> list[Part]:
         """Write `rows` to a new folder in one job, cut into spans if the `counts` of their keys are given."""
         if counts is None:
             rows.write.parquet(self.root.path(place))
             return [Part(place, level)]
         spans = [Part(place, level, *span) for span in cut_spans(counts, SPAN_BYTES / (8 * len(self.schema)))]
         divided = rows.selectExpr("*", f"{_last_not_above([span.first for span in spans], self.key)} AS {_SPAN}")
-        in_order = divided.hint("rebalance", _SPAN).sortWithinPartitions(_SPAN, *self.order)
-        in_order.write.partitionBy(_SPAN).parquet(self.root.path(place))
+        in_order = (divided if ranged else divided.hint("rebalance", _SPAN)).sortWithinPartitions(_SPAN, *self.order)
+        in_order.write.partitionBy(_SPAN).parquet(self.root.path(place), compression="zstd")
         written = {f"{place}/{name}" for name in self.root.list(place)}
         return [span for span in spans if span.path in written]
 

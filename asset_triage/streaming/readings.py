@@ -22,7 +22,7 @@ from asset_triage.operators.scoring import asset_stats, flag_of, merge_stats, ra
 from asset_triage.operators.validation import require_columns
 from asset_triage.scaling.checkpoints import measure
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.joins import lookup_join
+from asset_triage.scaling.joins import lookup_join, shuffle_partitions
 from asset_triage.settings import DEFAULTS, Settings
 from asset_triage.sinks.editions import Draft, Edition
 from asset_triage.sinks.files import Folder
@@ -44,6 +44,13 @@ ALERTS = "alerts"
 # Counters are stored in buckets of this many lights. Inventories tend to list neighbours together.
 LIGHTS_PER_BUCKET = 100_000
 
+# Remembered readings are stored along each sensor's track, where neighbours differ little and compress well.
+_TRACK_ORDER = ("hour_no", "device_id", "recorded_at", "reading_id")
+_ARRIVALS_PER_TASK = 1_000_000
+# Each reading sets one bit in the masks of its sensor hour. A copy sets the same one.
+_MASKS = 4
+_BIT = f"int(pmod(xxhash64(reading_id, recorded_at), {64 * _MASKS}))"
+
 _SUMS = "sums"
 _SUMS_SCHEMA = """asset_index bigint, observation_count bigint, low_performance_count bigint,
     lux_mean_sum double, lux_mean_capped_sum double, distance_ft_sum double"""
@@ -123,7 +130,8 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
 
     Since a copy may come at any time, every reading has to be remembered. They are kept in the
     table `SEEN` rather than in executor state. Both tables are cut into spans of days by their size. A
-    batch opens only the spans, reads only the pages, and shuffles only the sensor hours, that it touches.
+    batch opens only the spans and reads only the pages that it touches, and of those readings it shuffles
+    only the ones that it may hold a copy of.
     """
     hour, day = ["device_id", "hour_start"], period_number("hour_start", 86400)
     # `SEEN` numbers its hours, since Spark's Parquet timestamps have no statistics to skip by.
@@ -134,10 +142,12 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
         "low_performance_count": "low_performance",
         "matched_count": "bigint(asset_index IS NOT NULL)",
     }
+    masks = {f"mask_{n}": f"bit_or(if(bit DIV 64 = {n}, shiftleft(1L, bit % 64), 0L))" for n in range(_MASKS)}
+    may_have_copy = f"getbit(get(array({', '.join(masks)}), int({_BIT} DIV 64)), {_BIT} % 64) = 1"
 
     def step(batch: DataFrame, draft: Draft) -> None:
         dated = batch.selectExpr("*", f"{period_number('recorded_at', 3600)} AS hour_no")
-        touched = measure(summarize(dated, seen_hour, arrivals="count(1)"))
+        touched = measure(summarize(dated.selectExpr("*", f"{_BIT} AS bit"), seen_hour, arrivals="count(1)", **masks))
         # The calendar bounds what is collected here.
         about_day = {"arrivals": "sum(arrivals)", "hours": "count(1)", "first": "min(hour_no)", "last": "max(hour_no)"}
         days = summarize(touched.table, [f"{seen_day} AS day"], **about_day).collect()
@@ -145,8 +155,9 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
         seen = None
         if SEEN in draft.tables:
             stored = draft.read(SEEN, arrivals).where(covering("hour_no", [(each.first, each.last) for each in days]))
-            seen = lookup_join(stored, touched, seen_hour)
-        fresh = draft.append(SEEN, _unseen(clean_readings(dated), seen), by=Keys(seen_day, arrivals, ["hour_no"]))
+            seen = lookup_join(stored, touched, seen_hour).where(may_have_copy)
+        unseen = _unseen(clean_readings(dated), seen, sum(arrivals.values()))
+        fresh = draft.append(SEEN, unseen, by=Keys(seen_day, arrivals, _TRACK_ORDER, ranged=True))
 
         matched = matcher.index.nearest(fresh, keep_unmatched=True)
         amounts = [f"{amount} AS {name}" for name, amount in figures.items()]
@@ -193,12 +204,16 @@ def log_flag_changes(
     return fold_batches(_only(stream, "delivered_on"), matcher, folder, step)
 
 
-def _unseen(arrived: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The distinct rows of `arrived` that are not in `seen`, with one shuffle for both questions."""
-    if seen is None:
-        return arrived.distinct()
-    both = arrived.selectExpr("*", "false AS is_seen").union(seen.selectExpr(*arrived.columns, "true"))
-    return summarize(both, arrived.columns, is_seen="max(is_seen)").where("NOT is_seen").drop("is_seen")
+def _unseen(arrived: DataFrame, seen: DataFrame | None, arrivals: int) -> DataFrame:
+    """The distinct rows of `arrived` that are not in `seen`, partitioned by ranges of time. One shuffle does it all."""
+    both = arrived.selectExpr("*", "false AS is_seen")
+    if seen is not None:
+        both = both.union(seen.selectExpr(*arrived.columns, "true"))
+    tasks = arrivals // _ARRIVALS_PER_TASK
+    # Without a stated number, Spark merges the ranges of a small batch, which then leaves few files.
+    stated = [tasks] if tasks > shuffle_partitions(arrived.sparkSession) else []
+    ranged = both.repartitionByRange(*stated, *_TRACK_ORDER)
+    return summarize(ranged, arrived.columns, is_seen="max(is_seen)").where("NOT is_seen").drop("is_seen")
 
 
 def _flag_changes(history: DataFrame, settings: Settings) -> DataFrame:

@@ -112,6 +112,22 @@ def test_a_late_reading_corrects_its_hour_and_a_resent_one_does_not(spark, tmp_p
     assert hours == [(1, 0, 1), (2, 1, 1)]
 
 
+def test_a_few_resent_readings_do_not_shuffle_their_whole_hour(spark, tmp_path, monkeypatch):
+    compared, unseen = [], jobs._unseen
+
+    def watched(arrived, seen, *more):
+        compared.append(seen.count() if seen else 0)
+        return unseen(arrived, seen, *more)
+
+    monkeypatch.setattr(jobs, "_unseen", watched)
+    hour = [reading(reading_id=number) for number in range(1000)]
+    feed = Feed(spark, tmp_path, jobs.keep_progress)
+    feed.deliver(hour).run()
+    edition = feed.deliver([*hour[::100], reading(reading_id=7, low=1), reading(reading_id=1000)]).run()
+    assert rows_of(edition, jobs.HOURS, "reading_count", "low_performance_count", "matched_count") == [(1002, 1, 1002)]
+    assert 11 <= sum(compared) <= 100
+
+
 def test_alerts_alternate_and_a_decided_delivery_cannot_be_reopened(spark, tmp_path):
     def delivery(day, low, total):
         return visits(0, low, total, delivered_on=date(2025, 1, day))
