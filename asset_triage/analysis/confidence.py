@@ -20,13 +20,13 @@ from asset_triage.plans.survey_run import SurveyRun
 from asset_triage.scaling.checkpoints import measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import shuffle_partitions
-from asset_triage.scaling.ordering import number_rows
+from asset_triage.scaling.rankings import rank_many, sample_fraction
 
 # With so many, a chance has a standard error of 0.032 at most, and the level of a decile one of 0.019.
 REDRAWS = 255
 
 _RANKED_ON = ("observation_count", "low_performance_count", "lux_mean_capped_sum")
-_REDRAWN = """asset_index bigint, block_count bigint, redraw bigint,
+_REDRAWN = """asset_index bigint, redraw bigint,
     observation_count bigint, low_performance_count bigint, lux_mean_capped_sum double"""
 _ROWS_AT_ONCE = 50_000
 
@@ -39,7 +39,7 @@ def ranking_confidence(run: SurveyRun, redraws: int = REDRAWS, seed: int = 0) ->
     ranked anew. The draws follow from `seed` alone.
 
     The readings are matched once and reduced to blocks. From there the work is `redraws` narrow rows
-    per light, all ranked in one distributed sort.
+    per light, all ranked in one distributed sort that moves them as compressed columns and stores none.
     """
     if redraws < 1:
         raise ValueError("There must be at least one redraw")
@@ -51,28 +51,31 @@ def ranking_confidence(run: SurveyRun, redraws: int = REDRAWS, seed: int = 0) ->
     in_order = f"sort_array(collect_list(struct(night, {', '.join(_RANKED_ON)})))"
     lights = measure(summarize(spread, ["asset_index"], blocks=in_order))
 
-    order = {f"order_{place}": key for place, key in enumerate(RANK_ORDER)}
-    judged = severity_tiers(flag_assets(_redraw(lights.table, redraws, seed), run.settings), run.settings).selectExpr(
-        "redraw", "asset_index", "asset_flag", "block_count", *[f"{key} AS {name}" for name, key in order.items()]
-    )
-    numbered = number_rows(judged, ["redraw", *order], "number").table
-    figures = summarize(
-        numbered.selectExpr("*", f"number - redraw * {lights.rows}L + 1 AS rank"),
-        ["asset_index", "block_count"],
-        rank_overall="max(rank) FILTER (WHERE redraw = 0)",
-        asset_flag="max(asset_flag) FILTER (WHERE redraw = 0)",
-        flag_chance=f"count_if(redraw > 0 AND asset_flag) / {redraws}",
-        ranks="sort_array(collect_list(rank) FILTER (WHERE redraw > 0))",
+    def judged(some_lights: DataFrame) -> DataFrame:
+        return severity_tiers(flag_assets(_redraw(some_lights, redraws, seed), run.settings), run.settings)
+
+    ranked = rank_many(
+        judged(lights.table),
+        judged(lights.table.sample(fraction=sample_fraction(lights.rows), seed=0)).where("redraw = 1"),
+        ranking="redraw",
+        rankings=redraws + 1,
+        item="asset_index",
+        items=lights.rows,
+        order=RANK_ORDER,
+        mark="asset_flag",
     )
     tenth = math.ceil(redraws / 10)
-    return with_asset_key(figures, run.registry).selectExpr(
-        *ASSET_KEY,
-        "rank_overall",
-        "asset_flag",
-        "block_count",
-        "flag_chance",
-        f"element_at(ranks, {tenth}) AS rank_p10",
-        f"element_at(ranks, {-tenth}) AS rank_p90",
+    figures = ranked.selectExpr("*", f"sort_array(slice(ranks, 2, {redraws})) AS redrawn").selectExpr(
+        "asset_index",
+        "ranks[0] AS rank_overall",
+        "marks[0] AS asset_flag",
+        f"array_size(array_remove(slice(marks, 2, {redraws}), false)) / {redraws} AS flag_chance",
+        f"element_at(redrawn, {tenth}) AS rank_p10",
+        f"element_at(redrawn, {-tenth}) AS rank_p90",
+    )
+    counted = figures.join(lights.table.selectExpr("asset_index", "bigint(size(blocks)) AS block_count"), "asset_index")
+    return with_asset_key(counted, run.registry).select(
+        *ASSET_KEY, "rank_overall", "asset_flag", "block_count", "flag_chance", "rank_p10", "rank_p90"
     )
 
 
@@ -82,10 +85,9 @@ def _redraw(lights: DataFrame, redraws: int, seed: int) -> DataFrame:
     def of_light(index: int, blocks: pa.StructArray) -> dict[str, np.ndarray]:
         drawn = np.random.default_rng([seed, index]).integers(len(blocks), size=(redraws + 1, len(blocks)))
         drawn[0] = range(len(blocks))
-        about = {"asset_index": np.full(len(drawn), index), "block_count": np.full(len(drawn), len(blocks))}
         with np.errstate(invalid="ignore"):
             sums = {name: blocks.field(name).to_numpy()[drawn].sum(axis=1) for name in _RANKED_ON}
-        return about | {"redraw": np.arange(len(drawn))} | sums
+        return {"asset_index": np.full(len(drawn), index), "redraw": np.arange(len(drawn))} | sums
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

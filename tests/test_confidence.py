@@ -1,5 +1,6 @@
 from collections import defaultdict
 from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,6 +64,20 @@ def test_one_bad_night_of_two_is_unsure_and_a_single_night_is_not(spark, as_if_l
     ]
 
 
+def test_more_redraws_store_no_more(spark):
+    rows = [row for light in range(20) for day in (1, 2, 3) for row in visits(light, day, 9, light + day, **night(day))]
+    run = SurveyRun(readings(spark, rows), street(spark, 20))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def stored_bytes(redraws):
+        earlier = set(shared.glob("*/rdd-*/part-*"))
+        result = ranking_confidence(run, redraws)
+        assert len(result.collect()) == 20
+        return sum(path.stat().st_size for path in set(shared.glob("*/rdd-*/part-*")) - earlier)
+
+    assert stored_bytes(5) >= stored_bytes(500) > 0
+
+
 def test_no_match_gives_no_rows(spark):
     run = SurveyRun(readings(spark, visits(5, 1, 1)), street(spark, 1))
     assert ranking_confidence(run).collect() == []
