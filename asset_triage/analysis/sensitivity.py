@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asset_triage.functions.sql import double
-from asset_triage.operators.cleaning import clean_readings
-from asset_triage.operators.matching import Matcher
+from asset_triage.operators.cleaning import MEASURED_FIELDS
+from asset_triage.operators.matching import Matcher, match_both
 from asset_triage.operators.registry import ASSET_KEY, IS_SERVICE_METER, name_assets, with_asset_key
 from asset_triage.operators.scoring import (
     COUNTERS,
@@ -148,8 +148,9 @@ def service_meter_impact(run: SurveyRun, registry_with_meters: DataFrame) -> Dat
 
 def extended_ranking(run: SurveyRun, extended_registry: DataFrame) -> DataFrame:
     """The ranking over a registry with further layers, beside each light's standing in `run`."""
-    before, after = stats_under_both(run, extended_registry)
-    scored = score_assets(extended_registry.select("asset_index", *ASSET_KEY), after, run.settings)
+    counters = ["observation_count", "low_performance_count", "lux_mean_capped_sum"]
+    before, after = stats_under_both(run, extended_registry, counters)
+    scored = score_assets(extended_registry.select("asset_index", *ASSET_KEY), after, run.settings, counters)
     return rank_assets(scored.join(_previous(before, run.settings), list(ASSET_KEY), "left")).select(
         "rank_overall",
         *ASSET_KEY,
@@ -174,9 +175,8 @@ def stats_under_both(
     Returns:
         The two counts by source and id under the first, and the `counters` by index under the second.
     """
-    first, second = run.matcher, Matcher(other_registry, run.settings.max_distance_ft)
-    sample = first.position_sample(run.raw) or second.position_sample(run.raw)
-    twice = first.index.nearest_in_both(second.index, clean_readings(run.raw), "first_index", sample)
+    fields = [field for field in MEASURED_FIELDS if any(f"({field})" in COUNTERS[name] for name in counters)]
+    twice = match_both(run.raw, run.registry, other_registry, run.settings.max_distance_ft, fields)
     flows = checkpoint(asset_stats(twice, ["first_index", "asset_index"], counters, readings="count(1)"))
     before = summarize(
         flows.where("first_index IS NOT NULL"),

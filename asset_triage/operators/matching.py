@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from asset_triage.operators.cleaning import clean_readings, mark_eligible, parse_fields, valid_coordinates
 from asset_triage.operators.registry import ASSET_KEY, POSITION
 from asset_triage.operators.spatial.grid import Grid
-from asset_triage.operators.spatial.nearest import AssetIndex
+from asset_triage.operators.spatial.nearest import AssetIndex, nearest_in_both
 from asset_triage.scaling.checkpoints import measure, working_copy
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import key_sample, lookup_join
@@ -79,7 +79,7 @@ class Matcher:
         """Positions that reveal hot cells, from a scan of two columns. None if the join needs no shuffle."""
         if self.index.cells.is_broadcast:
             return None
-        return _positions(key_sample(raw.select(*_COORDINATES)))
+        return _sampled_positions(raw)
 
     def rows_near(self, raw: DataFrame, lights: DataFrame) -> DataFrame:
         """The raw rows in the cells around `lights`, among them all that have one of those in range."""
@@ -95,6 +95,18 @@ class Matcher:
         return self.index.nearest(points, keep_unmatched, self.position_sample(raw), positions)
 
 
+def match_both(
+    raw: DataFrame, first: DataFrame, second: DataFrame, max_distance_ft: float, fields: Sequence[str]
+) -> DataFrame:
+    """The position and `fields` of each eligible reading, with the columns of `nearest_in_both` for two registries."""
+    points = clean_readings(raw).select(*_COORDINATES, *fields)
+    return nearest_in_both(points, first, second, max_distance_ft, _sampled_positions(raw))
+
+
+def _sampled_positions(raw: DataFrame) -> DataFrame:
+    return _positions(key_sample(raw.select(*_COORDINATES)))
+
+
 def _positions(raw: DataFrame) -> DataFrame:
     """The valid positions of raw rows. No other column is read for them."""
     return valid_coordinates(parse_fields(raw.select(*_COORDINATES), _COORDINATES))

@@ -23,6 +23,13 @@ COUNTERS = {
     "distance_ft_sum": "sum(matched_distance_ft)",
 }
 
+_MEANS = {
+    "low_performance_count": "pct_low_performance",
+    "lux_mean_sum": "mean_lux_mean",
+    "lux_mean_capped_sum": "mean_lux_mean_capped",
+    "distance_ft_sum": "mean_matched_distance_ft",
+}
+
 # Ascending sort keys of the ranking. Mean lux is compared at nine decimals, so that the order in
 # which tasks happen to add it up cannot swap two lights.
 RANK_ORDER = (
@@ -53,15 +60,10 @@ def merge_stats(
     return summarize(partial_stats, by, **more, **{name: f"sum({name})" for name in counters})
 
 
-def asset_metrics(stats: DataFrame) -> DataFrame:
-    """Add the means of the counters. `pct_low_performance` is a fraction, despite its name."""
-    return stats.selectExpr(
-        "*",
-        "try_divide(low_performance_count, observation_count) AS pct_low_performance",
-        "try_divide(lux_mean_sum, observation_count) AS mean_lux_mean",
-        "try_divide(lux_mean_capped_sum, observation_count) AS mean_lux_mean_capped",
-        "try_divide(distance_ft_sum, observation_count) AS mean_matched_distance_ft",
-    )
+def asset_metrics(stats: DataFrame, counters: Sequence[str] = tuple(COUNTERS)) -> DataFrame:
+    """Add the means of the `counters`. `pct_low_performance` is a fraction, despite its name."""
+    means = [f"try_divide({name}, observation_count) AS {mean}" for name, mean in _MEANS.items() if name in counters]
+    return stats.selectExpr("*", *means)
 
 
 def attach_metrics(registry: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -110,9 +112,11 @@ def severity_tiers(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return tiered.selectExpr("*", f"array_position(array{TIERS}, severity_tier) AS severity_rank")
 
 
-def score_assets(registry: DataFrame, stats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every light that has counters, with its registry columns, metrics, flag and tier."""
-    return attach_metrics(registry, severity_tiers(flag_assets(asset_metrics(stats), settings), settings))
+def score_assets(
+    registry: DataFrame, stats: DataFrame, settings: Settings = DEFAULTS, counters: Sequence[str] = tuple(COUNTERS)
+) -> DataFrame:
+    """Every light that has `counters`, with its registry columns, metrics, flag and tier."""
+    return attach_metrics(registry, severity_tiers(flag_assets(asset_metrics(stats, counters), settings), settings))
 
 
 def rank_assets(scored: DataFrame) -> DataFrame:

@@ -3,4 +3,5 @@
 *Assets* have `asset_index`, `asset_latitude` and `asset_longitude`. *Points* have `latitude` and
 `longitude`. Ordinary places are served by one join on a grid cell (`cells`). Places too crowded
 for that, and searches without a radius, narrow down through nested boxes instead (`boxes`).
+A search in two sets of assets at once gathers points and assets by area (`tiles`).
 """

@@ -12,7 +12,7 @@ from asset_triage.functions.geo import haversine
 from asset_triage.operators.spatial.grid import Grid
 from asset_triage.scaling.checkpoints import Measured, measure
 from asset_triage.scaling.columns import summarize
-from asset_triage.scaling.joins import fits_broadcast, lookup_join, lookup_join_all
+from asset_triage.scaling.joins import fits_broadcast, lookup_join
 from asset_triage.scaling.ordering import first_per_group
 
 # The longest list that a cell holds. A cell with more candidates is marked as crowded, and the
@@ -29,14 +29,19 @@ _OWN_CELL = "xxhash64(latitude, longitude) | shiftleft(1L, 63)"
 
 def as_sites(assets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each asset as one struct `site`, which sorts by `asset_index` and holds `carry` too."""
+    return assets.selectExpr(f"{site_of('asset_index', carry)} AS site")
+
+
+def site_of(index: str, carry: Sequence[str] = ()) -> str:
+    """SQL for the struct of `as_sites`, with the column `index` as its `asset_index`."""
     fields = [
-        "asset_index",
+        f"{index} AS asset_index",
         "asset_latitude AS latitude",
         "asset_longitude AS longitude",
         "cos(radians(asset_latitude)) AS cosine",
         *carry,
     ]
-    return assets.selectExpr(f"struct({', '.join(fields)}) AS site")
+    return f"struct({', '.join(fields)})"
 
 
 def separation(site: str) -> str:
@@ -109,16 +114,6 @@ class CellLists:
         joined = joined.selectExpr("* EXCEPT (_cell)", POINT_COSINE)
         return joined.where(f"NOT {_IS_CROWDED}") if self.has_crowded_cells else joined
 
-    def probe_with(self, other: CellLists, points: DataFrame, sample: DataFrame | None = None) -> DataFrame:
-        """Every point with its `_candidates`, and the `_other_candidates` of lists that `share_cells` with these."""
-        theirs = replace(other._lists, table=other._lists.table.withColumnRenamed("_candidates", "_other_candidates"))
-        joined = lookup_join_all(self._placed(points), [self._lists, theirs], ["_cell"], "left", self._placed(sample))
-        return joined.drop("_cell")
-
-    def share_cells(self, other: CellLists) -> bool:
-        """Whether every point is looked up under the same cell in both lists."""
-        return self._grid == other._grid and not (self.has_crowded_cells or other.has_crowded_cells)
-
     def crowded_points(self, points: DataFrame, sample: DataFrame | None = None) -> DataFrame:
         """The points that lie in crowded cells."""
         found = lookup_join(self._placed(points), self.crowded_cells, ["_cell"], sample=self._placed(sample))

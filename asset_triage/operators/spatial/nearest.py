@@ -14,6 +14,7 @@ from asset_triage.operators.spatial import cells
 from asset_triage.operators.spatial.boxes import SITE_DISTANCE, BoxLevels
 from asset_triage.operators.spatial.cells import POINT_COSINE, CellLists, as_sites, separation
 from asset_triage.operators.spatial.grid import Grid
+from asset_triage.operators.spatial.tiles import PairedLists
 from asset_triage.scaling.checkpoints import checkpoint, measure
 from asset_triage.scaling.columns import evaluate_once, summarize
 from asset_triage.scaling.joins import fits_broadcast, key_sample
@@ -80,44 +81,44 @@ class AssetIndex:
         closest = _closest(points, self.cells, lambda: self._boxes, self._places, how, sample, positions)
         if not keep_unmatched:
             closest = closest.where(f"matched_distance_ft <= {self._radius}")
-        return self._in_range(closest, points.columns)
+        return _in_range(closest, points.columns, self._places, self._radius)
 
-    def nearest_in_both(
-        self, other: AssetIndex, points: DataFrame, name: str, sample: DataFrame | None = None
-    ) -> DataFrame:
-        """Every point with the index of its nearest asset as `name`, and with the columns of `other.nearest`.
 
-        One shuffle of the points serves both searches, unless the radii differ or a cell is crowded.
-        """
+def nearest_within(points: DataFrame, assets: DataFrame, radius_ft: float, carry: Sequence[str] = ()) -> DataFrame:
+    """The points that have an asset within `radius_ft`, each with the nearest one."""
+    return AssetIndex(assets, radius_ft, carry).nearest(points)
+
 
-        def named(matched: DataFrame, *more: str) -> DataFrame:
-            return matched.selectExpr(*map(identifier, points.columns), f"asset_index AS {identifier(name)}", *more)
+def nearest_in_both(
+    points: DataFrame, first: DataFrame, second: DataFrame, radius_ft: float, sample: DataFrame | None = None
+) -> DataFrame:
+    """Every point with its nearest asset within `radius_ft` from each of two sets, or with nulls.
 
-        if not self.cells.share_cells(other.cells):
-            once = named(self.nearest(points, keep_unmatched=True, sample=sample))
-            return other.nearest(once, keep_unmatched=True, sample=sample)
-        once = self._pick(self.cells.probe_with(other.cells, points, sample))
-        return other._pick(named(once, "_other_candidates AS _candidates"))
+    That of `first` is `first_index`, and that of `second` is `asset_index` with `matched_distance_ft`. One shuffle
+    of the points, with all their columns, serves both searches. Only points in crowded cells are searched twice.
 
-    def _pick(self, listed: DataFrame) -> DataFrame:
-        """Replace each point's `_candidates` by the columns of a match."""
-        apart = _separations(self.cells.longest, self.cells.mean_length)
-        measured = listed.selectExpr("*", POINT_COSINE).selectExpr("*", f"{apart} AS _apart")
-        return self._in_range(_pick_from_list(measured, self._places), listed.drop("_candidates").columns)
+    Args:
+        sample: A sample of the points, as for `lookup_join`.
+    """
+    lists = PairedLists(first, second, radius_ft)
+    places = [_Place({"asset_index": "asset_index"}, "matched_distance_ft")]
 
-    def _in_range(self, closest: DataFrame, kept: Sequence[str]) -> DataFrame:
-        """The `kept` columns and those of each place, which are null beyond the radius."""
-        in_range = [
-            f"if({place.distance} <= {self._radius}, {name}, NULL) AS {name}"
-            for place in self._places
-            for name in (*place.site_fields, place.distance)
-        ]
-        return closest.selectExpr(*map(identifier, kept), *in_range)
+    def named(matched: DataFrame, *more: str) -> DataFrame:
+        return matched.selectExpr(*map(identifier, points.columns), "asset_index AS first_index", *more)
 
+    def pick(listed: DataFrame) -> DataFrame:
+        apart = _separations(lists.longest, lists.mean_length)
+        measured = listed.selectExpr("*", POINT_COSINE).selectExpr("*", f"{apart} AS _apart")
+        kept = listed.drop("_candidates").columns
+        return _in_range(_pick_from_list(measured, places), kept, places, double(radius_ft))
 
-def nearest_within(points: DataFrame, assets: DataFrame, radius_ft: float, carry: Sequence[str] = ()) -> DataFrame:
-    """The points that have an asset within `radius_ft`, each with the nearest one."""
-    return AssetIndex(assets, radius_ft, carry).nearest(points)
+    matched = pick(named(pick(lists.probe(points, sample)), "_other_candidates AS _candidates"))
+    if not lists.has_crowded_cells:
+        return matched
+    crowded = checkpoint(lists.crowded_points(points, sample))
+    one, other = (AssetIndex(assets, radius_ft) for assets in lists.near_crowds())
+    once = named(one.nearest(crowded, keep_unmatched=True))
+    return matched.unionByName(other.nearest(once, keep_unmatched=True, positions=crowded.select(*_POSITION)))
 
 
 def nearest_anywhere(points: DataFrame, assets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -203,6 +204,16 @@ def _pick_from_list(listed: DataFrame, places: Sequence[_Place]) -> DataFrame:
     return evaluate_once(listed, **places[-1].columns(*winner)).drop("_candidates", "_cosine", "_apart")
 
 
+def _in_range(closest: DataFrame, kept: Sequence[str], places: Sequence[_Place], radius: str) -> DataFrame:
+    """The `kept` columns and those of each place, which are null beyond the radius."""
+    in_range = [
+        f"if({place.distance} <= {radius}, {name}, NULL) AS {name}"
+        for place in places
+        for name in (*place.site_fields, place.distance)
+    ]
+    return closest.selectExpr(*map(identifier, kept), *in_range)
+
+
 def _search_boxes(positions: DataFrame, boxes: BoxLevels, places: int) -> DataFrame:
     """Each position with the `site` of its nearest `places` assets."""
     shortlist = boxes.shortlist(positions, _POSITION, places).selectExpr("*", f"{SITE_DISTANCE} AS feet")

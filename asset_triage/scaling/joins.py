@@ -44,28 +44,29 @@ def lookup_join(
     Args:
         sample: A `key_sample` of the facts, for callers that can take it ahead of costly steps.
     """
-    return lookup_join_all(facts, [lookup], keys, how, sample)
-
-
-def lookup_join_all(
-    facts: DataFrame,
-    lookups: Sequence[Measured],
-    keys: Sequence[str],
-    how: str = "inner",
-    sample: DataFrame | None = None,
-) -> DataFrame:
-    """`lookup_join` to each of several tables on the same keys. The facts are shuffled once at most."""
     if facts.isStreaming:
         raise TypeError("A stream cannot be sampled for hot keys; join each of its batches instead")
-    if any(facts.schema[key].dataType != lookup.table.schema[key].dataType for lookup in lookups for key in keys):
+    if any(facts.schema[key].dataType != lookup.table.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides, to hash alike")
-    if all(map(fits_broadcast, lookups)):
-        for lookup in lookups:
-            facts = facts.join(F.broadcast(lookup.table), list(keys), how)
-        return facts
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup.table), list(keys), how)
 
     spark = facts.sparkSession
     partitions = shuffle_partitions(spark)
+    sides = salted_sides(facts, lookup.table, keys, partitions, sample)
+    spread, copies = (side.repartitionById(partitions, "_salt") for side in sides)
+    # A hash join saves sorting the facts, but its share of the lookup must fit in memory.
+    strategy = "shuffle_hash" if lookup.size / partitions <= broadcast_limit(spark) else "merge"
+    return spread.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_sides(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], partitions: int, sample: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with `_salt`, the partition in which their rows meet. Neither is shuffled yet.
+
+    The facts of a hot key get several partitions, and its lookup rows are copied to each.
+    """
     hot = _hot_keys(key_sample(facts) if sample is None else sample, keys, partitions)
 
     def salted(side: DataFrame, piece: str) -> DataFrame:
@@ -74,20 +75,13 @@ def lookup_join_all(
         cut = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left").select("_pieces", *columns)
         # The pieces of a key go to consecutive partitions. Were they hashed, some would meet again.
         partition = f"int(pmod(bigint(hash({', '.join(keys)})) + _piece, {partitions})) AS _salt"
-        placed = cut.selectExpr(*columns, f"{piece} AS _piece").selectExpr(*columns, partition)
-        return placed.repartitionById(partitions, "_salt")
+        return cut.selectExpr(*columns, f"{piece} AS _piece").selectExpr(*columns, partition)
 
     # Unlike a random salt, the input partition is the same when a lost task runs again.
     # Unlike a hash of the row, it also separates identical copies.
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
     spread = salted(facts, f"pmod(spark_partition_id(), if({has_null}, {partitions}, coalesce(_pieces, 1)))")
-    # A hash join saves sorting the facts, but its share of the lookups must fit in memory.
-    share = sum(lookup.size for lookup in lookups) / partitions
-    strategy = "shuffle_hash" if share <= broadcast_limit(spark) else "merge"
-    for lookup in lookups:
-        copies = salted(lookup.table, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-        spread = spread.join(copies.hint(strategy), [*keys, "_salt"], how)
-    return spread.drop("_salt")
+    return spread, salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

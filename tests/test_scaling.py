@@ -1,9 +1,11 @@
 import itertools
 import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
+from asset_triage.scaling import bundles
 from asset_triage.scaling.checkpoints import measure, shared_folder
 from asset_triage.scaling.columns import evaluate_once
 from asset_triage.scaling.joins import fits_broadcast, lookup_join
@@ -65,6 +67,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_large)
     assert max(task["count(1)"] for task in tasks) < 1.25 * 240_000 / 16
 
 
+def test_bundled_rows_reach_their_partitions_with_nulls_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(bundles, "BUNDLE_ROWS", 7)
+    rows = spark.range(0, 1500, numPartitions=3).where("id < 900")
+    rows = rows.selectExpr("nullif(id % 5, 0) AS kind", "int(id % 3) AS target", "nullif(id % 11, 3) / 7 AS value")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        moved = bundles.repartition_in_bundles(rows, 4, "target", ["kind"]).selectExpr("*", "spark_partition_id()")
+        assert Counter(moved.collect()) == Counter(rows.select("*", "target").collect())
+
+
 def test_a_hot_group_is_cut_down_before_the_shuffle(spark, capsys):
     plan = plan_of(first_per_group(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 5), capsys)
     assert "Partial" in plan.partition("Exchange")[2]

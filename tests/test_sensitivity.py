@@ -1,5 +1,6 @@
 """Other settings and other sets of lights, on cases worked by hand. All rows are made up."""
 
+import random
 import re
 
 import pytest
@@ -9,7 +10,21 @@ from asset_triage import ROADWAY_LIGHTS, STREETLIGHTS, SurveyRun, asset_registry
 from asset_triage.analysis import sensitivity
 from asset_triage.layers import PRIVATE_LIGHTS
 from asset_triage.operators.spatial.cells import CELL_CAPACITY
-from tests.builders import CITY, ROADS, inventory, listed, north, readings, run_of, run_on, seen
+from asset_triage.scaling.joins import BROADCAST_LIMIT_SETTING
+from tests.builders import (
+    CITY,
+    ROADS,
+    inventory,
+    lights_at,
+    listed,
+    north,
+    reading,
+    readings,
+    run_of,
+    run_on,
+    seen,
+    session_settings,
+)
 from tests.compare import assert_same_rows
 
 THIN = "Insufficient data"
@@ -120,3 +135,38 @@ def test_a_further_layer_is_ranked_with_one_shuffle_of_the_readings(spark, readi
     run = run_on(spark, seen(0, 0, 20) + seen(40, 20, 20) + seen(5099.99) + seen(5100.01))
     assert_same_rows(sensitivity.extended_ranking(run, extended).collect(), expected)
     assert len(reading_shuffles) == 1
+
+
+def test_a_crowd_adds_no_shuffle_of_the_readings_elsewhere(spark, reading_shuffles):
+    street, crowd = range(0, 2_000_000, 1000), [50 + step / 100 for step in range(CELL_CAPACITY + 1)]
+    run = run_on(spark, seen(0, 0, 14) + seen(40, 6, 6) + seen(1000, 20, 20), lights=street)
+    # The lists around the crowd fit this limit, and those of the whole street do not.
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "100000"}):
+        ranked = sensitivity.extended_ranking(run, lights_at(spark, *street, *crowd))
+    found = ranked.select("rank_overall", "asset_id", "observation_count", "previous_observation_count").collect()
+    assert_same_rows(found, [(1, "1", 20, 20), (2, "2000", 6, None), (3, "0", 14, 20)])
+    assert len(reading_shuffles) == 1
+
+
+def shuffled_bytes(plan):
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(child)) for child in range(plan.children().size()))
+
+
+def test_a_further_layer_is_ranked_with_under_ten_shuffled_bytes_a_reading(spark, as_if_large, monkeypatch):
+    chance, shuffled, checkpoint = random.Random(2), [], sensitivity.checkpoint
+
+    def weighed(df):
+        stored = checkpoint(df)
+        shuffled.append(shuffled_bytes(df._jdf.queryExecution().executedPlan()))
+        return stored
+
+    def near(degrees):
+        return round(degrees + chance.uniform(-1e-4, 1e-4), 6)
+
+    monkeypatch.setattr(sensitivity, "checkpoint", weighed)
+    run = run_on(spark, [reading(near(10), near(20), chance.randrange(1600) / 64) for _ in range(20_000)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ranked = sensitivity.extended_ranking(run, lights_at(spark, 0, 30)).collect()
+    assert sum(row.observation_count for row in ranked) == 20_000
+    assert 0 < sum(shuffled) / 20_000 < 10

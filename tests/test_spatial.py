@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from asset_triage.operators.spatial import cells
+from asset_triage.operators.spatial import cells, tiles
 from asset_triage.operators.spatial.clusters import cluster_assets
-from asset_triage.operators.spatial.nearest import AssetIndex, nearest_anywhere, nearest_within
+from asset_triage.operators.spatial.nearest import AssetIndex, nearest_anywhere, nearest_in_both, nearest_within
 from asset_triage.operators.spatial.neighbours import as_points, count_in_range, points_in_range
 from asset_triage.scaling import components
 from asset_triage.scaling.components import connected_components
@@ -86,6 +86,36 @@ def test_positions_in_a_crowd_survive_signed_zeros_and_shared_keys(spark, monkey
     assert_same_rows(matched.select("point_id", "asset_index").collect(), [(n, n) for n, *_ in points])
 
 
+def test_nearest_in_two_sets_that_overlap_and_number_their_assets_differently(spark, world, conditions):
+    assets, points = world
+    first, second = assets[:200], [(1000 - index, *place) for index, *place in assets[80:]]
+    sets = frame(spark, first, ASSETS), frame(spark, second, ASSETS)
+    matched = nearest_in_both(frame(spark, [*points, (-1, None, None)], POINTS), *sets, 100)
+    expected = [(-1, None, None, None)]
+    for n, *place in points:
+        one, other = ([*by_distance(among, *place, 100), (None, None)][0] for among in (first, second))
+        expected.append((n, one[0], *other))
+    assert_same_rows(matched.drop("latitude", "longitude").collect(), expected)
+
+
+def test_positions_reach_both_sets_exact_to_the_last_bit(spark):
+    chance = random.Random(4)
+    edges = [0.0, 5e-324, 5e-8, math.nextafter(5e-8, 1), 1.5e-7, 0.0065535, 0.0065536, math.nextafter(90, 0), 90.0]
+    values = edges + [round(chance.uniform(0, 90), digits) for digits in range(18) for _ in range(50)]
+    points = [(n, sign * value, -2 * sign * value) for n, value in enumerate(values) for sign in (1, -1)]
+    nothing = frame(spark, [], ASSETS)
+    arrived = nearest_in_both(frame(spark, points, POINTS), nothing, nothing, 100)
+    assert sorted(arrived.select("point_id", "latitude", "longitude").collect()) == sorted(points)
+
+
+def test_more_assets_get_more_tasks_and_a_parked_sensor_is_spread_over_them(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(tiles, "SPOTS_PER_TASK", 2)
+    assets = frame(spark, [(n, float(n), 20.0) for n in range(12)], ASSETS)
+    parked = spark.range(0, 6000, numPartitions=6).selectExpr("3D AS latitude", "20D AS longitude")
+    matched = nearest_in_both(parked, assets, assets, 100).selectExpr("spark_partition_id()", "asset_index")
+    assert Counter(matched.collect()) == {(task, 3): 1000 for task in range(6)}
+
+
 def test_nearest_at_any_distance(spark, world, conditions):
     assets, points = world
     found = nearest_anywhere(frame(spark, points, POINTS), frame(spark, assets, ASSETS))
