@@ -6,9 +6,14 @@ then adds it to those spans of its published table that the batch touches.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +25,7 @@ from asset_triage.operators.matching import Matcher
 from asset_triage.operators.registry import ASSET_KEY, with_asset_key
 from asset_triage.operators.scoring import asset_stats, flag_of, merge_stats, rank_assets, score_assets
 from asset_triage.operators.validation import require_columns
-from asset_triage.scaling.checkpoints import measure
+from asset_triage.scaling.checkpoints import Measured, measure
 from asset_triage.scaling.columns import summarize
 from asset_triage.scaling.joins import lookup_join, shuffle_partitions
 from asset_triage.settings import DEFAULTS, Settings
@@ -46,7 +51,12 @@ LIGHTS_PER_BUCKET = 100_000
 
 # Remembered readings are stored along each sensor's track, where neighbours differ little and compress well.
 _TRACK_ORDER = ("hour_no", "device_id", "recorded_at", "reading_id")
-_ARRIVALS_PER_TASK = 1_000_000
+_SENSOR_HOUR = ("device_id", "hour_no")
+# `SEEN` numbers its hours, since Spark's Parquet timestamps have no statistics to skip by.
+_HOUR_NO = f"{period_number('recorded_at', 3600)} AS hour_no"
+# A small batch takes few tasks, and so leaves few files. A large one takes as many as it needs.
+_LEAST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 1_000_000
 # Each reading sets one bit in the masks of its sensor hour. A copy sets the same one.
 _MASKS = 4
 _BIT = f"int(pmod(xxhash64(reading_id, recorded_at), {64 * _MASKS}))"
@@ -134,8 +144,7 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     only the ones that it may hold a copy of.
     """
     hour, day = ["device_id", "hour_start"], period_number("hour_start", 86400)
-    # `SEEN` numbers its hours, since Spark's Parquet timestamps have no statistics to skip by.
-    seen_hour, seen_day = ["device_id", "hour_no"], "floor(hour_no / 24)"
+    seen_day = "floor(hour_no / 24)"
     # What one reading adds to each figure of its hour.
     figures = {
         "reading_count": "1L",
@@ -146,17 +155,20 @@ def keep_progress(stream: DataFrame, matcher: Matcher, folder: str) -> DataStrea
     may_have_copy = f"getbit(get(array({', '.join(masks)}), int({_BIT} DIV 64)), {_BIT} % 64) = 1"
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        dated = batch.selectExpr("*", f"{period_number('recorded_at', 3600)} AS hour_no")
-        touched = measure(summarize(dated.selectExpr("*", f"{_BIT} AS bit"), seen_hour, arrivals="count(1)", **masks))
-        # The calendar bounds what is collected here.
-        about_day = {"arrivals": "sum(arrivals)", "hours": "count(1)", "first": "min(hour_no)", "last": "max(hour_no)"}
-        days = summarize(touched.table, [f"{seen_day} AS day"], **about_day).collect()
-        arrivals, hours = ({each.day: each[figure] for each in days} for figure in ("arrivals", "hours"))
+        dated = batch.selectExpr("*", _HOUR_NO)
+        touched = measure(
+            summarize(dated.selectExpr("*", f"{_BIT} AS bit"), _SENSOR_HOUR, arrivals="count(1)", **masks),
+            days=f"collect_set({seen_day})",
+        )
+        loads, arrivals, hours = _hourly_loads(touched, list(masks), draft), Counter(), Counter()
+        for load in loads:
+            arrivals[load.hour_no // 24] += load.arrivals
+            hours[load.hour_no // 24] += load.sensors
         seen = None
         if SEEN in draft.tables:
-            stored = draft.read(SEEN, arrivals).where(covering("hour_no", [(each.first, each.last) for each in days]))
-            seen = lookup_join(stored, touched, seen_hour).where(may_have_copy)
-        unseen = _unseen(clean_readings(dated), seen, sum(arrivals.values()))
+            in_hours = covering("hour_no", [(load.hour_no, load.hour_no) for load in loads])
+            seen = lookup_join(draft.read(SEEN, arrivals).where(in_hours), touched, _SENSOR_HOUR).where(may_have_copy)
+        unseen = _unseen(clean_readings(dated), seen, loads)
         fresh = draft.append(SEEN, unseen, by=Keys(seen_day, arrivals, _TRACK_ORDER, ranged=True))
 
         matched = matcher.index.nearest(fresh, keep_unmatched=True)
@@ -204,16 +216,52 @@ def log_flag_changes(
     return fold_batches(_only(stream, "delivered_on"), matcher, folder, step)
 
 
-def _unseen(arrived: DataFrame, seen: DataFrame | None, arrivals: int) -> DataFrame:
+def _hourly_loads(touched: Measured, masks: Sequence[str], draft: Draft) -> list[Row]:
+    """Each clock hour of a batch, in order, with its `arrivals` and `sensors` and about how many `rows` it compares.
+
+    Those are the arrivals and the remembered readings that pass the masks. `HOURS` tells how many are
+    remembered, so none is read here. `busiest` is the most rows of one sensor.
+    """
+    share = f"({' + '.join(f'bit_count({mask})' for mask in masks)}) / {64 * len(masks)} AS share"
+    counts = touched.table.selectExpr(*_SENSOR_HOUR, "arrivals", share, "0L AS remembered")
+    if HOURS in draft.tables:
+        stored = draft.read(HOURS, touched.metrics["days"]).withColumnRenamed("hour_start", "recorded_at")
+        counts = counts.union(stored.selectExpr("device_id", _HOUR_NO, "0L", "0D", "reading_count"))
+    compared = "sum(arrivals) + ceil(sum(share) * sum(remembered))"
+    by_sensor = summarize(counts.repartition("hour_no"), _SENSOR_HOUR, arrivals="sum(arrivals)", rows=compared)
+    about_hour = {"arrivals": "sum(arrivals)", "sensors": "count(1)", "rows": "sum(rows)", "busiest": "max(rows)"}
+    # The calendar bounds what is collected here.
+    return sorted(summarize(by_sensor.where("arrivals > 0"), ["hour_no"], **about_hour).collect())
+
+
+def _unseen(arrived: DataFrame, seen: DataFrame | None, loads: Sequence[Row]) -> DataFrame:
     """The distinct rows of `arrived` that are not in `seen`, partitioned by ranges of time. One shuffle does it all."""
     both = arrived.selectExpr("*", "false AS is_seen")
     if seen is not None:
         both = both.union(seen.selectExpr(*arrived.columns, "true"))
-    tasks = arrivals // _ARRIVALS_PER_TASK
-    # Without a stated number, Spark merges the ranges of a small batch, which then leaves few files.
-    stated = [tasks] if tasks > shuffle_partitions(arrived.sparkSession) else []
-    ranged = both.repartitionByRange(*stated, *_TRACK_ORDER)
-    return summarize(ranged, arrived.columns, is_seen="max(is_seen)").where("NOT is_seen").drop("is_seen")
+    distinct = summarize(_in_time_ranges(both, loads), ["time_range", *READING_IDENTITY], is_seen="max(is_seen)")
+    return distinct.where("NOT is_seen").selectExpr("*", _HOUR_NO).select(*arrived.columns)
+
+
+def _in_time_ranges(readings: DataFrame, loads: Sequence[Row]) -> DataFrame:
+    """Partition readings by a `time_range`, which takes the place of `hour_no`. Copies get the same one.
+
+    The ranges are cut evenly from the `loads`, where `repartitionByRange` would compute all readings once
+    more to sample them. An hour that falls into several ranges is dealt out by minutes of track, which
+    compress well, or reading by reading if a single sensor could fill a task.
+    """
+    spark = readings.sparkSession
+    *starts, total = accumulate((load.rows for load in loads), initial=0)
+    usual = min(shuffle_partitions(spark), math.ceil(total / _LEAST_ROWS_PER_TASK))
+    tasks = max(usual, math.ceil(total / _MOST_ROWS_PER_TASK), 1)
+    columns = {name: [load[name] for load in loads] for name in ("hour_no", "rows", "busiest")} | {"start": starts}
+    calendar = spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()}))
+
+    lot = f"if(busiest > {_LEAST_ROWS_PER_TASK}, xxhash64(reading_id, recorded_at), {period_number('recorded_at', 60)})"
+    place = f"start + pmod(xxhash64(device_id, {lot}), rows)"
+    time_range = f"int(({place}) * {tasks} DIV {max(total, 1)}) AS time_range"
+    placed = readings.join(F.broadcast(calendar), "hour_no", "left")
+    return placed.selectExpr(time_range, *readings.drop("hour_no").columns).repartitionById(tasks, "time_range")
 
 
 def _flag_changes(history: DataFrame, settings: Settings) -> DataFrame:

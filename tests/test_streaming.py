@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from asset_triage import InputError, Matcher
 from asset_triage.operators.spatial import cells
@@ -128,6 +129,53 @@ def test_a_few_resent_readings_do_not_shuffle_their_whole_hour(spark, tmp_path,
     assert 11 <= sum(compared) <= 100
 
 
+def test_progress_cleans_each_arrival_once(spark, tmp_path, monkeypatch):
+    cleaned, clean = spark.sparkContext.accumulator(0), jobs.clean_readings
+
+    def tally(value):
+        cleaned.add(1)
+        return value
+
+    monkeypatch.setattr(jobs, "clean_readings", lambda raw: clean(raw.withColumn("lux_mean", F.udf(tally)("lux_mean"))))
+    feed = Feed(spark, tmp_path, jobs.keep_progress)
+    for first in (0, 50):
+        edition = feed.deliver([reading(reading_id=first + number) for number in range(100)]).run()
+    assert rows_of(edition, jobs.HOURS, "reading_count") == [(150,)]
+    assert cleaned.value == 200
+
+
+def test_progress_spreads_a_stuck_clock_evenly_also_once_it_is_remembered(spark, tmp_path, monkeypatch):
+    sizes, in_time_ranges = [], jobs._in_time_ranges
+
+    def watched(*arguments):
+        ranged = in_time_ranges(*arguments)
+        sizes.append([rows for _, rows in ranged.groupBy(F.spark_partition_id()).count().collect()])
+        return ranged
+
+    def drive(day):
+        start = datetime(2025, 3, day, tzinfo=UTC)
+        return [reading(device_id=2, recorded_at=start + timedelta(minutes=step)) for step in range(1000)]
+
+    monkeypatch.setattr(jobs, "_in_time_ranges", watched)
+    monkeypatch.setattr(jobs, "_LEAST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(jobs, "_MOST_ROWS_PER_TASK", 400)
+    stuck = [reading(reading_id=number) for number in range(4000)]
+    feed = Feed(spark, tmp_path, jobs.keep_progress)
+    feed.deliver(stuck + drive(1)).run()
+    edition = feed.deliver(stuck[:300] + drive(2)).run()
+    assert sum(count for (count,) in rows_of(edition, jobs.HOURS, "reading_count")) == 6000
+    assert len(sizes) == 2 and all(len(batch) > 8 and max(batch) < 500 for batch in sizes)
+
+
+def test_progress_takes_null_ids_early_dates_and_batches_in_which_nothing_counts(spark, tmp_path):
+    early = reading(reading_id=None, recorded_at=datetime(1969, 12, 31, 23, 30, tzinfo=UTC))
+    feed = Feed(spark, tmp_path, jobs.keep_progress)
+    assert rows_of(feed.deliver([reading(device_id=None)]).run(), jobs.HOURS, "reading_count") == []
+    for batch in ([early, early], [reading(recorded_at=None)], [reading(lux="ERR")], [early, reading()]):
+        edition = feed.deliver(batch).run()
+    assert rows_of(edition, jobs.HOURS, "reading_count") == [(1,), (1,)]
+
+
 def test_alerts_alternate_and_a_decided_delivery_cannot_be_reopened(spark, tmp_path):
     def delivery(day, low, total):
         return visits(0, low, total, delivered_on=date(2025, 1, day))
