gps_jump_audit: pick fixes and their neighbours in one shuffle

Symptom: The audit shuffled 3.19 times the bytes of its input.
Evidence: All readings were shuffled by instant and again by sensor hour, 173 MB each time on 0.12 GB, as structs with a flag that jumps never use.
Fix: Shuffle flat, pruned rows once by sensor hour. A sample of two columns finds crowded hours, such as a stuck clock's, and only those are reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1339 -> 1489 s, shuffle 4.02 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.34 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 6380 -> 6335 s, shuffle 25.09 -> 10.68 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 8.06 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 1572 -> 1842 s, shuffle 3.95 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.37 GB, longest task 32 -> 51 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -1,25 +1,32 @@
 """What a sensor's own track shows: positions that leap, and stretches of dark road.
 
 One sensor may give a large share of all readings, so no window runs over a whole track. Tracks are
-cut into hours, and each hour borrows the fixes just beyond its ends.
+cut into hours, and each hour borrows the fixes just beyond its ends. One shuffle into these legs
+serves both to pick the fixes and to find their neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from asset_triage.functions.clock import MICROS_PER_SECOND, period_number
 from asset_triage.functions.geo import distance_ft
 from asset_triage.functions.sql import double
-from asset_triage.operators.cleaning import clean_readings
+from asset_triage.operators.cleaning import MEASURED_FIELDS, clean_readings
 from asset_triage.operators.registry import ASSET_KEY
 from asset_triage.operators.spatial.nearest import AssetIndex
 from asset_triage.plans.survey_run import SurveyRun
 from asset_triage.scaling.checkpoints import checkpoint
 from asset_triage.scaling.columns import summarize
+from asset_triage.scaling.joins import hot_key_filter
 
 _LEG_SECONDS = 3600
-_ALONG_LEG = "OVER (PARTITION BY device_id, leg ORDER BY fix.at)"
+_LEG = ("device_id", "leg")
+_ALONG_LEG = "OVER (PARTITION BY device_id, leg ORDER BY at)"
+# Fewer readings than this are no burden for one task.
+_CROWDED_LEG_ROWS = 100_000
 
 
 def gps_jump_audit(run: SurveyRun, max_speed_fps: float = 150.0, gap_seconds: int = 60) -> DataFrame:
@@ -53,7 +60,7 @@ def dark_road_stretches(
     step = _feet("before", "fix")
     began = f"max(if(link_ft IS NULL, fix.at, NULL)) {_ALONG_LEG} AS began"
     dark = (
-        _fixes(run.raw, gap_seconds)
+        _fixes(run.raw, gap_seconds, "low")
         .where("fix.low > 0")
         .selectExpr("*", f"if(before.low > 0 AND {step} <= {double(link_ft)}, {step}, NULL) AS link_ft")
         .selectExpr("device_id", "leg", "fix.*", "link_ft", began)
@@ -90,25 +97,20 @@ def dark_road_stretches(
     )
 
 
-def _fixes(raw: DataFrame, gap_seconds: int) -> DataFrame:
+def _fixes(raw: DataFrame, gap_seconds: int, *more: str) -> DataFrame:
     """One `fix` per sensor and instant, with the fixes `before` and `after` it unless a longer gap lies between.
 
-    Of readings at the same instant, that with the least latitude, longitude and flag is the fix.
+    Of readings at the same instant, that with the least latitude, longitude and `more` fields is the fix.
     """
-    timed = clean_readings(raw.where("device_id IS NOT NULL AND recorded_at IS NOT NULL"))
-    reading = "struct(latitude, longitude, low_performance AS low, unix_micros(recorded_at) AS at)"
-    first, own, last = (
-        period_number(f"timestamp_micros(fix.at + {seconds * MICROS_PER_SECOND})", _LEG_SECONDS)
-        for seconds in (-gap_seconds, 0, gap_seconds)
-    )
+    fields = ("latitude", "longitude", *more)
     return (
-        summarize(timed, ["device_id", "recorded_at"], fix=f"min({reading})")
-        .selectExpr("device_id", "fix", f"explode(sequence({first}, {last})) AS leg")
+        _least_per_instant(_in_legs(raw, gap_seconds, fields), fields)
+        .selectExpr(*_LEG, "at", f"struct({', '.join(fields)}, at) AS fix")
         .selectExpr("*", f"lag(fix) {_ALONG_LEG} AS before", f"lead(fix) {_ALONG_LEG} AS after")
-        .where(f"leg = {own}")
+        .where(f"leg = {_leg_after(0)}")
         .selectExpr(
-            "device_id",
-            "leg",
+            *_LEG,
+            "at",
             "fix",
             f"if({_seconds('before', 'fix')} <= {gap_seconds}, before, NULL) AS before",
             f"if({_seconds('fix', 'after')} <= {gap_seconds}, after, NULL) AS after",
@@ -116,6 +118,39 @@ def _fixes(raw: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def _in_legs(raw: DataFrame, gap_seconds: int, fields: Sequence[str]) -> DataFrame:
+    """The `fields` of the eligible readings, partitioned by sensor and leg, and copied to the legs that borrow them.
+
+    A stuck clock or endless re-sending can put any number of readings into one leg. Only such legs are
+    reduced to their fixes beforehand, so that no task receives all their rows.
+    """
+    timed = (
+        raw.where("device_id IS NOT NULL AND recorded_at IS NOT NULL")
+        .selectExpr("device_id", "unix_micros(recorded_at) AS at", *MEASURED_FIELDS)
+        .selectExpr("*", f"{_leg_after(0)} AS leg")
+    )
+
+    def eligible(rows: DataFrame) -> DataFrame:
+        return clean_readings(rows).withColumnRenamed("low_performance", "low").select(*_LEG, "at", *fields)
+
+    is_crowded = hot_key_filter(timed, _LEG, _CROWDED_LEG_ROWS)
+    if is_crowded is None:
+        readings = eligible(timed)
+    else:
+        reduced = _least_per_instant(eligible(timed.where(is_crowded)), fields)
+        readings = eligible(timed.where(~is_crowded)).unionByName(reduced)
+    legs = f"explode(sequence({_leg_after(-gap_seconds)}, {_leg_after(gap_seconds)})) AS leg"
+    return readings.selectExpr("device_id", legs, "at", *fields).repartition(*_LEG)
+
+
+def _least_per_instant(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return summarize(readings, [*_LEG, "at"], least=f"min(struct({', '.join(fields)}))").select(*_LEG, "at", "least.*")
+
+
+def _leg_after(seconds: int) -> str:
+    return period_number(f"timestamp_micros(at + {seconds * MICROS_PER_SECOND})", _LEG_SECONDS)
+
+
 def _feet(one: str, other: str) -> str:
     return distance_ft(f"{one}.latitude", f"{one}.longitude", f"{other}.latitude", f"{other}.longitude")
 

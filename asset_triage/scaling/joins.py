@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_triage.functions.sql import double, identifier
@@ -28,6 +28,18 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=_SAMPLE_FRACTION, seed=0)
 
 
+def hot_key_filter(rows: DataFrame, keys: Sequence[str], least_rows: int) -> Column | None:
+    """A filter for the keys that could unbalance a shuffle. None if no key has about `least_rows` or more.
+
+    Only the keys are scanned, for a `key_sample`. The number of partitions bounds what is collected.
+    """
+    key = F.xxhash64(*keys)
+    counts = key_sample(rows.select(key.alias("key"))).groupBy("key").count()
+    largest = counts.where(F.col("count") >= least_rows * _SAMPLE_FRACTION).orderBy(F.desc("count"))
+    hot = largest.take(int(shuffle_partitions(rows.sparkSession) / _PIECE_SHARE))
+    return key.isin([each.key for each in hot]) if hot else None
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: Measured,
