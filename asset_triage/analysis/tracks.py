dark_road_stretches: shuffle only what a stretch needs

Symptom: The query shuffled 4.52 times the bytes of its input, and was projected to need 5.57 times its input in disk.
Evidence: Besides two shuffles of all readings, 685,125 wide rows, one per chain and light, went through four shuffles of 36 to 40 MB on 0.12 GB. Most belonged to chains too short to report.
Fix: Leave out short chains before matching, match positions alone, and send a chain's ends and length once per hour instead of once per light.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 1274 s, shuffle 6.64 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.34 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5138 -> 3847 s, shuffle 41.26 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 8.06 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 437 -> 252 MB; with hot keys, at 1 GB of input CPU 1280 -> 810 s, shuffle 6.82 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.37 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -57,32 +57,28 @@ def dark_road_stretches(
     run: SurveyRun, least_span_ft: float = 300.0, link_ft: float = 100.0, gap_seconds: int = 60
 ) -> DataFrame:
     """The unbroken chains of low fixes whose ends lie `least_span_ft` or more apart, with or without lights."""
-    step = _feet("before", "fix")
-    began = f"max(if(link_ft IS NULL, fix.at, NULL)) {_ALONG_LEG} AS began"
-    dark = (
-        _fixes(run.raw, gap_seconds, "low")
-        .where("fix.low > 0")
-        .selectExpr("*", f"if(before.low > 0 AND {step} <= {double(link_ft)}, {step}, NULL) AS link_ft")
-        .selectExpr("device_id", "leg", "fix.*", "link_ft", began)
-    )
-    matched = run.matcher.index.nearest(checkpoint(dark), keep_unmatched=True)
-    end = "struct(at, latitude, longitude)"
-    figures = {"first": f"min({end})", "last": f"max({end})", "fix_count": "count(1)", "length_ft": "sum(link_ft)"}
-    pieces = checkpoint(summarize(matched, ["device_id", "leg", "began", "asset_index"], **figures))
+    is_long = f"{_feet('first', 'last')} >= {double(least_span_ft)}"
+    dark = checkpoint(_dark_fixes(run.raw, is_long, link_ft, gap_seconds))
 
     # A chain that runs into a leg has no beginning there. It is the last one that began in an earlier leg.
     earlier_legs = "OVER (PARTITION BY device_id ORDER BY leg ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    legs = summarize(pieces, ["device_id", "leg"], began="max(began)")
-    carried = legs.selectExpr("device_id", "leg", f"max(began) {earlier_legs} AS carried")
+    carried = summarize(dark, _LEG, began="max(began)").selectExpr(*_LEG, f"max(began) {earlier_legs} AS carried")
+
+    def by_chain(pieces: DataFrame, **totals: str) -> DataFrame:
+        return summarize(pieces.join(carried, list(_LEG)), ["device_id", "coalesce(began, carried) AS chain"], **totals)
+
+    # A chain's ends and length travel once per leg, apart from the narrow rows that name its lights.
+    piece, end = [*_LEG, "began"], "struct(at, latitude, longitude)"
+    figures = {"first": f"min({end})", "last": f"max({end})", "fix_count": "count(1)", "length_ft": "sum(link_ft)"}
     totals = {"first": "min(first)", "last": "max(last)", "fix_count": "sum(fix_count)", "length_ft": "sum(length_ft)"}
-    stretches = summarize(
-        pieces.join(carried, ["device_id", "leg"]),
-        ["device_id", "coalesce(began, carried) AS chain"],
-        **totals,
-        unmatched_fixes="sum(if(asset_index IS NULL, fix_count, 0))",
+    stretches = by_chain(summarize(dark, piece, **figures), **totals).where(is_long)
+    matched = run.matcher.index.nearest(dark.select(*piece, "latitude", "longitude"), keep_unmatched=True)
+    lights = by_chain(
+        summarize(matched, [*piece, "asset_index"], unmatched_fixes="count_if(asset_index IS NULL)"),
+        unmatched_fixes="sum(unmatched_fixes)",
         assets_passed="count(DISTINCT asset_index)",
     )
-    return stretches.where(f"{_feet('first', 'last')} >= {double(least_span_ft)}").selectExpr(
+    return stretches.join(lights, ["device_id", "chain"]).selectExpr(
         "device_id",
         "timestamp_micros(first.at) AS started_at",
         "timestamp_micros(last.at) AS ended_at",
@@ -97,6 +93,28 @@ def dark_road_stretches(
     )
 
 
+def _dark_fixes(raw: DataFrame, is_long: str, link_ft: float, gap_seconds: int) -> DataFrame:
+    """The low fixes, each with its `link_ft` to the one before, and when its chain `began` if that was in this leg.
+
+    A chain whose `first` and `last` fix are both known within one leg is left out unless it `is_long`.
+    A leg's last chain may run on, and so always stays.
+    """
+    step = _feet("before", "fix")
+    return (
+        _fixes(raw, gap_seconds, "low")
+        .where("fix.low > 0")
+        .selectExpr("*", f"if(before.low > 0 AND {step} <= {double(link_ft)}, {step}, NULL) AS link_ft")
+        .selectExpr(
+            "*",
+            f"last_value(if(link_ft IS NULL, fix, NULL)) IGNORE NULLS {_ALONG_LEG} AS first",
+            f"if(lead(link_ft IS NULL) {_ALONG_LEG}, fix, NULL) AS ending",
+        )
+        .selectExpr("*", f"coalesce(ending, lead(ending) IGNORE NULLS {_ALONG_LEG}) AS last")
+        .where(f"first IS NULL OR last IS NULL OR {is_long}")
+        .selectExpr(*_LEG, "first.at AS began", "at", "fix.latitude", "fix.longitude", "link_ft")
+    )
+
+
 def _fixes(raw: DataFrame, gap_seconds: int, *more: str) -> DataFrame:
     """One `fix` per sensor and instant, with the fixes `before` and `after` it unless a longer gap lies between.
 

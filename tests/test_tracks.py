@@ -50,3 +50,32 @@ def test_the_readings_of_a_stuck_clock_do_not_meet_in_one_task(spark, monkeypatc
     assert max(rows for _, rows in in_legs.groupBy(F.spark_partition_id()).count().collect()) <= 7
     jumps = tracks.gps_jump_audit(SurveyRun(raw, lights_at(spark, 500)))
     assert_same_rows(jumps.select("device_id", "offset_ft", "asset_id").collect(), [(1, 500.0, "0")])
+
+
+def test_only_the_positions_of_chains_that_may_be_long_are_matched(spark, monkeypatch):
+    flicker = [fix(step, 50 * step, low=int(step % 3 > 0)) for step in range(301)]
+    run = run_on(spark, flicker + [fix(1000 + step, 90 * step) for step in range(5)])
+    matched, nearest = [], run.matcher.index.nearest
+
+    def watched(points, **options):
+        matched.append(points)
+        return nearest(points, **options)
+
+    monkeypatch.setattr(run.matcher.index, "nearest", watched)
+    found = tracks.dark_road_stretches(run).select("fix_count", "length_ft", "unmatched_fixes", "assets_passed")
+    assert_same_rows(found.collect(), [(5, 360.0, 3, 1)])
+    assert matched[0].count() == 5 and not {"at", "link_ft"} & set(matched[0].columns)
+
+
+def test_a_stretch_is_whole_wherever_the_hour_cuts_it_despite_copies_and_unusable_rows(spark, as_if_large):
+    def trip(device):
+        stretch = [fix(step - device, 90 * step, device=device) for step in range(5)]
+        return [fix(-500, device=device), *stretch, fix(500, device=device), fix(900, device=device)]
+
+    too_short = [fix(step - 2, 90 * step, device=9) for step in range(4)]
+    rows = [row for device in range(6) for row in trip(device)] + too_short + UNUSABLE
+    found = tracks.dark_road_stretches(run_on(spark, rows * 2, lights=(0, 400)))
+    figures = found.select("device_id", "fix_count", "length_ft", "unmatched_fixes", "assets_passed")
+    assert_same_rows(figures.collect(), [(device, 5, 360.0, 2, 2) for device in range(6)])
+    for rows in ([], UNUSABLE):
+        assert tracks.dark_road_stretches(run_on(spark, rows)).isEmpty()
